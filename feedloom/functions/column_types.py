@@ -37,7 +37,7 @@ def _read(tokens: Iterator[str]) -> Shape:
         return {name[1:-1].replace("``", "`") if name[0] == "`" else name: _read(tokens) for name in labels}
     if token.startswith("DECIMAL"):
         return "huge" if BEYOND_64_BITS.match(token) else "double"
-    return token.lower()
+    return "mixed" if token == "VARIANT" else token.lower()
 
 
 def _unite(shapes: Iterable[Shape]) -> Shape:
