@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,16 +34,19 @@ MAX_WAIT_SECONDS = 120
 
 
 def header(headers: Column | str, name: str) -> Column:
-    """The value of the last header with a lower-case name, whatever case it was sent in."""
-    matches = F.filter(headers, lambda entry: F.lower(entry["name"]) == name)
+    """The value of the last header with a name, whatever case it was sent in."""
+    matches = F.filter(headers, lambda entry: entry["name"].rlike(rf"(?i)^{name}\z"))
     return F.try_element_at(matches, F.lit(-1))["value"]
 
 
 def kept_headers(headers: Column | str) -> Column:
     """The headers worth archiving, as a map from lower-case name to last value."""
     wanted = rf"^(({'|'.join(KEPT_HEADERS)})\z|{'|'.join(KEPT_HEADER_PREFIXES)})"
-    entries = F.transform(headers, lambda entry: entry.withField("name", F.lower(entry["name"])))
-    return F.map_from_entries(F.filter(entries, lambda entry: entry["name"].rlike(wanted)))
+
+    def in_lower_case(entry: Column) -> Column:
+        return entry.withField("name", F.translate(entry["name"], ascii_uppercase, ascii_lowercase))
+
+    return F.map_from_entries(F.filter(F.transform(headers, in_lower_case), lambda entry: entry["name"].rlike(wanted)))
 
 
 def retry_wait_seconds(retry_after: Column, fetched_at: Column | str) -> Column:

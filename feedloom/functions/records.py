@@ -31,7 +31,7 @@ def job_id(fields: Column, kind: Column, id_field: Column) -> Column:
 
 def reserved_names_in(fields: Column) -> Column:
     """The fields of a record that would overwrite a metadata column."""
-    return F.filter(F.lit(RESERVED_NAMES), lambda name: F.map_contains_key(fields, name))
+    return F.filter(F.map_keys(fields), lambda name: name.startswith("_") & name.isin(RESERVED_NAMES))
 
 
 def exceeds_tolerance(missing: Column, records: Column) -> Column:

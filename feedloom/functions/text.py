@@ -19,7 +19,8 @@ def trimmed(text: Column) -> Column:
 
 def non_empty(text: Column) -> Column:
     """The text, or null for the empty string."""
-    return F.nullif(text, F.lit(""))
+    # Unlike `nullif`, this evaluates its argument only once inside a lambda or a CASE branch.
+    return F.get(F.array_remove(F.array(text), ""), 0)
 
 
 def cleaned(text: Column) -> Column:

@@ -11,6 +11,7 @@ from feedloom.functions.json_text import field_text
 from feedloom.functions.json_values import as_string, field, json_fields, json_type
 from feedloom.model import RECORD, RUN
 from feedloom.operators.history import run_pairs
+from feedloom.operators.inventory import with_fields
 from feedloom.sources.storage import checkpoint
 
 
@@ -23,7 +24,7 @@ def profile(records: DataFrame) -> DataFrame:
     place = F.shiftleft(F.col("request_seq").cast("bigint"), 32) + F.col("record_index")
     types = F.transform(F.map_values("fields"), F.schema_of_variant)
     shapes = (
-        with_computed(records, "fields", json_fields("record_json"))
+        with_fields(records)
         .groupBy(*RUN, F.map_keys("fields").alias("name"), types.alias("type"))
         .agg(F.count("*").alias("records"), F.min(place).alias("place"))
     )

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedloom.functions.binding import with_computed
 from feedloom.functions.json_values import as_string, field, json_fields
 from feedloom.functions.text import run_slug
 from feedloom.model import COMMIT_ORDER, POSTING, RECORD, RUN
 from feedloom.operators.skew import with_group_summary
+from feedloom.sources.storage import spread
 
 
 def committed(records: DataFrame, manifests: DataFrame) -> DataFrame:
@@ -16,6 +18,11 @@ def committed(records: DataFrame, manifests: DataFrame) -> DataFrame:
     return records.join(manifests, RUN, "left_semi").select(*records.columns)
 
 
+def with_fields(records: DataFrame) -> DataFrame:
+    """Add `fields`, the parsed form of `record_json`."""
+    return with_computed(spread(records), "fields", json_fields("record_json"))
+
+
 def last_commit_time(manifests: DataFrame) -> Column:
     """The lake's own "now", as a scalar subquery."""
     return manifests.agg(F.max("committed_at")).scalar()

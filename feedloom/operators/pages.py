@@ -30,7 +30,7 @@ from feedloom.functions.records import job_id
 from feedloom.functions.rss import rss_as_json, rss_elements
 from feedloom.functions.text import non_empty
 from feedloom.model import KINDS, METADATA_COLUMNS, REQUEST, RUN
-from feedloom.sources.storage import checkpoint
+from feedloom.sources.storage import checkpoint, spread
 
 # What parsing needs to know about a source.
 PARSE_SETTINGS = ["source", "kind", "id_field", "required_fields"]
@@ -75,7 +75,7 @@ TYPED_COLUMNS: Mapping[str, Mapping[str, tuple[str, Callable[[Column], Column]]]
 
 def _readable_text(content: Column) -> Column:
     """A body as text. An HTML content type marks a block or challenge page, whatever the body is."""
-    is_html = F.lower(http.header("headers", "content-type")).contains("html")
+    is_html = http.header("headers", "content-type").rlike("(?i)html")
     return F.when(~is_html.eqNullSafe(True), F.try_validate_utf8(content.cast("string")))
 
 
@@ -149,7 +149,7 @@ def with_recovered_bytes(archived: DataFrame) -> DataFrame:
 
 def parse_archived(archived: DataFrame, with_rss: bool = True) -> DataFrame:
     """Parse archived responses that carry their source's settings. A damaged one counts as unreadable."""
-    return parse_pages(with_recovered_bytes(archived), F.when(F.col("intact"), F.col("content")), with_rss)
+    return parse_pages(with_recovered_bytes(spread(archived)), F.when(F.col("intact"), F.col("content")), with_rss)
 
 
 def sound_pages(archived: DataFrame, sources: DataFrame, kinds: tuple[str, ...] = KINDS) -> DataFrame:
@@ -180,7 +180,7 @@ def typed_records(archived: DataFrame, sources: DataFrame, kind: str) -> DataFra
 def rss_item_elements(archived: DataFrame, sources: DataFrame) -> DataFrame:
     """One row per child element of every RSS item, exactly as it was written."""
     feeds = archived.join(sources.where(F.col("kind") == "rss"), "source", "left_semi")
-    intact = with_recovered_bytes(feeds).where("intact")
+    intact = with_recovered_bytes(spread(feeds)).where("intact")
     return intact.select(*REQUEST, F.inline(rss_elements(_readable_text(F.col("content")))))
 
 

@@ -13,7 +13,7 @@ from feedloom.functions import http
 from feedloom.model import ATTEMPT, REQUEST, RUN
 from feedloom.operators.pages import parse_pages
 from feedloom.operators.skew import minute_of, with_group_summary, with_max_before
-from feedloom.sources.storage import checkpoint
+from feedloom.sources.storage import checkpoint, spread
 
 MINUTE_MICROS = 60_000_000
 LATENCY_QUANTILES = {"p50_ms": 0.5, "p90_ms": 0.9, "p99_ms": 0.99}
@@ -37,7 +37,7 @@ def body_hash() -> Column:
 
 def parse_attempts(attempts: DataFrame, with_rss: bool = True) -> DataFrame:
     """Parse the bodies that came with status 200, in attempts that carry their source's `kind`."""
-    return parse_pages(attempts, F.when(F.col("status") == 200, F.col("body")), with_rss)
+    return parse_pages(spread(attempts), F.when(F.col("status") == 200, F.col("body")), with_rss)
 
 
 def _with_kind(fetch_log: DataFrame, sources: DataFrame) -> DataFrame:

@@ -90,7 +90,7 @@ class RecordFiles:
         def key_of(column: Column) -> Column:
             return F.concat_ws(" ", column["stored_type"], column["name"])
 
-        layouts = runs.withColumn("keys", F.transform("columns", key_of)).select(
+        layouts = with_computed(runs, "keys", F.transform("columns", key_of)).select(
             *RUN,
             F.transform(keys, lambda key: F.array_contains("keys", key)).alias("fills"),
             F.filter("columns", lambda column: ~F.array_contains(keys, key_of(column)))["name"].alias("others"),
