@@ -18,6 +18,7 @@ from feedloom.jobs.load import load
 from feedloom.jobs.validate import validate
 from feedloom.model import RUN, STAGES
 from feedloom.operators import events, extraction, state
+from feedloom.session import side_by_side
 from feedloom.sources.lake import Lake
 from feedloom.sources.storage import checkpoint, empty_table
 
@@ -118,9 +119,13 @@ def _report(lake: Lake, new_events: DataFrame) -> None:
     run_ids = new_events.select("run_id").distinct()
     earlier = lake.stage_events.join(run_ids, "run_id", "left_semi")
     log = earlier.unionByName(new_events.select(*earlier.columns))
-    record_failures(lake, new_events)
-    lake.metrics_table.upsert(events.run_metrics(log))
-    lake.summary_table.upsert(events.run_summaries(lake.ingest_runs.join(run_ids, "run_id", "left_semi"), log))
+    schedule = lake.ingest_runs.join(run_ids, "run_id", "left_semi")
+    side_by_side(
+        lake.spark,
+        lambda: record_failures(lake, new_events),
+        lambda: lake.metrics_table.upsert(events.run_metrics(log)),
+        lambda: lake.summary_table.upsert(events.run_summaries(schedule, log)),
+    )
     lake.event_table.upsert(new_events)
 
 

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.model import FETCH_ORDER, POSTING, RECORD
-from feedloom.operators import inventory, novelty, postings
-from feedloom.sources.keyed_table import KeyedTable
+from feedloom.operators import history, inventory, novelty, postings
+from feedloom.sources.keyed_table import KeyedTable, table_like
+from feedloom.sources.lake import Lake
 from feedloom.sources.schemas import CURRENT_POSTINGS, INPUT_TABLES
 from feedloom.sources.storage import Folder, Note, checkpoint
 
@@ -77,3 +78,16 @@ def remember_ids(folder: Folder, records: DataFrame, manifests: DataFrame) -> Da
     seen_filter.upsert(changed_words)
     follower.mark_merged(commits)
     return estimates
+
+
+def curate(lake: Lake) -> DataFrame:
+    """Refresh the lake's tables of current postings, their versions and their unified form.
+
+    They are kept in `<lake>/postings`. Returns the unified postings.
+    """
+    folder, records, manifests = lake.root / "postings", lake.job_records, lake.manifests
+    merge_postings(postings_table(folder / "current"), records, manifests)
+    versions = history.versions(records, manifests)
+    table_like(versions, folder / "versions", [*POSTING, "version_number"]).replace(versions)
+    unified = postings.unify(records, manifests, lake.feed_sources)
+    return table_like(unified, folder / "unified", POSTING).replace(unified)

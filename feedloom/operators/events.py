@@ -17,6 +17,7 @@ from feedloom.functions.json_text import field_text
 from feedloom.functions.json_values import as_integer, as_string, field, json_fields
 from feedloom.functions.times import seconds_between, utc_date
 from feedloom.model import EVENT_ORDER, GOOD_STATUSES, RUN, STAGE_LIMIT_MINUTES, STAGE_TRY
+from feedloom.sources.storage import spread
 
 # Error types that another try cannot cure. Any other type, known or not, is worth one.
 PERMANENT_ERRORS = ("PermanentIngestionError", "PermanentHttpError", "InvalidCursorError", "ValidationError")
@@ -42,7 +43,7 @@ def _place() -> Column:
 
 
 def with_patch_fields(events: DataFrame) -> DataFrame:
-    return with_computed(events, "patch_fields", json_fields("patch"))
+    return with_computed(spread(events), "patch_fields", json_fields("patch"))
 
 
 def last_patched(name: str, read: Callable[[Column], Column] = as_integer) -> Column:

@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# Applied to every session that opens tables, because results or their balance depend on them.
+# Applied to every session that opens tables, because results or their speed depend on them.
 REQUIRED_SETTINGS = {
     # A name repeated in a JSON object or a header list keeps its last value.
     "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Split the join partition of a dominant source or run even when that costs a later shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM compiles no longer method, and the projection of a wide record would be one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 # Applied only to sessions that this library starts.
@@ -39,3 +44,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     if master:
         builder = builder.master(master)
     return prepare(builder.getOrCreate())
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run independent steps at once, so that small Spark jobs fill the cores a large one leaves idle."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in running]

@@ -10,25 +10,36 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.sources.storage import JSON_OPTIONS, Folder, Note, empty_table, scratch_folder
 
-# Stands in a list of versions for the rows that the table started with.
-STARTING_ROWS = 0
-# Upserts are merged when read; this many are folded into one folder to keep reads cheap.
-MAX_VERSIONS = 16
 OPTIONS = {"parquet": {"compression": "zstd"}, "json": JSON_OPTIONS}
 
+# So many versions of one generation are folded into one of the next. A table then has few folders to
+# merge when it is read, and a row is rewritten only a logarithmic number of times.
+FOLD_WIDTH = 8
+
+
+class Version(NamedTuple):
+    number: int
+    generation: int
+
+
+# Stands in a list of versions for the rows that the table started with.
+STARTING_ROWS = Version(0, -1)
+
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A stored table with one row per key.
 
-    Of two rows with one key, the one greater in `precedence` wins, and then the one written later.
-    `starting_rows` gives rows that the table begins with; they are read in place and never copied,
+    Of two rows with one key, the one greater in `precedence` wins, and then the one written later;
+    `append_only` promises that no key is written twice, which spares reads that merge.
+    `starting_rows` gives rows that the table begins with. They are read in place and never copied,
     and any written row wins over them.
     """
 
@@ -38,66 +49,72 @@ class KeyedTable:
     file_format: str = "parquet"
     partition_by: Sequence[str] = ()
     precedence: Sequence[str] = ()
+    append_only: bool = False
     starting_rows: Callable[[], DataFrame] | None = None
 
     def read(self) -> DataFrame:
         """All current rows."""
         versions = self._versions()
-        written = self._merge(versions)
         if self.starting_rows is None or STARTING_ROWS not in versions:
-            return written
+            return self._merge(versions)
         start = self._conform(self.starting_rows())
         if versions == [STARTING_ROWS]:
             return start
+        written = self._merge(versions)
         return written.unionByName(start.join(written, list(self.key), "left_anti"))
 
-    def written(self) -> DataFrame:
-        """The current rows, without those that the table started with."""
-        return self._merge(self._versions())
+    def written(self, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows without the starting ones; with `matching`, those that share its key columns."""
+        return self._merge(self._versions(), matching)
 
     def was_written(self) -> bool:
         return self._versions() != [STARTING_ROWS]
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Add or replace rows, at the cost of writing only them. Returns them as stored."""
-        version = self._write(rows, keep=self._versions())
-        if len(self._versions()) > MAX_VERSIONS:
-            self._rewrite(self.written())
+        version = self._write(rows)
+        versions = [*self._versions(), version]
+        while [entry.generation for entry in versions[-FOLD_WIDTH:]] == [versions[-1].generation] * FOLD_WIDTH:
+            versions[-FOLD_WIDTH:] = [self._write(self._merge(versions[-FOLD_WIDTH:]), versions[-1].generation + 1)]
+        self._publish(versions)
         return self._merge([version])
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table. Returns them as stored."""
-        return self._merge([self._write(rows, keep=[])])
+        version = self._write(rows)
+        self._publish([version])
+        return self._merge([version])
 
     def withdraw(self, keys: DataFrame) -> None:
-        """Take back the written rows with these keys, if there are any."""
-        if self.was_written() and not self.written().join(keys, list(self.key), "left_semi").isEmpty():
-            self._rewrite(self.written().join(keys, list(self.key), "left_anti"))
+        """Take back the written rows with these keys. If there are any, this rewrites the others."""
+        if self.was_written() and not self.written(keys.select(*self.key)).isEmpty():
+            remaining = self._write(self.written().join(keys, list(self.key), "left_anti"))
+            self._publish([*(version for version in self._versions() if version == STARTING_ROWS), remaining])
 
-    def _rewrite(self, written: DataFrame) -> None:
-        self._write(written, keep=[version for version in self._versions() if version == STARTING_ROWS])
+    def _versions(self) -> list[Version]:
+        return [Version(*entry) for entry in Note(self.folder / "_versions").get([STARTING_ROWS])]
 
-    def _versions(self) -> list[int]:
-        return Note(self.folder / "_versions").get([STARTING_ROWS])
+    def _publish(self, versions: list[Version]) -> None:
+        Note(self.folder / "_versions").set(versions)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
+        """Exactly the table's columns; those that `rows` lacks are null."""
         template = empty_table(rows.sparkSession, self.schema)
-        return template.unionByName(rows, allowMissingColumns=True).select(*template.columns)
+        return template.unionByName(rows, allowMissingColumns=True).selectExpr(*template.columns)
 
-    def _write(self, rows: DataFrame, keep: list[int]) -> int:
+    def _write(self, rows: DataFrame, generation: int = 0) -> Version:
         taken = [int(name.removeprefix("version=")) for name in self.folder.names() if name.startswith("version=")]
-        version = max(taken, default=STARTING_ROWS) + 1
+        number = max(taken, default=0) + 1
         rows = self._conform(rows)
         if self.partition_by:
             rows = rows.hint("rebalance", *self.partition_by)
         writer = rows.write.format(self.file_format).options(**OPTIONS[self.file_format])
-        writer.partitionBy(*self.partition_by).save(f"{self.folder.path}/version={version}")
-        Note(self.folder / "_versions").set([*keep, version])
-        return version
+        writer.partitionBy(*self.partition_by).save(f"{self.folder.path}/version={number}")
+        return Version(number, generation)
 
-    def _merge(self, versions: list[int]) -> DataFrame:
+    def _merge(self, versions: list[Version], matching: DataFrame | None = None) -> DataFrame:
         template = empty_table(self.folder.spark, self.schema)
-        paths = [f"{self.folder.path}/version={version}" for version in versions if version != STARTING_ROWS]
+        paths = [f"{self.folder.path}/version={version.number}" for version in versions if version != STARTING_ROWS]
         if not paths:
             return template
         rows = (
@@ -106,11 +123,13 @@ class KeyedTable:
             .options(basePath=self.folder.path, mode="FAILFAST", **OPTIONS[self.file_format])
             .load(paths)
         )
-        if len(paths) == 1:
-            return rows.select(*template.columns)
+        if matching is not None:
+            rows = rows.join(matching.distinct(), matching.columns, "left_semi")
+        if self.append_only or len(paths) == 1:
+            return rows.selectExpr(*template.columns)
         winner = F.max_by(F.struct(*template.columns), F.struct(*self.precedence, "version"))
         values = [name if name in self.key else f"winner.{name}" for name in template.columns]
-        return rows.groupBy(*self.key).agg(winner.alias("winner")).select(*values)
+        return rows.groupBy(*self.key).agg(winner.alias("winner")).selectExpr(*values)
 
 
 def table_like(rows: DataFrame, folder: Folder, key: Sequence[str], **options) -> KeyedTable:

@@ -17,7 +17,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedloom.model import RUN
+from feedloom.model import ATTEMPT, RUN
 from feedloom.sources import schemas
 from feedloom.sources.archive import Archive
 from feedloom.sources.keyed_table import KeyedTable
@@ -31,8 +31,15 @@ INPUT_BATCH = ""
 ESSENTIAL_INPUTS = ("feed_sources", "ingest_runs")
 
 
+def _is_lake(folder: Folder) -> bool:
+    return (folder / "_inputs").exists()
+
+
 class Lake(Tables):
-    """The lake in the folder `root`. It remembers `inputs`, which need be given only the first time."""
+    """The lake in the folder `root`.
+
+    `inputs` is a folder of input tables, or another lake. It is remembered, so only a new lake needs it.
+    """
 
     def __init__(self, spark: SparkSession, root: str, inputs: str | None = None) -> None:
         self.root = Folder(spark, root)
@@ -40,31 +47,41 @@ class Lake(Tables):
         remembered = origin.get()
         if inputs is None and remembered is None:
             raise ValueError(f"{root} is not a lake yet; name the folder of its input tables")
+        if inputs is not None and Folder(spark, inputs).path == self.root.path:
+            raise ValueError("A lake needs a folder of its own, apart from its inputs")
         if inputs is not None and str(inputs) != remembered:
             origin.set(str(inputs))
         super().__init__(spark, inputs or remembered)
+        self._parent = Lake(spark, self.inputs.path) if _is_lake(self.inputs) else None
 
         self.archive = Archive(self.root / "archive")
         self.record_files = RecordFiles(self.root / "records")
-        self.handoff_table = self._continue("extractions", RUN, schemas.HANDOFFS, "parquet")
-        self.manifest_table = self._continue("manifests", RUN, schemas.MANIFESTS, "json")
-        self.state_table = self._continue("source_states", ["source"], schemas.STATES, "json")
-        self.event_table = self._continue("stage_events", ["event_id"], schemas.STAGE_EVENTS, "parquet")
+        self.fetch_table = KeyedTable(self.root / "fetch_log", ATTEMPT, schemas.FETCH_LOG, append_only=True)
+        self.handoff_table = self._continue("extractions", RUN, schemas.HANDOFFS)
+        self.manifest_table = self._continue("manifests", RUN, schemas.MANIFESTS, file_format="json", append_only=True)
+        self.state_table = self._continue("source_states", ["source"], schemas.STATES, file_format="json")
+        self.event_table = KeyedTable(self.root / "stage_events", ["event_id"], schemas.STAGE_EVENTS, append_only=True)
         self.report_table = KeyedTable(self.root / "validation_reports", RUN, schemas.VALIDATION_REPORTS)
         self.metrics_table = KeyedTable(self.root / "run_metrics", RUN, schemas.RUN_METRICS, "json")
         self.summary_table = KeyedTable(
             self.root / "run_summaries", ["run_id"], schemas.RUN_SUMMARIES, "json", partition_by=["ingestion_date"]
         )
 
-    def _continue(self, name: str, key: Sequence[str], schema: str, file_format: str) -> KeyedTable:
-        return KeyedTable(self.root / name, key, schema, file_format, starting_rows=partial(self.read, name))
+    def _continue(self, name: str, key: Sequence[str], schema: str, **options) -> KeyedTable:
+        return KeyedTable(self.root / name, key, schema, starting_rows=partial(self.read, name), **options)
 
     def read(self, name: str) -> DataFrame:
         """An input table as it was given. A history that the inputs lack is empty."""
+        if self._parent:
+            return getattr(self._parent, name).select(*empty_table(self.spark, schemas.INPUT_TABLES[name]).columns)
         if name in ESSENTIAL_INPUTS or self.location(name).exists():
             return super().read(name)
         return empty_table(self.spark, schemas.INPUT_TABLES[name])
 
+    @property
+    def fetch_log(self) -> DataFrame:
+        return self.read("fetch_log").unionByName(self.fetch_table.written())
+
     @property
     def source_states(self) -> DataFrame:
         return self.state_table.read()
@@ -79,7 +96,7 @@ class Lake(Tables):
 
     @property
     def stage_events(self) -> DataFrame:
-        return self.event_table.read()
+        return self.read("stage_events").unionByName(self.event_table.written().drop("batch"))
 
     @property
     def archived_responses(self) -> DataFrame:
@@ -120,7 +137,7 @@ class Lake(Tables):
 
 def open_tables(spark: SparkSession, folder: str) -> Tables:
     """The tables in a folder, be it a lake or a folder of input tables."""
-    return Lake(spark, folder) if (Folder(spark, folder) / "_inputs").exists() else Tables(spark, folder)
+    return Lake(spark, folder) if _is_lake(Folder(spark, folder)) else Tables(spark, folder)
 
 
 def scratch_lake(spark: SparkSession, inputs: str) -> Lake:

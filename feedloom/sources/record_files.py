@@ -17,7 +17,7 @@ from collections.abc import Collection, Sequence
 from itertools import chain, count
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedloom.functions.binding import with_computed
@@ -33,6 +33,8 @@ OWN_NAMES = [*RESERVED_NAMES, "_record_json", "_other_fields", "load_id", "inges
 # A schema must stay small whatever boards send. Fields beyond these limits are kept in `_other_fields`.
 MAX_COLUMNS = 1000
 MAX_TYPE_LENGTH = 1000
+# A field that has had more types than this is shown as text in views.
+MAX_TYPES_PER_FIELD = 64
 
 
 class StoredColumn(NamedTuple):
@@ -59,6 +61,22 @@ def _convert(column: StoredColumn, view_type: str) -> Column:
     return (F.to_variant_object(value) if "<" in column.stored_type else value).cast(view_type)
 
 
+def _field_types(manifests: DataFrame) -> list[tuple[str, list[str]]]:
+    """The fields that some manifests list, in first-seen order, each with the types it was stored as."""
+    stored_type = F.col("stored_type")
+    is_rare = F.row_number().over(Window.partitionBy("name").orderBy(F.desc("runs"), stored_type)) > MAX_TYPES_PER_FIELD
+    fields = (
+        manifests.select(F.posexplode("columns"))
+        .groupBy("col.name", "col.stored_type")
+        .agg(F.count("*").alias("runs"), F.min("pos").alias("place"))
+        .withColumn("type", F.when(is_rare | (F.length(stored_type) > MAX_TYPE_LENGTH), "string").otherwise(stored_type))
+        .groupBy("name")
+        .agg(F.sum("runs").alias("runs"), F.min("place").alias("place"), F.collect_set("type").alias("types"))
+    )
+    commonest = fields.orderBy(F.desc("runs"), "name").limit(MAX_COLUMNS).collect()
+    return [(row.name, row.types) for row in sorted(commonest, key=lambda row: (row.place, row.name))]
+
+
 class RecordFiles:
     def __init__(self, folder: Folder) -> None:
         self.folder = folder
@@ -136,19 +154,11 @@ class RecordFiles:
 
         Integers and fractions unite as doubles and structs by member name. Other conflicts become text.
         """
-        columns = self.columns()
-        uses = manifests.select(F.posexplode("columns")).select("pos", "col.*")
-        named = uses.where(F.col("name").isin([column.field_name for column in columns]))
-        stored_types = [column.stored_type for column in columns]
-        known_type = F.when(F.col("stored_type").isin(stored_types), F.col("stored_type")).otherwise("string")
-        fields = named.groupBy("name").agg(F.min("pos").alias("pos"), F.collect_set(known_type).alias("types"))
-
-        united: dict[str, Column] = {}
-        for name, _, types in sorted(fields.collect(), key=lambda row: (row.pos, row.name)):
+        columns, united = self.columns(), {}
+        for name, types in _field_types(manifests):
             view_type = type_name(common_shape(types))
-            parts = [
-                _convert(column, view_type) for column in columns if column.field_name == name and column.stored_type in types
-            ]
+            holders = [column for column in columns if column.field_name == name]
+            parts = [_convert(held, view_type) for held in holders if held.stored_type in types or "string" in types]
             parts.append(F.parse_json(field(F.col("_other_fields"), name)).try_cast(view_type))
             united[_free_name(name, [*RESERVED_NAMES, "_other_fields", *united])] = F.coalesce(*parts)
         return stored.select(*RESERVED_NAMES, *(value.alias(name) for name, value in united.items()), "_other_fields")

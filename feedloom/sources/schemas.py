@@ -38,6 +38,8 @@ INPUT_TABLES = {
         event_at timestamp, logged_at timestamp, error_type string, error_message string, patch string""",
 }
 
+FETCH_LOG = INPUT_TABLES["fetch_log"]
+
 # `batch` names the pass of the extract stage, and the archive folder that it wrote.
 HANDOFFS = f"""{INPUT_TABLES["extractions"]},
     batch string, reason string, warnings array<string>, requests_made bigint, http_retries bigint,

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import re
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.model import KINDS, RESERVED_NAMES
+from feedloom.session import side_by_side
 from feedloom.sources.lake import Lake
 
 VIEW_PREFIX = "bronze_"
@@ -23,13 +25,16 @@ def register_views(lake: Lake) -> dict[str, DataFrame]:
     """Register the standard views in the session and return them. Call again to see newer commits."""
     manifests = lake.manifests
     records = lake.records_of(manifests)
-    views = {"bronze_all": records.select(*RESERVED_NAMES)}
-    for kind in KINDS:
+
+    def kind_view(kind: str) -> DataFrame:
         sources = lake.feed_sources.where(F.col("kind") == kind).select("source")
-        views[VIEW_PREFIX + kind] = lake.record_files.unite(
-            records.join(sources.toDF("_source"), "_source", "left_semi"), manifests.join(sources, "source", "left_semi")
-        )
-    views |= {
+        of_kind = records.join(sources.toDF("_source"), "_source", "left_semi")
+        return lake.record_files.unite(of_kind, manifests.join(sources, "source", "left_semi"))
+
+    by_kind = side_by_side(lake.spark, *(partial(kind_view, kind) for kind in KINDS))
+    views = {
+        "bronze_all": records.select(*RESERVED_NAMES),
+        **{VIEW_PREFIX + kind: view for kind, view in zip(KINDS, by_kind)},
         "bronze_manifests": manifests,
         "ingestion_state": lake.source_states,
         "ingestion_metrics": lake.metrics_table.read(),

@@ -11,30 +11,48 @@ from feedloom.model import REQUEST, RUN
 from feedloom.sources.keyed_table import KeyedTable
 from feedloom.sources.lake import Lake
 from feedloom.sources.schemas import INPUT_TABLES
-from feedloom.sources.storage import checkpoint
+from feedloom.sources.storage import checkpoint, empty_table
 from feedloom.streaming.live import LiveJob
 
+RESPONSES = INPUT_TABLES["archived_responses"]
 
-def archive_load(responses: DataFrame, lake: Lake) -> LiveJob:
-    """Validate, load and commit each run once a stream has brought all its responses.
 
-    Responses are held in the lake until then, and every batch checks only the runs that it adds to.
-    Runs that are incomplete or refused keep a validation report. Should a response turn up beyond
-    those that a run was committed with, its archive does not match its hand-off after all, and its
-    manifest is withdrawn: the outcome never depends on where batches happened to end.
+def _refuse_after_all(lake: Lake, runs: DataFrame) -> None:
+    """A response beyond those that a run was judged with shows that its archive never matched its hand-off."""
+    if runs.isEmpty():
+        return
+    refusal = {"verdict": F.lit("archive_mismatch"), "errors": F.lit(["more responses arrived than were recorded"])}
+    lake.report_table.upsert(lake.report_table.written(runs).select(*RUN, "batch").withColumns(refusal))
+    lake.manifest_table.withdraw(runs)
 
-    The job's result is the manifests that the lake has written.
-    """
-    held = KeyedTable(lake.root / "arrived_responses", REQUEST, INPUT_TABLES["archived_responses"])
 
-    def on_batch(batch: DataFrame) -> None:
-        touched = checkpoint(held.upsert(batch).select(*RUN).distinct())
-        so_far = held.read().join(touched, RUN, "left_semi")
-        committed = lake.manifest_table.written().join(so_far.groupBy(*RUN).count(), RUN)
-        lake.manifest_table.withdraw(committed.where(F.col("count") > F.col("request_count")).select(*RUN))
+def archive_load(responses: DataFrame, lake: Lake) -> LiveJob:
+    """Validate, load and commit each run once a stream has brought all the responses of its hand-off.
 
-        handoffs = lake.extractions.join(touched, RUN, "left_semi")
-        validate(lake, handoffs, so_far)
-        load(lake, handoffs, so_far)
+    Until then they wait in the lake, so a batch costs only its own lines and those still waiting. A run
+    that is incomplete or refused has a validation report. Should more responses turn up for a committed
+    run, its manifest is withdrawn: the outcome never depends on where batches happened to end.
 
-    return LiveJob(responses, on_batch, lake.manifest_table.written, lake.root / "_archive_stream")
+    The job's result is the manifests that the lake has written.
+    """
+    folder = lake.root / "archive_stream"
+    waiting = KeyedTable(folder / "waiting", REQUEST, RESPONSES)
+    judged = KeyedTable(folder / "judged", RUN, "source string, run_id string, batch_id bigint", append_only=True)
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        # Starting from an empty table moves the batch to the lake's session, which plans adaptively.
+        arrived = empty_table(lake.spark, RESPONSES).unionByName(batch)
+        done = judged.read()
+        judged_earlier = done.where(F.col("batch_id") < batch_id)
+        _refuse_after_all(lake, arrived.select(*RUN).distinct().join(judged_earlier, RUN, "left_semi"))
+
+        held = arrived.unionByName(waiting.read().join(arrived, REQUEST, "left_anti")).join(done, RUN, "left_anti")
+        handoffs = checkpoint(lake.extractions.join(held.groupBy(*RUN).count(), RUN))
+        validate(lake, handoffs, held)
+        load(lake, handoffs, held)
+
+        complete = handoffs.where(F.col("count") >= F.size("requests")).select(*RUN)
+        judged.upsert(complete.withColumn("batch_id", F.lit(batch_id)))
+        waiting.replace(held.join(complete, RUN, "left_anti"))
+
+    return LiveJob(responses, on_batch, lake.manifest_table.written, folder / "_stream")

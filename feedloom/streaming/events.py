@@ -63,11 +63,11 @@ def overdue_stages(events: DataFrame, folder: Folder) -> LiveJob:
     alerts = KeyedTable(folder / "alerts", STAGE_TRY, TRY_SCHEMA)
     clock = Note(folder / "_clock")
 
-    def on_batch(batch: DataFrame) -> None:
+    def on_batch(batch: DataFrame, _: int) -> None:
         arrived = marks.upsert(batch.distinct())
         now = arrived.agg(F.greatest(F.unix_micros(F.max("event_at")), F.lit(clock.get()))).first()[0]
         clock.set(now)
-        tries.upsert(_timed_tries(marks.read().join(arrived.select(*STAGE_TRY).distinct(), STAGE_TRY, "left_semi")))
+        tries.upsert(_timed_tries(marks.written(arrived.select(*STAGE_TRY))))
         alerts.replace(tries.read().where(F.coalesce(F.unix_micros("ended_at"), F.lit(now)) > F.unix_micros("deadline")))
 
     return LiveJob(arrivals, on_batch, alerts.read, folder / "_stream")

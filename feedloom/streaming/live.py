@@ -18,10 +18,10 @@ from feedloom.sources.storage import Folder
 
 @dataclass(frozen=True)
 class LiveJob:
-    """A stream, what to do with each of its batches, and how to read what that has stored."""
+    """A stream, what to do with each of its numbered batches, and how to read what that has stored."""
 
     stream: DataFrame
-    on_batch: Callable[[DataFrame], object]
+    on_batch: Callable[[DataFrame, int], object]
     read: Callable[[], DataFrame]
     progress: Folder
 
@@ -30,7 +30,7 @@ class LiveJob:
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.stream.writeStream.outputMode("update")
-            .foreachBatch(lambda batch, _: self.on_batch(batch))
+            .foreachBatch(self.on_batch)
             .option("checkpointLocation", self.progress.path)
             .trigger(**trigger)
             .start()
@@ -44,4 +44,4 @@ class LiveJob:
 
 def upserting(changes: DataFrame, table: KeyedTable) -> LiveJob:
     """A job that stores the rows of a streaming aggregation as they change."""
-    return LiveJob(changes, table.upsert, table.read, table.folder / "_stream")
+    return LiveJob(changes, lambda batch, _: table.upsert(batch), table.read, table.folder / "_stream")

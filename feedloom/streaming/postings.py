@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +11,7 @@ from feedloom.operators.inventory import committed
 from feedloom.operators.postings import with_record_json
 from feedloom.sources.keyed_table import table_like
 from feedloom.sources.storage import Folder
+from feedloom.sources.tables import Tables
 from feedloom.streaming.live import LiveJob, upserting
 
 
@@ -28,15 +27,15 @@ def first_seen(records: DataFrame, manifests: DataFrame, folder: Folder) -> Live
     return upserting(register, table_like(register, folder, POSTING))
 
 
-def latest_postings(manifests: DataFrame, read_records: Callable[[], DataFrame], folder: Folder) -> LiveJob:
+def latest_postings(manifests: DataFrame, tables: Tables, folder: Folder) -> LiveJob:
     """Upsert each run into a table of current postings as its manifest arrives in a stream.
 
-    `read_records` is called for every batch, so that it sees the files written since the last one.
+    The records are opened anew for every batch, so that it sees the files written since the last one.
     """
     table = postings_table(folder)
 
-    def on_batch(commits: DataFrame) -> None:
-        records = read_records()
+    def on_batch(commits: DataFrame, _: int) -> None:
+        records = tables.job_records
         table.upsert(with_record_json(latest_of_commits(records, commits), records))
 
     return LiveJob(manifests.select("source", "run_id", "committed_at"), on_batch, table.read, folder / "_stream")

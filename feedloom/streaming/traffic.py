@@ -82,11 +82,10 @@ def snapshot_changes(fetch_log: DataFrame, sources: DataFrame, folder: Folder) -
         "current_sha256": F.col("sha256"),
     }
 
-    def on_batch(batch: DataFrame) -> None:
+    def on_batch(batch: DataFrame, _: int) -> None:
         arrived = polls.upsert(batch.distinct())
-        of_hours = polls.read().join(arrived.select(*FEED_HOUR).distinct(), FEED_HOUR, "left_semi")
-        hours.upsert(_join_stretches(of_hours.withColumns(as_stretch), FEED_HOUR, ["fetched_at", "run_id", "seq", "attempt"]))
-        of_feeds = hours.read().join(arrived.select(*FEED).distinct(), FEED, "left_semi")
-        feeds.upsert(_join_stretches(of_feeds, FEED, ["hour"]))
+        of_hours = polls.written(arrived.select(*FEED_HOUR)).withColumns(as_stretch)
+        hours.upsert(_join_stretches(of_hours, FEED_HOUR, ["fetched_at", "run_id", "seq", "attempt"]))
+        feeds.upsert(_join_stretches(hours.written(arrived.select(*FEED)), FEED, ["hour"]))
 
     return LiveJob(arrivals, on_batch, feeds.read, folder / "_stream")

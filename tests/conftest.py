@@ -6,6 +6,8 @@ from pathlib import Path
 import pytest
 
 from feedloom.session import build_session
+from feedloom.sources.lake import Lake
+from feedloom.sources.storage import Folder
 from tests.odd_tables import odd_tables
 from tests.support import write_tables
 
@@ -53,3 +55,14 @@ def empty_dir(spark, tmp_path_factory):
 @pytest.fixture(scope="session", params=["sample", "odd", "empty"])
 def data_dir(request):
     return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture
+def make_lake(spark, tmp_path):
+    """A function from the rows of some input tables to a new lake on them."""
+    return lambda **tables: Lake(spark, tmp_path / "lake", write_tables(tmp_path / "inputs", **tables))
+
+
+@pytest.fixture
+def folder(spark, tmp_path):
+    return Folder(spark, tmp_path / "output")
