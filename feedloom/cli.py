@@ -53,10 +53,14 @@ def _parser() -> argparse.ArgumentParser:
     on_lake = argparse.ArgumentParser(add_help=False, parents=[output])
     on_lake.add_argument("--lake", required=True, metavar="FOLDER")
     on_lake.add_argument("--input", metavar="FOLDER", help="the input tables; needed only when the lake is new")
+    on_lake.add_argument(
+        "--documents", choices=["parquet", "json"], default="parquet", help="how a new lake stores manifests and state"
+    )
     refreshing = argparse.ArgumentParser(add_help=False, parents=[on_lake])
     refreshing.add_argument("--full-refresh", action="store_true", help="ignore the stored state")
 
     parser = argparse.ArgumentParser(prog="feedloom", description="Ingest job-board feeds and analyse them.")
+    parser.add_argument("--conf", action="append", default=[], metavar="NAME=VALUE", help="a Spark setting")
     commands = parser.add_subparsers(dest="command", required=True)
     whole = commands.add_parser("ingest", parents=[refreshing], help=_summary(ingest.ingest))
     whole.add_argument("--in-order", action="store_true", help="carry each source's state through its waiting runs")
@@ -64,6 +68,7 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("extract", parents=[refreshing], help=_summary(extract.extract))
     for name, job in LAKE_JOBS.items():
         commands.add_parser(name, parents=[on_lake], help=_summary(job))
+    commands.add_parser("unused", parents=[on_lake], help=_summary(Lake.unused_folders))
 
     sql = commands.add_parser("sql", parents=[on_lake], help="Run a SQL statement over the lake's views.")
     sql.add_argument("statement", nargs="?", help="read from standard input if left out")
@@ -80,7 +85,7 @@ def _parser() -> argparse.ArgumentParser:
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     if args.command == "query":
         return all_queries()[args.name](spark, args.folder)
-    lake = Lake(spark, args.lake, args.input)
+    lake = Lake(spark, args.lake, args.input, args.documents)
     match args.command:
         case "ingest":
             return ingest.ingest(lake, args.full_refresh, args.in_order)
@@ -97,6 +102,10 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
             job = STREAMS[args.name](lake, lake.root / "live" / args.name)
             job.start(args.every).awaitTermination()
             return job.read()
+        case "unused":
+            for path in lake.unused_folders():
+                print(path)
+            return None
     return LAKE_JOBS[args.command](lake)
 
 
@@ -108,7 +117,8 @@ def main(argv: Sequence[str] | None = None) -> int:
             print(f"{name:30} {_summary(query)}")
         return 0
 
-    result = _run(SparkSession.getActiveSession() or build_session(), args)
+    settings = dict(setting.split("=", 1) for setting in args.conf)
+    result = _run(SparkSession.getActiveSession() or build_session(settings=settings), args)
     if result is None:
         return 0
     if args.output:

@@ -31,7 +31,7 @@ def _finite(spelling: str) -> float:
 
 
 def record_texts(page_json: Column) -> Column:
-    """For each entry of a page's "jobs", its compact JSON and the SHA-256 of its canonical JSON.
+    """For each entry of a list, or of an object's "jobs": its compact JSON and its canonical JSON's SHA-256.
 
     The canonical form has sorted keys, no spacing and only the escapes that JSON requires, so the
     hash changes with a record's content and with nothing else.
@@ -45,9 +45,10 @@ def record_texts(page_json: Column) -> Column:
         decode = json.JSONDecoder(parse_float=_finite).decode
 
         def split(page: str) -> list[tuple[bytes, str]]:
+            document = decode(page)
             return [
                 (_utf8(as_sent(record)), hashlib.sha256(_utf8(canonical(record))).hexdigest())
-                for record in decode(page)["jobs"]
+                for record in (document if isinstance(document, list) else document["jobs"])
             ]
 
         entry = pa.struct([("record_json", pa.string()), ("record_sha256", pa.string())])
@@ -75,7 +76,8 @@ def field_text(document: Column, name: Column, spaced: bool) -> Column:
     def write_field(documents: pa.Array, names: pa.Array) -> pa.Array:
         decode = json.JSONDecoder(parse_float=str.encode, parse_int=str.encode).decode
         pairs = zip(documents.to_pylist(), names.to_pylist())
-        return pa.array([text and _utf8(_write(decode(text).get(key), *separators)) for text, key in pairs], pa.string())
+        texts = [text and _utf8(_write(decode(text).get(key), *separators)) for text, key in pairs]
+        return pa.array(texts, pa.string())
 
     return write_field(document, name)
 

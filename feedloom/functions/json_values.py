@@ -1,8 +1,8 @@
 """Reading JSON without coercion.
 
-An object is held as a map from names to VARIANT values. That keeps the order of its names, tells an
-absent name from a null one, and lets the name to look up come from another column. The `as_*`
-functions give null for a value of any other JSON type: the string "12" is not a number.
+An object is held as a map from names to VARIANT values. That tells an absent name from a null one,
+and lets the name to look up come from another column. The `as_*` functions give null for a value of any
+other JSON type: the string "12" is not a number.
 """
 
 from __future__ import annotations
@@ -10,20 +10,39 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from feedloom.functions.binding import let
+
 FIELDS_TYPE = "map<string,variant>"
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# Spark stops reading after the first JSON value and ignores what trails it. So a text is put in a list,
+# before an object with this name, and is sound only if that object turns up in second place.
+END_MARK = "feedloom end of text"
+
+
+def _framed(text: Column | str) -> Column:
+    return F.concat(F.lit("["), text, F.lit(f',{{"{END_MARK}":true}}]'))
+
+
+def json_value(text: Column | str) -> Column:
+    """The value that a text spells; SQL null unless all of it is valid JSON."""
+
+    def if_complete(parsed: Column) -> Column:
+        complete = F.try_variant_get(parsed, f'$[1]["{END_MARK}"]', "boolean")
+        return F.when(complete, F.try_variant_get(parsed, "$[0]", "variant"))
+
+    return let(F.try_parse_json(_framed(text)), if_complete)
+
 
 def json_fields(text: Column | str) -> Column:
-    """The top-level fields of a JSON object. Null, broken JSON and other values have none."""
-    # Inside brackets, anything that trails the object is a syntax error instead of being ignored.
-    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{FIELDS_TYPE}>", STRICT_JSON)
-    return F.coalesce(last_value_wins(F.get(parsed, 0)), F.create_map().cast(FIELDS_TYPE))
+    """The top-level fields of a JSON object, in its order. Null, broken JSON and other values have none."""
 
+    def if_complete(parsed: Column) -> Column:
+        # Rebuilding the map leaves a repeated name with its last value.
+        fields = F.when(field(F.get(parsed, 1), END_MARK).isNotNull(), F.map_concat(F.get(parsed, 0)))
+        return F.coalesce(fields, F.create_map().cast(FIELDS_TYPE))
 
-def last_value_wins(fields: Column) -> Column:
-    """Fields as `from_json` gives them, with each repeated name reduced to its last value."""
-    return F.map_concat(fields)
+    return let(F.from_json(_framed(text), f"array<{FIELDS_TYPE}>", STRICT_JSON), if_complete)
 
 
 def field(fields: Column, name: Column | str) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from feedloom.functions.incremental import state_json
 from feedloom.model import ATTEMPT, KINDS, RUN, RUN_ORDER
-from feedloom.operators import extraction
+from feedloom.operators import extraction, traffic
 from feedloom.operators.skew import minute_of, with_sum_before
 from feedloom.sources.lake import Lake
 from feedloom.sources.storage import checkpoint, unique_name
@@ -31,9 +31,10 @@ def _as_handoffs(lake: Lake, judged: DataFrame, attempts: DataFrame, batch: str)
         .groupBy(*RUN)
         .agg(F.max("try_number").alias("try_number"))
     )
+    totals = traffic.run_statistics(attempts, F.col("bytes")).withColumnRenamed("retries", "http_retries")
     return (
         judged.join(turns, RUN)
-        .join(extraction.traffic_totals(attempts), RUN)
+        .join(totals, RUN)
         .join(earlier_tries, RUN, "left")
         .withColumns(
             {
@@ -43,9 +44,10 @@ def _as_handoffs(lake: Lake, judged: DataFrame, attempts: DataFrame, batch: str)
                 "completed_at": F.timestamp_micros(F.col("turn") + started),
                 "state_after": state_json(F.col("proposed")),
                 "requests": F.transform("pages", _request_entry),
+                "http_status_counts": F.map_from_entries("status_counts"),
             }
         )
-        .drop("turn")
+        .drop("turn", "status_counts")
     )
 
 
@@ -61,9 +63,10 @@ def extract(lake: Lake, kinds: Sequence[str] = KINDS, full_refresh: bool = False
     unchanged = lake.handoff_table.written().where(F.col("status") == "not_modified")
     finished = lake.manifests.select(*RUN).union(unchanged.select(*RUN))
     sources = lake.feed_sources.where(F.col("kind").isin(*kinds))
+    schedule = lake.ingest_runs.withColumn("full_refresh", F.col("full_refresh") | full_refresh)
     log = lake.fetch_log
 
-    waiting = extraction.waiting_runs(log, sources, lake.ingest_runs, finished, full_refresh)
+    waiting = extraction.logged_runs(log, sources, schedule).join(finished, RUN, "left_anti")
     attempts = extraction.summarize_attempts(log, waiting, with_rss="rss" in kinds, with_checks=in_order)
     runs = extraction.gather_runs(attempts, lake.source_states)
     if in_order:

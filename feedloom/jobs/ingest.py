@@ -5,118 +5,25 @@ A run that fails is a row with a status, so it never stops another.
 
 from __future__ import annotations
 
-import time
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.functions.binding import lookup
-from feedloom.functions.http import request_outcome
 from feedloom.jobs.commit import commit_state, record_failures
 from feedloom.jobs.extract import extract
 from feedloom.jobs.load import load
 from feedloom.jobs.validate import validate
-from feedloom.model import RUN, STAGES
-from feedloom.operators import events, extraction, state
+from feedloom.model import RUN
+from feedloom.operators import events, extraction, outcomes, state
 from feedloom.session import side_by_side
-from feedloom.sources.lake import Lake
-from feedloom.sources.storage import checkpoint, empty_table
+from feedloom.sources.lake import Lake, clock_micros
+from feedloom.sources.storage import checkpoint
 
 RESULT_COLUMNS = [*RUN, "status", "failed_stage", "records_written", "state_commit", "state_version"]
 
-# The error type that is logged for each way in which an extraction can fail.
-EXTRACT_ERRORS = {
-    "format_error": "ResponseFormatError",
-    "schema_error": "SchemaError",
-    "empty": "EmptyResponseError",
-    "rate_limited": "RateLimitedError",
-    "transient": "TransientHttpError",
-    "permanent": "PermanentHttpError",
-}
-# The metrics that each stage reports when it succeeds.
-STAGE_METRICS = {
-    "extract": ["requests_made", "http_retries", "bytes_received", "records_received", "not_modified_reason", "warnings"],
-    "validate": ["validation"],
-    "load_bronze": ["records_written", "bytes_written", "new_records", "previously_seen_records"],
-    "commit_state": ["status", "state_commit", "error"],
-}
-
-
-def _error() -> Column:
-    """The stage, type and message of a run's failure; null if it did not fail."""
-
-    def error(stage: str, error_type: Column | str, message: Column | str) -> Column:
-        return F.struct(F.lit(stage).alias("stage"), F.lit(error_type).alias("type"), F.lit(message).alias("message"))
-
-    return (
-        F.when(F.isnotnull("state_commit"), None)
-        .when(F.col("status") == "failed", error("extract", F.col("error_type"), F.col("reason")))
-        .when(F.col("validation.verdict") != "valid", error("validate", "ValidationError", F.concat_ws("; ", "validation.errors")))
-        .when(F.col("has_reserved_names"), error("load_bronze", "PermanentIngestionError", "a field has a reserved name"))
-        .otherwise(error("load_bronze", "PersistenceError", "the records did not read back as written"))
-    )
-
-
-def _outcomes(extracted: DataFrame, reports: DataFrame, manifests: DataFrame, commits: DataFrame) -> DataFrame:
-    """One row per extracted run with what each later stage made of it."""
-    validation = F.struct("verdict", "missing_ids", "duplicate_ids", "errors", "warnings").alias("validation")
-    bytes_written = F.col("files.records_bytes") + F.col("files.responses_bytes") + F.col("files.manifest_bytes")
-    loaded = manifests.withColumn("bytes_written", bytes_written).select(*RUN, *STAGE_METRICS["load_bronze"])
-    ended_well = F.isnotnull("state_commit")
-    return (
-        extracted.join(reports.select(*RUN, "batch", "has_reserved_names", validation), [*RUN, "batch"], "left")
-        .join(loaded, RUN, "left")
-        .join(commits.select(*RUN, F.col("outcome").alias("state_commit"), F.col("status").alias("ending")), RUN, "left")
-        .withColumn("error", _error())
-        .withColumns(
-            {
-                "status": F.coalesce("ending", F.lit("failed")),
-                "failed_stage": F.col("error.stage"),
-                "not_modified_reason": F.when(F.col("ending") == "not_modified", F.col("reason")),
-                "records_written": F.when(ended_well, F.zeroifnull("records_written")),
-                "bytes_written": F.when(ended_well, F.zeroifnull("bytes_written")),
-                "state_version": F.col("state_version_before") + ended_well.cast("int"),
-            }
-        )
-    )
-
-
-def _stage_events(outcomes: DataFrame, stage_ends: list[int]) -> DataFrame:
-    """A start and an end event for every stage that each run reached."""
-    keep_nulls = {"ignoreNullFields": "false"}
-    # The end of one stage is the start of the next; a microsecond between them keeps the event order.
-    times = [F.unix_micros("started_at")]
-    for end in stage_ends:
-        times.append(F.greatest(F.lit(end), times[-1] + 2))
-
-    entries = []
-    for stage, start, end in zip(STAGES, times, times[1:]):
-        name = F.lit(stage).alias("stage")
-        report = F.to_json(F.struct(name, *STAGE_METRICS[stage]), keep_nulls)
-        complaint = F.to_json(F.struct(name, "status", "error"), keep_nulls)
-        failed = F.col("failed_stage") == stage
-        entries.append(F.struct(name, F.lit("running"), start + 1, F.lit(None)))
-        entries.append(
-            F.struct(name, F.when(failed, "failed").otherwise("success"), end, F.when(failed, complaint).otherwise(report))
-        )
-
-    reached = F.coalesce(F.array_position(F.lit(list(STAGES)), F.col("failed_stage")), F.lit(len(STAGES)))
-    happened = F.inline(F.slice(F.array(*entries), 1, reached * 2)).alias("stage", "status", "micros", "patch")
-    error = F.when(F.col("status") == "failed", F.col("error"))
-    return outcomes.select(*RUN, "batch", "try_number", "error", happened).withColumns(
-        {
-            "event_id": F.xxhash64(*RUN, "batch", "stage", "status"),
-            "event_at": F.timestamp_micros("micros"),
-            "logged_at": F.timestamp_micros(F.greatest("micros", F.lit(stage_ends[-1]))),
-            "error_type": error["type"],
-            "error_message": error["message"],
-        }
-    )
-
 
 def _report(lake: Lake, new_events: DataFrame) -> None:
     """Bring failures, metrics and summaries up to date. The events go last: they mark the pass as done."""
-    run_ids = new_events.select("run_id").distinct()
+    run_ids = checkpoint(new_events.select("run_id").distinct())
     earlier = lake.stage_events.join(run_ids, "run_id", "left_semi")
     log = earlier.unionByName(new_events.select(*earlier.columns))
     schedule = lake.ingest_runs.join(run_ids, "run_id", "left_semi")
@@ -131,24 +38,26 @@ def _report(lake: Lake, new_events: DataFrame) -> None:
 
 def _finish(lake: Lake, extracted: DataFrame) -> DataFrame:
     """Take extracted runs through the remaining stages and report on them."""
-    stage_ends = [time.time_ns() // 1000]
+    stage_ends = [clock_micros()]
     validate(lake, extracted)
-    stage_ends.append(time.time_ns() // 1000)
+    stage_ends.append(clock_micros())
     load(lake, extracted)
-    stage_ends.append(time.time_ns() // 1000)
+    stage_ends.append(clock_micros())
     manifests = lake.manifest_table.written().join(extracted, RUN, "left_semi")
     commits = commit_state(lake, state.commits(manifests, extracted))
-    stage_ends.append(time.time_ns() // 1000)
+    stage_ends.append(clock_micros())
 
-    outcomes = checkpoint(_outcomes(extracted, lake.report_table.read(), manifests, commits))
-    _report(lake, checkpoint(_stage_events(outcomes, stage_ends)))
-    return outcomes.select(*RESULT_COLUMNS)
+    ended = checkpoint(outcomes.run_outcomes(extracted, lake.report_table.read(), manifests, commits))
+    _report(lake, checkpoint(outcomes.stage_events(ended, stage_ends)))
+    return ended.select(*RESULT_COLUMNS)
 
 
-def _interrupted(lake: Lake) -> DataFrame | None:
-    """The hand-offs of a pass that stopped before it had logged its events, if there was one."""
+def _finish_interrupted_pass(lake: Lake) -> DataFrame | None:
+    """Go on from the hand-offs of a pass that stopped before it had logged its events, if there was one."""
     handoffs = lake.handoff_table.written().join(lake.event_table.written(), [*RUN, "batch"], "left_anti")
-    return None if handoffs.isEmpty() else checkpoint(handoffs.withColumn("error_type", F.lit(None).cast("string")))
+    if handoffs.isEmpty():
+        return None
+    return _finish(lake, checkpoint(handoffs.withColumn("error_type", F.lit(None).cast("string"))))
 
 
 def ingest(lake: Lake, full_refresh: bool = False, in_order: bool = False) -> DataFrame:
@@ -160,25 +69,19 @@ def ingest(lake: Lake, full_refresh: bool = False, in_order: bool = False) -> Da
 
     An interrupted pass is finished first. Runs that ended well before are left untouched.
     """
-    no_runs = empty_table(lake.spark, "source string, run_id string")
-    logged = extraction.waiting_runs(lake.fetch_log, lake.feed_sources, lake.ingest_runs, no_runs).select(*RUN)
-    committed_before = lake.manifests.select(*RUN, F.lit("already_committed").alias("earlier"))
-
-    resumed = _interrupted(lake)
-    results = [_finish(lake, resumed)] if resumed is not None else []
-    extracted = extract(lake, full_refresh=full_refresh, in_order=in_order)
-    bad_status = F.get(F.filter("pages", lambda page: page["error"].isNotNull()), 0)["status"]
-    http_outcome = request_outcome(bad_status, kind=F.lit(None), wait_seconds=F.lit(None))
-    cause = F.when(F.col("reason") == "http_error", http_outcome).otherwise(F.col("reason"))
-    latest = _finish(lake, extracted.withColumn("error_type", lookup(EXTRACT_ERRORS, cause)).drop("pages"))
-    for earlier in results:
-        latest = latest.union(earlier.join(latest, RUN, "left_anti"))
-
-    unchanged_before = F.isnull("status") & F.isnull("earlier")
+    committed_before = lake.manifests.select(*RUN, F.lit("already_committed").alias("earlier_status"))
+    resumed = _finish_interrupted_pass(lake)
+    ended = _finish(lake, extract(lake, full_refresh=full_refresh, in_order=in_order).drop("pages", "proposed"))
+    if resumed is not None:
+        ended = ended.union(resumed.join(ended, RUN, "left_anti"))
+
+    unchanged_before = F.isnull("status") & F.isnull("earlier_status")
     return (
-        logged.join(latest, RUN, "left")
+        extraction.logged_runs(lake.fetch_log, lake.feed_sources, lake.ingest_runs)
+        .select(*RUN)
+        .join(ended, RUN, "left")
         .join(committed_before, RUN, "left")
         .withColumn("records_written", F.when(unchanged_before, 0).otherwise(F.col("records_written")))
-        .withColumn("status", F.coalesce("status", "earlier", F.lit("not_modified")))
+        .withColumn("status", F.coalesce("status", "earlier_status", F.lit("not_modified")))
         .select(*RESULT_COLUMNS)
     )

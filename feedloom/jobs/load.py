@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from feedloom.jobs.validate import awaiting_load, responses_to_parse
 from feedloom.model import RUN
 from feedloom.operators import fields, inventory, novelty, pages
-from feedloom.operators.skew import minute_of, with_sum_before
+from feedloom.operators.skew import for_hot_keys, minute_of, with_sum_before
 from feedloom.sources.lake import Lake
 from feedloom.sources.record_files import RECORD_COLUMNS, as_job_records
 from feedloom.sources.schemas import MANIFESTS
@@ -77,7 +77,7 @@ def commit_records(lake: Lake, load: UncommittedLoad) -> DataFrame:
         .where(F.col("records_written") == F.col("records_received"))
     )
 
-    earlier_runs = lake.manifests.join(runs.select("source").distinct(), "source", "left_semi")
+    earlier_runs = lake.manifests.join(for_hot_keys(runs.select("source").distinct()), "source", "left_semi")
     counts = novelty.new_and_seen(load.records, runs, known=inventory.committed(lake.job_records, earlier_runs))
     manifests = runs.join(counts, RUN).withColumns(
         {"load_id": F.lit(load.load_id), "request_count": F.col("responses").cast("int")}

@@ -56,7 +56,9 @@ def latest_of_commits(records: DataFrame, manifests: DataFrame) -> DataFrame:
     return postings.latest_sightings(records, manifests, committed_at)
 
 
-def merge_postings(table: KeyedTable, records: DataFrame, manifests: DataFrame, up_to: Column | None = None) -> DataFrame:
+def merge_postings(
+    table: KeyedTable, records: DataFrame, manifests: DataFrame, up_to: Column | None = None
+) -> DataFrame:
     """Upsert the runs committed since the last merge, and no later than `up_to`, into a `postings_table`.
 
     Returns what that did to each of their postings. Merging a batch twice leaves the same table.

@@ -17,6 +17,7 @@ from feedloom.functions.json_text import field_text
 from feedloom.functions.json_values import as_integer, as_string, field, json_fields
 from feedloom.functions.times import seconds_between, utc_date
 from feedloom.model import EVENT_ORDER, GOOD_STATUSES, RUN, STAGE_LIMIT_MINUTES, STAGE_TRY
+from feedloom.operators.skew import for_hot_keys
 from feedloom.sources.storage import spread
 
 # Error types that another try cannot cure. Any other type, known or not, is worth one.
@@ -24,9 +25,11 @@ PERMANENT_ERRORS = ("PermanentIngestionError", "PermanentHttpError", "InvalidCur
 NO_MESSAGE = "task failed without an exception (killed or timed out)"
 MAX_MESSAGE_LENGTH = 2000
 
-# The counters that a scheduler run sums over its sources, and the others that a run reports.
+# The counters that a scheduler run sums over its sources, and the other metrics that a run reports.
 SUMMED_COUNTERS = ["requests_made", "records_received", "records_written", "bytes_written"]
-OTHER_COUNTERS = ["http_retries", "new_records", "previously_seen_records"]
+OTHER_COUNTERS = ["http_retries", "pages_fetched", "bytes_received", "new_records", "previously_seen_records"]
+TEXT_METRICS = ["stage", "not_modified_reason", "state_commit"]
+NESTED_METRICS = ["http_status_counts", "warnings", "validation", "error"]
 
 
 def error_text() -> Column:
@@ -92,7 +95,8 @@ def run_metrics(events: DataFrame) -> DataFrame:
             F.min(F.when((stage == "extract") & (status == "running"), F.col("event_at"))).alias("started_at"),
             F.max(F.when((stage == "commit_state") & (status == "success"), F.col("event_at"))).alias("completed_at"),
             *(last_patched(name) for name in SUMMED_COUNTERS + OTHER_COUNTERS),
-            *(last_patched(name, as_string) for name in ("not_modified_reason", "state_commit")),
+            *(last_patched(name, as_string) for name in TEXT_METRICS),
+            *(last_patched(name, lambda value: value.cast("string")) for name in NESTED_METRICS),
             F.max("event_at").alias("updated_at"),
         )
     )
@@ -116,13 +120,13 @@ def run_summaries(ingest_runs: DataFrame, events: DataFrame) -> DataFrame:
         .fillna({"status": "running"})
         .withColumn("started", F.lit(True))
     )
-    names = F.array_distinct(F.array_compact("sources"))
-    listed = ingest_runs.select("run_id", utc_date("run_after").alias("ingestion_date"), F.explode_outer(names).alias("source"))
+    each_source = F.explode_outer(F.array_distinct(F.array_compact("sources"))).alias("source")
+    listed = ingest_runs.select("run_id", utc_date("run_after").alias("ingestion_date"), each_source)
 
     source, status = F.col("source"), F.coalesce("status", F.lit("not_started"))
     failed_source = F.when(~status.isin(*GOOD_STATUSES), source)
-    failures = F.count(failed_source)
-    verdict = F.when(failures == 0, "succeeded").when(failures == F.count(source), "failed").otherwise("partially_failed")
+    failures, sources = F.count(failed_source), F.count(source)
+    verdict = F.when(failures == 0, "succeeded").when(failures == sources, "failed").otherwise("partially_failed")
     statuses = F.sort_array(F.collect_list(F.when(source.isNotNull(), F.struct(source, status))))
     return (
         listed.join(merged, RUN, "left")
@@ -130,7 +134,7 @@ def run_summaries(ingest_runs: DataFrame, events: DataFrame) -> DataFrame:
         .agg(
             verdict.alias("status"),
             F.sort_array(F.collect_list(failed_source)).alias("failed_sources"),
-            (F.count(source) - F.count("started")).alias("not_started"),
+            (sources - F.count("started")).alias("not_started"),
             *(F.zeroifnull(F.sum(name)).alias(name) for name in SUMMED_COUNTERS),
             F.map_from_entries(statuses).alias("source_statuses"),
         )
@@ -162,7 +166,7 @@ def errors_by_type(events: DataFrame) -> DataFrame:
     return (
         errors.select(*RUN, *EVENT_ORDER, "stage", "status", "error_type", error_text().alias("message"))
         .distinct()
-        .join(successes, [*RUN, "stage"], "left")
+        .join(for_hot_keys(successes), [*RUN, "stage"], "left")
         .groupBy("source", "stage", "error_type")
         .agg(
             (~F.col("error_type").isin(*PERMANENT_ERRORS)).alias("retryable"),

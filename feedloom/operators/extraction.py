@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.functions import http, verdicts
-from feedloom.functions.binding import let, with_computed
+from feedloom.functions.binding import let, lookup, with_computed
 from feedloom.functions.incremental import read_state, sweep_watermark
 from feedloom.functions.json_values import as_number, field
 from feedloom.functions.times import utc_date
@@ -21,14 +21,20 @@ from feedloom.sources.storage import checkpoint
 
 RUN_SETTINGS = ["kind", "run_after", "full_refresh", "max_pages", "lookback_hours", "overlap_seconds"]
 
+# The error type that is logged for each way in which an extraction can fail.
+ERROR_TYPES = {
+    "format_error": "ResponseFormatError",
+    "schema_error": "SchemaError",
+    "empty": "EmptyResponseError",
+    "rate_limited": "RateLimitedError",
+    "transient": "TransientHttpError",
+    "permanent": "PermanentHttpError",
+}
 
-def waiting_runs(
-    fetch_log: DataFrame, sources: DataFrame, ingest_runs: DataFrame, finished: DataFrame, full_refresh: bool = False
-) -> DataFrame:
-    """The logged runs that are not in `finished`, with the settings of their source and schedule."""
-    schedule = ingest_runs.select("run_id", "run_after", (F.col("full_refresh") | full_refresh).alias("full_refresh"))
-    logged = fetch_log.select(*RUN).distinct()
-    return logged.join(finished, RUN, "left_anti").join(sources, "source").join(schedule, "run_id")
+
+def logged_runs(fetch_log: DataFrame, sources: DataFrame, ingest_runs: DataFrame) -> DataFrame:
+    """The runs in the log, with the settings of their source and their scheduler run."""
+    return fetch_log.select(*RUN).distinct().join(sources, "source").join(ingest_runs.drop("sources"), "run_id")
 
 
 def summarize_attempts(
@@ -49,7 +55,8 @@ def summarize_attempts(
         *checks,
     )
     parsed = traffic.parse_attempts(fetch_log.join(runs, RUN), with_rss).withColumn("published", published)
-    return checkpoint(parsed.select(*ATTEMPT, *RUN_SETTINGS, traffic.body_size().alias("bytes"), page.alias("page")))
+    size = traffic.body_size().alias("bytes")
+    return checkpoint(parsed.select(*ATTEMPT, *RUN_SETTINGS, "status", "error_name", size, page.alias("page")))
 
 
 def gather_runs(attempts: DataFrame, states: DataFrame) -> DataFrame:
@@ -110,14 +117,20 @@ def _warnings(verdict: Column) -> Column:
     return F.array_compact(F.concat(about_run, F.transform(verdict["pages"], about_page)))
 
 
+def _error_type(verdict: Column) -> Column:
+    bad_status = F.get(F.filter(verdict["pages"], lambda page: page["error"].isNotNull()), 0)["status"]
+    http_outcome = http.request_outcome(bad_status, F.col("kind"), wait_seconds=F.lit(0))
+    return lookup(ERROR_TYPES, F.when(verdict["reason"] == "http_error", http_outcome).otherwise(verdict["reason"]))
+
+
 def judge_runs(runs: DataFrame) -> DataFrame:
     """The outcome of each gathered run: fetched, not_modified or failed, why, and what it proposes.
 
     `pages` are the answers that belong to the run, and `proposed` is the next state; a failed run
     proposes the state that it met.
     """
-    verdict = F.col("verdict")
-    judged = with_computed(runs, "verdict", verdicts.judge(F.struct(*RUN_SETTINGS, "pages"), F.col("state.incremental")))
+    run, verdict = F.struct(*RUN_SETTINGS, "pages"), F.col("verdict")
+    judged = with_computed(runs, "verdict", verdicts.judge(run, F.col("state.incremental")))
     return judged.select(
         *RUN,
         "run_after",
@@ -127,6 +140,7 @@ def judge_runs(runs: DataFrame) -> DataFrame:
         F.col("state.version").alias("state_version_before"),
         verdict["state"].alias("proposed"),
         _warnings(verdict).alias("warnings"),
+        _error_type(verdict).alias("error_type"),
     )
 
 
@@ -142,20 +156,6 @@ def sweep_selection(runs: DataFrame) -> DataFrame:
     return pages.select(*RUN, (F.col("index") + 1).alias("page"), "watermark", *facts)
 
 
-def traffic_totals(attempts: DataFrame) -> DataFrame:
-    """The attempts, retries and bytes of each run in a table of summarized attempts."""
-    return (
-        attempts.select(*ATTEMPT, "bytes")
-        .distinct()
-        .groupBy(*RUN)
-        .agg(
-            F.count("*").alias("requests_made"),
-            F.count_if(F.col("attempt") > 1).alias("http_retries"),
-            F.sum("bytes").alias("bytes_received"),
-        )
-    )
-
-
 def feed_changes(fetch_log: DataFrame, sources: DataFrame, states: DataFrame) -> DataFrame:
     """For every run of an RSS source, how each feed's body compares with the stored hash."""
     log = fetch_log.join(sources.where(F.col("kind") == "rss"), "source", "left_semi")

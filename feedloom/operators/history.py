@@ -9,8 +9,8 @@ from feedloom.functions.json_text import changed_fields
 from feedloom.functions.json_values import as_number, field
 from feedloom.model import FETCH_ORDER, POSTING, RUN, RUN_ORDER
 from feedloom.operators.inventory import committed, with_fields
-from feedloom.operators.postings import with_record_json
-from feedloom.operators.skew import minute_of, with_max_before
+from feedloom.operators.postings import COMPLETE_SNAPSHOT_KINDS, with_record_json
+from feedloom.operators.skew import minute_of, with_max_before, with_sum_before
 from feedloom.sources.storage import checkpoint
 
 
@@ -49,6 +49,35 @@ def snapshot_changes(records: DataFrame, manifests: DataFrame, sources: DataFram
     )
 
 
+def lifetimes(records: DataFrame, manifests: DataFrame, sources: DataFrame, ingest_runs: DataFrame) -> DataFrame:
+    """For boards that show removals: when each posting was first listed, when it was gone, and its returns.
+
+    `removed_at` is the time of the first snapshot after its last listing; null while it is listed.
+    """
+    boards = sources.where(F.col("kind").isin(*COMPLETE_SNAPSHOT_KINDS))
+    runs = committed(records.select(*RUN).distinct(), manifests.join(boards, "source", "left_semi"))
+    dated = runs.join(ingest_runs.select("run_id", "run_after"), "run_id")
+    snapshots = checkpoint(with_sum_before(dated, "number", F.lit(1), ["source"], RUN_ORDER, minute_of("run_after")))
+    number = F.col("number")
+    following = snapshots.select("source", (number - 1).alias("last"), F.col("run_after").alias("removed_at"))
+    return (
+        records.select(*RUN, "source_job_id")
+        .dropna()
+        .distinct()
+        .join(snapshots, RUN)
+        .withColumn("step", number - F.lag(number).over(Window.partitionBy(*POSTING).orderBy(number)))
+        .groupBy(*POSTING)
+        .agg(
+            F.min("run_after").alias("listed_at"),
+            F.count("*").alias("snapshots"),
+            F.count_if(F.col("step") > 1).alias("relistings"),
+            F.max(number).alias("last"),
+        )
+        .join(following, ["source", "last"], "left")
+        .select(*POSTING, "listed_at", "removed_at", "snapshots", "relistings")
+    )
+
+
 def _by_posting() -> WindowSpec:
     return Window.partitionBy(*POSTING).orderBy("sighting")
 
@@ -137,5 +166,6 @@ def backdated(records: DataFrame, manifests: DataFrame, sources: DataFrame, inge
         .select(*POSTING, "first.run_id", "first.published")
         .join(marks, RUN)
         .where(F.col("published") < F.col("mark"))
-        .select(*POSTING, "run_id", behind.alias("seconds_behind"), (behind > F.col("overlap_seconds")).alias("beyond_overlap"))
+        .withColumns({"seconds_behind": behind, "beyond_overlap": behind > F.col("overlap_seconds")})
+        .select(*POSTING, "run_id", "seconds_behind", "beyond_overlap")
     )

@@ -36,9 +36,10 @@ def last_committed_run_id(manifests: DataFrame) -> str | None:
 def source_counts(sources: DataFrame, records: DataFrame, manifests: DataFrame) -> DataFrame:
     """Committed records, distinct jobs and runs of every configured source."""
     runs = committed(records.groupBy(*RUN).count(), manifests)
+    totals = runs.groupBy("source").agg(F.sum("count").alias("records"), F.count("*").alias("runs"))
     postings = committed(records, manifests).select(*POSTING).dropna().distinct()
     return (
-        sources.join(runs.groupBy("source").agg(F.sum("count").alias("records"), F.count("*").alias("runs")), "source", "left")
+        sources.join(totals, "source", "left")
         .join(postings.groupBy("source").agg(F.count("*").alias("distinct_jobs")), "source", "left")
         .select("source", "records", "distinct_jobs", "runs")
         .fillna(0)
@@ -103,8 +104,8 @@ def repeated_ids(records: DataFrame, manifests: DataFrame) -> DataFrame:
 
 def audit(manifests: DataFrame, records: DataFrame) -> DataFrame:
     """Whether each manifest still has as many rows as it committed."""
-    found = F.zeroifnull("count")
-    verdict = F.when(found == F.col("records_written"), "ok").when(found == 0, "records_missing").otherwise("count_differs")
+    found, written = F.zeroifnull("count"), F.col("records_written")
+    verdict = F.when(found == written, "ok").when(found == 0, "records_missing").otherwise("count_differs")
     return manifests.join(records.groupBy(*RUN).count(), RUN, "left").select(
         *RUN, "records_written", found.alias("rows_found"), verdict.alias("verdict")
     )
@@ -125,15 +126,19 @@ def export_keys(manifests: DataFrame) -> DataFrame:
     )
 
 
+def stored_bytes() -> Column:
+    """All the bytes that a manifest accounts for; an unknown size counts 0."""
+    return sum(F.zeroifnull(f"files.{name}") for name in ("records_bytes", "responses_bytes", "manifest_bytes"))
+
+
 def source_totals(manifests: DataFrame) -> DataFrame:
     """Each source's runs, records and bytes, without reading any record."""
-    sizes = [F.zeroifnull(f"files.{name}") for name in ("records_bytes", "responses_bytes", "manifest_bytes")]
     return manifests.groupBy("source").agg(
         F.count("*").alias("runs"),
         F.count_if(F.col("try_number") > 1).alias("retried_runs"),
         F.sum("records_written").alias("records_written"),
         F.sum("request_count").alias("request_count"),
-        F.sum(sum(sizes)).alias("bytes_written"),
+        F.sum(stored_bytes()).alias("bytes_written"),
         F.min("ingestion_date").alias("first_date"),
         F.max("ingestion_date").alias("last_date"),
         F.max(F.struct(*COMMIT_ORDER))["run_id"].alias("last_run_id"),
@@ -153,3 +158,37 @@ def leftovers(records: DataFrame, manifests: DataFrame) -> DataFrame:
             (F.count("source_job_id") - F.count("kept")).alias("ids_lost"),
         )
     )
+
+
+def redundancy(records: DataFrame, manifests: DataFrame) -> DataFrame:
+    """Per source, how many committed records and bytes only repeat content that it had already sent."""
+    sized = records.select(*RUN, "record_sha256", F.octet_length("record_json").alias("bytes"))
+    return (
+        committed(sized, manifests)
+        .groupBy("source", "record_sha256")
+        .agg(F.count("*").alias("copies"), F.sum("bytes").alias("bytes"), F.min("bytes").alias("needed"))
+        .groupBy("source")
+        .agg(
+            F.sum("copies").alias("records"),
+            F.sum(F.col("copies") - 1).alias("repeated_records"),
+            F.sum("bytes").alias("bytes"),
+            F.sum(F.col("bytes") - F.col("needed")).alias("repeated_bytes"),
+        )
+    )
+
+
+def size_jumps(manifests: DataFrame, sources: DataFrame, factor: float) -> DataFrame:
+    """The days on which a snapshot board was `factor` times smaller or larger than in the week before.
+
+    A day's size is that of its largest snapshot. The week needs three days with one to count as usual.
+    """
+    records, usual = F.col("records"), F.col("usual_records")
+    week_before = Window.partitionBy("source").orderBy(F.unix_date("ingestion_date")).rangeBetween(-7, -1)
+    return (
+        manifests.groupBy("source", "ingestion_date")
+        .agg(F.max("records_written").alias("records"))
+        .join(sources.where(F.col("ingest_mode") == "snapshot"), "source", "left_semi")
+        .withColumn("usual_records", F.when(F.count("*").over(week_before) >= 3, F.avg(records).over(week_before)))
+        .withColumn("jump", F.when(records * factor < usual, "shrank").when(records > usual * factor, "grew"))
+        .dropna(subset="jump")
+    )

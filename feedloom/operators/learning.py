@@ -52,8 +52,9 @@ def _examples(postings: DataFrame, target: Column, terms: Column, size: int) ->
         .when(F.substring("record_sha256", 1, 1).isin(*TEST_DIGITS), "test")
         .otherwise("train")
     )
-    rows = postings.withColumn("target", target).select(*POSTING, "target", split.alias("data_split"), terms.alias("terms"))
-    return checkpoint(HashingTF(inputCol="terms", outputCol="features", numFeatures=size).transform(rows).drop("terms"))
+    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=size)
+    rows = hashing.transform(postings.withColumns({"target": target, "terms": terms}))
+    return checkpoint(rows.select(*POSTING, "target", split.alias("data_split"), "features"))
 
 
 def predict_categories(postings: DataFrame) -> DataFrame:
@@ -87,7 +88,8 @@ def category_accuracy(predictions: DataFrame) -> DataFrame:
 
 def _stated_salary() -> Column:
     fields, kind = F.col("fields"), F.col("kind")
-    yearly_dollars = (as_string(field(fields, "salaryPeriod")) == "annual") & (as_string(field(fields, "currency")) == "USD")
+    period, currency = as_string(field(fields, "salaryPeriod")), as_string(field(fields, "currency"))
+    yearly_dollars = (period == "annual") & (currency == "USD")
     amount = as_number(field_by_kind(fields, kind, cursor="minSalary", array="salary_min"))
     return F.when((amount > 0) & (amount < float("inf")) & ((kind == "array") | yearly_dollars), amount)
 
@@ -120,7 +122,8 @@ def estimate_salaries(postings: DataFrame) -> DataFrame:
         model = LinearRegression(regParam=SALARY_PENALTY, maxIter=30, tol=1e-4).fit(train)
         scored = model.transform(examples)
         estimate = F.least(F.greatest(F.exp("prediction"), F.lit(lowest)), F.lit(highest))
-    return scored.select(*POSTING, F.col("target").alias("stated_salary"), "data_split", estimate.alias("estimated_salary"))
+    stated = F.col("target").alias("stated_salary")
+    return scored.select(*POSTING, stated, "data_split", estimate.alias("estimated_salary"))
 
 
 def salary_error(estimates: DataFrame) -> DataFrame:

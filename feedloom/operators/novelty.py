@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedloom.model import COMMIT_ORDER, POSTING, RUN
+from feedloom.operators.skew import for_hot_keys
 from feedloom.sources.storage import checkpoint
 
 # A sketch has 2**14 registers: at most 8 KB, with a standard error of 0.8%.
@@ -108,7 +109,8 @@ def estimate_new(records: DataFrame, manifests: DataFrame, seen_filter: DataFram
         .join(seen_filter, SEEN_FILTER_KEY)
         .where(_covers(F.col("bits")))
     )
-    unknown = ids.join(remembered, POSTING, "left_anti").join(_layer_sizes(ids, seen_filter), "source")
+    layers = for_hot_keys(_layer_sizes(ids, seen_filter))
+    unknown = ids.join(remembered, POSTING, "left_anti").join(layers, "source")
     probes = checkpoint(unknown.select(*RUN, "committed_at", "words", _word(), _mask()))
 
     # Ids of one run must not hide each other, so each looks at the word as the run's first id found it.

@@ -1,13 +1,13 @@
 """From response bodies to records.
 
-All four kinds of feed are first brought into one form, a JSON object with its records under "jobs",
-and are then read by the same expressions in a single pass. A bad body gets a verdict; it never stops
-a job.
+RSS is first turned into JSON, and all four kinds of feed are then read by the same expressions in a
+single pass. A bad body gets a verdict; it never stops a job.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,17 +15,7 @@ from pyspark.sql import functions as F
 from feedloom.functions import http
 from feedloom.functions.binding import let, with_computed
 from feedloom.functions.json_text import record_texts
-from feedloom.functions.json_values import (
-    FIELDS_TYPE,
-    STRICT_JSON,
-    as_integer,
-    as_list,
-    as_number,
-    as_string,
-    as_strings,
-    field,
-    last_value_wins,
-)
+from feedloom.functions.json_values import FIELDS_TYPE, as_integer, as_number, as_string, as_strings, field, json_value
 from feedloom.functions.records import job_id
 from feedloom.functions.rss import rss_as_json, rss_elements
 from feedloom.functions.text import non_empty
@@ -35,8 +25,9 @@ from feedloom.sources.storage import checkpoint, spread
 # What parsing needs to know about a source.
 PARSE_SETTINGS = ["source", "kind", "id_field", "required_fields"]
 
-PAGE_TYPE = f"""struct<
-    jobs: array<{FIELDS_TYPE}>, nextCursor: variant, totalCount: variant, updatedAt: variant,
+RECORDS_TYPE = f"array<{FIELDS_TYPE}>"
+ENVELOPE_TYPE = f"""struct<
+    jobs: {RECORDS_TYPE}, nextCursor: variant, totalCount: variant, updatedAt: variant,
     `job-count`: variant, `total-job-count`: variant, title: variant, ttl: variant>"""
 
 # The typed columns of each JSON kind: column name, the provider's field and how it is read.
@@ -79,40 +70,62 @@ def _readable_text(content: Column) -> Column:
     return F.when(~is_html.eqNullSafe(True), F.try_validate_utf8(content.cast("string")))
 
 
-def _parse_error(framed: Column, parsed: Column) -> Column:
-    """Null for a sound page. Only the others are parsed again, to tell bad syntax from a bad shape."""
-    sound = (F.size(parsed) == 2) & F.forall(F.get(parsed, 0)["jobs"], lambda record: record.isNotNull())
-    is_json = F.size(as_list(F.try_parse_json(framed))) == 2
-    return F.when(sound, None).when(is_json, "schema_error").otherwise("format_error")
+def _open_document(document: Column) -> Column:
+    """Whether a body was JSON at all, its envelope, and its entries if they are a list of objects."""
+    is_list = F.col("kind") == "array"
 
+    def all_objects(entries: Column) -> Column:
+        return F.when(F.forall(entries, F.isnotnull), entries)
 
-def _page_facts(kind: Column, page: Column) -> Column:
-    first = F.get(page["jobs"], 0)
-    has_notice = (kind == "array") & F.map_contains_key(first, "legal").eqNullSafe(True)
-    count = (F.array_size(page["jobs"]) - has_notice.cast("int")).cast("bigint")
-    declared = F.when(kind == "counted", as_integer(page["job-count"]))
-    total = F.when(kind == "cursor", page["totalCount"]).when(kind == "counted", page["total-job-count"])
-    updated = F.when(kind == "cursor", page["updatedAt"]).when(has_notice, field(last_value_wins(first), "last_updated"))
+    def opened(envelope: Column) -> Column:
+        entries = F.when(is_list, document.try_cast(RECORDS_TYPE)).otherwise(envelope["jobs"])
+        return F.struct(
+            document.isNotNull().alias("is_json"),
+            envelope.dropFields("jobs").alias("envelope"),
+            let(entries, all_objects).alias("entries"),
+        )
+
+    return let(F.when(~is_list, document).try_cast(ENVELOPE_TYPE), opened)
+
+
+def _page_facts(page: Column) -> Column:
+    kind, entries = F.col("kind"), page["entries"]
+
+    def stated(name: str, by_kind: str) -> Column:
+        return F.when((kind == by_kind) & entries.isNotNull(), page["envelope"][name])
+
+    first = F.get(entries, 0)
+    has_notice = (kind == "array") & field(first, "legal").isNotNull()
+    count = (F.array_size(entries) - has_notice.cast("int")).cast("bigint")
+    declared = as_integer(stated("job-count", "counted"))
+    total = F.coalesce(stated("totalCount", "cursor"), stated("total-job-count", "counted"))
+    updated = F.when(has_notice, field(first, "last_updated")).otherwise(stated("updatedAt", "cursor"))
     warning = (
-        F.when(count.isNull(), None)
+        F.when(entries.isNull(), None)
         .when((kind == "array") & ~has_notice, "notice_missing")
         .when(declared != count, "count_differs")
         .when((kind == "rss") & (count == 0), "feed_empty")
     )
     return F.struct(
-        F.transform(F.slice(page["jobs"], has_notice.cast("int") + 1, count), last_value_wins).alias("records"),
+        F.when(~page["is_json"], "format_error").when(entries.isNull(), "schema_error").alias("parse_error"),
+        F.slice(entries, has_notice.cast("int") + 1, count).alias("records"),
         count.alias("record_count"),
         has_notice.alias("has_notice"),
         declared.alias("declared_count"),
-        non_empty(F.when(kind == "cursor", as_string(page["nextCursor"]))).alias("next_cursor"),
+        non_empty(as_string(stated("nextCursor", "cursor"))).alias("next_cursor"),
         as_integer(total).alias("total_count"),
         as_integer(updated).alias("updated_epoch"),
-        F.when(kind == "rss", as_string(page["title"])).alias("channel_title"),
-        F.when(kind == "rss", as_string(page["ttl"])).alias("ttl"),
+        as_string(stated("title", "rss")).alias("channel_title"),
+        as_string(stated("ttl", "rss")).alias("ttl"),
         warning.alias("warning"),
     )
 
 
+@cache
+def _read_page_json() -> Column:
+    return let(let(json_value("page_json"), _open_document), _page_facts)
+
+
 def parse_pages(responses: DataFrame, content: Column, with_rss: bool = True) -> DataFrame:
     """Parse the bytes in `content` of responses that have a `kind` and `headers`.
 
@@ -120,24 +133,10 @@ def parse_pages(responses: DataFrame, content: Column, with_rss: bool = True) ->
     `record_count`, the facts of the envelope and a `warning`. Only RSS bodies leave the JVM, and a
     caller that has none can turn that step off.
     """
-    kind, text = F.col("kind"), _readable_text(content)
-    page_json = F.when(kind == "array", F.concat(F.lit('{"jobs":'), text, F.lit("}")))
+    page_json, is_rss = _readable_text(content), F.col("kind") == "rss"
     if with_rss:
-        page_json = page_json.when(kind == "rss", rss_as_json(F.when(kind == "rss", text)))
-    pages = with_computed(responses, "page_json", page_json.otherwise(text))
-
-    # Spark stops reading at the end of the first value. Demanding a second one exposes trailing text.
-    framed = F.concat(F.lit("["), "page_json", F.lit(",{}]"))
-
-    def describe(parsed: Column) -> Column:
-        def with_error(error: Column) -> Column:
-            page = F.when(error.isNull(), F.get(parsed, 0))
-            return let(page, lambda sound: _page_facts(kind, sound).withField("parse_error", error))
-
-        return let(_parse_error(framed, parsed), with_error)
-
-    facts = let(F.from_json(framed, f"array<{PAGE_TYPE}>", STRICT_JSON), describe)
-    return pages.select("*", F.inline(F.array(facts)))
+        page_json = F.when(is_rss, rss_as_json(F.when(is_rss, page_json))).otherwise(page_json)
+    return with_computed(responses, "page_json", page_json).select("*", F.inline(F.array(_read_page_json())))
 
 
 def with_recovered_bytes(archived: DataFrame) -> DataFrame:
@@ -213,9 +212,13 @@ def integrity_verdict() -> Column:
     return F.when(F.col("content").isNull(), "undecodable").when(F.col("intact"), "ok").otherwise("hash_mismatch")
 
 
+def rejection_reason() -> Column:
+    """Why a row of `parse_archived` gives no records; null if it is sound."""
+    return F.when(F.col("intact"), F.col("parse_error")).otherwise(integrity_verdict()).alias("reason")
+
+
 def replay(archived: DataFrame) -> tuple[DataFrame, DataFrame]:
     """From one pass over archived responses: their `record_rows`, and the damaged ones with the reason."""
-    reason = F.when(F.col("intact"), F.col("parse_error")).otherwise(integrity_verdict())
-    entries = checkpoint(_page_entries(parse_archived(archived), reason.alias("reason")))
+    entries = checkpoint(_page_entries(parse_archived(archived), rejection_reason()))
     rejected = entries.dropna(subset="reason").select(*RUN, F.col("request_seq").alias("seq"), "reason")
     return _entry_rows(entries), rejected

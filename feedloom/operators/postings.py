@@ -16,6 +16,7 @@ from feedloom.functions.text import cleaned, cleaned_set, headline_company, head
 from feedloom.functions.times import json_time, time_format
 from feedloom.model import FETCH_ORDER, POSTING, RECORD, RUN, RUN_ORDER
 from feedloom.operators.inventory import last_commit_time, with_fields
+from feedloom.operators.skew import for_hot_keys
 
 FIELD_SETTINGS = ["source", "kind", "title_field", "company_field", "published_field", "expiry_field"]
 
@@ -132,7 +133,7 @@ def active(records: DataFrame, manifests: DataFrame, sources: DataFrame, ingest_
         with_computed(postings, "expires_at", expires_at())
         .where(F.isnull("expires_at") | (F.col("expires_at") > last_commit_time(manifests)))
         .select(*POSTING, names()[0], "expires_at", F.col("extracted_at").alias("last_seen_at"), "kind", "last_listed")
-        .join(snapshots, "source")
+        .join(for_hot_keys(snapshots), "source")
         .where(still_listed)
         .drop("kind", "last_listed", "last_snapshot")
     )
@@ -170,10 +171,11 @@ def merge_actions(target: DataFrame, batch: DataFrame) -> DataFrame:
 
     A row fetched before the stored one is stale, however late its run was committed.
     """
-    stored = target.select(*POSTING, F.struct(*FETCH_ORDER).alias("stored_place"), F.col("record_sha256").alias("stored_sha256"))
+    place = F.struct(*FETCH_ORDER)
+    stored = target.select(*POSTING, place.alias("stored_place"), F.col("record_sha256").alias("stored_sha256"))
     action = (
         F.when(F.isnull("stored_place"), "inserted")
-        .when(F.struct(*FETCH_ORDER) < F.col("stored_place"), "stale")
+        .when(place < F.col("stored_place"), "stale")
         .when(F.col("record_sha256") != F.col("stored_sha256"), "updated")
         .otherwise("confirmed")
     )

@@ -12,7 +12,7 @@ from feedloom.functions.times import seconds_between, utc_date
 from feedloom.model import EVENT_ORDER, RUN, RUN_ORDER, STAGE_TRIES, STAGES
 from feedloom.operators.events import PERMANENT_ERRORS
 from feedloom.operators.inventory import last_commit_time
-from feedloom.operators.skew import minute_of, with_max_before
+from feedloom.operators.skew import for_hot_keys, minute_of, with_max_before
 
 DONE_STATUSES = ("success", "skipped_already_committed")
 
@@ -34,7 +34,7 @@ def pending(ingest_runs: DataFrame, manifests: DataFrame, extractions: DataFrame
         .join(extractions.select(*RUN, "status"), RUN, "left")
         .where(~F.col("status").eqNullSafe("not_modified"))
         .join(archived.groupBy(*RUN).count(), RUN, "left")
-        .join(newest_commits, "source", "left")
+        .join(for_hot_keys(newest_commits), "source", "left")
         .select(
             *RUN,
             utc_date("run_after").alias("ingestion_date"),
@@ -51,6 +51,7 @@ def first_requests(runs: DataFrame, sources: DataFrame, states: DataFrame) -> Da
     run = F.struct("run_after", "full_refresh", "lookback_hours")
     feeds = F.when(kind == "rss", F.array_distinct(F.array_compact("feeds"))).otherwise(F.lit([""]))
     feed_url = F.concat(F.rtrim("base_url", F.lit("/")), F.lit("/"), "feed", F.lit(".rss"))
+    may_resume = (kind == "cursor") & follows_watermark(run, state)
     watermark = F.when(kind == "cursor", sweep_watermark(run, state))
     return (
         runs.join(sources, "source")
@@ -61,7 +62,7 @@ def first_requests(runs: DataFrame, sources: DataFrame, states: DataFrame) -> Da
             *RUN,
             "feed",
             F.when(kind == "rss", feed_url).otherwise(F.col("base_url")).alias("url"),
-            F.when((kind == "cursor") & follows_watermark(run, state), non_empty(state["last_cursor"])).alias("page_cursor"),
+            F.when(may_resume, non_empty(state["last_cursor"])).alias("page_cursor"),
             watermark.alias("watermark"),
             F.try_subtract(watermark, "overlap_seconds").alias("stop_below"),
             F.when(kind == "counted", non_empty(state["last_modified"])).alias("if_modified_since"),
@@ -84,9 +85,10 @@ def retry_plan(ingest_runs: DataFrame, events: DataFrame) -> DataFrame:
     last_events = [F.max_by(event, F.when(F.col("stage") == stage, F.struct(*EVENT_ORDER))) for stage in STAGES]
     progress = events.groupBy(*RUN).agg(F.array(*last_events).alias("last_events"))
 
-    stages = F.transform(
-        F.lit(list(STAGES)), lambda name, index: F.struct(name.alias("stage"), F.get("last_events", index).alias("last"))
-    )
+    def with_last_event(stage: Column, index: Column) -> Column:
+        return F.struct(stage.alias("stage"), F.get("last_events", index).alias("last"))
+
+    stages = F.transform(F.lit(list(STAGES)), with_last_event)
     undone = F.filter(stages, lambda stage: ~stage["last"]["status"].isin(*DONE_STATUSES).eqNullSafe(True))
     tries = F.zeroifnull("last.try_number")
     tries_left = F.greatest(lookup(STAGE_TRIES, F.col("stage")) - tries, F.lit(0))

@@ -2,7 +2,7 @@
 
 A window over a source, a run or a company would send all its rows to one task. These functions cut
 each group into blocks, work on the blocks side by side and pass only a summary between them.
-Each reads its input twice, so give them a checkpoint if the input is costly.
+Those named `with_*` read their input twice, so give them a checkpoint if the input is costly.
 """
 
 from __future__ import annotations
@@ -95,6 +95,15 @@ def with_group_summary(rows: DataFrame, keys: Sequence[str], member: Sequence[st
     return salted.join(summaries, [*keys, "_salt"]).drop("_salt")
 
 
+def for_hot_keys(summary: DataFrame) -> DataFrame:
+    """Prepare an aggregate for a join on its own keys with rows in which one key may dominate.
+
+    Spark splits a skewed join only if both sides come straight from a shuffle, and it would reuse the
+    aggregate's partitioning instead.
+    """
+    return summary.hint("rebalance")
+
+
 def carry_state(
     rows: DataFrame,
     key: str,

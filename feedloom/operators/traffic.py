@@ -76,11 +76,11 @@ def outcomes(fetch_log: DataFrame, sources: DataFrame) -> DataFrame:
     )
 
 
-def run_statistics(fetch_log: DataFrame) -> DataFrame:
-    """Each run's attempts, retries, bytes and a histogram of statuses and connection errors."""
+def run_statistics(attempts: DataFrame, size: Column) -> DataFrame:
+    """Each run's attempts, retries, total `size` and a histogram of statuses and connection errors."""
     label = F.coalesce(F.col("status").cast("string"), "error_name", F.lit("Unknown"))
     return (
-        fetch_log.select(*ATTEMPT, label.alias("label"), body_size().alias("bytes"))
+        attempts.select(*ATTEMPT, label.alias("label"), size.alias("bytes"))
         .distinct()
         .groupBy(*RUN, "label")
         .agg(

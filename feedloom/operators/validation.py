@@ -87,7 +87,8 @@ def reconcile(archived: DataFrame, extractions: DataFrame, manifests: DataFrame)
         .count()
         .join(handoffs, RUN, "full")
         .where(F.col("count").isNotNull() | (F.col("status") == "fetched"))
-        .select(*RUN, F.zeroifnull("count").alias("archived"), F.array_size("requests").cast("bigint").alias("recorded"))
+        .withColumns({"archived": F.zeroifnull("count"), "recorded": F.array_size("requests").cast("bigint")})
+        .select(*RUN, "archived", "recorded")
     )
     finding = (
         F.when(F.col("recorded").isNull(), "no_extraction")
@@ -100,7 +101,8 @@ def reconcile(archived: DataFrame, extractions: DataFrame, manifests: DataFrame)
 
 def _missing_messages(pages: DataFrame) -> DataFrame:
     missing, records = F.col("missing"), F.col("records")
-    message = F.format_string("%s missing on %d/%d records (%.1f%%)", "label", missing, records, missing * 100 / records)
+    percent = missing * 100 / records
+    message = F.format_string("%s missing on %d/%d records (%.1f%%)", "label", missing, records, percent)
     fails = exceeds_tolerance(missing, records)
     return (
         pages.select(*RUN, "record_count", F.inline(F.arrays_zip("labels", "missing")).alias("label", "missing"))

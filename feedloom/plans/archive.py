@@ -15,6 +15,11 @@ from feedloom.sources.lake import open_tables
 from feedloom.sources.storage import scratch_folder, unique_name
 
 
+def _configured_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = open_tables(spark, data_dir)
+    return tables.archived_responses.join(tables.feed_sources.select(*pages.PARSE_SETTINGS), "source")
+
+
 def _sound_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = open_tables(spark, data_dir)
     return pages.sound_pages(tables.archived_responses, tables.feed_sources)
@@ -61,13 +66,17 @@ def archive_vs_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replay_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild all records from the archive. Responses that give none are stored with the reason."""
-    tables = open_tables(spark, data_dir)
-    responses = tables.archived_responses.join(tables.feed_sources.select(*pages.PARSE_SETTINGS), "source")
-    records, rejected = pages.replay(responses)
+    records, rejected = pages.replay(_configured_responses(spark, data_dir))
     scratch_table(rejected, "rejected-responses", REQUEST).replace(rejected)
     return records
 
 
+def rejected_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archived responses that can give no records, and whether storage or the board is to blame."""
+    parsed = pages.parse_archived(_configured_responses(spark, data_dir))
+    return parsed.select(*REQUEST, pages.rejection_reason()).dropna(subset="reason")
+
+
 def canonical_record_hash(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct contents among each source's archived records, with their copies and runs."""
     contents = pages.record_rows(_sound_pages(spark, data_dir)).groupBy("source", "record_sha256")

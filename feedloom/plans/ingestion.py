@@ -13,6 +13,7 @@ from feedloom.jobs.load import load, write_records
 from feedloom.jobs.validate import validate
 from feedloom.model import RUN, RUN_ORDER
 from feedloom.operators import extraction, inventory
+from feedloom.operators.state import VERSIONED
 from feedloom.sources.lake import open_tables, scratch_lake
 from feedloom.sources.storage import checkpoint
 from feedloom.sources.tables import Tables
@@ -39,8 +40,9 @@ def _extract_kind(spark: SparkSession, data_dir: str, kind: str, **details: Colu
 
 def _waiting_sweeps(tables: Tables) -> DataFrame:
     sources = tables.feed_sources.where(F.col("kind") == "cursor")
-    runs = extraction.waiting_runs(tables.fetch_log, sources, tables.ingest_runs, tables.manifests)
-    attempts = extraction.summarize_attempts(tables.fetch_log, runs, with_rss=False)
+    runs = extraction.logged_runs(tables.fetch_log, sources, tables.ingest_runs)
+    waiting = runs.join(tables.manifests, RUN, "left_anti")
+    attempts = extraction.summarize_attempts(tables.fetch_log, waiting, with_rss=False)
     return extraction.gather_runs(attempts, tables.source_states)
 
 
@@ -150,11 +152,12 @@ def restart_interrupted_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
     manifests = lake.manifests
     origin = F.when(F.count("load_id") > 0, "loaded").otherwise("existing")
-    visible = inventory.committed(lake.job_records, manifests).groupBy(*RUN)
+    rows = inventory.committed(lake.job_records, manifests).groupBy(*RUN)
+    visible = rows.agg(F.count("*").alias("visible_rows"), F.count_distinct("source_job_id").alias("distinct_ids"))
     return (
         manifests.groupBy(*RUN)
         .agg(origin.alias("origin"), F.count("*").alias("manifest_count"))
-        .join(visible.agg(F.count("*").alias("visible_rows"), F.count_distinct("source_job_id").alias("distinct_ids")), RUN, "left")
+        .join(visible, RUN, "left")
         .fillna(0)
     )
 
@@ -162,7 +165,7 @@ def restart_interrupted_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def commit_source_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll each source's state forward over all commits, showing which applied and the state after each."""
     outcomes = commit.commit_state(scratch_lake(spark, data_dir))
-    return outcomes.select(*RUN, "outcome", "state_version", "last_successful_run_id", "last_bronze_run_id", "incremental")
+    return outcomes.select(*RUN, "outcome", *VERSIONED)
 
 
 def rebuild_state_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,7 +34,7 @@ def _committed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_lake_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the tables as a lake, register its SQL views and count the rows of each."""
-    lake = scratch_lake(spark, data_dir)
+    lake = scratch_lake(spark, data_dir, document_format="json")
     publish.publish(lake)
     counts = [
         spark.table(name).agg(F.lit(name).alias("view_name"), F.count("*").alias("row_count"))
@@ -121,6 +121,18 @@ def manifest_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory.source_totals(open_tables(spark, data_dir).manifests)
 
 
+def repeated_content(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each source's stored content is a repeat, which shows where polling less would pay."""
+    tables = open_tables(spark, data_dir)
+    return inventory.redundancy(tables.job_records, tables.manifests)
+
+
+def snapshot_size_jumps(spark: SparkSession, data_dir: str, factor: float = 1.5) -> DataFrame:
+    """Snapshots that passed validation but are far smaller or larger than usual, as a cut-off feed is."""
+    tables = open_tables(spark, data_dir)
+    return inventory.size_jumps(tables.manifests, tables.feed_sources, factor)
+
+
 def partition_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """A path-safe object key for every committed run, and whether two runs would share one."""
     return inventory.export_keys(open_tables(spark, data_dir).manifests)

@@ -63,7 +63,9 @@ def split_company_title(spark: SparkSession, data_dir: str) -> DataFrame:
     return postings.split_headlines(postings.current(tables.job_records, runs, feeds))
 
 
-def merge_postings_incrementally(spark: SparkSession, data_dir: str, batch_span: timedelta = timedelta(hours=168)) -> DataFrame:
+def merge_postings_incrementally(
+    spark: SparkSession, data_dir: str, batch_span: timedelta = timedelta(hours=168)
+) -> DataFrame:
     """Store the postings as they stood `batch_span` before the last commit, then upsert the commits since."""
     tables = open_tables(spark, data_dir)
     records, manifests = tables.job_records, tables.manifests
@@ -83,6 +85,12 @@ def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.snapshot_changes(tables.job_records, tables.manifests, tables.feed_sources, tables.ingest_runs)
 
 
+def posting_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each job stayed on a board that shows removals, and how often it was listed again."""
+    tables = open_tables(spark, data_dir)
+    return history.lifetimes(tables.job_records, tables.manifests, tables.feed_sources, tables.ingest_runs)
+
+
 def record_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every edit of a posting, with the fields that it changed."""
     tables = open_tables(spark, data_dir)
@@ -93,7 +101,8 @@ def posting_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each posting's versions with their records, and show when each was current."""
     tables = open_tables(spark, data_dir)
     versions = history.versions(tables.job_records, tables.manifests)
-    return scratch_table(versions, "posting-versions", [*POSTING, "version_number"]).replace(versions).drop("record_json")
+    table = scratch_table(versions, "posting-versions", [*POSTING, "version_number"])
+    return table.replace(versions).drop("record_json")
 
 
 def late_published_postings(spark: SparkSession, data_dir: str) -> DataFrame:

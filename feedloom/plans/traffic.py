@@ -26,7 +26,7 @@ def request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def http_run_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attempts, retries, bytes and statuses per run."""
-    return traffic.run_statistics(open_tables(spark, data_dir).fetch_log)
+    return traffic.run_statistics(open_tables(spark, data_dir).fetch_log, traffic.body_size())
 
 
 def request_log(spark: SparkSession, data_dir: str) -> DataFrame:

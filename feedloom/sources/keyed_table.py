@@ -91,6 +91,10 @@ class KeyedTable:
             remaining = self._write(self.written().join(keys, list(self.key), "left_anti"))
             self._publish([*(version for version in self._versions() if version == STARTING_ROWS), remaining])
 
+    def unused_folders(self) -> list[str]:
+        """The versions that were superseded or never finished."""
+        return self.folder.partitions_except("version", [version.number for version in self._versions()])
+
     def _versions(self) -> list[Version]:
         return [Version(*entry) for entry in Note(self.folder / "_versions").get([STARTING_ROWS])]
 

@@ -31,38 +31,61 @@ INPUT_BATCH = ""
 ESSENTIAL_INPUTS = ("feed_sources", "ingest_runs")
 
 
+def clock_micros() -> int:
+    return time.time_ns() // 1000
+
+
+def _names_in(rows: DataFrame, column: str) -> list[str]:
+    """The distinct batches or loads in a column. There is one per pass of a stage, however large."""
+    return [row[0] for row in rows.select(column).dropna().distinct().collect()]
+
+
 def _is_lake(folder: Folder) -> bool:
-    return (folder / "_inputs").exists()
+    return (folder / "_settings").exists()
+
+
+def _settings(root: Folder, inputs: str | None, document_format: str) -> dict[str, str]:
+    """What the lake in a folder was created with. A new lake is created here; its inputs may move later."""
+    note = Note(root / "_settings")
+    remembered = note.get({})
+    settings = {"document_format": document_format, **remembered}
+    if inputs is not None:
+        settings["inputs"] = Folder(root.spark, inputs).absolute_path()
+    if "inputs" not in settings:
+        raise ValueError(f"{root.path} is not a lake yet; name the folder of its input tables")
+    if settings["inputs"] == root.absolute_path():
+        raise ValueError("A lake needs a folder of its own, apart from its inputs")
+    if settings != remembered:
+        note.set(settings)
+    return settings
 
 
 class Lake(Tables):
     """The lake in the folder `root`.
 
-    `inputs` is a folder of input tables, or another lake. It is remembered, so only a new lake needs it.
+    `inputs` is a folder of input tables, or another lake. `document_format` is how manifests, state and
+    metrics are stored: "parquet", or "json" to have them readable by eye. Both are remembered, so only
+    a new lake needs them.
     """
 
-    def __init__(self, spark: SparkSession, root: str, inputs: str | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, root: str, inputs: str | None = None, document_format: str = "parquet"
+    ) -> None:
         self.root = Folder(spark, root)
-        origin = Note(self.root / "_inputs")
-        remembered = origin.get()
-        if inputs is None and remembered is None:
-            raise ValueError(f"{root} is not a lake yet; name the folder of its input tables")
-        if inputs is not None and Folder(spark, inputs).path == self.root.path:
-            raise ValueError("A lake needs a folder of its own, apart from its inputs")
-        if inputs is not None and str(inputs) != remembered:
-            origin.set(str(inputs))
-        super().__init__(spark, inputs or remembered)
+        settings = _settings(self.root, inputs, document_format)
+        super().__init__(spark, settings["inputs"])
         self._parent = Lake(spark, self.inputs.path) if _is_lake(self.inputs) else None
 
+        documents = {"file_format": settings["document_format"]}
         self.archive = Archive(self.root / "archive")
         self.record_files = RecordFiles(self.root / "records")
         self.fetch_table = KeyedTable(self.root / "fetch_log", ATTEMPT, schemas.FETCH_LOG, append_only=True)
         self.handoff_table = self._continue("extractions", RUN, schemas.HANDOFFS)
-        self.manifest_table = self._continue("manifests", RUN, schemas.MANIFESTS, file_format="json", append_only=True)
-        self.state_table = self._continue("source_states", ["source"], schemas.STATES, file_format="json")
-        self.event_table = KeyedTable(self.root / "stage_events", ["event_id"], schemas.STAGE_EVENTS, append_only=True)
         self.report_table = KeyedTable(self.root / "validation_reports", RUN, schemas.VALIDATION_REPORTS)
-        self.metrics_table = KeyedTable(self.root / "run_metrics", RUN, schemas.RUN_METRICS, "json")
+        self.manifest_table = self._continue("manifests", RUN, schemas.MANIFESTS, append_only=True, **documents)
+        self.state_table = self._continue("source_states", ["source"], schemas.STATES, **documents)
+        self.event_table = KeyedTable(self.root / "stage_events", ["event_id"], schemas.STAGE_EVENTS, append_only=True)
+        self.metrics_table = KeyedTable(self.root / "run_metrics", RUN, schemas.RUN_METRICS, **documents)
         self.summary_table = KeyedTable(
             self.root / "run_summaries", ["run_id"], schemas.RUN_SUMMARIES, "json", partition_by=["ingestion_date"]
         )
@@ -114,7 +137,7 @@ class Lake(Tables):
 
     def responses_of(self, runs: DataFrame) -> DataFrame:
         """The responses that some hand-offs name, with the hand-offs' columns. Other batches are not read."""
-        batches = [row.batch for row in runs.select("batch").distinct().collect()]
+        batches = _names_in(runs, "batch")
         responses = self.archive.read([batch for batch in batches if batch != INPUT_BATCH])
         if INPUT_BATCH in batches:
             responses = responses.unionByName(self.read("archived_responses").withColumn("batch", F.lit(INPUT_BATCH)))
@@ -122,17 +145,28 @@ class Lake(Tables):
 
     def records_of(self, manifests: DataFrame) -> DataFrame:
         """The stored rows that some of the lake's own manifests committed. Other loads are not read."""
-        load_ids = [row.load_id for row in manifests.select("load_id").dropna().distinct().collect()]
+        load_ids = _names_in(manifests, "load_id")
         keys = manifests.select(*(F.col(name).alias(f"_{name}") for name in RUN), "load_id")
         return self.record_files.read(load_ids).join(keys, keys.columns, "left_semi")
 
+    def unused_folders(self) -> list[str]:
+        """The folders that nothing in the lake names any more. They can be deleted while no job is running."""
+        batches = _names_in(self.handoff_table.written(), "batch")
+        load_ids = _names_in(self.manifest_table.written(), "load_id")
+        tables = [table for table in vars(self).values() if isinstance(table, KeyedTable)]
+        return [
+            *self.archive.folder.partitions_except("batch", batches),
+            *self.record_files.folder.partitions_except("load_id", load_ids),
+            *(path for table in tables for path in table.unused_folders()),
+        ]
+
     def last_commit_micros(self) -> int:
         """When the last run was committed, in microseconds since 1970; 0 if none was."""
         return self.manifests.agg(F.unix_micros(F.max("committed_at"))).first()[0] or 0
 
     def now_micros(self) -> int:
         """The time for what happens next, which a slow clock cannot place before the last commit."""
-        return max(time.time_ns() // 1000, self.last_commit_micros() + 1)
+        return max(clock_micros(), self.last_commit_micros() + 1)
 
 
 def open_tables(spark: SparkSession, folder: str) -> Tables:
@@ -140,6 +174,6 @@ def open_tables(spark: SparkSession, folder: str) -> Tables:
     return Lake(spark, folder) if _is_lake(Folder(spark, folder)) else Tables(spark, folder)
 
 
-def scratch_lake(spark: SparkSession, inputs: str) -> Lake:
+def scratch_lake(spark: SparkSession, inputs: str, document_format: str = "parquet") -> Lake:
     """A new lake in the shared space, for trying a stage without touching a real one."""
-    return Lake(spark, scratch_folder(spark, "lake").path, inputs)
+    return Lake(spark, scratch_folder(spark, "lake").path, inputs, document_format)

@@ -30,6 +30,9 @@ from feedloom.sources.storage import Folder, Note, empty_table
 RECORD_COLUMNS = [*METADATA_COLUMNS, "record_json"]
 OWN_NAMES = [*RESERVED_NAMES, "_record_json", "_other_fields", "load_id", "ingestion_date"]
 
+# Row groups are what a search for one run skips, so they are kept short.
+PARQUET_OPTIONS = {"compression": "zstd", "parquet.block.row.count.limit": "50000"}
+
 # A schema must stay small whatever boards send. Fields beyond these limits are kept in `_other_fields`.
 MAX_COLUMNS = 1000
 MAX_TYPE_LENGTH = 1000
@@ -61,20 +64,25 @@ def _convert(column: StoredColumn, view_type: str) -> Column:
     return (F.to_variant_object(value) if "<" in column.stored_type else value).cast(view_type)
 
 
-def _field_types(manifests: DataFrame) -> list[tuple[str, list[str]]]:
-    """The fields that some manifests list, in first-seen order, each with the types it was stored as."""
+def _field_types(manifests: DataFrame, columns: Sequence[StoredColumn]) -> list[tuple[str, list[str]]]:
+    """The fields that some manifests list, in first-seen order, each with the types it was stored as.
+
+    If there are too many, only fields that are in `_other_fields` anyway are left out.
+    """
     stored_type = F.col("stored_type")
-    is_rare = F.row_number().over(Window.partitionBy("name").orderBy(F.desc("runs"), stored_type)) > MAX_TYPES_PER_FIELD
+    rank = F.row_number().over(Window.partitionBy("name").orderBy(F.desc("runs"), stored_type))
+    unwieldy = (rank > MAX_TYPES_PER_FIELD) | (F.length(stored_type) > MAX_TYPE_LENGTH)
     fields = (
         manifests.select(F.posexplode("columns"))
         .groupBy("col.name", "col.stored_type")
         .agg(F.count("*").alias("runs"), F.min("pos").alias("place"))
-        .withColumn("type", F.when(is_rare | (F.length(stored_type) > MAX_TYPE_LENGTH), "string").otherwise(stored_type))
+        .withColumn("type", F.when(unwieldy, "string").otherwise(stored_type))
         .groupBy("name")
         .agg(F.sum("runs").alias("runs"), F.min("place").alias("place"), F.collect_set("type").alias("types"))
     )
-    commonest = fields.orderBy(F.desc("runs"), "name").limit(MAX_COLUMNS).collect()
-    return [(row.name, row.types) for row in sorted(commonest, key=lambda row: (row.place, row.name))]
+    has_column = F.col("name").isin([column.field_name for column in columns])
+    shown = fields.orderBy(has_column.desc(), F.desc("runs"), "name").limit(MAX_COLUMNS).collect()
+    return [(row.name, row.types) for row in sorted(shown, key=lambda row: (row.place, row.name))]
 
 
 class RecordFiles:
@@ -128,14 +136,16 @@ class RecordFiles:
             F.map_filter(others, lambda _, text: text != "null").alias("_other_fields"),
             "ingestion_date",
         )
-        rows.write.partitionBy("ingestion_date").parquet(f"{self.folder.path}/load_id={load_id}", compression="zstd")
+        writer = rows.write.options(**PARQUET_OPTIONS).partitionBy("ingestion_date")
+        writer.parquet(f"{self.folder.path}/load_id={load_id}")
 
     def read(self, load_ids: Sequence[str]) -> DataFrame:
         """The stored rows of some loads, committed or not. Columns that a file lacks are null."""
         spark = self.folder.spark
         metadata = [f"_{name} {kind}" for name, kind in empty_table(spark, INPUT_TABLES["job_records"]).dtypes]
         provider = [f"{_quoted(column.name)} {column.stored_type}" for column in self.columns()]
-        schema = ", ".join([*metadata, *provider, "_other_fields map<string,string>, load_id string, ingestion_date date"])
+        partitions = ["load_id string", "ingestion_date date"]
+        schema = ", ".join([*metadata, *provider, "_other_fields map<string,string>", *partitions])
         if not load_ids:
             return empty_table(spark, schema)
         reader = spark.read.schema(schema).option("basePath", self.folder.path)
@@ -155,7 +165,7 @@ class RecordFiles:
         Integers and fractions unite as doubles and structs by member name. Other conflicts become text.
         """
         columns, united = self.columns(), {}
-        for name, types in _field_types(manifests):
+        for name, types in _field_types(manifests, columns):
             view_type = type_name(common_shape(types))
             holders = [column for column in columns if column.field_name == name]
             parts = [_convert(held, view_type) for held in holders if held.stored_type in types or "string" in types]

@@ -43,7 +43,7 @@ FETCH_LOG = INPUT_TABLES["fetch_log"]
 # `batch` names the pass of the extract stage, and the archive folder that it wrote.
 HANDOFFS = f"""{INPUT_TABLES["extractions"]},
     batch string, reason string, warnings array<string>, requests_made bigint, http_retries bigint,
-    bytes_received bigint"""
+    http_status_counts map<string,bigint>, bytes_received bigint"""
 
 # `load_id` names the folder that holds the run's records.
 MANIFESTS = f"""{INPUT_TABLES["manifests"]},
@@ -59,11 +59,13 @@ VALIDATION_REPORTS = """
     records bigint, missing_ids bigint, duplicate_ids bigint, has_reserved_names boolean,
     errors array<string>, warnings array<string>"""
 
+# The last four are JSON text.
 RUN_METRICS = """
-    source string, run_id string, status string, started_at timestamp, completed_at timestamp,
-    duration_seconds double, requests_made bigint, http_retries bigint, records_received bigint,
-    records_written bigint, bytes_written bigint, new_records bigint, previously_seen_records bigint,
-    not_modified_reason string, state_commit string, updated_at timestamp"""
+    source string, run_id string, status string, stage string, started_at timestamp, completed_at timestamp,
+    updated_at timestamp, duration_seconds double, requests_made bigint, http_retries bigint,
+    pages_fetched bigint, bytes_received bigint, records_received bigint, records_written bigint,
+    bytes_written bigint, new_records bigint, previously_seen_records bigint, not_modified_reason string,
+    state_commit string, http_status_counts string, warnings string, validation string, error string"""
 
 RUN_SUMMARIES = """
     run_id string, ingestion_date date, status string, failed_sources array<string>, not_started bigint,

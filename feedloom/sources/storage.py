@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import tempfile
 import uuid
+from collections.abc import Iterable
 from datetime import UTC, datetime
 from typing import Any
 from urllib.parse import unquote
@@ -34,6 +35,10 @@ class Folder:
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
+    def absolute_path(self) -> str:
+        system, path = self._locate()
+        return system.makeQualified(path).toString()
+
     def exists(self) -> bool:
         system, path = self._locate()
         return system.exists(path)
@@ -51,6 +56,11 @@ class Folder:
         system, path = self._locate()
         return sorted(entry.getPath().getName() for entry in system.listStatus(path)) if system.exists(path) else []
 
+    def partitions_except(self, column: str, values: Iterable[object]) -> list[str]:
+        """The paths of the `column=value` folders inside that have none of the given values."""
+        wanted = {f"{column}={value}" for value in values}
+        return [f"{self.path}/{name}" for name in self.names() if name.startswith(f"{column}=") and name not in wanted]
+
     def read_text(self, name: str) -> str:
         system, path = (self / name)._locate()
         stream = system.open(path)

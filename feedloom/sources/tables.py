@@ -24,11 +24,9 @@ class Tables:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.schema(INPUT_TABLES[name]).parquet(self.location(name).path)
 
-    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """A table as a stream of the files that it has and that are added to it."""
-        reader = self.spark.readStream.schema(INPUT_TABLES[name])
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    def stream(self, name: str, files_per_batch: int = 1000) -> DataFrame:
+        """An input table as a stream of the files that it has and that are added to it."""
+        reader = self.spark.readStream.schema(INPUT_TABLES[name]).option("maxFilesPerTrigger", files_per_batch)
         location = self.location(name)
         # A file source takes a folder or a pattern, so a lone file is named by a pattern of one choice.
         return reader.parquet(f"{self.inputs.path}/{{{name}.parquet}}" if location.is_file() else location.path)

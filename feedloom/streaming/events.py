@@ -10,15 +10,15 @@ from feedloom.operators.events import SUMMED_COUNTERS, last_patched, stage_limit
 from feedloom.operators.skew import with_group_summary
 from feedloom.sources.keyed_table import KeyedTable, table_like
 from feedloom.sources.storage import Folder, Note
-from feedloom.streaming.live import LiveJob, upserting
+from feedloom.streaming.live import LiveJob, upserting, without_copies
 
 TRY_SCHEMA = """
     source string, run_id string, stage string, try_number int, started_at timestamp, deadline timestamp,
     ended_at timestamp"""
 
 
-def run_metrics(events: DataFrame, folder: Folder) -> LiveJob:
-    """Keep each run's last event and counters in `folder`."""
+def run_metrics(events: DataFrame, folder: Folder, copies_within: str | None = None) -> LiveJob:
+    """Keep each run's last event and counters in `folder`. See `without_copies` for `copies_within`."""
     last = F.struct(
         F.col("stage").alias("last_stage"),
         F.col("status").alias("last_status"),
@@ -26,7 +26,7 @@ def run_metrics(events: DataFrame, folder: Folder) -> LiveJob:
         F.col("event_at").alias("updated_at"),
     )
     metrics = (
-        with_patch_fields(events.dropDuplicates(["event_id"]))
+        with_patch_fields(without_copies(events, ["event_id"], copies_within))
         .groupBy(*RUN)
         .agg(
             F.count("*").alias("event_count"),
@@ -68,6 +68,7 @@ def overdue_stages(events: DataFrame, folder: Folder) -> LiveJob:
         now = arrived.agg(F.greatest(F.unix_micros(F.max("event_at")), F.lit(clock.get()))).first()[0]
         clock.set(now)
         tries.upsert(_timed_tries(marks.written(arrived.select(*STAGE_TRY))))
-        alerts.replace(tries.read().where(F.coalesce(F.unix_micros("ended_at"), F.lit(now)) > F.unix_micros("deadline")))
+        ran_until = F.coalesce(F.unix_micros("ended_at"), F.lit(now))
+        alerts.replace(tries.read().where(ran_until > F.unix_micros("deadline")))
 
     return LiveJob(arrivals, on_batch, alerts.read, folder / "_stream")

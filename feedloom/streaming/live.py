@@ -1,7 +1,7 @@
 """What all streaming jobs share.
 
-No job sets a watermark, because rows may be days late and none may be dropped. Every batch writes
-absolute values under a key, so a batch that is run again after a crash changes nothing.
+No job has a watermark on event time, because rows may be days late and none may be dropped. Every batch
+writes absolute values under a key, so a batch that is run again after a crash changes nothing.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedloom.sources.keyed_table import KeyedTable
@@ -45,3 +46,14 @@ class LiveJob:
 def upserting(changes: DataFrame, table: KeyedTable) -> LiveJob:
     """A job that stores the rows of a streaming aggregation as they change."""
     return LiveJob(changes, lambda batch, _: table.upsert(batch), table.read, table.folder / "_stream")
+
+
+def without_copies(stream: DataFrame, key: list[str], within: str | None) -> DataFrame:
+    """Pass each key once. Keys are remembered for ever, or for an interval such as "7 days" from arrival.
+
+    Counting from arrival bounds the state without ever making a row late.
+    """
+    if within is None:
+        return stream.dropDuplicates(key)
+    stamped = stream.withColumn("arrived_at", F.current_timestamp()).withWatermark("arrived_at", within)
+    return stamped.dropDuplicatesWithinWatermark(key).drop("arrived_at")

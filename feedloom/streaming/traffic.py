@@ -10,19 +10,19 @@ from feedloom.model import ATTEMPT
 from feedloom.operators.traffic import body_hash, body_size
 from feedloom.sources.keyed_table import KeyedTable, table_like
 from feedloom.sources.storage import Folder
-from feedloom.streaming.live import LiveJob, upserting
+from feedloom.streaming.live import LiveJob, upserting, without_copies
 
 FEED = ["source", "feed"]
 FEED_HOUR = [*FEED, "hour"]
 CHANGE_COLUMNS = "polls bigint, changes bigint, last_changed_at timestamp, current_sha256 string"
 
 
-def http_health(fetch_log: DataFrame, folder: Folder) -> LiveJob:
+def http_health(fetch_log: DataFrame, folder: Folder, copies_within: str | None = None) -> LiveJob:
     """Keep each source's attempts, errors, bytes and worst latency per UTC hour in `folder`."""
     status = F.col("status")
+    attempts = fetch_log.select(*ATTEMPT, "fetched_at", "status", "elapsed_ms", body_size().alias("bytes"))
     hours = (
-        fetch_log.select(*ATTEMPT, "fetched_at", "status", "elapsed_ms", body_size().alias("bytes"))
-        .dropDuplicates(ATTEMPT)
+        without_copies(attempts, ATTEMPT, copies_within)
         .groupBy("source", F.timestamp_seconds(period_number("fetched_at", 3600) * 3600).alias("window_start"))
         .agg(
             F.count("*").alias("attempts"),
@@ -66,7 +66,8 @@ def snapshot_changes(fetch_log: DataFrame, sources: DataFrame, folder: Folder) -
     arrivals = (
         fetch_log.where(F.col("status") == 200)
         .fillna({"feed": ""})
-        .select(*ATTEMPT, "feed", "fetched_at", period_number("fetched_at", 3600).alias("hour"), body_hash().alias("sha256"))
+        .withColumns({"hour": period_number("fetched_at", 3600), "sha256": body_hash()})
+        .select(*ATTEMPT, "feed", "fetched_at", "hour", "sha256")
         .join(sources.where(F.col("ingest_mode") == "snapshot"), "source", "left_semi")
     )
     polls = table_like(arrivals, folder / "polls", [*ATTEMPT, "feed", "hour"])

@@ -154,3 +154,12 @@ def metadata_collisions(data):
         for name in RESERVED:
             if places := [place[2:] for place, record, _, _ in items if name in record]:
                 yield (*run, name, len(places), *min(places))
+
+
+def rejected_responses(data):
+    for run, responses in data.archive.items():
+        for row in responses if run[0] in data.sources else []:
+            content = archived_bytes(row)
+            damage = "undecodable" if content is None else None if is_intact(row) else "hash_mismatch"
+            if reason := damage or parse(data.sources[run[0]]["kind"], row, content).error:
+                yield (*run, row["seq"], reason)

@@ -134,18 +134,19 @@ def test_record_files_are_plain_zstd_parquet_with_the_providers_columns(ingested
     assert pq.ParquetFile(files[0]).metadata.row_group(0).column(0).compression == "ZSTD"
 
 
-@pytest.mark.parametrize("table", ["extractions", "manifests", "source_states", "stage_events"])
-def test_a_pass_that_dies_before_publishing_a_table_ends_the_same(make_lake, ingested, monkeypatch, table):
+def test_passes_that_die_one_stage_later_each_time_end_like_one_that_did_not(make_lake, ingested, monkeypatch):
     lake, publish = make_lake(**BACKLOG), KeyedTable._publish
+    fatal_tables = ["extractions", "manifests", "source_states", "stage_events"]
 
     def dying_publish(self, versions):
-        if self.folder.path.endswith(table):
-            raise InterruptedError
+        if fatal_tables and self.folder.path.endswith(fatal_tables[0]):
+            raise InterruptedError(fatal_tables.pop(0))
         publish(self, versions)
 
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(KeyedTable, "_publish", dying_publish)
-        ingest(lake, in_order=True)
+    monkeypatch.setattr(KeyedTable, "_publish", dying_publish)
+    while fatal_tables:
+        with pytest.raises(InterruptedError):
+            ingest(lake, in_order=True)
     ingest(lake, in_order=True)
     assert contents(lake) == contents(ingested)
 
@@ -236,6 +237,7 @@ def test_a_run_whose_files_read_back_changed_is_not_committed_until_loaded_again
     assert [row.source for row in commit_records(lake, replace(written, load_id="garbled")).collect()] == ["b"]
     assert [row.source for row in load(lake).collect()] == ["a"]
     assert_same_rows(lake.records_of(lake.manifests).select("title"), [("Job 1",), ("Job 2",), ("Job 3",)])
+    assert lake.unused_folders() == [f"{lake.record_files.folder.path}/load_id={written.load_id}"]
 
 
 def test_a_commit_is_never_applied_twice(make_lake):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import cache
 from importlib import import_module
 
@@ -19,15 +20,24 @@ ESTIMATES = {name for name in QUERIES if name.startswith(("approx_", "learn_"))}
 load_data = cache(Data)
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """The results to come of the selected queries. Several run at once, as none keeps all cores busy."""
+    tests = [item for item in request.session.items if item.module is request.module]
+    names = dict.fromkeys(item.callspec.params["name"] for item in tests)
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(lambda query: query(spark, data_dir).toArrow(), QUERIES[name]) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_sql(spark, data_dir, name):
-    result, expected = QUERIES[name](spark, data_dir), run_duckdb(data_dir, STATEMENTS[name])
-    assert result.columns == expected.column_names
-    assert_same_rows(result, expected.to_pylist())
+def test_query_matches_its_sql(results, data_dir, name):
+    result, expected = results[name].result(), run_duckdb(data_dir, STATEMENTS[name])
+    assert result.column_names == expected.column_names
+    assert_same_rows(result.to_pylist(), expected.to_pylist())
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATEMENTS and name not in ESTIMATES])
-def test_query_matches_brute_force(spark, data_dir, name):
-    query = QUERIES[name]
-    naive = getattr(import_module(query.__module__.replace("feedloom.plans", "tests.naive")), name)
-    assert_same_rows(query(spark, data_dir), naive(load_data(data_dir)))
+def test_query_matches_brute_force(results, data_dir, name):
+    naive = getattr(import_module(QUERIES[name].__module__.replace("feedloom.plans", "tests.naive")), name)
+    assert_same_rows(results[name].result().to_pylist(), naive(load_data(data_dir)))

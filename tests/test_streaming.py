@@ -10,7 +10,8 @@ from pyspark.errors import StreamingQueryException
 from feedloom.cli import STREAMS
 from feedloom.plans import sql
 from feedloom.streaming.archive import archive_load
-from tests.boards import archived, handoff, jobs, page, source
+from feedloom.streaming.traffic import http_health
+from tests.boards import answer, archived, day, handoff, jobs, page, source
 from tests.naive import streams as naive
 from tests.naive.terms import Data
 from tests.support import add_rows, assert_same_rows, run_duckdb
@@ -84,3 +85,13 @@ def test_a_surplus_response_withdraws_its_run(make_lake):
     assert_same_rows(lake.job_records.select("run_id"), [("r0",)])
     reports = lake.report_table.read().select("run_id", "verdict")
     assert_same_rows(reports, [("r0", "valid"), ("r1", "archive_mismatch")])
+
+
+def test_a_bounded_memory_of_copies_still_counts_a_very_late_row(make_lake, folder):
+    recent, ancient = answer("a", 0, b"12345"), answer("a", -900, b"1")
+    lake = make_lake(fetch_log=[recent])
+    job = http_health(lake.stream("fetch_log"), folder, copies_within="1 hour")
+    job.catch_up()
+    add_rows(lake.inputs.path, "fetch_log", [recent, ancient])
+    hours = job.catch_up().select("window_start", "attempts", "bytes_received")
+    assert_same_rows(hours, [(day(0), 1, 5), (day(-900), 1, 1)])
