@@ -16,6 +16,8 @@ from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from feedloom.functions.json_values import as_integer
+
 # Tasks carry this module with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -68,8 +70,11 @@ def _write(value: object, comma: str, colon: str) -> str:
     return json.dumps(value, ensure_ascii=False)
 
 
-def field_text(document: Column, name: Column, spaced: bool) -> Column:
-    """One top-level value of a JSON object as JSON with sorted keys and numbers spelled as sent."""
+def field_text(document: Column, name: Column, value: Column, spaced: bool) -> Column:
+    """The `value` that a JSON object has under `name`, as JSON with sorted keys and numbers spelled as sent.
+
+    Only values that Spark would write otherwise are read again from the object's text.
+    """
     separators = (", ", ": ") if spaced else (",", ":")
 
     @F.arrow_udf("string")
@@ -79,7 +84,9 @@ def field_text(document: Column, name: Column, spaced: bool) -> Column:
         texts = [text and _utf8(_write(decode(text).get(key), *separators)) for text, key in pairs]
         return pa.array(texts, pa.string())
 
-    return write_field(document, name)
+    # Zero is the one integer with two spellings.
+    is_plain = F.schema_of_variant(value).isin("STRING", "BOOLEAN", "VOID") | (F.zeroifnull(as_integer(value)) != 0)
+    return F.coalesce(write_field(F.when(~is_plain, document), name), F.to_json(value))
 
 
 def _comparable_fields(text: str) -> dict[str, object]:

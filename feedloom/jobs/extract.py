@@ -7,12 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedloom.execution import checkpoint, with_known_size
 from feedloom.functions.incremental import state_json
 from feedloom.model import ATTEMPT, KINDS, RUN, RUN_ORDER
 from feedloom.operators import extraction, traffic
 from feedloom.operators.skew import minute_of, with_sum_before
 from feedloom.sources.lake import Lake
-from feedloom.sources.storage import checkpoint, unique_name
+from feedloom.sources.storage import unique_name
 
 
 def _request_entry(page: Column, index: Column) -> Column:
@@ -79,7 +80,7 @@ def extract(lake: Lake, kinds: Sequence[str] = KINDS, full_refresh: bool = False
         .select(*RUN, "ingestion_date", F.posexplode("pages").alias("index", "page"))
         .select(*RUN, "page.seq", "page.attempt", "ingestion_date", (F.col("index") + 1).alias("place"))
     )
-    lake.archive.write(batch, log.join(kept, ATTEMPT))
+    lake.archive.write(batch, log.join(with_known_size(kept), ATTEMPT))
     failed = F.col("status") == "failed"
     lake.handoff_table.withdraw(outcomes.where(failed))
     lake.handoff_table.upsert(outcomes.where(~failed))

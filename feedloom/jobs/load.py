@@ -7,14 +7,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedloom.execution import checkpoint, for_hot_keys, with_known_size
 from feedloom.jobs.validate import awaiting_load, responses_to_parse
 from feedloom.model import RUN
 from feedloom.operators import fields, inventory, novelty, pages
-from feedloom.operators.skew import for_hot_keys, minute_of, with_sum_before
+from feedloom.operators.skew import minute_of, with_sum_before
 from feedloom.sources.lake import Lake
 from feedloom.sources.record_files import RECORD_COLUMNS, as_job_records
 from feedloom.sources.schemas import MANIFESTS
-from feedloom.sources.storage import checkpoint, empty_table, unique_name
+from feedloom.sources.storage import empty_table, unique_name
 
 
 @dataclass(frozen=True)
@@ -34,18 +35,12 @@ def write_records(
     A run in which a provider field has a reserved name is kept out.
     """
     valid = lake.report_table.read().where((F.col("verdict") == "valid") & ~F.col("has_reserved_names"))
-    waiting = awaiting_load(lake, lake.extractions if handoffs is None else handoffs)
-    runs = checkpoint(
-        waiting.join(valid.select(*RUN, "batch", "responses", "responses_bytes"), [*RUN, "batch"]).select(
-            *pages.PARSE_SETTINGS,
-            *["run_id", "batch", "ingestion_date", "try_number", "completed_at", "records_received"],
-            *["responses", "responses_bytes", "state_version_before", "state_after"],
-        )
-    )
+    checked = valid.select(*RUN, "batch", "responses", "responses_bytes")
+    runs = with_known_size(awaiting_load(lake, handoffs).drop("requests").join(checked, [*RUN, "batch"]))
     if runs.isEmpty():
         return None
     records = checkpoint(pages.record_rows(pages.parse_archived(responses_to_parse(lake, runs, responses))))
-    typed_runs = checkpoint(runs.join(fields.run_columns(records), RUN, "left"))
+    typed_runs = with_known_size(runs.join(fields.run_columns(records), RUN, "left"))
     load_id = unique_name()
     lake.record_files.write(load_id, records, typed_runs)
     return UncommittedLoad(load_id, typed_runs, records)
@@ -67,7 +62,8 @@ def commit_records(lake: Lake, load: UncommittedLoad) -> DataFrame:
     share files, the sizes in a manifest are those of the run's own content before compression.
     """
     expected = _digests(load.records)
-    verified = _digests(as_job_records(lake.record_files.read([load.load_id]))).join(expected, expected.columns)
+    stored = as_job_records(lake.record_files.read([load.load_id]))
+    verified = _digests(stored).join(expected, expected.columns)
     order = ["completed_at", "run_id"]
     after_last_commit = F.timestamp_micros(F.col("turn") + lake.last_commit_micros() + 1)
     runs = checkpoint(
@@ -78,7 +74,7 @@ def commit_records(lake: Lake, load: UncommittedLoad) -> DataFrame:
     )
 
     earlier_runs = lake.manifests.join(for_hot_keys(runs.select("source").distinct()), "source", "left_semi")
-    counts = novelty.new_and_seen(load.records, runs, known=inventory.committed(lake.job_records, earlier_runs))
+    counts = novelty.new_and_seen(stored, runs, known=inventory.committed(lake.job_records, earlier_runs))
     manifests = runs.join(counts, RUN).withColumns(
         {"load_id": F.lit(load.load_id), "request_count": F.col("responses").cast("int")}
     )

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedloom.execution import checkpoint
 from feedloom.model import FETCH_ORDER, POSTING, RECORD
 from feedloom.operators import history, inventory, novelty, postings
 from feedloom.sources.keyed_table import KeyedTable, table_like
 from feedloom.sources.lake import Lake
 from feedloom.sources.schemas import CURRENT_POSTINGS, INPUT_TABLES
-from feedloom.sources.storage import Folder, Note, checkpoint
+from feedloom.sources.storage import Folder, Note
 
 
 def records_by_date_table(folder: Folder, records: DataFrame) -> KeyedTable:

@@ -5,14 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedloom.execution import with_known_size
 from feedloom.model import RUN
 from feedloom.operators.pages import PARSE_SETTINGS
 from feedloom.operators.validation import check_runs
 from feedloom.sources.lake import Lake
 
 
-def awaiting_load(lake: Lake, handoffs: DataFrame) -> DataFrame:
-    """The hand-offs of fetched runs without a manifest, with the settings that parsing needs."""
+def awaiting_load(lake: Lake, handoffs: DataFrame | None) -> DataFrame:
+    """Those of `handoffs` (by default, all) that were fetched but not committed, with what parsing needs."""
+    handoffs = lake.extractions if handoffs is None else handoffs
     fetched = handoffs.where(F.col("status") == "fetched").join(lake.manifests, RUN, "left_anti")
     return fetched.join(lake.feed_sources.select(*PARSE_SETTINGS), "source")
 
@@ -28,6 +30,6 @@ def validate(lake: Lake, handoffs: DataFrame | None = None, responses: DataFrame
 
     No record is written and no state is changed.
     """
-    runs = awaiting_load(lake, lake.extractions if handoffs is None else handoffs)
+    runs = with_known_size(awaiting_load(lake, handoffs))
     expected = runs.select(*RUN, "batch", "requests", "records_received")
     return lake.report_table.upsert(check_runs(expected, responses_to_parse(lake, runs, responses)))

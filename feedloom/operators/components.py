@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedloom.execution import checkpoint
 from feedloom.operators.skew import with_group_summary
-from feedloom.sources.storage import checkpoint
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:

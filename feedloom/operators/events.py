@@ -12,13 +12,12 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedloom.execution import for_hot_keys, spread
 from feedloom.functions.binding import lookup, with_computed
 from feedloom.functions.json_text import field_text
 from feedloom.functions.json_values import as_integer, as_string, field, json_fields
 from feedloom.functions.times import seconds_between, utc_date
 from feedloom.model import EVENT_ORDER, GOOD_STATUSES, RUN, STAGE_LIMIT_MINUTES, STAGE_TRY
-from feedloom.operators.skew import for_hot_keys
-from feedloom.sources.storage import spread
 
 # Error types that another try cannot cure. Any other type, known or not, is worth one.
 PERMANENT_ERRORS = ("PermanentIngestionError", "PermanentHttpError", "InvalidCursorError", "ValidationError")
@@ -63,7 +62,7 @@ def merged_fields(events: DataFrame) -> DataFrame:
         .groupBy(*RUN, "field_name")
         .agg(F.max_by(F.struct("event_id", "patch", "value"), _place()).alias("winner"), F.count("*").alias("writes"))
         .select(*RUN, "field_name", "winner.*", "writes")
-        .withColumn("field_json", field_text(F.col("patch"), F.col("field_name"), spaced=False))
+        .withColumn("field_json", field_text(F.col("patch"), F.col("field_name"), F.col("value"), spaced=False))
     )
     text = F.coalesce(as_string(F.col("value")), F.nullif("field_json", F.lit("null")))
     return winners.select(*RUN, "field_name", text.alias("field_value"), "event_id", "writes", "field_json")

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedloom.execution import checkpoint, with_known_size
 from feedloom.functions import http, verdicts
 from feedloom.functions.binding import let, lookup, with_computed
 from feedloom.functions.incremental import read_state, sweep_watermark
@@ -17,7 +18,6 @@ from feedloom.functions.times import utc_date
 from feedloom.model import ATTEMPT, RUN, RUN_ORDER
 from feedloom.operators import traffic, validation
 from feedloom.operators.skew import carry_state, with_request_place
-from feedloom.sources.storage import checkpoint
 
 RUN_SETTINGS = ["kind", "run_after", "full_refresh", "max_pages", "lookback_hours", "overlap_seconds"]
 
@@ -54,7 +54,8 @@ def summarize_attempts(
         http.header("headers", "etag").alias("etag"),
         *checks,
     )
-    parsed = traffic.parse_attempts(fetch_log.join(runs, RUN), with_rss).withColumn("published", published)
+    settings = with_known_size(runs.select(*RUN, *RUN_SETTINGS, "id_field", "required_fields"))
+    parsed = traffic.parse_attempts(fetch_log.join(settings, RUN), with_rss).withColumn("published", published)
     size = traffic.body_size().alias("bytes")
     return checkpoint(parsed.select(*ATTEMPT, *RUN_SETTINGS, "status", "error_name", size, page.alias("page")))
 

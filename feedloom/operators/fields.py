@@ -5,14 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedloom.functions.binding import with_computed
+from feedloom.execution import checkpoint, with_known_size
 from feedloom.functions.column_types import common_type
 from feedloom.functions.json_text import field_text
-from feedloom.functions.json_values import as_string, field, json_fields, json_type
+from feedloom.functions.json_values import as_string, json_type
 from feedloom.model import RECORD, RUN
 from feedloom.operators.history import run_pairs
 from feedloom.operators.inventory import with_fields
-from feedloom.sources.storage import checkpoint
 
 
 def profile(records: DataFrame) -> DataFrame:
@@ -64,15 +63,15 @@ def run_columns(records: DataFrame) -> DataFrame:
 
 def mixed_values(records: DataFrame) -> DataFrame:
     """Every value of a field that has several JSON types within a run, as text that loses nothing."""
-    mixed = profile(records).where(F.size(_json_types()) > 1).select(*RUN, "field_name")
-    value = F.col("value")
-    values = with_computed(records.join(mixed, RUN), "value", field(json_fields("record_json"), F.col("field_name")))
-    as_json = field_text(F.when(as_string(value).isNull(), F.col("record_json")), F.col("field_name"), spaced=True)
-    return values.where(value.isNotNull() & ~F.is_variant_null(value)).select(
-        *RECORD,
-        "field_name",
-        json_type(F.schema_of_variant(value)).alias("json_type"),
-        F.coalesce(as_string(value), as_json).alias("stored_text"),
+    mixed = profile(records).where(F.size(_json_types()) > 1)
+    per_run = mixed.groupBy(*RUN).agg(F.collect_list("field_name").alias("mixed"))
+    name, value = F.col("field_name"), F.col("value")
+    wanted = F.map_filter("fields", lambda key, member: F.array_contains("mixed", key) & ~F.is_variant_null(member))
+    text = F.coalesce(as_string(value), field_text(F.col("record_json"), name, value, spaced=True))
+    return (
+        with_fields(records.join(with_known_size(per_run), RUN))
+        .select(*RECORD, "record_json", F.explode(wanted).alias("field_name", "value"))
+        .select(*RECORD, name, json_type(F.schema_of_variant(value)).alias("json_type"), text.alias("stored_text"))
     )
 
 

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from feedloom.execution import checkpoint, with_known_size
 from feedloom.functions.json_text import changed_fields
 from feedloom.functions.json_values import as_number, field
 from feedloom.model import FETCH_ORDER, POSTING, RUN, RUN_ORDER
 from feedloom.operators.inventory import committed, with_fields
 from feedloom.operators.postings import COMPLETE_SNAPSHOT_KINDS, with_record_json
 from feedloom.operators.skew import minute_of, with_max_before, with_sum_before
-from feedloom.sources.storage import checkpoint
 
 
 def run_pairs(records: DataFrame, ingest_runs: DataFrame) -> DataFrame:
@@ -151,7 +151,7 @@ def backdated(records: DataFrame, manifests: DataFrame, sources: DataFrame, inge
     runs = manifests.select(*RUN).join(boards, "source").join(ingest_runs.select("run_id", "run_after"), "run_id")
     place = [*RUN_ORDER, "request_seq", "record_index"]
     dated = checkpoint(
-        with_fields(records.join(runs, RUN))
+        with_fields(records.join(with_known_size(runs), RUN))
         .withColumn("published", as_number(field(F.col("fields"), "pubDate")))
         .dropna(subset="published")
         .select(*POSTING, *place, "overlap_seconds", "published")

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedloom.execution import checkpoint, spread
 from feedloom.functions.binding import with_computed
 from feedloom.functions.json_values import as_string, field, json_fields
 from feedloom.functions.text import run_slug
 from feedloom.model import COMMIT_ORDER, POSTING, RECORD, RUN
 from feedloom.operators.skew import with_group_summary
-from feedloom.sources.storage import spread
 
 
 def committed(records: DataFrame, manifests: DataFrame) -> DataFrame:
@@ -74,13 +74,16 @@ def feed_counts(records: DataFrame, manifests: DataFrame, sources: DataFrame) ->
     is_named, has_id = F.col("feed") != "", F.col("has_id")
     listings = (
         committed(records, rss_runs)
-        .select(*POSTING, F.isnotnull("source_job_id").alias("has_id"), feed.alias("feed"))
+        .groupBy(*POSTING, "request_context")
+        .count()
+        .withColumns({"has_id": F.isnotnull("source_job_id"), "feed": feed})
         .fillna({"source_job_id": ""})
         .groupBy(*POSTING, "has_id", "feed")
-        .count()
+        .agg(F.sum("count").alias("count"))
     )
+    named_feeds = F.count_if(is_named).alias("named_feeds")
     return (
-        with_group_summary(listings, [*POSTING, "has_id"], ["feed"], F.count_if(is_named).alias("named_feeds"))
+        with_group_summary(checkpoint(listings), [*POSTING, "has_id"], ["feed"], named_feeds)
         .groupBy("source", "feed")
         .agg(
             F.sum("count").alias("records"),

@@ -13,12 +13,12 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedloom.execution import checkpoint
 from feedloom.functions.json_values import as_list, as_number, as_string, as_strings, field
 from feedloom.functions.records import field_by_kind
 from feedloom.functions.text import cleaned, match_form
 from feedloom.model import POSTING
 from feedloom.operators.postings import LOCATION_FIELDS, names
-from feedloom.sources.storage import checkpoint
 
 CATEGORY_FIELDS = {"cursor": "parentCategories", "array": "category", "counted": "category", "rss": "category"}
 # The first digits of the hashes that are held out, three sixteenths of the labelled postings.

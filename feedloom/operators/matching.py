@@ -13,6 +13,7 @@ from math import ceil
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedloom.execution import checkpoint
 from feedloom.functions.json_values import as_string
 from feedloom.functions.records import field_by_kind
 from feedloom.functions.text import cleaned, match_form
@@ -21,7 +22,6 @@ from feedloom.model import POSTING
 from feedloom.operators.components import component_roots
 from feedloom.operators.postings import names, published_at
 from feedloom.operators.skew import with_group_summary
-from feedloom.sources.storage import checkpoint
 
 OPENING = ["company_key", "title_key"]
 

@@ -7,9 +7,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedloom.execution import checkpoint, for_hot_keys
 from feedloom.model import COMMIT_ORDER, POSTING, RUN
-from feedloom.operators.skew import for_hot_keys
-from feedloom.sources.storage import checkpoint
 
 # A sketch has 2**14 registers: at most 8 KB, with a standard error of 0.8%.
 SKETCH_LOG_SIZE = 14

@@ -12,6 +12,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedloom.execution import checkpoint, spread
 from feedloom.functions import http
 from feedloom.functions.binding import let, with_computed
 from feedloom.functions.json_text import record_texts
@@ -20,7 +21,6 @@ from feedloom.functions.records import job_id
 from feedloom.functions.rss import rss_as_json, rss_elements
 from feedloom.functions.text import non_empty
 from feedloom.model import KINDS, METADATA_COLUMNS, REQUEST, RUN
-from feedloom.sources.storage import checkpoint, spread
 
 # What parsing needs to know about a source.
 PARSE_SETTINGS = ["source", "kind", "id_field", "required_fields"]

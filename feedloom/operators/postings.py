@@ -9,14 +9,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedloom.execution import for_hot_keys, with_known_size
 from feedloom.functions.binding import with_computed
-from feedloom.functions.json_values import as_string, as_strings, field
+from feedloom.functions.json_values import as_string, as_strings, field, json_fields
 from feedloom.functions.records import field_by_kind, title_and_company
 from feedloom.functions.text import cleaned, cleaned_set, headline_company, headline_title, repaired
 from feedloom.functions.times import json_time, time_format
 from feedloom.model import FETCH_ORDER, POSTING, RECORD, RUN, RUN_ORDER
 from feedloom.operators.inventory import last_commit_time, with_fields
-from feedloom.operators.skew import for_hot_keys
 
 FIELD_SETTINGS = ["source", "kind", "title_field", "company_field", "published_field", "expiry_field"]
 
@@ -50,14 +50,18 @@ def latest_sightings(records: DataFrame, runs: DataFrame, *summary: Column) -> D
 
 
 def with_record_json(sightings: DataFrame, records: DataFrame) -> DataFrame:
-    """Fetch the text of some rows. The key is unique, so no source or posting can skew this join."""
-    return sightings.join(records.select(*RECORD, "record_json"), RECORD)
+    """Fetch the text of some rows. The key is unique, so no source or posting can skew this join.
+
+    The text streams past a hash table of the narrow side. Left alone, Spark would sort it, or even
+    broadcast it on the strength of its compressed size.
+    """
+    return sightings.hint("shuffle_hash").join(records.select(*RECORD, "record_json"), RECORD)
 
 
 def current(records: DataFrame, runs: DataFrame, sources: DataFrame, *summary: Column) -> DataFrame:
     """`latest_sightings` with the record's `fields` and the settings that say what they mean."""
     latest = latest_sightings(records, runs, *summary).join(sources.select(*FIELD_SETTINGS), "source")
-    return with_fields(with_record_json(latest, records))
+    return with_computed(with_record_json(latest, records), "fields", json_fields("record_json"))
 
 
 def configured(setting: str) -> Column:
@@ -141,7 +145,7 @@ def active(records: DataFrame, manifests: DataFrame, sources: DataFrame, ingest_
 
 def record_times(records: DataFrame, manifests: DataFrame, sources: DataFrame) -> DataFrame:
     """The publish and expiry time of every committed record, and how the publish time was spelled."""
-    runs = manifests.select(*RUN).join(sources.select(*FIELD_SETTINGS), "source")
+    runs = with_known_size(manifests.select(*RUN).join(sources.select(*FIELD_SETTINGS), "source"))
     rows = with_fields(records.join(runs, RUN))
     spelling = time_format(configured("published_field"), F.col("published_at"))
     return rows.select("*", published_at()).select(

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedloom.execution import for_hot_keys
 from feedloom.functions.binding import lookup
 from feedloom.functions.incremental import follows_watermark, read_state, sweep_watermark
 from feedloom.functions.text import non_empty
@@ -12,7 +13,7 @@ from feedloom.functions.times import seconds_between, utc_date
 from feedloom.model import EVENT_ORDER, RUN, RUN_ORDER, STAGE_TRIES, STAGES
 from feedloom.operators.events import PERMANENT_ERRORS
 from feedloom.operators.inventory import last_commit_time
-from feedloom.operators.skew import for_hot_keys, minute_of, with_max_before
+from feedloom.operators.skew import minute_of, with_max_before
 
 DONE_STATUSES = ("success", "skipped_already_committed")
 

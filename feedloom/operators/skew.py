@@ -13,9 +13,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedloom.execution import checkpoint
 from feedloom.functions.times import period_number
 from feedloom.model import RUN
-from feedloom.sources.storage import checkpoint
 
 SALTS = 1024
 REQUESTS_PER_BLOCK = 4096
@@ -95,15 +95,6 @@ def with_group_summary(rows: DataFrame, keys: Sequence[str], member: Sequence[st
     return salted.join(summaries, [*keys, "_salt"]).drop("_salt")
 
 
-def for_hot_keys(summary: DataFrame) -> DataFrame:
-    """Prepare an aggregate for a join on its own keys with rows in which one key may dominate.
-
-    Spark splits a skewed join only if both sides come straight from a shuffle, and it would reuse the
-    aggregate's partitioning instead.
-    """
-    return summary.hint("rebalance")
-
-
 def carry_state(
     rows: DataFrame,
     key: str,

@@ -9,11 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedloom.execution import checkpoint, spread
 from feedloom.functions import http
 from feedloom.model import ATTEMPT, REQUEST, RUN
 from feedloom.operators.pages import parse_pages
 from feedloom.operators.skew import minute_of, with_group_summary, with_max_before
-from feedloom.sources.storage import checkpoint, spread
 
 MINUTE_MICROS = 60_000_000
 LATENCY_QUANTILES = {"p50_ms": 0.5, "p90_ms": 0.9, "p99_ms": 0.99}

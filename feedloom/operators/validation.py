@@ -9,12 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedloom.execution import checkpoint
 from feedloom.functions.json_values import field, is_missing
 from feedloom.functions.records import exceeds_tolerance, reserved_names_in
 from feedloom.model import REQUEST, RUN
 from feedloom.operators.pages import explode_records, page_job_id, parse_archived, with_recovered_bytes
 from feedloom.operators.skew import with_request_place
-from feedloom.sources.storage import checkpoint
 
 
 def _required_names() -> Column:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedloom.execution import with_known_size
 from feedloom.functions.times import utc_date
 from feedloom.model import ATTEMPT, REQUEST
 from feedloom.operators import pages, traffic, validation
@@ -36,7 +37,7 @@ def archive_write_and_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     accepted = with_request_place(traffic.answers(log, "status").where(F.col("status") == 200))
     archive, batch = Archive(scratch_folder(spark, "archive")), unique_name()
     dated = log.withColumn("ingestion_date", utc_date("fetched_at"))
-    archive.write(batch, dated.join(accepted.select(*ATTEMPT, "place"), ATTEMPT))
+    archive.write(batch, dated.join(with_known_size(accepted.select(*ATTEMPT, "place")), ATTEMPT))
 
     damaged = F.raise_error(F.concat_ws(" ", F.lit("damaged archive line:"), *REQUEST))
     return pages.with_recovered_bytes(archive.read([batch])).select(

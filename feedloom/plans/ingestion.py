@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedloom.execution import checkpoint
 from feedloom.functions.incremental import state_json
 from feedloom.jobs import commit
 from feedloom.jobs.extract import extract
@@ -15,7 +16,6 @@ from feedloom.model import RUN, RUN_ORDER
 from feedloom.operators import extraction, inventory
 from feedloom.operators.state import VERSIONED
 from feedloom.sources.lake import open_tables, scratch_lake
-from feedloom.sources.storage import checkpoint
 from feedloom.sources.tables import Tables
 
 SWEEP_STATE = ["last_seen_published_at", "last_cursor", "sweep_high_watermark"]

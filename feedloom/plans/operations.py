@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedloom.execution import checkpoint
 from feedloom.model import RUN
 from feedloom.operators import events, scheduling
 from feedloom.sources.keyed_table import scratch_table
 from feedloom.sources.lake import open_tables, scratch_lake
-from feedloom.sources.storage import checkpoint
 
 
 def summarize_runs(spark: SparkSession, data_dir: str) -> DataFrame:

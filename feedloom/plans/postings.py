@@ -7,12 +7,13 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedloom.execution import checkpoint
 from feedloom.jobs import upkeep
 from feedloom.model import POSTING
 from feedloom.operators import history, learning, matching, postings
 from feedloom.sources.keyed_table import scratch_table
 from feedloom.sources.lake import open_tables
-from feedloom.sources.storage import checkpoint, scratch_folder
+from feedloom.sources.storage import scratch_folder
 
 
 def _current(spark: SparkSession, data_dir: str) -> DataFrame:

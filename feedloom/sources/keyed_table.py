@@ -15,6 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedloom.execution import for_hot_keys
 from feedloom.sources.storage import JSON_OPTIONS, Folder, Note, empty_table, scratch_folder
 
 OPTIONS = {"parquet": {"compression": "zstd"}, "json": JSON_OPTIONS}
@@ -128,7 +129,7 @@ class KeyedTable:
             .load(paths)
         )
         if matching is not None:
-            rows = rows.join(matching.distinct(), matching.columns, "left_semi")
+            rows = rows.join(for_hot_keys(matching.distinct()), matching.columns, "left_semi")
         if self.append_only or len(paths) == 1:
             return rows.selectExpr(*template.columns)
         winner = F.max_by(F.struct(*template.columns), F.struct(*self.precedence, "version"))

@@ -8,18 +8,12 @@ import uuid
 from collections.abc import Iterable
 from datetime import UTC, datetime
 from typing import Any
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 # Spark would otherwise write JSON times in the session's zone and cut them to milliseconds.
 JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC", "lineSep": "\n"}
 
-# Spark cuts files into pieces no smaller than this, while far less is worth a task of its own to parse.
-SMALLEST_SPLIT_BYTES = 4 << 20
-BYTES_PER_PARSE_TASK = 128 << 10
-FEW_FILES = 64
-
 
 class Folder:
     """A folder on a Hadoop file system (local, HDFS, S3 and so on). Nothing here deletes."""
@@ -122,28 +116,6 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
     return shared_space(spark) / "feedloom" / f"{purpose}-{unique_name()}"
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute rows once into the shared space, where they outlive any executor."""
-    shared_space(rows.sparkSession)
-    return rows.checkpoint()
-
-
-def spread(rows: DataFrame) -> DataFrame:
-    """Before costly parsing, share out rows whose files are too small for Spark to give every core a task.
-
-    Feeds compress so well that a few megabytes are seconds of work. Larger inputs are not shuffled.
-    """
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    # The JVM's array, as `DataFrame.inputFiles` would fetch every name of a huge table.
-    files = [] if rows.isStreaming else rows._jdf.inputFiles()
-    if not 0 < len(files) <= FEW_FILES:
-        return rows
-    size = sum(Folder(spark, unquote(file)).size() for file in files)
-    tasks = min(cores, size // BYTES_PER_PARSE_TASK)
-    return rows.repartition(tasks) if tasks > 1 and size < cores * SMALLEST_SPLIT_BYTES else rows
-
-
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """No rows, in a form that lets Spark drop the joins and unions they take part in."""
     return spark.sql(f"SELECT inline(CAST(NULL AS array<struct<{schema}>>)) LIMIT 0")

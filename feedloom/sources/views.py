@@ -8,8 +8,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedloom.execution import side_by_side
 from feedloom.model import KINDS, RESERVED_NAMES
-from feedloom.session import side_by_side
 from feedloom.sources.lake import Lake
 
 VIEW_PREFIX = "bronze_"

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedloom.execution import checkpoint
 from feedloom.jobs.load import load
 from feedloom.jobs.validate import validate
 from feedloom.model import REQUEST, RUN
 from feedloom.sources.keyed_table import KeyedTable
 from feedloom.sources.lake import Lake
 from feedloom.sources.schemas import INPUT_TABLES
-from feedloom.sources.storage import checkpoint, empty_table
+from feedloom.sources.storage import empty_table
 from feedloom.streaming.live import LiveJob
 
 RESPONSES = INPUT_TABLES["archived_responses"]

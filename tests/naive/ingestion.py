@@ -127,7 +127,8 @@ def _extract(data, run, state):
 def _extraction_rows(data, kind, width, details):
     for run in _waiting(data, [kind]):
         result = _extract(data, run, data.stored_state(run[0]))
-        yield (*run, result["status"], result["reason"], *([None] * width if result["status"] == "failed" else details(result)))
+        values = [None] * width if result["status"] == "failed" else details(result)
+        yield (*run, result["status"], result["reason"], *values)
 
 
 def _state_values(state, **readers):
@@ -145,7 +146,8 @@ def sweep_page_selection(data):
 
 def extract_cursor_feeds(data):
     def details(result):
-        return result["pages"], len(result["records"]), result["resumed"], *_state_values(result["state"], **SWEEP_STATE)
+        state = _state_values(result["state"], **SWEEP_STATE)
+        return result["pages"], len(result["records"]), result["resumed"], *state
 
     return _extraction_rows(data, "cursor", 6, details)
 
@@ -278,7 +280,8 @@ def load_and_commit_runs(data):
     for run, handoff, count, ids in loadable_runs(data):
         keys = {(run[0], found) for found in ids}
         novelty = len(keys - seen), len(keys & seen)
-        yield (*run, handoff["ingestion_date"], count, len(data.archive[run]), *novelty, handoff["state_version_before"])
+        sizes = count, len(data.archive[run])
+        yield (*run, handoff["ingestion_date"], *sizes, *novelty, handoff["state_version_before"])
         seen |= keys
 
 
@@ -301,7 +304,8 @@ def _commits(data):
 def commit_source_state(data):
     names = "state_version", "last_successful_run_id", "last_bronze_run_id", "incremental"
     for source, commits in _commits(data).items():
-        version, last, loaded, text = pick(data.states[source], *names) if source in data.states else (0, None, None, "{}")
+        stored = data.states.get(source)
+        version, last, loaded, text = pick(stored, *names) if stored else (0, None, None, "{}")
         for commit in commits:
             run_id, before = pick(commit, "run_id", "state_version_before")
             if run_id == last and version == before + 1:

@@ -93,7 +93,8 @@ def schema_drift(data):
     for runs in grouped(in_order, lambda run: run[0]).values():
         for before, run in pairwise(runs):
             for name in {*columns[before], *columns[run]}:
-                old, new = (_json_types(columns[side][name]) if name in columns[side] else None for side in (before, run))
+                sides = columns[before], columns[run]
+                old, new = (_json_types(side[name]) if name in side else None for side in sides)
                 drift = "added" if old is None else "removed" if new is None else "retyped"
                 if drift != "retyped" or (old and new and old != new):
                     yield (*run, name, before[1], drift, old, new)

@@ -67,6 +67,7 @@ def plan_first_requests(data):
                 validators = [string(state.get(key)) or None for key in ("last_modified", "etag")]
             urls = {"": source["base_url"]}
             if source["kind"] == "rss":
-                urls = {feed: f"{source['base_url'].rstrip('/')}/{feed}.rss" for feed in set(source["feeds"] or []) - {None}}
+                feeds = set(source["feeds"] or []) - {None}
+                urls = {feed: f"{source['base_url'].rstrip('/')}/{feed}.rss" for feed in feeds}
             for feed, url in urls.items():
                 yield (*run, feed, url, *sweep, *validators)

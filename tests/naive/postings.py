@@ -42,7 +42,8 @@ def unified_postings(data):
         tags = [part for tag in texts(tags) for part in (tag.split(",") if source["kind"] == "rss" else [tag])]
         times = time_in(record, source["published_field"]), time_in(record, source["expiry_field"])
         seen = rows[0]["extracted_at"], rows[-1]["extracted_at"]
-        yield (*key, *title_and_company(source, record, repair), clean(url), tidy(texts(places)), tidy(tags), *times, *seen)
+        lists = tidy(texts(places)), tidy(tags)
+        yield (*key, *title_and_company(source, record, repair), clean(url), *lists, *times, *seen)
 
 
 def newest_postings(data):
@@ -74,7 +75,8 @@ def publish_times(data):
     for row in data.committed:
         if source := data.sources.get(row["source"]):
             record, place = as_object(row["record_json"]), pick(row, "source", "run_id", "request_seq", "record_index")
-            yield (*place, *time_and_format(record.get(source["published_field"])), time_in(record, source["expiry_field"]))
+            published = time_and_format(record.get(source["published_field"]))
+            yield (*place, *published, time_in(record, source["expiry_field"]))
 
 
 def repair_double_encoding(data):
@@ -99,11 +101,13 @@ def record_changes(data):
             if before["record_sha256"] != after["record_sha256"]:
                 old, new = fields(before), fields(after)
                 changed = sorted(name for name in old | new if old.get(name, ...) != new.get(name, ...))
-                yield (*key, after["run_id"], before["run_id"], before["record_sha256"], after["record_sha256"], changed)
+                hashes = before["record_sha256"], after["record_sha256"]
+                yield (*key, after["run_id"], before["run_id"], *hashes, changed)
 
 
 def late_published_postings(data):
-    known = [r for r in data.committed if data.sources.get(r["source"], {}).get("kind") == "cursor" and r["run_id"] in data.runs]
+    paged = {name for name, source in data.sources.items() if source["kind"] == "cursor"}
+    known = [row for row in data.committed if row["source"] in paged and row["run_id"] in data.runs]
     known.sort(key=lambda row: (data.run_order(row["run_id"]), row["request_seq"], row["record_index"]))
     for source, rows in grouped(known, lambda row: row["source"]).items():
         seen, dates = {None}, []

@@ -155,7 +155,8 @@ def _in_range(time):
 
 
 def rfc822(text):
-    found = re.fullmatch(r"(?:[A-Za-z]{3}, )?(\d\d? [A-Z][a-z]{2} \d{4} \d\d:\d\d:[0-5]\d)( [+-]\d{4}| GMT|)", text, re.A)
+    pattern = r"(?:[A-Za-z]{3}, )?(\d\d? [A-Z][a-z]{2} \d{4} \d\d:\d\d:[0-5]\d)( [+-]\d{4}| GMT|)"
+    found = re.fullmatch(pattern, text, re.A)
     try:
         zone = found[2].replace(" GMT", "") or " +0000"
         return _in_range(datetime.strptime(found[1] + zone, "%d %b %Y %H:%M:%S %z").astimezone(UTC))
@@ -272,7 +273,8 @@ def parse(kind, row, content):
         return Page("schema_error")
     if kind != "array":
         return Page(records=records, envelope=document)
-    return Page(records=records[1:], envelope=records[0]) if records and "legal" in records[0] else Page(records=records)
+    has_notice = records and "legal" in records[0]
+    return Page(records=records[1:], envelope=records[0]) if has_notice else Page(records=records)
 
 
 def job_id(source, record):

@@ -18,6 +18,8 @@ from tests.naive.terms import KINDS, as_object, canonical, job_id, parse, sha
 START = datetime(2026, 9, 1, 23, 59, 30, tzinfo=UTC)
 NOW = int(START.timestamp())
 STAGES = ["extract", "validate", "load_bronze", "commit_state"]
+COUNTERS = ["requests_made", "records_written", "records_received", "bytes_written"]
+REPORTED_STATUSES = ["succeeded", "succeeded", "not_modified", "up_for_retry", "failed", None, 1]
 
 # Per kind, the fields that hold the id, the title, the company, the publish time and the expiry time.
 FIELDS = {
@@ -28,23 +30,29 @@ FIELDS = {
 }
 TITLES = [
     *("Data Engineer", "data  engineer!", "Senior Data Engineer", "Engineer, Data (Senior)", "Nurse", "ΟΔΟΣ İş"),
-    *("Senior Data Platform Engineer", "Mecánico", "MecÃ¡nico", "Ã\x83Â¡ twice", "Chef 🍳", "\u2003Pilot\x85", "A: B: C"),
+    *("Senior Data Platform Engineer", "Mecánico", "MecÃ¡nico", "Ã\x83Â¡ twice"),
+    *("Chef 🍳", "\u2003Pilot\x85", "A: B: C"),
 ]
 COMPANIES = ["Acme", "ACME, ", "Émile & Co", "Ã\x89mile & Co", "Zed", "٣ Labs", "***"]
 TIMES = [
-    *("2026-09-01T10:00:00", " 2026-09-06T23:30:00.1234567-05:30\u3000", "2026-08-30T00:00:00Z", "2027-01-01T00:00:00Z"),
+    *("2026-09-01T10:00:00", " 2026-09-06T23:30:00.1234567-05:30\u3000"),
+    *("2026-08-30T00:00:00Z", "2027-01-01T00:00:00Z"),
     *("Tue, 1 Sep 2026 06:00:00 +0200", "07 Oct 2026 06:00:00 GMT", "Xyz, 31 Dec 9999 23:59:59", NOW + 0.25, NOW, -1),
     *("2026-02-30T00:00:00", "31 Apr 2026 00:00:00", "1899-12-31T23:59:59", "2026-09-01 10:00:00", "2026-09-01"),
     *("2026-09-01T23:59:60", "1 sep 2026 06:00:00", "1 Sep 2026 06:00:00 EST", str(NOW), 1e15),
 ]
 # A string in double angle brackets is written as the bare JSON inside them.
 ODD_VALUES = [
-    *(None, "", " ", "\u2028", "7", "null", 'q"\\\x1f\x7f/', 0, 7, 7.0, "<<7.50>>", "<<7e0>>", -(2**63), 2**63, True, False),
+    *(None, "", " ", "\u2028", "7", "null", 'q"\\\x1f\x7f/'),
+    *(0, 7, 7.0, "<<7.50>>", "<<7e0>>", -(2**63), 2**63, True, False),
     *([], [None], [1, 2], [1, 2.5], ["a", 1, " b ", None], [[1], []], [{"a": 1}, {"b": "x"}], [2**70]),
     *({}, {"b": 1, "a": {"é": [1.0]}}, {"a": "x"}, {"a": 1, "A": 2}, {"x y`": None}),
 ]
 ODD_NAMES = ["extra", "Extra", "a.b", "x`y z", "", "legal", "load_id", "_note", "_SOURCE", "extra__2"]
-RETRY_AFTER = ["0", "120", " 121 ", "9" * 30, "-5", "1.5", "", "soon", "١٢", None, "Wed, 2 Sep 2026 00:00:00 GMT", "1 Jan 2027 00:00:00"]
+RETRY_AFTER = [
+    *("0", "120", " 121 ", "9" * 30, "-5", "1.5", "", "soon", "١٢", None),
+    *("Wed, 2 Sep 2026 00:00:00 GMT", "1 Jan 2027 00:00:00"),
+]
 RSS_EXTRAS = [
     "<state/>",
     "<category>Ops</category><category> Data </category>",
@@ -56,10 +64,12 @@ RSS_EXTRAS = [
     "<Title>other case</Title><!-- remark -->",
 ]
 BROKEN_BODIES = [
-    *(b"", None, b"\xff\xfe{}", b"<html><body>blocked</body></html>", b"null", b"[]", b"{}", b'"jobs"', b"[[]]", b"1,2"),
+    *(b"", None, b"\xff\xfe{}", b"<html><body>blocked</body></html>"),
+    *(b"null", b"[]", b"{}", b'"jobs"', b"[[]]", b"1,2"),
     *(b'{"jobs":[]}', b'{"jobs":[{},null]}', b'{"jobs":[{},"x"]}', b'{"jobs":{}}', b'{"jobs":""}', b'{"jobs":[""]}'),
     *(b'{"jobs":[{"a":NaN}]}', b"{'jobs':[]}", b'{"JOBS":[{}]}', b'[{"legal":null}]', b'[{"jobs":[{}]}]', b" \n"),
-    *(b'{"jobs":1,"jobs":[{}]}', b'\xef\xbb\xbf{"jobs":[{}]}', b'{"jobs":[{}],}', b"<rss/>", b"<feed><channel/></feed>"),
+    *(b'{"jobs":1,"jobs":[{}]}', b'\xef\xbb\xbf{"jobs":[{}]}', b'{"jobs":[{}],}'),
+    *(b"<rss/>", b"<feed><channel/></feed>"),
     b'<!DOCTYPE rss [<!ENTITY a "b">]><rss><channel><item><title>&a;</title></item></channel></rss>',
     b"<!DOCTYPE rss><rss><channel><item/></channel><channel><item/><item/></channel></rss>",
 ]
@@ -144,14 +154,16 @@ class _Maker:
         if not earlier or source["kind"] == "cursor" or self.chance(0.4):
             earlier.append(self.fresh_body(source["kind"] if source["kind"] in KINDS else "array", dirt, newest))
         body = self.mostly(earlier[-1], self.pick(earlier))
-        return self.mostly(body, self.pick(BROKEN_BODIES), body[:-3], body + self.pick([b" x", b"]", b"{}", b"\n"]), odds=0.07)
+        damaged = self.pick(BROKEN_BODIES), body[:-3], body + self.pick([b" x", b"]", b"{}", b"\n"])
+        return self.mostly(body, *damaged, odds=0.07)
 
     def headers(self):
         entries = [
-            (self.pick(["Content-Type", "content-type"]), self.mostly("application/json", "text/HTML", None, odds=0.02)),
+            (self.pick(["Content-Type", "content-type"]), self.mostly("text/json", "text/HTML", None, odds=0.02)),
             *self.random.sample(
                 [
-                    *[("ETag", self.pick("abc")), ("etag", self.pick(["d", "", None])), ("Last-Modified", self.pick("ef"))],
+                    *[("ETag", self.pick("abc")), ("etag", self.pick(["d", "", None]))],
+                    ("Last-Modified", self.pick("ef")),
                     *[("Retry-After", self.pick(RETRY_AFTER)), ("RETRY-AFTER", self.pick(RETRY_AFTER)), (None, "x")],
                     *[("Set-Cookie", "made=up"), ("X-RateLimit-Left", "3"), ("RateLimit", "9"), ("age ", "1")],
                 ],
@@ -166,7 +178,9 @@ class _Maker:
         kind, dirt, seq = source["kind"], self.pick([0, 0, 0, 0.01, 0.2]), 0
         newest = int(run["run_after"].timestamp())
         count = self.random.randint(1, 5) if kind == "cursor" else self.mostly(1, 2)
-        feeds = self.mostly(["a", "b"], ["a"], ["a", None], ["a", "b", "a"], odds=0.3) if kind == "rss" else [None] * count
+        feeds = [None] * count
+        if kind == "rss":
+            feeds = self.mostly(["a", "b"], ["a"], ["a", None], ["a", "b", "a"], odds=0.3)
         for index, feed in enumerate(feeds):
             seq += self.mostly(1, 2, 5000)
             yield {
@@ -194,7 +208,8 @@ class _Maker:
                 elif index == 0 and self.chance(0.2):
                     row["status"] = {"cursor": 400, "counted": 304}.get(source["kind"], 200)
                 if row["status"] is None:
-                    row |= {"error_name": self.pick(["Timeout", None]), "elapsed_ms": None, "headers": None, "body": None}
+                    row |= dict.fromkeys(["elapsed_ms", "headers", "body"])
+                    row["error_name"] = self.pick(["Timeout", None])
                 self.tables["fetch_log"] += [row] * self.mostly(1, 2)
 
     def archive(self, source, run):
@@ -223,7 +238,8 @@ class _Maker:
         count = 0
         for answer in self.requests(source, run):
             for index, record in enumerate(parse(source["kind"], answer, answer["body"]).records or []):
-                text = json.dumps(record, ensure_ascii=self.chance(0.5)).replace("7.5,", "7.50,").replace("7.0,", "7e0,")
+                text = json.dumps(record, ensure_ascii=self.chance(0.5))
+                text = text.replace("7.5,", "7.50,").replace("7.0,", "7e0,")
                 text = self.mostly(text, "[1]", text[:-1], '{"extra": 1, "extra": "x"}', odds=0.02)
                 count += 1
                 self.tables["job_records"].append(
@@ -248,9 +264,11 @@ class _Maker:
                 ending = self.mostly("success", "up_for_retry", "failed", "skipped_already_committed", odds=0.25)
                 for status in self.mostly(["running", ending], [ending], ["running"], [ending, "running", ending]):
                     at += timedelta(seconds=self.pick([0, 1.5, 20, 300, 600, 901]))
-                    patch = {name: self.mostly(self.random.randrange(50), "3", 2.0, None) for name in ("requests_made", "records_written", "records_received", "bytes_written")}
-                    patch |= {"status": self.pick(["succeeded", "succeeded", "not_modified", "up_for_retry", "failed", None, 1])}
-                    patch |= {"not_modified_reason": self.pick(["same", 1]), self.pick(ODD_NAMES): self.pick(ODD_VALUES)}
+                    patch = {name: self.mostly(self.random.randrange(50), "3", 2.0, None) for name in COUNTERS}
+                    patch["status"] = self.pick(REPORTED_STATUSES)
+                    patch["not_modified_reason"] = self.pick(["same", 1])
+                    patch[self.pick(ODD_NAMES)] = self.pick(ODD_VALUES)
+                    text = _json(dict(self.random.sample(list(patch.items()), 3)))
                     row = {
                         "event_id": self.random.getrandbits(48),
                         "source": source["source"],
@@ -262,7 +280,7 @@ class _Maker:
                         "logged_at": at,
                         "error_type": self.pick([None, "Unknown", "OSError", "ValidationError"]),
                         "error_message": self.pick([None, "", "broke", "🙂" * 2001]),
-                        "patch": self.mostly(_json(dict(self.random.sample(list(patch.items()), 3))), None, "{}", "[1]", "{", odds=0.4),
+                        "patch": self.mostly(text, None, "{}", "[1]", "{", odds=0.4),
                     }
                     self.tables["stage_events"] += [row] * self.mostly(1, 2)
 
@@ -312,7 +330,8 @@ class _Maker:
                 "state_version_before": version + self.mostly(0, -1, 1),
                 "state_after": _json({"day": day}),
             }
-            handoff = {**commit, "started_at": finished, "completed_at": finished, "records_received": 0, "requests": []}
+            handoff = {**commit, "started_at": finished, "completed_at": finished}
+            handoff |= {"records_received": 0, "requests": []}
             handoff["status"] = self.mostly("fetched", "not_modified", odds=0.15)
             version += commit["state_version_before"] == version
             if day >= 15 or self.chance(0.05):
@@ -329,13 +348,14 @@ class _Maker:
 
     def source(self, name, kind):
         id_field, title_field, company_field, published_field, expiry_field = FIELDS.get(kind, FIELDS["array"])
+        required = [id_field, title_field, published_field]
         return {
             "source": name,
             "kind": kind,
             "ingest_mode": "incremental" if kind == "cursor" else "snapshot",
             "base_url": "https://board.example/feeds" + self.pick(["", "//"]),
             "id_field": id_field,
-            "required_fields": self.mostly([id_field, title_field, published_field], [], [title_field, None, title_field], odds=0.3),
+            "required_fields": self.mostly(required, [], [title_field, None, title_field], odds=0.3),
             "title_field": title_field,
             "company_field": company_field,
             "published_field": published_field,
@@ -360,13 +380,16 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
             "run_id": run_id,
             "run_after": START + timedelta(days=day - (day in (3, 18)), microseconds=500),
             "full_refresh": maker.chance(0.15),
-            "sources": maker.mostly([source["source"] for source in sources * 2 if maker.chance(0.7)], [], [None, "unlisted"], ["rss_plain"]),
+            "sources": maker.mostly(
+                [source["source"] for source in sources * 2 if maker.chance(0.7)], [], [None, "unlisted"], ["rss_plain"]
+            ),
         }
         for day, run_id in enumerate(run_ids)
     ]
     for source in [*sources, maker.source("unlisted", "array")]:
         maker.history(source, runs)
-    maker.tables |= {"feed_sources": sources, "ingest_runs": [run for day, run in enumerate(runs) if day not in (6, 20)]}
+    known_runs = [run for day, run in enumerate(runs) if day not in (6, 20)]
+    maker.tables |= {"feed_sources": sources, "ingest_runs": known_runs}
     for rows in maker.tables.values():
         maker.random.shuffle(rows)
     return dict(maker.tables)
