@@ -29,6 +29,7 @@ LAKE_JOBS: dict[str, Callable[[Lake], DataFrame | None]] = {
     "rebuild-state": commit.rebuild_state,
     "publish": publish.publish,
     "curate": upkeep.curate,
+    "compact": upkeep.compact,
 }
 
 STREAMS: dict[str, Callable[[Lake, Folder], LiveJob]] = {

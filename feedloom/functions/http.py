@@ -44,7 +44,9 @@ def kept_headers(headers: Column | str) -> Column:
     wanted = rf"^(({'|'.join(KEPT_HEADERS)})\z|{'|'.join(KEPT_HEADER_PREFIXES)})"
 
     def in_lower_case(entry: Column) -> Column:
-        return entry.withField("name", F.translate(entry["name"], ascii_uppercase, ascii_lowercase))
+        # Names are nearly always ASCII, and `lower` first spends seconds loading Unicode's tables.
+        name = F.translate(entry["name"], ascii_uppercase, ascii_lowercase)
+        return entry.withField("name", F.when(entry["name"].rlike(r"\P{ASCII}"), F.lower(name)).otherwise(name))
 
     return F.map_from_entries(F.filter(F.transform(headers, in_lower_case), lambda entry: entry["name"].rlike(wanted)))
 

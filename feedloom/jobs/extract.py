@@ -40,6 +40,7 @@ def _as_handoffs(lake: Lake, judged: DataFrame, attempts: DataFrame, batch: str)
         .withColumns(
             {
                 "batch": F.lit(batch),
+                "archive_location": F.when(F.col("status") == "fetched", lake.archive.location(batch)),
                 "try_number": F.zeroifnull("try_number") + 1,
                 "started_at": F.timestamp_micros(F.lit(started)),
                 "completed_at": F.timestamp_micros(F.col("turn") + started),

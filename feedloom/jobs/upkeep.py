@@ -10,8 +10,9 @@ from feedloom.model import FETCH_ORDER, POSTING, RECORD
 from feedloom.operators import history, inventory, novelty, postings
 from feedloom.sources.keyed_table import KeyedTable, table_like
 from feedloom.sources.lake import Lake
+from feedloom.sources.record_files import as_job_records
 from feedloom.sources.schemas import CURRENT_POSTINGS, INPUT_TABLES
-from feedloom.sources.storage import Folder, Note
+from feedloom.sources.storage import Folder, Note, unique_name
 
 
 def records_by_date_table(folder: Folder, records: DataFrame) -> KeyedTable:
@@ -94,3 +95,13 @@ def curate(lake: Lake) -> DataFrame:
     table_like(versions, folder / "versions", [*POSTING, "version_number"]).replace(versions)
     unified = postings.unify(records, manifests, lake.feed_sources)
     return table_like(unified, folder / "unified", POSTING).replace(unified)
+
+
+def compact(lake: Lake) -> None:
+    """Rewrite the committed records of all loads as one, with fewer files and no leftovers.
+
+    The manifests are switched over last. The old loads then show up among the lake's unused folders.
+    """
+    manifests, load_id = lake.manifest_table.written(), unique_name()
+    lake.record_files.write(load_id, as_job_records(lake.records_of(manifests)), manifests)
+    lake.manifest_table.rewrite(manifests.withColumn("load_id", F.lit(load_id)))

@@ -21,7 +21,7 @@ def awaiting_load(lake: Lake, handoffs: DataFrame | None) -> DataFrame:
 
 def responses_to_parse(lake: Lake, runs: DataFrame, responses: DataFrame | None) -> DataFrame:
     """The responses of rows of `awaiting_load`, from the lake's archive unless others are given."""
-    settings = runs.select(*PARSE_SETTINGS, "run_id", "batch")
+    settings = runs.select(*PARSE_SETTINGS, "run_id", "batch", "archive_location")
     return lake.responses_of(settings) if responses is None else responses.join(settings, RUN)
 
 

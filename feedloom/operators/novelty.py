@@ -13,9 +13,9 @@ from feedloom.model import COMMIT_ORDER, POSTING, RUN
 # A sketch has 2**14 registers: at most 8 KB, with a standard error of 0.8%.
 SKETCH_LOG_SIZE = 14
 
-# With two ids per 64-bit word and eight bits per id, a full layer mistakes about 1 new id in 2,000.
-IDS_PER_WORD = 2
-BITS_PER_ID = 8
+# With four ids per 64-bit word and seven bits per id, a full layer mistakes about 1 new id in 250.
+IDS_PER_WORD = 4
+BITS_PER_ID = 7
 SEEN_FILTER_KEY = ["source", "words", "word"]
 SEEN_FILTER_SCHEMA = "source string, words bigint, word bigint, bits bigint"
 

@@ -40,7 +40,7 @@ def archive_write_and_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     archive.write(batch, dated.join(with_known_size(accepted.select(*ATTEMPT, "place")), ATTEMPT))
 
     damaged = F.raise_error(F.concat_ws(" ", F.lit("damaged archive line:"), *REQUEST))
-    return pages.with_recovered_bytes(archive.read([batch])).select(
+    return pages.with_recovered_bytes(archive.read([f"batch={batch}"])).select(
         *REQUEST,
         *["url", "fetched_at", "attempts", "body_encoding"],
         F.octet_length("content").cast("bigint").alias("body_bytes"),

@@ -21,6 +21,8 @@ REQUIRED_SETTINGS = {
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A row may hold a whole response.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One ingestion builds thousands of expressions and compiles hundreds of classes.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

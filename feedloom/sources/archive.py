@@ -36,10 +36,8 @@ def _shard(source: Column | str, run_id: Column | str, shards: Column) -> Column
 def _as_responses(lines: DataFrame) -> DataFrame:
     headers = F.map_entries("response.headers").cast(HEADERS).alias("headers")
     facts = [f"response.{name}" for name in ("fetched_at", "elapsed_ms", "attempts", "body_bytes", "body_sha256")]
-    return lines.select(
-        *REQUEST, "ingestion_date", "request.url", "context", "response.status", headers, *facts,
-        "body_encoding", "body", "batch",
-    )
+    request = [*REQUEST, "ingestion_date", "request.url", "context"]
+    return lines.select(*request, "response.status", headers, *facts, "body_encoding", "body", "batch")
 
 
 class Archive:
@@ -47,15 +45,22 @@ class Archive:
 
     def __init__(self, folder: Folder) -> None:
         self.folder = folder
+        self.shards = int(folder.spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def location(self, batch: str) -> Column:
+        """The folder of the archive in which `write` puts the run of a row."""
+        return F.format_string(f"batch={batch}/shards={self.shards}/shard=%d", _shard(*RUN, F.lit(self.shards)))
 
     def write(self, batch: str, attempts: DataFrame) -> None:
         """Archive rows of the fetch log that carry an `ingestion_date` and their `place` in the run.
 
         The place becomes the line's seq. A row that was logged twice is written once.
         """
-        shards = int(self.folder.spark.conf.get("spark.sql.shuffle.partitions"))
-        layout = {"shard": _shard(*RUN, F.lit(shards)), "stretch": F.floor(F.col("place") / LINES_PER_FILE)}
-        distinct = attempts.withColumns(layout).repartition(*layout).dropDuplicates([*layout, *RUN, "place"])
+        # One task writes each shard, except that a run longer than a file moves on to the next task.
+        shard = _shard(*RUN, F.lit(self.shards))
+        task = F.pmod(shard + F.floor(F.col("place") / LINES_PER_FILE), F.lit(self.shards)).cast("int")
+        arranged = attempts.withColumns({"shard": shard, "task": task}).repartitionById(self.shards, "task")
+        distinct = arranged.dropDuplicates(["shard", *RUN, "place", "task"])
 
         body = http.body_or_empty("body")
         encoding = http.body_encoding(body)
@@ -80,20 +85,17 @@ class Archive:
             "shard",
         )
         writer = lines.write.options(compression="gzip", ignoreNullFields="false", **JSON_OPTIONS)
-        writer.partitionBy("shard").json(f"{self.folder.path}/batch={batch}/shards={shards}")
+        writer = writer.option("maxRecordsPerFile", LINES_PER_FILE).partitionBy("shard")
+        writer.json(f"{self.folder.path}/batch={batch}/shards={self.shards}")
 
-    def _lines(self, batches: Sequence[str]) -> DataFrame:
-        if not batches:
-            return empty_table(self.folder.spark, LINE_SCHEMA)
+    def read(self, locations: Sequence[str]) -> DataFrame:
+        """All responses in some folders of the archive: values of `location`, or "batch=<name>"."""
+        if not locations:
+            return _as_responses(empty_table(self.folder.spark, LINE_SCHEMA))
         reader = self.folder.spark.read.schema(LINE_SCHEMA).options(basePath=self.folder.path, **JSON_OPTIONS)
-        return reader.json([f"{self.folder.path}/batch={batch}" for batch in batches])
-
-    def read(self, batches: Sequence[str]) -> DataFrame:
-        """All responses of some batches."""
-        return _as_responses(self._lines(batches))
+        return _as_responses(reader.json([f"{self.folder.path}/{location}" for location in locations]))
 
     def find(self, batch: str, source: str, run_id: str) -> DataFrame:
         """The responses of one run, read from its shard alone."""
         in_shard = F.col("shard") == _shard(F.lit(source), F.lit(run_id), F.col("shards"))
-        lines = self._lines([batch]).where(in_shard & (F.col("source") == source) & (F.col("run_id") == run_id))
-        return _as_responses(lines)
+        return self.read([f"batch={batch}"]).where(in_shard & (F.col("source") == source) & (F.col("run_id") == run_id))

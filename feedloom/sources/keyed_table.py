@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -86,11 +87,14 @@ class KeyedTable:
         self._publish([version])
         return self._merge([version])
 
+    def rewrite(self, rows: DataFrame) -> None:
+        """Put `rows` in place of all written rows, keeping the starting ones."""
+        self._publish([*(version for version in self._versions() if version == STARTING_ROWS), self._write(rows)])
+
     def withdraw(self, keys: DataFrame) -> None:
         """Take back the written rows with these keys. If there are any, this rewrites the others."""
         if self.was_written() and not self.written(keys.select(*self.key)).isEmpty():
-            remaining = self._write(self.written().join(keys, list(self.key), "left_anti"))
-            self._publish([*(version for version in self._versions() if version == STARTING_ROWS), remaining])
+            self.rewrite(self.written().join(keys, list(self.key), "left_anti"))
 
     def unused_folders(self) -> list[str]:
         """The versions that were superseded or never finished."""
@@ -108,8 +112,8 @@ class KeyedTable:
         return template.unionByName(rows, allowMissingColumns=True).selectExpr(*template.columns)
 
     def _write(self, rows: DataFrame, generation: int = 0) -> Version:
-        taken = [int(name.removeprefix("version=")) for name in self.folder.names() if name.startswith("version=")]
-        number = max(taken, default=0) + 1
+        unlisted = count(self._versions()[-1].number + 1)
+        number = next(number for number in unlisted if not (self.folder / f"version={number}").exists())
         rows = self._conform(rows)
         if self.partition_by:
             rows = rows.hint("rebalance", *self.partition_by)

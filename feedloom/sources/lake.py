@@ -25,8 +25,8 @@ from feedloom.sources.record_files import RecordFiles, as_job_records
 from feedloom.sources.storage import Folder, Note, empty_table, scratch_folder
 from feedloom.sources.tables import Tables
 
-# The batch of hand-offs and responses that came with the inputs.
-INPUT_BATCH = ""
+# The batch and archive location of hand-offs that came with the inputs.
+FROM_INPUTS = "inputs"
 # The only tables that a lake cannot start without.
 ESSENTIAL_INPUTS = ("feed_sources", "ingest_runs")
 
@@ -35,8 +35,8 @@ def clock_micros() -> int:
     return time.time_ns() // 1000
 
 
-def _names_in(rows: DataFrame, column: str) -> list[str]:
-    """The distinct batches or loads in a column. There is one per pass of a stage, however large."""
+def _folders_in(rows: DataFrame, column: str) -> list[str]:
+    """The folders that a column names. Their number grows with the passes of a stage, not with its rows."""
     return [row[0] for row in rows.select(column).dropna().distinct().collect()]
 
 
@@ -111,7 +111,7 @@ class Lake(Tables):
 
     @property
     def extractions(self) -> DataFrame:
-        return self.handoff_table.read().fillna({"batch": INPUT_BATCH})
+        return self.handoff_table.read().fillna(FROM_INPUTS, ["batch", "archive_location"])
 
     @property
     def manifests(self) -> DataFrame:
@@ -123,9 +123,9 @@ class Lake(Tables):
 
     @property
     def archived_responses(self) -> DataFrame:
-        own = self.handoff_table.written().select(*RUN, "batch")
+        own = self.handoff_table.written().select(*RUN, "batch", "archive_location")
         given = self.read("archived_responses").join(own, RUN, "left_anti")
-        return given.unionByName(self.responses_of(own).drop("batch"))
+        return given.unionByName(self.responses_of(own).select(*given.columns))
 
     @property
     def job_records(self) -> DataFrame:
@@ -136,23 +136,23 @@ class Lake(Tables):
         return as_job_records(self.records_of(own)).unionByName(given)
 
     def responses_of(self, runs: DataFrame) -> DataFrame:
-        """The responses that some hand-offs name, with the hand-offs' columns. Other batches are not read."""
-        batches = _names_in(runs, "batch")
-        responses = self.archive.read([batch for batch in batches if batch != INPUT_BATCH])
-        if INPUT_BATCH in batches:
-            responses = responses.unionByName(self.read("archived_responses").withColumn("batch", F.lit(INPUT_BATCH)))
+        """The responses that some hand-offs name, with the hand-offs' columns. Other shards are not read."""
+        locations = _folders_in(runs, "archive_location")
+        responses = self.archive.read([location for location in locations if location != FROM_INPUTS])
+        if FROM_INPUTS in locations:
+            responses = responses.unionByName(self.read("archived_responses").withColumn("batch", F.lit(FROM_INPUTS)))
         return responses.join(runs, [*RUN, "batch"])
 
     def records_of(self, manifests: DataFrame) -> DataFrame:
         """The stored rows that some of the lake's own manifests committed. Other loads are not read."""
-        load_ids = _names_in(manifests, "load_id")
+        load_ids = _folders_in(manifests, "load_id")
         keys = manifests.select(*(F.col(name).alias(f"_{name}") for name in RUN), "load_id")
         return self.record_files.read(load_ids).join(keys, keys.columns, "left_semi")
 
     def unused_folders(self) -> list[str]:
         """The folders that nothing in the lake names any more. They can be deleted while no job is running."""
-        batches = _names_in(self.handoff_table.written(), "batch")
-        load_ids = _names_in(self.manifest_table.written(), "load_id")
+        batches = _folders_in(self.handoff_table.written(), "batch")
+        load_ids = _folders_in(self.manifest_table.written(), "load_id")
         tables = [table for table in vars(self).values() if isinstance(table, KeyedTable)]
         return [
             *self.archive.folder.partitions_except("batch", batches),

@@ -40,10 +40,10 @@ INPUT_TABLES = {
 
 FETCH_LOG = INPUT_TABLES["fetch_log"]
 
-# `batch` names the pass of the extract stage, and the archive folder that it wrote.
+# `batch` names the pass of the extract stage, and `archive_location` where it put the responses.
 HANDOFFS = f"""{INPUT_TABLES["extractions"]},
-    batch string, reason string, warnings array<string>, requests_made bigint, http_retries bigint,
-    http_status_counts map<string,bigint>, bytes_received bigint"""
+    batch string, archive_location string, reason string, warnings array<string>, requests_made bigint,
+    http_retries bigint, http_status_counts map<string,bigint>, bytes_received bigint"""
 
 # `load_id` names the folder that holds the run's records.
 MANIFESTS = f"""{INPUT_TABLES["manifests"]},

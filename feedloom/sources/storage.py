@@ -5,8 +5,10 @@ from __future__ import annotations
 import json
 import tempfile
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterable
 from datetime import UTC, datetime
+from itertools import count
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +28,7 @@ class Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
     def _locate(self):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
     def absolute_path(self) -> str:
@@ -83,7 +85,10 @@ class Note:
         self.folder = folder
 
     def _number(self) -> int:
-        return max((int(name) for name in self.folder.names() if name.isdigit()), default=0)
+        """The last file's number. They count from 1 without gaps, so a long history need not be listed."""
+        beyond = next(2**power for power in count() if not (self.folder / str(2**power)).exists())
+        candidates = range(beyond // 2 + 1, beyond)
+        return beyond // 2 + bisect_left(candidates, True, key=lambda number: not (self.folder / str(number)).exists())
 
     def get(self, default: Any = None) -> Any:
         number = self._number()

@@ -16,7 +16,10 @@ from feedloom.streaming.live import LiveJob, upserting
 
 
 def first_seen(records: DataFrame, manifests: DataFrame, folder: Folder) -> LiveJob:
-    """From a stream of records, keep a register of when each committed job was first and last seen."""
+    """From a stream of records, keep a register of when each committed job was first and last seen.
+
+    A row is used only if its run is in `manifests` when the row arrives.
+    """
     first = F.struct(F.col("extracted_at").alias("first_seen_at"), F.col("run_id").alias("first_run_id"))
     register = (
         committed(records.dropna(subset="source_job_id"), manifests)

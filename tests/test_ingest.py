@@ -123,8 +123,10 @@ def test_the_archive_is_gzip_json_lines_that_can_be_found_by_run(ingested):
     assert list(line["context"]) == ["cursor", "feed", "page"]
     assert sha(line["body"].encode()) == line["response"]["body_sha256"] == sha(page(jobs(2, 3, 4)))
 
-    found = ingested.archive.find(ingested.handoff_table.written().first().batch, "good", "r1")
-    assert [row.body for row in found.collect()] == [line["body"]]
+    handed = ingested.extractions.where("source = 'good' AND run_id = 'r1'").first()
+    (found,) = ingested.archive.find(handed.batch, "good", "r1").withColumn("file", F.input_file_name()).collect()
+    assert found.body == line["body"]
+    assert f"/{handed.archive_location}/" in found.file
 
 
 def test_record_files_are_plain_zstd_parquet_with_the_providers_columns(ingested):

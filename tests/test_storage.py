@@ -12,7 +12,8 @@ from feedloom.jobs.publish import import_records, publish
 from feedloom.sources import keyed_table, record_files
 from feedloom.sources.keyed_table import KeyedTable
 from feedloom.sources.lake import Lake
-from feedloom.sources.storage import scratch_folder
+from feedloom.sources.record_files import as_job_records
+from feedloom.sources.storage import Note, scratch_folder
 from feedloom.sources.views import register_views, run_sql, source_view
 from tests.boards import day, jobs, loaded, manifest, source
 from tests.support import add_rows, assert_same_rows
@@ -134,3 +135,20 @@ def test_merging_goes_on_from_the_last_commit_and_ignores_late_old_runs(make_lak
     assert_same_rows(actions, [("a", "1", "stale"), ("a", "2", "inserted")])
     assert upkeep.merge_postings(table, lake.job_records, lake.manifests).isEmpty()
     assert_same_rows(table.read().select("source_job_id", "run_id"), [("1", "r1"), ("2", "r0")])
+
+
+def test_compaction_keeps_the_committed_rows_and_frees_the_old_loads(drifting):
+    import_records(drifting)
+    before, old_load = drifting.records_of(drifting.manifests), drifting.manifests.first().load_id
+    upkeep.compact(drifting)
+    new_load = drifting.manifests.first().load_id
+    assert_same_rows(as_job_records(drifting.record_files.read([new_load])), as_job_records(before))
+    assert f"{drifting.record_files.folder.path}/load_id={old_load}" in drifting.unused_folders()
+
+
+def test_a_note_gives_its_last_value_however_long_its_history(folder):
+    note = Note(folder)
+    assert note.get("unset") == "unset"
+    for value in range(20):
+        note.set(value)
+        assert note.get() == value
