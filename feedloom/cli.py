@@ -65,6 +65,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     whole = commands.add_parser("ingest", parents=[refreshing], help=_summary(ingest.ingest))
     whole.add_argument("--in-order", action="store_true", help="carry each source's state through its waiting runs")
+    whole.add_argument("--retry-all", action="store_true", help="try even the runs that were given up")
     commands.add_parser("fetch", parents=[refreshing], help=_summary(fetch.fetch))
     commands.add_parser("extract", parents=[refreshing], help=_summary(extract.extract))
     for name, job in LAKE_JOBS.items():
@@ -89,7 +90,7 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     lake = Lake(spark, args.lake, args.input, args.documents)
     match args.command:
         case "ingest":
-            return ingest.ingest(lake, args.full_refresh, args.in_order)
+            return ingest.ingest(lake, args.full_refresh, args.in_order, args.retry_all)
         case "fetch":
             return fetch.fetch(lake, full_refresh=args.full_refresh).drop("headers", "body")
         case "extract":
@@ -111,7 +112,7 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run a command. The exit status is 1 if `ingest` left any run failed, so that a scheduler notices."""
+    """Run a command. The exit status is 1 if a run failed in this `ingest`, so that a scheduler notices."""
     args = _parser().parse_args(argv)
     if args.command == "list":
         for name, query in all_queries().items():

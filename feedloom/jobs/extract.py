@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from feedloom.execution import checkpoint, with_known_size
 from feedloom.functions.incremental import state_json
 from feedloom.model import ATTEMPT, KINDS, RUN, RUN_ORDER
-from feedloom.operators import extraction, traffic
+from feedloom.operators import extraction, scheduling, traffic
 from feedloom.operators.skew import minute_of, with_sum_before
 from feedloom.sources.lake import Lake
 from feedloom.sources.storage import unique_name
@@ -53,8 +53,27 @@ def _as_handoffs(lake: Lake, judged: DataFrame, attempts: DataFrame, batch: str)
     )
 
 
-def extract(lake: Lake, kinds: Sequence[str] = KINDS, full_refresh: bool = False, in_order: bool = False) -> DataFrame:
-    """Extract every logged run of some kinds that has not ended well yet. The stored state is not changed.
+def settled_runs(lake: Lake, retry_all: bool = False) -> DataFrame:
+    """The runs that need no further try, with the `status` that says why.
+
+    That is already_committed, not_modified, or given_up for one that failed for good or too often.
+    `retry_all` gives up on none, which is what to ask for after mending a source's settings.
+    """
+    unchanged = lake.handoff_table.written().where(F.col("status") == "not_modified").select(*RUN, "status")
+    hopeless = scheduling.failed_runs(lake.event_table.written()).where((F.col("tries_left") == 0) & (not retry_all))
+    given_up = hopeless.join(unchanged, RUN, "left_anti").select(*RUN, F.lit("given_up"))
+    committed = lake.manifests.select(*RUN, F.lit("already_committed").alias("status"))
+    return committed.union(unchanged.union(given_up).join(committed, RUN, "left_anti"))
+
+
+def extract(
+    lake: Lake,
+    kinds: Sequence[str] = KINDS,
+    full_refresh: bool = False,
+    in_order: bool = False,
+    retry_all: bool = False,
+) -> DataFrame:
+    """Extract every logged run of some kinds that is not settled yet. The stored state is not changed.
 
     A fetched run gets its responses archived, and it and a not_modified run get a hand-off, which
     replaces that of an earlier try. Each run is judged against the stored state or, `in_order`, against
@@ -62,13 +81,11 @@ def extract(lake: Lake, kinds: Sequence[str] = KINDS, full_refresh: bool = False
 
     Returns the rows of `extraction.judge_runs`, failed runs included, with the hand-off's columns.
     """
-    unchanged = lake.handoff_table.written().where(F.col("status") == "not_modified")
-    finished = lake.manifests.select(*RUN).union(unchanged.select(*RUN))
     sources = lake.feed_sources.where(F.col("kind").isin(*kinds))
     schedule = lake.ingest_runs.withColumn("full_refresh", F.col("full_refresh") | full_refresh)
     log = lake.fetch_log
 
-    waiting = extraction.logged_runs(log, sources, schedule).join(finished, RUN, "left_anti")
+    waiting = extraction.logged_runs(log, sources, schedule).join(settled_runs(lake, retry_all), RUN, "left_anti")
     attempts = extraction.summarize_attempts(log, waiting, with_rss="rss" in kinds, with_checks=in_order)
     runs = extraction.gather_runs(attempts, lake.source_states)
     if in_order:

@@ -5,20 +5,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedloom.execution import checkpoint
+from feedloom.model import RUN
 from feedloom.operators import scheduling
 from feedloom.sources.lake import Lake
-from feedloom.sources.poller import Network, poll_boards
+from feedloom.sources.poller import MAX_ATTEMPTS, Network, poll_boards
 
 
 def fetch(lake: Lake, network: Network | None = None, full_refresh: bool = False) -> DataFrame:
-    """Poll the boards for every scheduled run that is due and has left no trace yet. Returns the attempts."""
+    """Poll the boards for every run that is due and unstarted, or whose extraction deserves another try.
+
+    The attempts of another try are numbered above the earlier ones, and so supersede them. Returns the
+    new attempts.
+    """
     network = network or Network()
     schedule = lake.ingest_runs.where(F.unix_seconds("run_after") <= network.now())
     schedule = schedule.withColumn("full_refresh", F.col("full_refresh") | full_refresh)
-    runs = scheduling.unstarted_runs(schedule, lake.manifests, lake.extractions, lake.fetch_log)
+
+    failures = scheduling.failed_runs(lake.event_table.written())
+    retries = failures.where((F.col("stage") == "extract") & (F.col("tries_left") > 0))
+    earlier_attempts = F.zeroifnull("try_number") * MAX_ATTEMPTS
+    runs = checkpoint(
+        scheduling.unstarted_runs(schedule, lake.manifests, lake.extractions)
+        .join(retries, RUN, "left")
+        .join(lake.fetch_log.groupBy(*RUN).agg(F.max("attempt").alias("last_attempt")), RUN, "left")
+        .where(F.zeroifnull("last_attempt") <= earlier_attempts)
+    )
     plans = (
         scheduling.first_requests(runs, lake.feed_sources, lake.source_states)
+        .join(runs.select(*RUN, "run_after", earlier_attempts.alias("earlier_attempts")), RUN)
         .join(lake.feed_sources.select("source", "kind", "max_pages", "min_interval_ms"), "source")
-        .join(schedule.select("run_id", "run_after"), "run_id")
     )
     return lake.fetch_table.upsert(poll_boards(plans, network))

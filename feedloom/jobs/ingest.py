@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from feedloom.execution import checkpoint, side_by_side
 from feedloom.jobs.commit import commit_state, record_failures
-from feedloom.jobs.extract import extract
+from feedloom.jobs.extract import extract, settled_runs
 from feedloom.jobs.load import load
 from feedloom.jobs.validate import validate
 from feedloom.model import RUN
@@ -59,28 +59,26 @@ def _finish_interrupted_pass(lake: Lake) -> DataFrame | None:
     return _finish(lake, checkpoint(handoffs.withColumn("error_type", F.lit(None).cast("string"))))
 
 
-def ingest(lake: Lake, full_refresh: bool = False, in_order: bool = False) -> DataFrame:
+def ingest(lake: Lake, full_refresh: bool = False, in_order: bool = False, retry_all: bool = False) -> DataFrame:
     """Ingest the logged traffic into the lake. Returns how each logged run ended.
 
     By default all runs start from the stored state, as if they had run side by side, and only a
     source's first good run advances it. `in_order` works off a backlog instead: each run meets the
     state that the one before left, and `state_version` is the version after it.
 
-    An interrupted pass is finished first. Runs that ended well before are left untouched.
+    An interrupted pass is finished first. The `settled_runs` are left untouched and only show their status.
     """
-    committed_before = lake.manifests.select(*RUN, F.lit("already_committed").alias("earlier_status"))
+    settled = settled_runs(lake, retry_all).withColumnRenamed("status", "earlier_status")
     resumed = _finish_interrupted_pass(lake)
-    ended = _finish(lake, extract(lake, full_refresh=full_refresh, in_order=in_order).drop("pages", "proposed"))
+    extracted = extract(lake, full_refresh=full_refresh, in_order=in_order, retry_all=retry_all)
+    ended = _finish(lake, extracted.drop("pages", "proposed"))
     if resumed is not None:
         ended = ended.union(resumed.join(ended, RUN, "left_anti"))
-
-    unchanged_before = F.isnull("status") & F.isnull("earlier_status")
     return (
         extraction.logged_runs(lake.fetch_log, lake.feed_sources, lake.ingest_runs)
         .select(*RUN)
         .join(ended, RUN, "left")
-        .join(committed_before, RUN, "left")
-        .withColumn("records_written", F.when(unchanged_before, 0).otherwise(F.col("records_written")))
-        .withColumn("status", F.coalesce("status", "earlier_status", F.lit("not_modified")))
+        .join(settled, RUN, "left")
+        .withColumn("status", F.coalesce("status", "earlier_status"))
         .select(*RESULT_COLUMNS)
     )

@@ -25,6 +25,8 @@ CATEGORY_FIELDS = {"cursor": "parentCategories", "array": "category", "counted":
 TEST_DIGITS = ("0", "1", "2")
 
 WORD_FEATURES = 2**15
+# Added to the count of every feature. Most are unused, so more would drown the rarer categories.
+WORD_SMOOTHING = 0.005
 # The classifier has a row of weights per category. Rarer categories than these are never predicted.
 MAX_CATEGORIES = 256
 SALARY_FEATURES = 2**16
@@ -69,7 +71,7 @@ def predict_categories(postings: DataFrame) -> DataFrame:
     scored, predicted = examples, F.lit(None).cast("string")
     if categories:
         number = F.array_position(F.lit(categories), F.col("target")) - 1
-        model = NaiveBayes(smoothing=0.1).fit(train.withColumn("label", number).where(F.col("label") >= 0))
+        model = NaiveBayes(smoothing=WORD_SMOOTHING).fit(train.withColumn("label", number).where(F.col("label") >= 0))
         scored, predicted = model.transform(examples), F.get(F.lit(categories), F.col("prediction").cast("int"))
     return scored.select(*POSTING, F.col("target").alias("label"), "data_split", predicted.alias("predicted"))
 

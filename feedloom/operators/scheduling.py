@@ -80,6 +80,19 @@ def unstarted_runs(ingest_runs: DataFrame, *traces: DataFrame) -> DataFrame:
     return runs
 
 
+def _tries_left(stage: Column, tries: Column, error_type: Column) -> Column:
+    remaining = F.greatest(lookup(STAGE_TRIES, stage) - tries, F.lit(0))
+    return F.when(error_type.isin(*PERMANENT_ERRORS), 0).otherwise(remaining).alias("tries_left")
+
+
+def failed_runs(events: DataFrame) -> DataFrame:
+    """The runs whose last event is a failure, with its `stage`, its `try_number` and the `tries_left`."""
+    last = F.max_by(F.struct("status", "stage", "try_number", "error_type"), F.struct(*EVENT_ORDER))
+    failures = events.groupBy(*RUN).agg(last.alias("last")).select(*RUN, "last.*").where(F.col("status") == "failed")
+    tries_left = _tries_left(F.col("stage"), F.col("try_number"), F.col("error_type"))
+    return failures.select(*RUN, "stage", "try_number", tries_left)
+
+
 def retry_plan(ingest_runs: DataFrame, events: DataFrame) -> DataFrame:
     """For each unfinished scheduled run, the first stage that is not done and the tries it has left."""
     event = F.struct("status", "try_number", "error_type")
@@ -92,7 +105,6 @@ def retry_plan(ingest_runs: DataFrame, events: DataFrame) -> DataFrame:
     stages = F.transform(F.lit(list(STAGES)), with_last_event)
     undone = F.filter(stages, lambda stage: ~stage["last"]["status"].isin(*DONE_STATUSES).eqNullSafe(True))
     tries = F.zeroifnull("last.try_number")
-    tries_left = F.greatest(lookup(STAGE_TRIES, F.col("stage")) - tries, F.lit(0))
     return (
         scheduled_runs(ingest_runs)
         .join(progress, RUN, "left")
@@ -103,7 +115,7 @@ def retry_plan(ingest_runs: DataFrame, events: DataFrame) -> DataFrame:
             F.coalesce("last.status", F.lit("not_started")).alias("last_status"),
             tries.alias("tries"),
             "last.error_type",
-            F.when(F.col("last.error_type").isin(*PERMANENT_ERRORS), 0).otherwise(tries_left).alias("tries_left"),
+            _tries_left(F.col("stage"), tries, F.col("last.error_type")),
             (F.col("stage") == "extract").alias("needs_fetch"),
         )
     )

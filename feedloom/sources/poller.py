@@ -106,7 +106,7 @@ class _Board:
     def _attempts(self, plan: dict, url: str) -> Iterator[dict]:
         for number in range(1, MAX_ATTEMPTS + 1):
             logged = self._attempt(plan, url)
-            yield {**logged, "attempt": number}
+            yield {**logged, "attempt": plan["earlier_attempts"] + number}
             now = self.network.now()
             pause = _requested_pause(logged["headers"], now) if logged["status"] == 429 else 0
             if logged["status"] not in (None, 429, *TRANSIENT_STATUSES) or pause > MAX_WAIT_SECONDS:
@@ -137,10 +137,11 @@ class _Board:
 
 
 def poll_boards(first_requests: DataFrame, network: Network) -> DataFrame:
-    """Rows of the fetch log from planned requests that carry their source's settings and `run_after`.
+    """Rows of the fetch log from planned requests.
 
-    Every evaluation sends the requests again, so write the result once and read it back. The package
-    must be installed on the executors.
+    These carry their source's settings, `run_after`, and the number of `earlier_attempts` to count on
+    from. Every evaluation sends the requests again, so write the result once and read it back. The
+    package must be installed on the executors.
     """
     log_schema = StructType.fromDDL(INPUT_TABLES["fetch_log"])
     arrow_schema = to_arrow_schema(log_schema)

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from feedloom.jobs.extract import extract
 from feedloom.jobs.fetch import fetch
 from feedloom.sources.lake import Lake
 from feedloom.sources.poller import Network, http_get
-from tests.boards import day, jobs, page, run, source, state
+from tests.boards import answer, day, jobs, page, run, source, state
 from tests.naive.terms import grouped, pick
 from tests.support import assert_same_rows, dicts, write_tables
 
@@ -102,6 +103,22 @@ def test_the_log_is_what_the_extract_stage_reads(lake):
     assert_same_rows(extract(lake).where("status != 'failed'").select("source", "records_received"), fetched)
 
 
+def test_a_failed_extraction_is_fetched_once_more_and_the_new_answer_counts(spark, make_lake):
+    lake = make_lake(
+        feed_sources=[source("shaky"), source("gone")],
+        ingest_runs=[run(1, "shaky", "gone")],
+        fetch_log=[answer("shaky", 1, b"", attempt=3, status=503), answer("gone", 1, b"", status=404)],
+    )
+    failures = [(1, "shaky", "TransientHttpError"), (2, "gone", "PermanentHttpError")]
+    common = {"run_id": "r1", "stage": "extract", "status": "failed", "try_number": 1, "event_at": day(1)}
+    events = spark.createDataFrame(failures, "event_id bigint, source string, error_type string")
+    lake.event_table.upsert(events.withColumns({name: F.lit(value) for name, value in common.items()}))
+
+    attempts = fetch(lake, network()).select("source", "attempt", "status")
+    assert_same_rows(attempts, [("shaky", 4, None), ("shaky", 5, 429), ("shaky", 6, 200)])
+    assert fetch(lake, network()).isEmpty()
+
+
 def test_only_web_addresses_are_opened():
     with pytest.raises(ValueError, match="not a web address"):
         http_get("file:///nowhere", {})

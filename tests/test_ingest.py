@@ -12,10 +12,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedloom.jobs.commit import commit_state, rebuild_state
-from feedloom.jobs.extract import extract
+from feedloom.jobs.extract import extract, settled_runs
 from feedloom.jobs.ingest import ingest
 from feedloom.jobs.load import commit_records, load, write_records
 from feedloom.jobs.validate import validate
+from feedloom.operators.scheduling import failed_runs
 from feedloom.plans.lake import manifest_audit
 from feedloom.plans.operations import plan_source_retries
 from feedloom.sources.keyed_table import KeyedTable
@@ -153,11 +154,21 @@ def test_passes_that_die_one_stage_later_each_time_end_like_one_that_did_not(mak
     assert contents(lake) == contents(ingested)
 
 
-def test_a_rerun_leaves_finished_runs_untouched(ingested):
+def test_a_rerun_tries_only_passing_failures_again(ingested):
     before, files = contents(ingested), set(Path(ingested.record_files.folder.path).rglob("*"))
-    again = ingest(Lake(ingested.spark, ingested.root.path), in_order=True).where("source = 'good'")
-    statuses = {row.run_id: row.status for row in again.collect()}
-    assert statuses == {**dict.fromkeys(["r0", "r1", "r3"], "already_committed"), "r2": "not_modified"}
+    again = ingest(Lake(ingested.spark, ingested.root.path), in_order=True)
+    assert_same_rows(
+        again.select("source", "run_id", "status"),
+        [
+            *(("good", run_id, "already_committed") for run_id in ("r0", "r1", "r3")),
+            ("good", "r2", "not_modified"),
+            ("down", "r1", "failed"),
+            ("renamed", "r1", "given_up"),
+            ("clash", "r1", "given_up"),
+        ],
+    )
+    assert_same_rows(failed_runs(ingested.stage_events).where("source = 'down'"), [("down", "r1", "extract", 2, 1)])
+    assert settled_runs(ingested, retry_all=True).where("source != 'good'").isEmpty()
     assert contents(ingested) == before
     assert set(Path(ingested.record_files.folder.path).rglob("*")) == files
 
