@@ -5,17 +5,15 @@ from __future__ import annotations
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
-from urllib.parse import unquote
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from feedloom.sources.storage import Folder, scratch_folder, shared_space
+from feedloom.sources.storage import scratch_folder, shared_space
 
 # Spark cuts files into pieces no smaller than this, while far less is worth a task of its own to parse.
 SMALLEST_SPLIT_BYTES = 4 << 20
 BYTES_PER_PARSE_TASK = 128 << 10
-FEW_FILES = 64
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -25,28 +23,30 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def with_known_size(rows: DataFrame) -> DataFrame:
-    """Store a table of runs or requests in the shared space before it is joined to bodies or records.
+    """Store rows as Parquet in the shared space, where Spark can size them and read single columns.
 
-    Spark takes the result of a join for huge and would shuffle the bulky side. From files it knows the
-    size: within spark.sql.autoBroadcastJoinThreshold it broadcasts them, and beyond that it shuffles.
+    Spark takes the result of a join for huge, and would shuffle bodies to meet even a few runs. Files it
+    broadcasts if they are within spark.sql.autoBroadcastJoinThreshold, and shuffles only beyond that.
     """
     path = scratch_folder(rows.sparkSession, "join-side").path
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def _input_bytes(rows: DataFrame) -> int:
+    """The size of all that a plan reads, which Spark knows without running it. An unknown size counts as huge."""
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(inputs.apply(index).stats().sizeInBytes())) for index in range(inputs.size()))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Before costly parsing, share out rows whose files are too small for Spark to give every core a task.
 
     Feeds compress so well that a few megabytes are seconds of work. Larger inputs are not shuffled.
     """
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    # The JVM's array, as `DataFrame.inputFiles` would fetch every name of a huge table.
-    files = [] if rows.isStreaming else rows._jdf.inputFiles()
-    if not 0 < len(files) <= FEW_FILES:
+    if rows.isStreaming:
         return rows
-    size = sum(Folder(spark, unquote(file)).size() for file in files)
+    cores, size = rows.sparkSession.sparkContext.defaultParallelism, _input_bytes(rows)
     tasks = min(cores, size // BYTES_PER_PARSE_TASK)
     return rows.repartition(tasks) if tasks > 1 and size < cores * SMALLEST_SPLIT_BYTES else rows
 

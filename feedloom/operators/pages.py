@@ -7,9 +7,9 @@ single pass. A bad body gets a verdict; it never stops a job.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from functools import cache
+from functools import lru_cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.execution import checkpoint, spread
@@ -121,8 +121,9 @@ def _page_facts(page: Column) -> Column:
     )
 
 
-@cache
-def _read_page_json() -> Column:
+@lru_cache(maxsize=1)
+def _read_page_json(_: SparkSession) -> Column:
+    """Built once per session, as it takes hundreds of calls into the JVM."""
     return let(let(json_value("page_json"), _open_document), _page_facts)
 
 
@@ -136,7 +137,8 @@ def parse_pages(responses: DataFrame, content: Column, with_rss: bool = True) ->
     page_json, is_rss = _readable_text(content), F.col("kind") == "rss"
     if with_rss:
         page_json = F.when(is_rss, rss_as_json(F.when(is_rss, page_json))).otherwise(page_json)
-    return with_computed(responses, "page_json", page_json).select("*", F.inline(F.array(_read_page_json())))
+    facts = _read_page_json(responses.sparkSession)
+    return with_computed(responses, "page_json", page_json).select("*", F.inline(F.array(facts)))
 
 
 def with_recovered_bytes(archived: DataFrame) -> DataFrame:

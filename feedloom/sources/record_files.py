@@ -126,15 +126,15 @@ class RecordFiles:
 
         fields, fills = F.col("fields"), F.col("fills")
         typed = [
-            F.when(fills[index], field(fields, column.field_name)).try_cast(column.stored_type).alias(column.name)
+            F.when(fills[index], field(fields, column.field_name)).try_cast(column.stored_type)
             for index, column in enumerate(columns)
         ]
         others = F.map_from_arrays("others", F.transform("others", lambda name: F.to_json(field(fields, name))))
-        rows = with_computed(arranged, "fields", json_fields("record_json")).select(
-            *(F.col(name).alias(f"_{name}") for name in RECORD_COLUMNS),
-            *typed,
-            F.map_filter(others, lambda _, text: text != "null").alias("_other_fields"),
-            "ingestion_date",
+        # Named last, or a provider's field could be taken for one of the columns above.
+        rows = (
+            with_computed(arranged, "fields", json_fields("record_json"))
+            .select(*RECORD_COLUMNS, *typed, F.map_filter(others, lambda _, text: text != "null"), "ingestion_date")
+            .toDF(*RESERVED_NAMES, "_record_json", *(name for name, *_ in columns), "_other_fields", "ingestion_date")
         )
         writer = rows.write.options(**PARQUET_OPTIONS).partitionBy("ingestion_date")
         writer.parquet(f"{self.folder.path}/load_id={load_id}")
@@ -171,7 +171,8 @@ class RecordFiles:
             parts = [_convert(held, view_type) for held in holders if held.stored_type in types or "string" in types]
             parts.append(F.parse_json(field(F.col("_other_fields"), name)).try_cast(view_type))
             united[_free_name(name, [*RESERVED_NAMES, "_other_fields", *united])] = F.coalesce(*parts)
-        return stored.select(*RESERVED_NAMES, *(value.alias(name) for name, value in united.items()), "_other_fields")
+        view = stored.select(*RESERVED_NAMES, *united.values(), "_other_fields")
+        return view.toDF(*RESERVED_NAMES, *united, "_other_fields")
 
 
 def as_job_records(stored: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.execution import checkpoint
+from feedloom.execution import checkpoint, with_known_size
 from feedloom.jobs.load import load
 from feedloom.jobs.validate import validate
 from feedloom.model import REQUEST, RUN
@@ -42,7 +42,7 @@ def archive_load(responses: DataFrame, lake: Lake) -> LiveJob:
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         # Starting from an empty table moves the batch to the lake's session, which plans adaptively.
-        arrived = empty_table(lake.spark, RESPONSES).unionByName(batch)
+        arrived = with_known_size(empty_table(lake.spark, RESPONSES).unionByName(batch))
         done = judged.read()
         judged_earlier = done.where(F.col("batch_id") < batch_id)
         _refuse_after_all(lake, arrived.select(*RUN).distinct().join(judged_earlier, RUN, "left_semi"))

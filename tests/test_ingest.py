@@ -21,6 +21,7 @@ from feedloom.plans.lake import manifest_audit
 from feedloom.plans.operations import plan_source_retries
 from feedloom.sources.keyed_table import KeyedTable
 from feedloom.sources.lake import Lake
+from feedloom.sources.views import source_view
 from tests.boards import answer, archived, day, handoff, jobs, loaded, manifest, page, run, source, state
 from tests.naive.terms import sha
 from tests.support import add_rows, assert_same_rows, bag, write_tables
@@ -253,6 +254,19 @@ def test_a_run_whose_files_read_back_changed_is_not_committed_until_loaded_again
     assert lake.unused_folders() == [f"{lake.record_files.folder.path}/load_id={written.load_id}"]
 
 
+def test_records_that_strain_a_schema_are_loaded_unchanged(make_lake):
+    deep = {"id": 1, "title": "deep", "lists": json.loads("[" * 900 + "]" * 900)}
+    wide = {"id": 2, "title": "wide", "by_city": {f"city {number}": number for number in range(300)}}
+    named = {"id": 3, "title": "odd", "${x}": {"${x}": 1, "a>b:,`": [2]}, "_metadata": 1, "fields": 2, "\n": 3, "İ": 4}
+    lake = archived_lake(make_lake, a=page([deep, wide, named]))
+    validate(lake)
+    load(lake)
+    stored = lake.job_records.sort("record_index").collect()
+    assert [json.loads(row.record_json) for row in stored] == [deep, wide, named]
+    shown = source_view(lake, "a").where("id = 3").first().asDict(recursive=True)
+    assert {name: shown[name] for name in named} == named
+
+
 def test_a_commit_is_never_applied_twice(make_lake):
     lake = make_lake(manifests=[manifest("a", 0), manifest("a", 1)])
     assert_same_rows(commit_state(lake).select("run_id", "outcome"), [("r0", "applied"), ("r1", "applied")])

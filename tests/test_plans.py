@@ -7,7 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from feedloom.execution import for_hot_keys, with_known_size
+from feedloom.execution import for_hot_keys, spread, with_known_size
 from feedloom.plans import archive, lake, postings, traffic
 
 
@@ -69,6 +69,14 @@ def test_a_stored_side_is_broadcast_only_within_the_threshold(spark, plan_of, se
     assert "Broadcast" not in plan_of(bulky.join(runs, "id"))
 
 
+def test_only_small_inputs_are_spread(spark):
+    small, large = spark.range(0, 200_000, 1, 1), spark.range(10**12)
+    assert spread(small).rdd.getNumPartitions() == min(spark.sparkContext.defaultParallelism, 12)
+    assert spread(large) is large
+    of_unknown_size = spark.sparkContext.parallelize([(1,)]).toDF(["id"]).join(small, "id")
+    assert spread(of_unknown_size) is of_unknown_size
+
+
 def test_a_hot_key_joined_to_its_aggregate_is_split(spark, plan_of, settings):
     settings("spark.sql.autoBroadcastJoinThreshold", "-1")
     settings("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "16k")
