@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 import sys
 from collections.abc import Callable, Sequence
 
@@ -20,16 +21,16 @@ from feedloom.sources.views import run_sql
 from feedloom.streaming import archive, events, postings, traffic
 from feedloom.streaming.live import LiveJob
 
-# Jobs that need nothing but the lake.
-LAKE_JOBS: dict[str, Callable[[Lake], DataFrame | None]] = {
-    "validate": validate.validate,
-    "load": load.load,
-    "commit": commit.commit_state,
-    "record-failures": commit.record_failures,
-    "rebuild-state": commit.rebuild_state,
-    "publish": publish.publish,
-    "curate": upkeep.curate,
-    "compact": upkeep.compact,
+# The jobs that need nothing but the lake, with their help texts.
+LAKE_JOBS: dict[str, tuple[Callable[[Lake], DataFrame | None], str]] = {
+    "validate": (validate.validate, "check the archive and the records of fetched runs"),
+    "load": (load.load, "write and commit the records of valid runs"),
+    "commit": (commit.commit_state, "advance each source's state by its commits"),
+    "record-failures": (commit.record_failures, "note final failures in the state"),
+    "rebuild-state": (commit.rebuild_state, "rebuild a lost state from the commits"),
+    "publish": (publish.publish, "store the inputs' history as lake files for the SQL views"),
+    "curate": (upkeep.curate, "refresh the tables of postings"),
+    "compact": (upkeep.compact, "rewrite the records of many loads as one"),
 }
 
 STREAMS: dict[str, Callable[[Lake, Folder], LiveJob]] = {
@@ -43,10 +44,6 @@ STREAMS: dict[str, Callable[[Lake, Folder], LiveJob]] = {
 }
 
 
-def _summary(function: Callable) -> str:
-    return inspect.getdoc(function).partition("\n")[0]
-
-
 def _parser() -> argparse.ArgumentParser:
     output = argparse.ArgumentParser(add_help=False)
     output.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many rows to print")
@@ -63,24 +60,24 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="feedloom", description="Ingest job-board feeds and analyse them.")
     parser.add_argument("--conf", action="append", default=[], metavar="NAME=VALUE", help="a Spark setting")
     commands = parser.add_subparsers(dest="command", required=True)
-    whole = commands.add_parser("ingest", parents=[refreshing], help=_summary(ingest.ingest))
+    whole = commands.add_parser("ingest", parents=[refreshing], help="extract, validate, load and commit logged runs")
     whole.add_argument("--in-order", action="store_true", help="carry each source's state through its waiting runs")
     whole.add_argument("--retry-all", action="store_true", help="try even the runs that were given up")
-    commands.add_parser("fetch", parents=[refreshing], help=_summary(fetch.fetch))
-    commands.add_parser("extract", parents=[refreshing], help=_summary(extract.extract))
-    for name, job in LAKE_JOBS.items():
-        commands.add_parser(name, parents=[on_lake], help=_summary(job))
-    commands.add_parser("unused", parents=[on_lake], help=_summary(Lake.unused_folders))
+    commands.add_parser("fetch", parents=[refreshing], help="poll the boards whose runs are due")
+    commands.add_parser("extract", parents=[refreshing], help="judge and archive the logged traffic")
+    for name, (_, purpose) in LAKE_JOBS.items():
+        commands.add_parser(name, parents=[on_lake], help=purpose)
+    commands.add_parser("unused", parents=[on_lake], help="list the folders that can be deleted")
 
-    sql = commands.add_parser("sql", parents=[on_lake], help="Run a SQL statement over the lake's views.")
+    sql = commands.add_parser("sql", parents=[on_lake], help="run a SQL statement over the lake's views")
     sql.add_argument("statement", nargs="?", help="read from standard input if left out")
-    stream = commands.add_parser("stream", parents=[on_lake], help="Follow an input table as its files arrive.")
+    stream = commands.add_parser("stream", parents=[on_lake], help="follow an input table as its files arrive")
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--every", metavar="INTERVAL", help='keep running, such as "1 minute"; else stop once current')
-    query = commands.add_parser("query", parents=[output], help="Run a ready-made query.")
+    query = commands.add_parser("query", parents=[output], help="run a ready-made query")
     query.add_argument("name", choices=all_queries(), metavar="NAME")
     query.add_argument("folder", help="a folder of input tables, or a lake")
-    commands.add_parser("list", help="List the ready-made queries.")
+    commands.add_parser("list", help="list the ready-made queries")
     return parser
 
 
@@ -108,7 +105,8 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
             for path in lake.unused_folders():
                 print(path)
             return None
-    return LAKE_JOBS[args.command](lake)
+    run_job, _ = LAKE_JOBS[args.command]
+    return run_job(lake)
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -116,9 +114,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     if args.command == "list":
         for name, query in all_queries().items():
-            print(f"{name:30} {_summary(query)}")
+            print(f"{name:30} {inspect.getdoc(query)}")
         return 0
 
+    logging.basicConfig(format="%(name)s: %(message)s")
+    logging.getLogger("feedloom").setLevel(logging.INFO)
     settings = dict(setting.split("=", 1) for setting in args.conf)
     result = _run(SparkSession.getActiveSession() or build_session(settings=settings), args)
     if result is None:

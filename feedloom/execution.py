@@ -9,7 +9,7 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from feedloom.sources.storage import scratch_folder, shared_space
+from feedloom.sources.storage import shared_space, unique_name
 
 # Spark cuts files into pieces no smaller than this, while far less is worth a task of its own to parse.
 SMALLEST_SPLIT_BYTES = 4 << 20
@@ -28,7 +28,7 @@ def with_known_size(rows: DataFrame) -> DataFrame:
     Spark takes the result of a join for huge, and would shuffle bodies to meet even a few runs. Files it
     broadcasts if they are within spark.sql.autoBroadcastJoinThreshold, and shuffles only beyond that.
     """
-    path = scratch_folder(rows.sparkSession, "join-side").path
+    path = (shared_space(rows.sparkSession) / "feedloom" / "intermediate" / unique_name()).path
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.execution import checkpoint
-from feedloom.model import FETCH_ORDER, POSTING, RECORD
-from feedloom.operators import history, inventory, novelty, postings
+from feedloom.model import FETCH_ORDER, POSTING, RECORD, RUN
+from feedloom.operators import events, history, inventory, novelty, postings
 from feedloom.sources.keyed_table import KeyedTable, table_like
 from feedloom.sources.lake import Lake
 from feedloom.sources.record_files import as_job_records
-from feedloom.sources.schemas import CURRENT_POSTINGS, INPUT_TABLES
+from feedloom.sources.schemas import CURRENT_POSTINGS, INPUT_TABLES, METRIC_DOCUMENTS
 from feedloom.sources.storage import Folder, Note, unique_name
 
 
@@ -73,6 +73,21 @@ def merge_postings(
     return batch.select(*POSTING, "merge_action")
 
 
+def metric_documents_table(folder: Folder) -> KeyedTable:
+    """One document per run with every metric that a stage has reported, whatever its name."""
+    return KeyedTable(folder, RUN, METRIC_DOCUMENTS)
+
+
+def merge_metrics(table: KeyedTable, stage_events: DataFrame) -> DataFrame:
+    """Merge the patches of some events into a `metric_documents_table`, field by field.
+
+    Events may come in any order and more than once. Returns their `events.merged_fields`.
+    """
+    merged = checkpoint(events.merged_fields(stage_events))
+    table.upsert(events.metric_documents(merged, table.written(merged.select(*RUN))))
+    return merged
+
+
 def remember_ids(folder: Folder, records: DataFrame, manifests: DataFrame) -> DataFrame:
     """Add the commits since the last call to the filter of seen ids in `folder`. Returns their new jobs."""
     seen_filter = KeyedTable(folder, novelty.SEEN_FILTER_KEY, novelty.SEEN_FILTER_SCHEMA)

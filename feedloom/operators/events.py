@@ -60,19 +60,32 @@ def merged_fields(events: DataFrame) -> DataFrame:
     winners = (
         patches.select("*", F.explode(json_fields("patch")).alias("field_name", "value"))
         .groupBy(*RUN, "field_name")
-        .agg(F.max_by(F.struct("event_id", "patch", "value"), _place()).alias("winner"), F.count("*").alias("writes"))
+        .agg(F.max_by(F.struct(*EVENT_ORDER, "patch", "value"), _place()).alias("winner"), F.count("*").alias("writes"))
         .select(*RUN, "field_name", "winner.*", "writes")
         .withColumn("field_json", field_text(F.col("patch"), F.col("field_name"), F.col("value"), spaced=False))
     )
     text = F.coalesce(as_string(F.col("value")), F.nullif("field_json", F.lit("null")))
-    return winners.select(*RUN, "field_name", text.alias("field_value"), "event_id", "writes", "field_json")
+    return winners.select(*RUN, "field_name", text.alias("field_value"), "event_id", "writes", "event_at", "field_json")
 
 
-def metric_documents(merged: DataFrame) -> DataFrame:
-    """The rows of `merged_fields` as one JSON object per run."""
-    quoted_name = F.regexp_replace(F.to_json(F.array("field_name")), r"^\[|\]\z", "")
-    members = F.sort_array(F.collect_list(F.concat(quoted_name, F.lit(":"), "field_json")))
-    return merged.groupBy(*RUN).agg(F.concat(F.lit("{"), F.array_join(members, ","), F.lit("}")).alias("metrics"))
+def metric_documents(merged: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Per run, `merged_fields` laid over its `earlier` document: the JSON `metrics`, and who wrote its `fields`."""
+    entry = [*EVENT_ORDER, "field_name", "field_json"]
+
+    def member(written: Column) -> Column:
+        quoted_name = F.regexp_replace(F.to_json(F.array(written["field_name"])), r"^\[|\]\z", "")
+        return F.concat(quoted_name, F.lit(":"), written["field_json"])
+
+    members = F.array_join(F.array_sort(F.transform("fields", member)), ",")
+    return (
+        merged.select(*RUN, F.struct(*entry).alias("written"))
+        .union(earlier.select(*RUN, F.explode("fields")))
+        .groupBy(*RUN, "written.field_name")
+        .agg(F.max("written").alias("winner"))
+        .groupBy(*RUN)
+        .agg(F.sort_array(F.collect_list("winner")).alias("fields"))
+        .withColumn("metrics", F.concat(F.lit("{"), members, F.lit("}")))
+    )
 
 
 def run_metrics(events: DataFrame) -> DataFrame:

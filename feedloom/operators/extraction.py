@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from feedloom.execution import checkpoint, with_known_size
 from feedloom.functions import http, verdicts
 from feedloom.functions.binding import let, lookup, with_computed
-from feedloom.functions.incremental import read_state, sweep_watermark
+from feedloom.functions.incremental import read_state, state_json, sweep_watermark
 from feedloom.functions.json_values import as_number, field
 from feedloom.functions.times import utc_date
 from feedloom.model import ATTEMPT, RUN, RUN_ORDER
@@ -145,6 +145,23 @@ def judge_runs(runs: DataFrame) -> DataFrame:
     )
 
 
+def final_states(judged: DataFrame, states: DataFrame) -> DataFrame:
+    """The state row that each source's last good run leaves, among runs that were judged in order."""
+    after = F.struct(
+        (F.col("state_version_before") + 1).alias("state_version"),
+        F.when(F.col("status") == "fetched", "succeeded").otherwise(F.col("status")).alias("status"),
+        F.col("run_id").alias("last_successful_run_id"),
+        state_json(F.col("proposed")).alias("incremental"),
+    )
+    return (
+        judged.where(F.col("status") != "failed")
+        .groupBy("source")
+        .agg(F.max(after).alias("last"))
+        .select("source", "last.*", F.current_timestamp().alias("updated_at"))
+        .join(states.select("source", "last_bronze_run_id"), "source", "left")
+    )
+
+
 def sweep_selection(runs: DataFrame) -> DataFrame:
     """One row per page that belongs to a gathered sweep; the last says why the sweep stopped."""
     run, state = F.struct(*RUN_SETTINGS, "pages"), F.col("state.incremental")

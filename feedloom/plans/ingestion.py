@@ -6,16 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.execution import checkpoint
-from feedloom.functions.incremental import state_json
 from feedloom.jobs import commit
 from feedloom.jobs.extract import extract
 from feedloom.jobs.ingest import ingest
 from feedloom.jobs.load import load, write_records
 from feedloom.jobs.validate import validate
-from feedloom.model import RUN, RUN_ORDER
+from feedloom.model import RUN
 from feedloom.operators import extraction, inventory
 from feedloom.operators.state import VERSIONED
-from feedloom.sources.lake import open_tables, scratch_lake
+from feedloom.sources.lake import Lake, open_tables, scratch_lake
 from feedloom.sources.tables import Tables
 
 SWEEP_STATE = ["last_seen_published_at", "last_cursor", "sweep_high_watermark"]
@@ -95,16 +94,7 @@ def sweep_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge each source's waiting sweeps in order, showing the watermark and cursor after every one."""
     lake = scratch_lake(spark, data_dir)
     judged = checkpoint(extraction.judge_runs(extraction.carry_through(_waiting_sweeps(lake), loading=False)))
-    after = F.struct(
-        (F.col("state_version_before") + 1).alias("state_version"),
-        F.lit("succeeded").alias("status"),
-        F.col("run_id").alias("last_successful_run_id"),
-        state_json(F.col("proposed")).alias("incremental"),
-        F.current_timestamp().alias("updated_at"),
-    )
-    last_sweeps = judged.where(F.col("status") == "fetched").groupBy("source")
-    reached = last_sweeps.agg(F.max_by(after, F.struct(*RUN_ORDER)).alias("state")).select("source", "state.*")
-    commit.store_states(lake, reached.join(lake.source_states.select("source", "last_bronze_run_id"), "source", "left"))
+    commit.store_states(lake, extraction.final_states(judged, lake.source_states))
     counts = _unless_failed(pages=_page_count(), records_received=F.col("records_received"))
     return judged.select(*RUN, "status", "reason", *counts, *(f"proposed.{name}" for name in SWEEP_STATE))
 
@@ -144,9 +134,11 @@ def load_and_commit_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def restart_interrupted_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: stop a load before its manifests, run it twice more, and count what the lake shows."""
-    lake = scratch_lake(spark, data_dir)
-    validate(lake)
-    write_records(lake)
+    interrupted = scratch_lake(spark, data_dir)
+    validate(interrupted)
+    write_records(interrupted)
+
+    lake = Lake(spark, interrupted.root.path)
     load(lake)
     load(lake)
 

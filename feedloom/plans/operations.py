@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedloom.execution import checkpoint
+from feedloom.jobs import upkeep
 from feedloom.model import RUN
 from feedloom.operators import events, scheduling
-from feedloom.sources.keyed_table import scratch_table
 from feedloom.sources.lake import open_tables, scratch_lake
+from feedloom.sources.storage import scratch_folder
 
 
 def summarize_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,10 +19,8 @@ def summarize_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each run's patches as one metrics document, and show which event set each of its fields."""
-    merged = checkpoint(events.merged_fields(open_tables(spark, data_dir).stage_events))
-    documents = events.metric_documents(merged)
-    scratch_table(documents, "metric-documents", RUN).upsert(documents)
-    return merged.drop("field_json")
+    table = upkeep.metric_documents_table(scratch_folder(spark, "metric-documents"))
+    return upkeep.merge_metrics(table, open_tables(spark, data_dir).stage_events).drop("event_at", "field_json")
 
 
 def run_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+import logging
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +23,13 @@ def _current(spark: SparkSession, data_dir: str) -> DataFrame:
     return postings.current(tables.job_records, tables.manifests, tables.feed_sources)
 
 
+def _report(purpose: str, scores: DataFrame) -> None:
+    """Log and store the one row that says how well a model did."""
+    text = json.dumps(scores.first().asDict())
+    logging.getLogger(__name__).info("%s: %s", purpose, text)
+    scratch_folder(scores.sparkSession, purpose).create_text("report.json", text)
+
+
 def latest_per_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest record of every posting, with its number of sightings and versions."""
     tables = open_tables(spark, data_dir)
@@ -138,14 +147,14 @@ def similar_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def learn_posting_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A category for every posting, learnt from the boards that give one. Its accuracy is stored."""
+    """A category for every posting, learnt from the boards that give one. Its accuracy is reported."""
     predictions = checkpoint(learning.predict_categories(_current(spark, data_dir)))
-    learning.category_accuracy(predictions).write.json(scratch_folder(spark, "category-accuracy").path)
+    _report("category-accuracy", learning.category_accuracy(predictions))
     return predictions
 
 
 def learn_salary_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A yearly minimum pay for every posting, learnt from those that state one. Its error is stored."""
+    """A yearly minimum pay for every posting, learnt from those that state one. Its error is reported."""
     estimates = checkpoint(learning.estimate_salaries(_current(spark, data_dir)))
-    learning.salary_error(estimates).write.json(scratch_folder(spark, "salary-error").path)
+    _report("salary-error", learning.salary_error(estimates))
     return estimates

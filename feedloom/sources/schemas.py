@@ -67,6 +67,10 @@ RUN_METRICS = """
     bytes_written bigint, new_records bigint, previously_seen_records bigint, not_modified_reason string,
     state_commit string, http_status_counts string, warnings string, validation string, error string"""
 
+METRIC_DOCUMENTS = """
+    source string, run_id string, metrics string,
+    fields array<struct<event_at:timestamp,event_id:bigint,field_name:string,field_json:string>>"""
+
 RUN_SUMMARIES = """
     run_id string, ingestion_date date, status string, failed_sources array<string>, not_started bigint,
     requests_made bigint, records_received bigint, records_written bigint, bytes_written bigint,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 import tempfile
 import uuid
 from bisect import bisect_left
@@ -118,8 +119,10 @@ def shared_space(spark: SparkSession) -> Folder:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
-    """A new folder in the shared space."""
-    return shared_space(spark) / "feedloom" / f"{purpose}-{unique_name()}"
+    """A new folder in the shared space for a query's output. Where it is gets logged."""
+    folder = shared_space(spark) / "feedloom" / f"{purpose}-{unique_name()}"
+    logging.getLogger(__name__).info("writing %s to %s", purpose, folder.path)
+    return folder
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:

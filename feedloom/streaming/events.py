@@ -55,11 +55,12 @@ def overdue_stages(events: DataFrame, folder: Folder) -> LiveJob:
     """Keep a table of the stage tries that overran their limit, by the stream's own clock.
 
     A late start or end can raise or withdraw an alert at any time, so the times of all starts and ends
-    are stored, and a try is timed anew whenever a batch mentions it.
+    are stored, and a try is timed anew whenever a batch mentions it. Only tries that have not ended in
+    time are watched as the clock moves on.
     """
     arrivals = events.select(*STAGE_TRY, (F.col("status") == "running").alias("is_start"), "event_at")
     marks = table_like(arrivals, folder / "marks", arrivals.columns)
-    tries = KeyedTable(folder / "tries", STAGE_TRY, TRY_SCHEMA)
+    watched = KeyedTable(folder / "watched", STAGE_TRY, TRY_SCHEMA)
     alerts = KeyedTable(folder / "alerts", STAGE_TRY, TRY_SCHEMA)
     clock = Note(folder / "_clock")
 
@@ -67,8 +68,10 @@ def overdue_stages(events: DataFrame, folder: Folder) -> LiveJob:
         arrived = marks.upsert(batch.distinct())
         now = arrived.agg(F.greatest(F.unix_micros(F.max("event_at")), F.lit(clock.get()))).first()[0]
         clock.set(now)
-        tries.upsert(_timed_tries(marks.written(arrived.select(*STAGE_TRY))))
-        ran_until = F.coalesce(F.unix_micros("ended_at"), F.lit(now))
-        alerts.replace(tries.read().where(ran_until > F.unix_micros("deadline")))
+        touched = arrived.select(*STAGE_TRY)
+        in_time = (F.col("ended_at") <= F.col("deadline")).eqNullSafe(True)
+        retimed = _timed_tries(marks.written(touched)).where(~in_time)
+        current = watched.replace(retimed.unionByName(watched.read().join(touched.distinct(), STAGE_TRY, "left_anti")))
+        alerts.replace(current.where(F.isnotnull("ended_at") | (F.unix_micros("deadline") < now)))
 
     return LiveJob(arrivals, on_batch, alerts.read, folder / "_stream")

@@ -25,7 +25,7 @@ def results(request, spark, data_dir):
     """The results to come of the selected queries. Several run at once, as none keeps all cores busy."""
     tests = [item for item in request.session.items if item.module is request.module]
     names = dict.fromkeys(item.callspec.params["name"] for item in tests)
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(6)
     yield {name: pool.submit(lambda query: query(spark, data_dir).toArrow(), QUERIES[name]) for name in names}
     pool.shutdown(cancel_futures=True)
 

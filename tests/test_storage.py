@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from pathlib import Path
 
 import pytest
@@ -14,8 +15,11 @@ from feedloom.sources.keyed_table import KeyedTable
 from feedloom.sources.lake import Lake
 from feedloom.sources.record_files import as_job_records
 from feedloom.sources.storage import Note, scratch_folder
+from feedloom.sources.tables import Tables
 from feedloom.sources.views import register_views, run_sql, source_view
 from tests.boards import day, jobs, loaded, manifest, source
+from tests.naive.operations import merged_patches
+from tests.naive.terms import Data
 from tests.support import add_rows, assert_same_rows
 
 PAIRS = "name string, value int"
@@ -152,3 +156,12 @@ def test_a_note_gives_its_last_value_however_long_its_history(folder):
     for value in range(20):
         note.set(value)
         assert note.get() == value
+
+
+def test_metrics_merge_field_by_field_whatever_order_events_come_in(spark, odd_dir, folder):
+    events, table = Tables(spark, odd_dir).stage_events, upkeep.metric_documents_table(folder)
+    is_start = F.col("status") == "running"
+    for batch in (events.where(~is_start), events.where(is_start), events.where(~is_start)):
+        upkeep.merge_metrics(table, batch)
+    stored = {(row.source, row.run_id): json.loads(row.metrics) for row in table.read().collect()}
+    assert stored == {run: merged for run, log in Data(odd_dir).events.items() if (merged := merged_patches(log))}
