@@ -28,7 +28,8 @@ KEPT_HEADERS = (
 KEPT_HEADER_PREFIXES = ("x-ratelimit", "ratelimit")
 
 # Statuses after which the same request may well succeed, besides 429 and a missing response.
-TRANSIENT_STATUSES = (408, 425, *range(500, 600))
+TRANSIENT_CLIENT_ERRORS = (408, 425)
+SERVER_ERRORS = range(500, 600)
 # A board that asks for a longer pause than this is left for the next try of the stage.
 MAX_WAIT_SECONDS = 120
 
@@ -72,12 +73,17 @@ def is_accepted(status: Column, kind: Column) -> Column:
     return (status == 200) | ((status == 304) & (kind == "counted"))
 
 
+def is_server_error(status: Column) -> Column:
+    return status.between(SERVER_ERRORS[0], SERVER_ERRORS[-1])
+
+
 def request_outcome(status: Column, kind: Column, wait_seconds: Column) -> Column:
+    """accepted, deferred, rate_limited, transient or permanent."""
     return (
         F.when(is_accepted(status, kind), "accepted")
         .when(is_deferred(status, wait_seconds), "deferred")
         .when(status == 429, "rate_limited")
-        .when(status.isNull() | status.isin(*TRANSIENT_STATUSES), "transient")
+        .when(status.isNull() | status.isin(*TRANSIENT_CLIENT_ERRORS) | is_server_error(status), "transient")
         .otherwise("permanent")
     )
 
@@ -92,6 +98,7 @@ def body_encoding(body: Column) -> Column:
 
 
 def encode_body(body: Column, encoding: Column) -> Column:
+    """Bytes as the text that an archive line holds."""
     unbroken_base64 = F.replace(F.base64(body), F.lit("\r\n"), F.lit(""))
     return F.when(encoding == "utf-8", body.cast("string")).otherwise(unbroken_base64)
 

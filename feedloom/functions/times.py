@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from time import time_ns
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -91,3 +93,8 @@ def utc_week_start(time: Column | str) -> Column:
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     """Elapsed seconds, with their fraction."""
     return (F.unix_micros(end) - F.unix_micros(start)) / 1_000_000
+
+
+def clock_micros() -> int:
+    """The present, in microseconds since 1970."""
+    return time_ns() // 1000

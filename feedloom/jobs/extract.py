@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from feedloom.execution import checkpoint, with_known_size
 from feedloom.functions.incremental import state_json
+from feedloom.functions.times import clock_micros
 from feedloom.model import ATTEMPT, KINDS, RUN, RUN_ORDER
-from feedloom.operators import extraction, scheduling, traffic
+from feedloom.operators import extraction, inventory, scheduling, traffic
 from feedloom.operators.skew import minute_of, with_sum_before
 from feedloom.sources.lake import Lake
 from feedloom.sources.storage import unique_name
@@ -22,7 +23,7 @@ def _request_entry(page: Column, index: Column) -> Column:
 
 def _as_handoffs(lake: Lake, judged: DataFrame, attempts: DataFrame, batch: str) -> DataFrame:
     """Add the hand-off's columns. A source's runs complete a microsecond apart, so they commit in run order."""
-    started = lake.now_micros()
+    started = max(clock_micros(), inventory.after_last_commit(lake.manifests))
     runs = attempts.select(*RUN, "run_after").distinct()
     turns = with_sum_before(runs, "turn", F.lit(1), ["source"], RUN_ORDER, minute_of("run_after")).drop("run_after")
     earlier_tries = (

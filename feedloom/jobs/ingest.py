@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.execution import checkpoint, side_by_side
+from feedloom.functions.times import clock_micros
 from feedloom.jobs.commit import commit_state, record_failures
 from feedloom.jobs.extract import extract, settled_runs
 from feedloom.jobs.load import load
 from feedloom.jobs.validate import validate
 from feedloom.model import RUN
 from feedloom.operators import events, extraction, outcomes, state
-from feedloom.sources.lake import Lake, clock_micros
+from feedloom.sources.lake import Lake
 
 RESULT_COLUMNS = [*RUN, "status", "failed_stage", "records_written", "state_commit", "state_version"]
 

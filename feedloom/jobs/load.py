@@ -65,10 +65,10 @@ def commit_records(lake: Lake, load: UncommittedLoad) -> DataFrame:
     stored = as_job_records(lake.record_files.read([load.load_id]))
     verified = _digests(stored).join(expected, expected.columns)
     order = ["completed_at", "run_id"]
-    after_last_commit = F.timestamp_micros(F.col("turn") + lake.last_commit_micros() + 1)
+    earliest = F.timestamp_micros(F.col("turn") + inventory.after_last_commit(lake.manifests))
     runs = checkpoint(
         with_sum_before(load.runs, "turn", F.lit(1), ["source"], order, minute_of("completed_at"))
-        .withColumn("committed_at", F.greatest("completed_at", after_last_commit))
+        .withColumn("committed_at", F.greatest("completed_at", earliest))
         .join(verified, RUN)
         .where(F.col("records_written") == F.col("records_received"))
     )

@@ -12,7 +12,7 @@ from feedloom.sources.keyed_table import KeyedTable, table_like
 from feedloom.sources.lake import Lake
 from feedloom.sources.record_files import as_job_records
 from feedloom.sources.schemas import CURRENT_POSTINGS, INPUT_TABLES, METRIC_DOCUMENTS
-from feedloom.sources.storage import Folder, Note, unique_name
+from feedloom.sources.storage import Folder, unique_name
 
 
 def records_by_date_table(folder: Folder, records: DataFrame) -> KeyedTable:
@@ -31,20 +31,10 @@ def clear_uncommitted(table: KeyedTable, manifests: DataFrame) -> DataFrame:
     return removed
 
 
-class CommitFollower:
-    """Remembers, beside a derived table, how far into the commits it has been brought."""
-
-    def __init__(self, folder: Folder) -> None:
-        self._progress = Note(folder / "_merged_through")
-
-    def unmerged(self, manifests: DataFrame) -> DataFrame:
-        micros = self._progress.get()
-        return manifests if micros is None else manifests.where(F.unix_micros("committed_at") > micros)
-
-    def mark_merged(self, manifests: DataFrame) -> None:
-        micros = manifests.agg(F.unix_micros(F.max("committed_at"))).first()[0]
-        if micros is not None:
-            self._progress.set(micros)
+def _unmerged(table: KeyedTable, manifests: DataFrame) -> DataFrame:
+    """The commits after the one that a table has as its progress."""
+    micros = table.progress()
+    return manifests if micros is None else manifests.where(F.col("committed_at") > F.timestamp_micros(F.lit(micros)))
 
 
 def postings_table(folder: Folder) -> KeyedTable:
@@ -65,11 +55,10 @@ def merge_postings(
 
     Returns what that did to each of their postings. Merging a batch twice leaves the same table.
     """
-    follower = CommitFollower(table.folder)
-    commits = follower.unmerged(manifests if up_to is None else manifests.where(F.col("committed_at") <= up_to))
+    commits = _unmerged(table, manifests if up_to is None else manifests.where(F.col("committed_at") <= up_to))
     batch = checkpoint(postings.merge_actions(table.read(), latest_of_commits(records, commits)))
-    table.upsert(postings.with_record_json(batch.where(F.col("merge_action") != "stale"), records))
-    follower.mark_merged(commits)
+    newer = postings.with_record_json(batch.where(F.col("merge_action") != "stale"), records)
+    table.upsert(newer, progress=inventory.last_commit_micros(commits))
     return batch.select(*POSTING, "merge_action")
 
 
@@ -91,11 +80,9 @@ def merge_metrics(table: KeyedTable, stage_events: DataFrame) -> DataFrame:
 def remember_ids(folder: Folder, records: DataFrame, manifests: DataFrame) -> DataFrame:
     """Add the commits since the last call to the filter of seen ids in `folder`. Returns their new jobs."""
     seen_filter = KeyedTable(folder, novelty.SEEN_FILTER_KEY, novelty.SEEN_FILTER_SCHEMA)
-    follower = CommitFollower(folder)
-    commits = follower.unmerged(manifests)
+    commits = _unmerged(seen_filter, manifests)
     estimates, changed_words = novelty.estimate_new(records, commits, seen_filter.read())
-    seen_filter.upsert(changed_words)
-    follower.mark_merged(commits)
+    seen_filter.upsert(changed_words, progress=inventory.last_commit_micros(commits))
     return estimates
 
 

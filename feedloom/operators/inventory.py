@@ -28,6 +28,16 @@ def last_commit_time(manifests: DataFrame) -> Column:
     return manifests.agg(F.max("committed_at")).scalar()
 
 
+def last_commit_micros(manifests: DataFrame) -> int | None:
+    """When the last run was committed, in microseconds since 1970."""
+    return manifests.agg(F.unix_micros(F.max("committed_at"))).first()[0]
+
+
+def after_last_commit(manifests: DataFrame) -> int:
+    """The first microsecond at which a commit would follow all existing ones."""
+    return (last_commit_micros(manifests) or 0) + 1
+
+
 def last_committed_run_id(manifests: DataFrame) -> str | None:
     """Fetched as a value, because only a constant reaches Parquet's statistics as a filter."""
     return manifests.agg(F.max(F.struct(*COMMIT_ORDER))["run_id"]).first()[0]

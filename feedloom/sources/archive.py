@@ -25,6 +25,10 @@ LINE_SCHEMA = """
                     body_bytes:bigint,body_sha256:string>,
     body_encoding string, body string, batch string, shards int, shard int"""
 
+# An archive from elsewhere that has one folder per run, and the parts of its paths that name the run.
+RUN_FOLDERS = "*/ingestion_date=*/run_id=*/*.jsonl.gz"
+RUN_IN_PATH = r"([^/]+)/ingestion_date=([^/]+)/run_id=([^/]+)/[^/]+\z"
+
 # gzip cannot be split, so the length of a file is the size of the task that reads it.
 LINES_PER_FILE = 10_000
 
@@ -99,3 +103,16 @@ class Archive:
         """The responses of one run, read from its shard alone."""
         in_shard = F.col("shard") == _shard(F.lit(source), F.lit(run_id), F.col("shards"))
         return self.read([f"batch={batch}"]).where(in_shard & (F.col("source") == source) & (F.col("run_id") == run_id))
+
+
+def read_run_folders(folder: Folder) -> DataFrame:
+    """An archive kept as `<source>/ingestion_date=<date>/run_id=<run>/*.jsonl.gz`, as `archived_responses`.
+
+    Its lines are like those of `Archive`, but only their path says which run they belong to.
+    """
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    source, date, run_id = (F.regexp_extract(path, RUN_IN_PATH, group) for group in (1, 2, 3))
+    reader = folder.spark.read.schema(LINE_SCHEMA).options(lineSep="\n", timeZone="UTC", recursiveFileLookup="true")
+    lines = reader.json(f"{folder.path}/{RUN_FOLDERS}")
+    named = lines.withColumns({"source": source, "ingestion_date": date.cast("date"), "run_id": run_id})
+    return _as_responses(named).drop("batch")

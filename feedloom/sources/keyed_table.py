@@ -72,13 +72,20 @@ class KeyedTable:
     def was_written(self) -> bool:
         return self._versions() != [STARTING_ROWS]
 
-    def upsert(self, rows: DataFrame) -> DataFrame:
-        """Add or replace rows, at the cost of writing only them. Returns them as stored."""
+    def progress(self) -> int | None:
+        """The last `progress` that was stored with an upsert."""
+        return self._contents()["progress"]
+
+    def upsert(self, rows: DataFrame, progress: int | None = None) -> DataFrame:
+        """Add or replace rows, at the cost of writing only them. Returns them as stored.
+
+        `progress` says how far the table's input has been read, and is stored in the same step.
+        """
         version = self._write(rows)
         versions = [*self._versions(), version]
         while [entry.generation for entry in versions[-FOLD_WIDTH:]] == [versions[-1].generation] * FOLD_WIDTH:
             versions[-FOLD_WIDTH:] = [self._write(self._merge(versions[-FOLD_WIDTH:]), versions[-1].generation + 1)]
-        self._publish(versions)
+        self._publish(versions, progress)
         return self._merge([version])
 
     def replace(self, rows: DataFrame) -> DataFrame:
@@ -100,11 +107,15 @@ class KeyedTable:
         """The versions that were superseded or never finished."""
         return self.folder.partitions_except("version", [version.number for version in self._versions()])
 
+    def _contents(self) -> dict:
+        return Note(self.folder / "_versions").get({"versions": [STARTING_ROWS], "progress": None})
+
     def _versions(self) -> list[Version]:
-        return [Version(*entry) for entry in Note(self.folder / "_versions").get([STARTING_ROWS])]
+        return [Version(*entry) for entry in self._contents()["versions"]]
 
-    def _publish(self, versions: list[Version]) -> None:
-        Note(self.folder / "_versions").set(versions)
+    def _publish(self, versions: list[Version], progress: int | None = None) -> None:
+        reached = self.progress() if progress is None else progress
+        Note(self.folder / "_versions").set({"versions": versions, "progress": reached})
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         """Exactly the table's columns; those that `rows` lacks are null."""

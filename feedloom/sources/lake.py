@@ -10,7 +10,6 @@ replaces what an earlier try left behind.
 
 from __future__ import annotations
 
-import time
 from collections.abc import Sequence
 from functools import partial
 
@@ -31,10 +30,6 @@ FROM_INPUTS = "inputs"
 ESSENTIAL_INPUTS = ("feed_sources", "ingest_runs")
 
 
-def clock_micros() -> int:
-    return time.time_ns() // 1000
-
-
 def _folders_in(rows: DataFrame, column: str) -> list[str]:
     """The folders that a column names. Their number grows with the passes of a stage, not with its rows."""
     return [row[0] for row in rows.select(column).dropna().distinct().collect()]
@@ -149,6 +144,15 @@ class Lake(Tables):
         keys = manifests.select(*(F.col(name).alias(f"_{name}") for name in RUN), "load_id")
         return self.record_files.read(load_ids).join(keys, keys.columns, "left_semi")
 
+    def find_records(self, source: str, run_id: str) -> DataFrame:
+        """The stored rows of one run. Its manifest names the folder, and statistics skip the other runs."""
+        of_run = self.manifest_table.written().where((F.col("source") == source) & (F.col("run_id") == run_id))
+        manifest = of_run.first()
+        if manifest is None:
+            return self.record_files.read([])
+        stored = self.record_files.read([manifest.load_id]).where(F.col("ingestion_date") == manifest.ingestion_date)
+        return stored.where((F.col("_source") == source) & (F.col("_run_id") == run_id))
+
     def unused_folders(self) -> list[str]:
         """The folders that nothing in the lake names any more. They can be deleted while no job is running."""
         batches = _folders_in(self.handoff_table.written(), "batch")
@@ -160,14 +164,6 @@ class Lake(Tables):
             *(path for table in tables for path in table.unused_folders()),
         ]
 
-    def last_commit_micros(self) -> int:
-        """When the last run was committed, in microseconds since 1970; 0 if none was."""
-        return self.manifests.agg(F.unix_micros(F.max("committed_at"))).first()[0] or 0
-
-    def now_micros(self) -> int:
-        """The time for what happens next, which a slow clock cannot place before the last commit."""
-        return max(clock_micros(), self.last_commit_micros() + 1)
-
 
 def open_tables(spark: SparkSession, folder: str) -> Tables:
     """The tables in a folder, be it a lake or a folder of input tables."""

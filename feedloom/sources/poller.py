@@ -25,7 +25,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from feedloom import __version__
-from feedloom.functions.http import MAX_WAIT_SECONDS, TRANSIENT_STATUSES
+from feedloom.functions.http import MAX_WAIT_SECONDS, SERVER_ERRORS, TRANSIENT_CLIENT_ERRORS
 from feedloom.model import RUN_ORDER
 from feedloom.sources.schemas import INPUT_TABLES
 
@@ -33,6 +33,7 @@ MAX_ATTEMPTS = 3
 FIRST_BACKOFF_SECONDS = 2
 TIMEOUT_SECONDS = 90
 PAGE_SIZE = 20
+WORTH_RETRYING = {None, 429, *TRANSIENT_CLIENT_ERRORS, *SERVER_ERRORS}
 
 # Status, headers as received, and body.
 Response = tuple[int, list[tuple[str, str]], bytes]
@@ -109,7 +110,7 @@ class _Board:
             yield {**logged, "attempt": plan["earlier_attempts"] + number}
             now = self.network.now()
             pause = _requested_pause(logged["headers"], now) if logged["status"] == 429 else 0
-            if logged["status"] not in (None, 429, *TRANSIENT_STATUSES) or pause > MAX_WAIT_SECONDS:
+            if logged["status"] not in WORTH_RETRYING or pause > MAX_WAIT_SECONDS:
                 return
             backoff = FIRST_BACKOFF_SECONDS * 2 ** (number - 1) * random.uniform(0.5, 1)
             self.quiet_until = max(self.quiet_until, now + max(pause, backoff))

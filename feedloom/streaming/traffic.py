@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedloom.functions.http import is_server_error
 from feedloom.functions.times import period_number
 from feedloom.model import ATTEMPT
 from feedloom.operators.traffic import body_hash, body_size
@@ -27,7 +28,7 @@ def http_health(fetch_log: DataFrame, folder: Folder, copies_within: str | None
         .agg(
             F.count("*").alias("attempts"),
             F.count_if(status == 429).alias("rate_limited"),
-            F.count_if(status.between(500, 599)).alias("server_errors"),
+            F.count_if(is_server_error(status)).alias("server_errors"),
             F.count_if(status.isNull()).alias("no_response"),
             F.sum("bytes").alias("bytes_received"),
             F.max("elapsed_ms").alias("max_elapsed_ms"),

@@ -138,14 +138,24 @@ def test_record_files_are_plain_zstd_parquet_with_the_providers_columns(ingested
     assert pq.ParquetFile(files[0]).metadata.row_group(0).column(0).compression == "ZSTD"
 
 
+def test_one_run_is_found_by_its_date_folder_and_by_statistics(ingested, capsys):
+    found = ingested.find_records("good", "r3")
+    assert_same_rows(found.select("id"), [(4,), (5,)])
+    found.explain("formatted")
+    plan = capsys.readouterr().out
+    assert f"= {day(3).date()})" in plan.partition("PartitionFilters")[2].partition("\n")[0]
+    assert "EqualTo(_source,good), EqualTo(_run_id,r3)" in plan
+    assert ingested.find_records("down", "r1").isEmpty()
+
+
 def test_passes_that_die_one_stage_later_each_time_end_like_one_that_did_not(make_lake, ingested, monkeypatch):
     lake, publish = make_lake(**BACKLOG), KeyedTable._publish
     fatal_tables = ["extractions", "manifests", "source_states", "stage_events"]
 
-    def dying_publish(self, versions):
+    def dying_publish(self, *contents):
         if fatal_tables and self.folder.path.endswith(fatal_tables[0]):
             raise InterruptedError(fatal_tables.pop(0))
-        publish(self, versions)
+        publish(self, *contents)
 
     monkeypatch.setattr(KeyedTable, "_publish", dying_publish)
     while fatal_tables:

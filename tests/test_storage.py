@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import json
 from pathlib import Path
 
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from feedloom.jobs import upkeep
 from feedloom.jobs.publish import import_records, publish
 from feedloom.sources import keyed_table, record_files
+from feedloom.sources.archive import read_run_folders
 from feedloom.sources.keyed_table import KeyedTable
 from feedloom.sources.lake import Lake
 from feedloom.sources.record_files import as_job_records
@@ -165,3 +167,16 @@ def test_metrics_merge_field_by_field_whatever_order_events_come_in(spark, odd_d
         upkeep.merge_metrics(table, batch)
     stored = {(row.source, row.run_id): json.loads(row.metrics) for row in table.read().collect()}
     assert stored == {run: merged for run, log in Data(odd_dir).events.items() if (merged := merged_patches(log))}
+
+
+def test_an_archive_with_a_folder_per_run_reads_as_archived_responses(folder):
+    body = '{"jobs": [{"title": "one\u2028line\x85"}]}'
+    response = {"status": 200, "fetched_at": day(0).isoformat(), "headers": {"etag": "v1"}}
+    line = {"seq": 1, "request": {"url": "u"}, "response": response, "body_encoding": "utf-8", "body": body}
+    run_folder = Path(folder.path) / "my board+" / "ingestion_date=2026-09-01" / "run_id=007"
+    run_folder.mkdir(parents=True)
+    (run_folder / "lines.jsonl.gz").write_bytes(gzip.compress(f"\n{json.dumps(line, ensure_ascii=False)}\n\n".encode()))
+    assert_same_rows(
+        read_run_folders(folder).select("source", "ingestion_date", "run_id", "fetched_at", "headers", "body"),
+        [("my board+", day(0).date(), "007", day(0), [("etag", "v1")], body)],
+    )
