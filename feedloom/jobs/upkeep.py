@@ -42,12 +42,6 @@ def postings_table(folder: Folder) -> KeyedTable:
     return KeyedTable(folder, POSTING, CURRENT_POSTINGS, precedence=FETCH_ORDER)
 
 
-def latest_of_commits(records: DataFrame, manifests: DataFrame) -> DataFrame:
-    """The latest sighting of each posting in some commits, with the time its run committed."""
-    committed_at = F.max_by("committed_at", F.struct(*FETCH_ORDER)).alias("committed_at")
-    return postings.latest_sightings(records, manifests, committed_at)
-
-
 def merge_postings(
     table: KeyedTable, records: DataFrame, manifests: DataFrame, up_to: Column | None = None
 ) -> DataFrame:
@@ -56,8 +50,8 @@ def merge_postings(
     Returns what that did to each of their postings. Merging a batch twice leaves the same table.
     """
     commits = _unmerged(table, manifests if up_to is None else manifests.where(F.col("committed_at") <= up_to))
-    batch = checkpoint(postings.merge_actions(table.read(), latest_of_commits(records, commits)))
-    newer = postings.with_record_json(batch.where(F.col("merge_action") != "stale"), records)
+    batch = checkpoint(postings.merge_actions(table.read(), postings.latest_of_commits(records, commits)))
+    newer = postings.with_batch_json(batch.where(F.col("merge_action") != "stale"), records)
     table.upsert(newer, progress=inventory.last_commit_micros(commits))
     return batch.select(*POSTING, "merge_action")
 

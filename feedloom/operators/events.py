@@ -32,6 +32,7 @@ NESTED_METRICS = ["http_status_counts", "warnings", "validation", "error"]
 
 
 def error_text() -> Column:
+    """An event's error message, cut to a length that a state row can hold."""
     return F.substring(F.coalesce("error_message", F.lit(NO_MESSAGE)), 1, MAX_MESSAGE_LENGTH)
 
 
@@ -45,6 +46,7 @@ def _place() -> Column:
 
 
 def with_patch_fields(events: DataFrame) -> DataFrame:
+    """Add `patch_fields`, the parsed form of each event's patch."""
     return with_computed(spread(events), "patch_fields", json_fields("patch"))
 
 

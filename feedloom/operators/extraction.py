@@ -176,17 +176,18 @@ def sweep_selection(runs: DataFrame) -> DataFrame:
 
 def feed_changes(fetch_log: DataFrame, sources: DataFrame, states: DataFrame) -> DataFrame:
     """For every run of an RSS source, how each feed's body compares with the stored hash."""
-    log = fetch_log.join(sources.where(F.col("kind") == "rss"), "source", "left_semi")
+    boards = sources.where(F.col("kind") == "rss")
     current = (
-        traffic.answers(log, "status", "feed", traffic.body_hash().alias("body_sha256"))
+        traffic.answers(fetch_log, "status", "feed", traffic.body_hash().alias("body_sha256"))
+        .join(boards, "source", "left_semi")
         .where((F.col("status") == 200) & F.col("feed").isNotNull())
         .groupBy(*RUN, "feed")
         .agg(F.max_by("body_sha256", "seq").alias("current_sha256"))
     )
     stored = (
-        log.select(*RUN)
+        fetch_log.select(*RUN)
         .distinct()
-        .join(states, "source")
+        .join(states.join(boards, "source", "left_semi"), "source")
         .select(*RUN, F.explode(read_state("incremental")["feed_sha256"]).alias("feed", "stored_sha256"))
     )
     status = (

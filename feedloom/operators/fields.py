@@ -1,4 +1,7 @@
-"""The fields that boards send: which there are, what types they have and how both drift."""
+"""The fields that boards send: which there are, what types they have and how both drift.
+
+Records are profiled where they are read, and uncommitted runs are dropped from the much smaller profile.
+"""
 
 from __future__ import annotations
 
@@ -11,7 +14,7 @@ from feedloom.functions.json_text import field_text
 from feedloom.functions.json_values import as_string, json_type
 from feedloom.model import RECORD, RUN
 from feedloom.operators.history import run_pairs
-from feedloom.operators.inventory import with_fields
+from feedloom.operators.inventory import committed, with_fields
 
 
 def profile(records: DataFrame) -> DataFrame:
@@ -43,10 +46,11 @@ def _json_types() -> Column:
     return F.array_sort(F.array_distinct(F.array_compact(F.transform("types", json_type))))
 
 
-def discover(records: DataFrame) -> DataFrame:
-    """Each run's fields, numbered in the order they first appear, with how often they are filled."""
+def discover(records: DataFrame, manifests: DataFrame) -> DataFrame:
+    """Each committed run's fields, numbered in the order they first appear, with how often they are filled."""
     ordinal = F.row_number().over(Window.partitionBy(*RUN).orderBy("first_seen"))
-    return profile(records).select(*RUN, "field_name", ordinal.alias("ordinal"), "present", "filled")
+    fields = committed(profile(records), manifests)
+    return fields.select(*RUN, "field_name", ordinal.alias("ordinal"), "present", "filled")
 
 
 def infer_types(records: DataFrame) -> DataFrame:
@@ -61,9 +65,9 @@ def run_columns(records: DataFrame) -> DataFrame:
     return infer_types(records).groupBy(*RUN).agg(in_order.alias("columns"))
 
 
-def mixed_values(records: DataFrame) -> DataFrame:
-    """Every value of a field that has several JSON types within a run, as text that loses nothing."""
-    mixed = profile(records).where(F.size(_json_types()) > 1)
+def mixed_values(records: DataFrame, manifests: DataFrame) -> DataFrame:
+    """Every value of a field that has several JSON types within a committed run, as text that loses nothing."""
+    mixed = committed(profile(records), manifests).where(F.size(_json_types()) > 1)
     per_run = mixed.groupBy(*RUN).agg(F.collect_list("field_name").alias("mixed"))
     name, value = F.col("field_name"), F.col("value")
     wanted = F.map_filter("fields", lambda key, member: F.array_contains("mixed", key) & ~F.is_variant_null(member))
@@ -75,8 +79,8 @@ def mixed_values(records: DataFrame) -> DataFrame:
     )
 
 
-def drift(records: DataFrame, ingest_runs: DataFrame) -> DataFrame:
-    """The fields that were added, removed or retyped between each run of a source and the one before."""
+def drift(records: DataFrame, manifests: DataFrame, ingest_runs: DataFrame) -> DataFrame:
+    """The fields that were added, removed or retyped between consecutive committed runs of a source."""
     old, new, is_later = F.col("old_types"), F.col("new_types"), F.col("run_id") == F.col("later_run_id")
     change = (
         F.when(old.isNull(), "added")
@@ -86,7 +90,7 @@ def drift(records: DataFrame, ingest_runs: DataFrame) -> DataFrame:
     return (
         profile(records)
         .select(*RUN, "field_name", _json_types().alias("types"))
-        .join(run_pairs(records, ingest_runs), RUN)
+        .join(run_pairs(records, manifests, ingest_runs), RUN)
         .groupBy("source", "later_run_id", "field_name", "previous_run_id")
         .agg(
             F.max(F.when(~is_later, F.col("types"))).alias("old_types"),

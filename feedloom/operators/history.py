@@ -14,12 +14,18 @@ from feedloom.operators.postings import COMPLETE_SNAPSHOT_KINDS, with_record_jso
 from feedloom.operators.skew import minute_of, with_max_before, with_sum_before
 
 
-def run_pairs(records: DataFrame, ingest_runs: DataFrame) -> DataFrame:
-    """Each two consecutive runs of a source that have rows, as `previous_run_id` and `later_run_id`.
+def _loaded_runs(records: DataFrame, manifests: DataFrame, ingest_runs: DataFrame) -> DataFrame:
+    """The committed runs that have rows, with their `run_after`."""
+    runs = committed(records.select(*RUN).distinct(), manifests)
+    return runs.join(ingest_runs.select("run_id", "run_after"), "run_id")
+
+
+def run_pairs(records: DataFrame, manifests: DataFrame, ingest_runs: DataFrame) -> DataFrame:
+    """Each two consecutive loaded runs of a source, as `previous_run_id` and `later_run_id`.
 
     A pair comes twice, with each of its runs as `run_id`, so that one join brings it the rows of both.
     """
-    runs = records.select(*RUN).distinct().join(ingest_runs.select("run_id", "run_after"), "run_id")
+    runs = _loaded_runs(records, manifests, ingest_runs)
     return (
         with_max_before(runs, "previous", F.struct(*RUN_ORDER), ["source"], RUN_ORDER, minute_of("run_after"))
         .dropna(subset="previous")
@@ -34,8 +40,7 @@ def snapshot_changes(records: DataFrame, manifests: DataFrame, sources: DataFram
     An array feed shows only its newest jobs, so one that disappears has merely left the window.
     """
     boards = sources.where(F.col("ingest_mode") == "snapshot").select("source", "kind")
-    runs = records.select(*RUN).distinct().join(boards, "source", "left_semi")
-    pairs = run_pairs(committed(runs, manifests), ingest_runs).join(boards, "source")
+    pairs = run_pairs(records, manifests.join(boards, "source", "left_semi"), ingest_runs).join(boards, "source")
     is_later = F.col("run_id") == F.col("later_run_id")
     change = F.when(F.col("in_later"), "added").when(F.col("kind") == "array", "left_window").otherwise("removed")
     return (
@@ -55,9 +60,8 @@ def lifetimes(records: DataFrame, manifests: DataFrame, sources: DataFrame, inge
     `removed_at` is the time of the first snapshot after its last listing; null while it is listed.
     """
     boards = sources.where(F.col("kind").isin(*COMPLETE_SNAPSHOT_KINDS))
-    runs = committed(records.select(*RUN).distinct(), manifests.join(boards, "source", "left_semi"))
-    dated = runs.join(ingest_runs.select("run_id", "run_after"), "run_id")
-    snapshots = checkpoint(with_sum_before(dated, "number", F.lit(1), ["source"], RUN_ORDER, minute_of("run_after")))
+    runs = _loaded_runs(records, manifests.join(boards, "source", "left_semi"), ingest_runs)
+    snapshots = checkpoint(with_sum_before(runs, "number", F.lit(1), ["source"], RUN_ORDER, minute_of("run_after")))
     number = F.col("number")
     following = snapshots.select("source", (number - 1).alias("last"), F.col("run_after").alias("removed_at"))
     return (

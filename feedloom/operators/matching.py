@@ -167,21 +167,25 @@ def _short_pairs(titles: DataFrame) -> DataFrame:
 
 
 def _long_pairs(titles: DataFrame) -> DataFrame:
-    """Candidates among titles with too many subsets: those that share one of their rarest words.
+    """Candidates among titles with too many subsets: those that share two of their rarest words.
 
-    With words ordered alike, two similar titles always do (prefix filtering, Chaudhuri et al., 2006).
+    With words ordered alike, two similar titles always do (prefix filtering as extended by Wang et al.,
+    2012). Asking for two keeps the candidates few even where no single word is rare.
     """
     long_enough = titles.where(F.size("words") >= ceil((SHORT_TITLE_WORDS + 1) * MIN_SIMILARITY))
     words = long_enough.select(*OPENING, F.explode("words").alias("word"))
     size = F.size("ranked")
-    prefixes = (
+    prefixes = checkpoint(
         with_group_summary(words, ["company_key", "word"], ["title_key"], F.count("*").alias("uses"))
         .groupBy(*OPENING)
         .agg(F.sort_array(F.collect_list(F.struct("uses", "word")))["word"].alias("ranked"))
-        .withColumn("word", F.explode(F.slice("ranked", 1, size - F.ceil(size * float(MIN_SIMILARITY)) + 1)))
+        .withColumn("rarest", F.slice("ranked", 1, size - F.ceil(size * float(MIN_SIMILARITY)) + 2))
+        .select(*OPENING, "rarest", (size > SHORT_TITLE_WORDS).alias("is_long"))
     )
-    long, short = prefixes.where(size > SHORT_TITLE_WORDS), prefixes.where(size <= SHORT_TITLE_WORDS)
-    return _pairs(long, prefixes, ["word"]).union(_pairs(short, long, ["word"]))
+    firsts = prefixes.select("*", F.posexplode("rarest").alias("place", "first"))
+    marked = firsts.withColumn("second", F.explode(F.slice("rarest", F.col("place") + 2, F.size("rarest"))))
+    long, short = marked.where("is_long"), marked.where(~F.col("is_long"))
+    return _pairs(long, marked, ["first", "second"]).union(_pairs(short, long, ["first", "second"]))
 
 
 def similar_title_pairs(openings: DataFrame) -> DataFrame:

@@ -70,10 +70,12 @@ def configured(setting: str) -> Column:
 
 
 def published_at() -> Column:
+    """The publish time of a row of `current`."""
     return json_time(configured("published_field")).alias("published_at")
 
 
 def expires_at() -> Column:
+    """The expiry time of a row of `current`; null if its board states none."""
     return json_time(configured("expiry_field")).alias("expires_at")
 
 
@@ -170,6 +172,19 @@ def split_headlines(postings: DataFrame) -> DataFrame:
     return _with_raw_title(postings).withColumns({"company": headline_company(raw), "title": headline_title(raw)})
 
 
+def latest_of_commits(records: DataFrame, manifests: DataFrame) -> DataFrame:
+    """The `latest_sightings` in some commits, with the row's `ingestion_date` and when its run committed."""
+    facts = [F.max_by(name, F.struct(*FETCH_ORDER)).alias(name) for name in ("ingestion_date", "committed_at")]
+    return latest_sightings(records, manifests.select(*RUN, "committed_at"), *facts)
+
+
+def with_batch_json(batch: DataFrame, records: DataFrame) -> DataFrame:
+    """Fetch the text for a checkpoint of `latest_of_commits`, reading only its days and moving only its runs."""
+    runs = with_known_size(batch.select(*RUN, "ingestion_date").distinct())
+    days = [row.ingestion_date for row in runs.select("ingestion_date").distinct().collect()]
+    return with_record_json(batch, records.where(F.col("ingestion_date").isin(days)).join(runs, RUN, "left_semi"))
+
+
 def merge_actions(target: DataFrame, batch: DataFrame) -> DataFrame:
     """Add to a batch of `latest_sightings` what each does to a table of current postings.
 

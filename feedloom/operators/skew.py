@@ -37,6 +37,7 @@ def _over_earlier_rows(
     value: Column,
     combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
+    """Aggregate within each block by a window, and `combine` that with the total of the blocks before."""
     earlier = (Window.unboundedPreceding, -1)
     in_block = Window.partitionBy(*keys, "_block").orderBy(*order).rowsBetween(*earlier)
     across_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(*earlier)

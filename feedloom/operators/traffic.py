@@ -28,10 +28,12 @@ def answers(attempts: DataFrame, *columns: Column | str) -> DataFrame:
 
 
 def body_size() -> Column:
+    """The bytes in an attempt's body; a missing body is empty."""
     return F.zeroifnull(F.octet_length("body")).cast("bigint")
 
 
 def body_hash() -> Column:
+    """The SHA-256 of an attempt's body; a missing body is empty."""
     return F.sha2(http.body_or_empty("body"), 256)
 
 

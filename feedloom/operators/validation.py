@@ -100,6 +100,7 @@ def reconcile(archived: DataFrame, extractions: DataFrame, manifests: DataFrame)
 
 
 def _missing_messages(pages: DataFrame) -> DataFrame:
+    """Per run, a message for the job id and each required field that is ever missing, as errors or warnings."""
     missing, records = F.col("missing"), F.col("records")
     percent = missing * 100 / records
     message = F.format_string("%s missing on %d/%d records (%.1f%%)", "label", missing, records, percent)
@@ -118,6 +119,7 @@ def _missing_messages(pages: DataFrame) -> DataFrame:
 
 
 def _measure_runs(handoffs: DataFrame, responses: DataFrame) -> DataFrame:
+    """Per run with responses, all that a verdict rests on, from one pass over the bodies."""
     labels = F.transform(_required_names(), lambda name: F.format_string("required field '%s'", name))
     pages = checkpoint(
         parse_archived(responses).select(

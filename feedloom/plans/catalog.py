@@ -11,6 +11,7 @@ from feedloom.plans import archive, ingestion, lake, operations, postings, strea
 
 
 def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every public function of the modules in this package that hold queries."""
     return {
         name: function
         for module in (ingestion, archive, traffic, lake, operations, postings, streams)

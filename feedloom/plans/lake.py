@@ -27,11 +27,6 @@ SOURCE_OVERVIEW = """
 """
 
 
-def _committed(spark: SparkSession, data_dir: str) -> DataFrame:
-    tables = open_tables(spark, data_dir)
-    return inventory.committed(tables.job_records, tables.manifests)
-
-
 def publish_lake_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the tables as a lake, register its SQL views and count the rows of each."""
     lake = scratch_lake(spark, data_dir, document_format="json")
@@ -67,7 +62,8 @@ def clear_uncommitted_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def committed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metadata of every record whose run is committed."""
-    return _committed(spark, data_dir).select(*METADATA_COLUMNS)
+    tables = open_tables(spark, data_dir)
+    return inventory.committed(tables.job_records, tables.manifests).select(*METADATA_COLUMNS)
 
 
 def records_per_source(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,26 +148,32 @@ def approx_new_vs_seen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct jobs per day, per trailing week and to date, estimated from stored daily sketches."""
-    sketches = novelty.daily_sketches(_committed(spark, data_dir))
+    tables = open_tables(spark, data_dir)
+    sketches = novelty.daily_sketches(inventory.committed(tables.job_records, tables.manifests))
     stored = scratch_table(sketches, "daily-sketches", ["source", "ingestion_date"]).replace(sketches)
     return novelty.distinct_job_estimates(stored)
 
 
 def field_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's provider fields in first-seen order, with how often they are filled."""
-    return fields.discover(_committed(spark, data_dir))
+    tables = open_tables(spark, data_dir)
+    return fields.discover(tables.job_records, tables.manifests)
 
 
 def column_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column type of every field in every run; json_text where its values cannot share one."""
-    return fields.infer_types(_committed(spark, data_dir)).select(*RUN, "field_name", "column_type")
+    tables = open_tables(spark, data_dir)
+    types = fields.infer_types(tables.job_records).select(*RUN, "field_name", "column_type")
+    return inventory.committed(types, tables.manifests)
 
 
 def mixed_type_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values of fields with several types in one run, as text."""
-    return fields.mixed_values(_committed(spark, data_dir))
+    tables = open_tables(spark, data_dir)
+    return fields.mixed_values(tables.job_records, tables.manifests)
 
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fields that a board added, dropped or retyped from one run to the next."""
-    return fields.drift(_committed(spark, data_dir), open_tables(spark, data_dir).ingest_runs)
+    tables = open_tables(spark, data_dir)
+    return fields.drift(tables.job_records, tables.manifests, tables.ingest_runs)

@@ -24,7 +24,8 @@ DEFAULT_SETTINGS = {
     # A row may hold a whole response.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # One ingestion builds thousands of expressions and compiles hundreds of classes.
+    # One ingestion builds thousands of expressions, and describes and compiles hundreds of plans.
+    "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "4000",
     # Streams keep a key per job or event, which is too much for the heap.

@@ -27,6 +27,8 @@ FOLD_WIDTH = 8
 
 
 class Version(NamedTuple):
+    """A folder of a table, and how many times its rows have been folded."""
+
     number: int
     generation: int
 

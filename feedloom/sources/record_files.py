@@ -41,6 +41,8 @@ MAX_TYPES_PER_FIELD = 64
 
 
 class StoredColumn(NamedTuple):
+    """The column that holds a provider's field in the runs where it has one type."""
+
     name: str
     field_name: str
     stored_type: str
@@ -86,6 +88,8 @@ def _field_types(manifests: DataFrame, columns: Sequence[StoredColumn]) -> list[
 
 
 class RecordFiles:
+    """Writes and reads the loads in a folder. Which of their rows are committed is the lake's business."""
+
     def __init__(self, folder: Folder) -> None:
         self.folder = folder
         self._column_list = Note(folder / "_columns")

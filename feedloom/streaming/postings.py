@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.jobs.upkeep import latest_of_commits, postings_table
+from feedloom.execution import checkpoint
+from feedloom.jobs.upkeep import postings_table
 from feedloom.model import POSTING
 from feedloom.operators.inventory import committed
-from feedloom.operators.postings import with_record_json
+from feedloom.operators.postings import latest_of_commits, with_batch_json
 from feedloom.sources.keyed_table import table_like
 from feedloom.sources.storage import Folder
 from feedloom.sources.tables import Tables
@@ -39,6 +40,6 @@ def latest_postings(manifests: DataFrame, tables: Tables, folder: Folder) -> Liv
 
     def on_batch(commits: DataFrame, _: int) -> None:
         records = tables.job_records
-        table.upsert(with_record_json(latest_of_commits(records, commits), records))
+        table.upsert(with_batch_json(checkpoint(latest_of_commits(records, commits)), records))
 
     return LiveJob(manifests.select("source", "run_id", "committed_at"), on_batch, table.read, folder / "_stream")

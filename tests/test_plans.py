@@ -7,8 +7,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from feedloom.execution import for_hot_keys, spread, with_known_size
+from feedloom.execution import checkpoint, for_hot_keys, spread, with_known_size
+from feedloom.operators.postings import latest_of_commits, with_batch_json
 from feedloom.plans import archive, lake, postings, traffic
+from feedloom.sources.tables import Tables
+
+SHUFFLED_COLUMNS = r"Exchange\nInput.*: (.*)\nArguments: hashpartitioning"
 
 
 @pytest.fixture
@@ -40,11 +44,21 @@ def test_questions_about_ids_read_no_record_text(spark, sample_dir, plan_of, que
 
 @pytest.mark.parametrize("query", [traffic.http_run_stats, traffic.request_outcomes, traffic.classify_responses])
 def test_bodies_are_not_shuffled_to_be_grouped(spark, sample_dir, plan_of, query):
-    shuffled = re.findall(r"Exchange\nInput.*: (.*)\nArguments: hashpartitioning", plan_of(query(spark, sample_dir)))
+    shuffled = re.findall(SHUFFLED_COLUMNS, plan_of(query(spark, sample_dir)))
     assert shuffled
     assert not any("body#" in columns for columns in shuffled)
 
 
+@pytest.mark.parametrize("query", [lake.field_discovery, lake.column_type_inference, lake.schema_drift])
+def test_fields_are_profiled_without_moving_text_even_if_nothing_is_broadcast(
+    spark, sample_dir, plan_of, settings, query
+):
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    shuffled = re.findall(SHUFFLED_COLUMNS, plan_of(query(spark, sample_dir)))
+    assert shuffled
+    assert not any("record_json#" in columns for columns in shuffled)
+
+
 def test_json_pages_are_parsed_once_and_in_the_jvm(spark, sample_dir, plan_of):
     plan = plan_of(archive.parse_cursor_pages(spark, sample_dir))
     assert plan.count("parseJson") == 1
@@ -62,6 +76,14 @@ def test_record_text_is_streamed_and_the_newest_are_picked_before_the_shuffle(sp
     assert "row_number(), 20, Partial" in plan
 
 
+def test_a_batch_of_commits_reads_the_text_of_its_own_days_only(spark, sample_dir, plan_of):
+    tables = Tables(spark, sample_dir)
+    batch = checkpoint(latest_of_commits(tables.job_records, tables.manifests.where(F.day("ingestion_date") == 2)))
+    plan = plan_of(with_batch_json(batch, tables.job_records))
+    assert re.search(r"PushedFilters: .*(In|EqualTo)\(ingestion_date.*\nReadSchema: .*record_json", plan)
+    assert "BroadcastHashJoin LeftSemi" in plan
+
+
 def test_a_stored_side_is_broadcast_only_within_the_threshold(spark, plan_of, settings):
     bulky, runs = spark.range(10**9), with_known_size(spark.range(1000).join(spark.range(10**7), "id"))
     assert "BroadcastHashJoin" in plan_of(bulky.join(runs, "id"))
