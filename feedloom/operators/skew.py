@@ -19,7 +19,8 @@ from feedloom.model import RUN
 
 SALTS = 1024
 REQUESTS_PER_BLOCK = 4096
-FOLD_CHUNK = 8192
+FOLD_CHUNK = 32_768
+FOLD_STRIDE = 128
 
 
 def minute_of(time: Column | str) -> Column:
@@ -96,6 +97,22 @@ def with_group_summary(rows: DataFrame, keys: Sequence[str], member: Sequence[st
     return salted.join(summaries, [*keys, "_salt"]).drop("_salt")
 
 
+def _states_along(chain: Column, first: Column, step: Callable[[Column, Column], Column]) -> Column:
+    """`first`, and then the state after each row of a list.
+
+    Spark copies a fold's whole result at every step, so the list is taken in strides of short folds.
+    """
+
+    def add_next(states: Column, row: Column) -> Column:
+        return F.concat(states, F.array(step(row, F.element_at(states, -1))))
+
+    def add_stride(states: Column, start: Column) -> Column:
+        reached = F.aggregate(F.slice(chain, start, FOLD_STRIDE), F.slice(states, -1, 1), add_next)
+        return F.concat(states, F.slice(reached, 2, FOLD_STRIDE))
+
+    return F.aggregate(F.sequence(F.lit(1), F.size(chain), F.lit(FOLD_STRIDE)), F.array(first), add_stride)
+
+
 def carry_state(
     rows: DataFrame,
     key: str,
@@ -123,9 +140,7 @@ def carry_state(
     chain = F.array_sort(
         F.collect_list(F.struct("_offset", *members)), lambda a, b: (a["_offset"] - b["_offset"]).cast("int")
     )
-    states = F.aggregate(
-        "chain", F.array("state"), lambda met, row: F.concat(met, F.array(step(row, F.element_at(met, -1))))
-    )
+    states = _states_along(F.col("chain"), F.col("state"), step)
     waves: list[DataFrame] = []
     for number in range(last_wave + 1):
         wave = placed.where(F.col("_wave") == number)

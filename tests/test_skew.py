@@ -52,6 +52,13 @@ def test_state_is_carried_from_wave_to_wave(spark, chunk):
     assert_same_rows(met.select("key", "place", "state"), [(key, place, states[place]) for key, place in chains])
 
 
+def test_a_long_chain_meets_every_state_in_turn(spark):
+    number = F.col("id")
+    chain = spark.range(70_000).withColumns({"key": F.lit("a"), "at": F.timestamp_seconds(number), "state": number * 0})
+    met = skew.carry_state(chain, "key", ["at"], lambda row, state: state + row["id"])
+    assert met.where(F.col("state") * 2 == number * (number - 1)).count() == met.count() == 70_000
+
+
 def test_components_follow_long_chains_and_large_stars(spark):
     chain = random.Random(5).sample(range(1000, 1300), 300)
     star = [(9000, leaf) for leaf in range(5000, 7000)]
