@@ -49,7 +49,7 @@ def http_get(url: str, headers: Mapping[str, str]) -> Response:
     except error.HTTPError as refusal:
         answer = refusal
     with answer:
-        return answer.status, answer.headers.items(), answer.read()
+        return answer.status, list(answer.headers.items()), answer.read()
 
 
 @dataclass(frozen=True)

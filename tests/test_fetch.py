@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import io
+from urllib.error import HTTPError
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -119,6 +122,15 @@ def test_a_failed_extraction_is_fetched_once_more_and_the_new_answer_counts(spar
     assert fetch(lake, network()).isEmpty()
 
 
+def test_an_error_status_is_a_response_and_not_a_failure(monkeypatch):
+    def refuse(request, timeout):
+        assert request.get_header("If-none-match") == "v1"
+        raise HTTPError(request.full_url, 429, "Too Many Requests", {"Retry-After": "5"}, io.BytesIO(b"wait"))
+
+    monkeypatch.setattr("urllib.request.urlopen", refuse)
+    assert http_get("https://board.example/", {"If-None-Match": "v1"}) == (429, [("Retry-After", "5")], b"wait")
+
+
 def test_only_web_addresses_are_opened():
     with pytest.raises(ValueError, match="not a web address"):
         http_get("file:///nowhere", {})
