@@ -7,7 +7,8 @@ import logging
 import tempfile
 import uuid
 from bisect import bisect_left
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from itertools import count
 from typing import Any
@@ -68,12 +69,15 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
+        self.create_bytes(name, text.encode())
+
+    def create_bytes(self, name: str, content: bytes) -> None:
         """Create a small file that appears whole or not at all, and never replaces another."""
         system, path = (self / name)._locate()
         _, draft = (self / f".{name}.{uuid.uuid4().hex}")._locate()
         stream = system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if system.exists(path) or not system.rename(draft, path):
@@ -125,6 +129,17 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
     return folder
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[Folder]:
+    """A new folder in the shared space, made here and removed when the block ends."""
+    folder = scratch_folder(spark, purpose)
+    try:
+        yield folder
+    finally:
+        system, path = folder._locate()
+        system.delete(path, True)
+
+
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """No rows, in a form that lets Spark drop the joins and unions they take part in."""
     return spark.range(0).select(F.inline(F.lit(None).cast(f"array<struct<{schema}>>"))).limit(0)
