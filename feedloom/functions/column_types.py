@@ -15,96 +15,107 @@ from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from feedloom.functions.walking import Walk, finish
+
 # Tasks carry this module with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # A shape is a scalar's name, a list of one shape, or a dict from member names to shapes.
 Shape = str | list | dict
 
+# The type of a column whose values cannot share one: strings as they are, and all else as JSON.
+JSON_TEXT = "json_text"
 TOKEN = re.compile(r"(?:`(?:[^`]|``)*`|\w+):|\w+(?:\(\d+,\d+\))?|>")
-BEYOND_64_BITS = re.compile(r"DECIMAL\((19|[23]\d),0\)")
-NUMBERS = ("bigint", "double", "huge")
-SCALAR_TYPES = {"void": "string", "mixed": "string", "huge": "double"}
+SCALAR_SHAPES = {"variant": "mixed", "decimal": "double", JSON_TEXT: "string"}
+SCALAR_TYPES = {"void": "string", "mixed": "string"}
+# Arrow and Parquet refuse schemas that nest much further, so a deeper column holds its values as JSON.
+SCHEMA_DEPTH = 30
 
 
-def _read(tokens: Iterator[str]) -> Shape:
-    token = next(tokens).upper()
-    if token == "ARRAY":
-        element, _closing = _read(tokens), next(tokens)
+def _read(tokens: Iterator[str]) -> Walk:
+    token = next(tokens).lower().partition("(")[0]
+    if token == "array":
+        element, _closing = (yield _read(tokens)), next(tokens)
         return [element]
-    if token in ("OBJECT", "STRUCT"):
-        labels = (label.removesuffix(":") for label in iter(tokens.__next__, ">"))
-        return {name[1:-1].replace("``", "`") if name[0] == "`" else name: _read(tokens) for name in labels}
-    if token.startswith("DECIMAL"):
-        return "huge" if BEYOND_64_BITS.match(token) else "double"
-    return "mixed" if token == "VARIANT" else token.lower()
+    if token in ("object", "struct"):
+        members = {}
+        while (label := next(tokens)) != ">":
+            members[label[1:-2].replace("``", "`") if label[0] == "`" else label[:-1]] = yield _read(tokens)
+        return members
+    return SCALAR_SHAPES.get(token, token)
 
 
-def _unite(shapes: Iterable[Shape]) -> Shape:
+def _unite(shapes: list[Shape]) -> Walk:
     shapes = [shape for shape in shapes if shape != "void"]
     if not shapes:
         return "void"
     if all(isinstance(shape, list) for shape in shapes):
-        return [_unite(shape[0] for shape in shapes)]
+        return [(yield _unite([shape[0] for shape in shapes]))]
     if all(isinstance(shape, dict) for shape in shapes):
-        names = sorted({name for shape in shapes for name in shape})
-        return {name: _unite(shape[name] for shape in shapes if name in shape) for name in names}
-    if all(shape in NUMBERS for shape in shapes):
-        return max(shapes, key=NUMBERS.index)
-    return shapes[0] if all(shape == shapes[0] for shape in shapes) else "mixed"
+        members = {}
+        for name in sorted({name for shape in shapes for name in shape}):
+            members[name] = yield _unite([shape[name] for shape in shapes if name in shape])
+        return members
+    scalars = {shape if isinstance(shape, str) else "mixed" for shape in shapes}
+    return "double" if scalars == {"bigint", "double"} else scalars.pop() if len(scalars) == 1 else "mixed"
 
 
 def common_shape(type_names: Iterable[str]) -> Shape:
     """The shape that covers several results of `schema_of_variant` or `type_name`."""
-    return _unite(_read(iter(TOKEN.findall(name))) for name in type_names)
+    return finish(_unite([finish(_read(iter(TOKEN.findall(name)))) for name in type_names]))
 
 
-def parts(shape: Shape) -> Iterator[Shape]:
-    """A shape and all the shapes inside it."""
-    yield shape
-    if not isinstance(shape, str):
-        for inner in shape.values() if isinstance(shape, dict) else shape:
-            yield from parts(inner)
+def _levels(shape: Shape) -> Iterator[list[Shape]]:
+    """A shape, then the shapes directly inside it, and so on."""
+    level = [shape]
+    while level:
+        yield level
+        nested = (part.values() if isinstance(part, dict) else part for part in level if not isinstance(part, str))
+        level = [inner for parts in nested for inner in parts]
 
 
-def type_name(shape: Shape, quoted: bool = True) -> str:
-    """The Spark type for a shape. Where values conflict, at whatever depth, it has a string."""
+def _name(shape: Shape, quoted: bool) -> Walk:
     if isinstance(shape, list):
-        return f"array<{type_name(shape[0], quoted)}>"
+        return f"array<{(yield _name(shape[0], quoted))}>"
     if isinstance(shape, dict):
-        names = ["`" + name.replace("`", "``") + "`" if quoted else name for name in shape]
-        members = [f"{name}:{type_name(inner, quoted)}" for name, inner in zip(names, shape.values())]
+        members = []
+        for name, inner in shape.items():
+            label = "`" + name.replace("`", "``") + "`" if quoted else name
+            members.append(f"{label}:{(yield _name(inner, quoted))}")
         return f"struct<{','.join(members)}>"
     return SCALAR_TYPES.get(shape, shape)
 
 
-def fits_parquet(shape: Shape) -> bool:
-    """Parquet has no empty structs, and Spark writes none whose names differ only in case."""
-    objects = [part for part in parts(shape) if isinstance(part, dict)]
-    return all(part and len({name.lower() for name in part} - {""}) == len(part) for part in objects)
+def type_name(shape: Shape, quoted: bool = True) -> str:
+    """The Spark type for a shape. Where values conflict, at whatever depth, it has a string."""
+    return finish(_name(shape, quoted))
+
+
+def fits_schema(shape: Shape) -> bool:
+    """Whether a column can have this shape at all."""
+    return sum(1 for _ in _levels(shape)) <= SCHEMA_DEPTH
 
 
-def _describe(variant_types: tuple[str, ...]) -> tuple[str, str]:
-    try:
-        shape = common_shape(variant_types)
-        lossless = not any(part in ("mixed", "huge") for part in parts(shape))
-        return type_name(shape, quoted=False) if lossless else "json_text", type_name(shape)
-    except RecursionError:
-        return "json_text", "string"
+def fits_parquet(shape: Shape) -> bool:
+    """Parquet has no empty structs, and Spark reads none whose names differ only in case."""
+    objects = [part for level in _levels(shape) for part in level if isinstance(part, dict)]
+    is_named = (part and len({name.lower() for name in part} - {""}) == len(part) for part in objects)
+    return fits_schema(shape) and all(is_named)
+
 
+def _describe(type_names: tuple[str, ...]) -> tuple[bool, str, str]:
+    shape = common_shape(type_names)
+    return not any("mixed" in level for level in _levels(shape)), type_name(shape, quoted=False), type_name(shape)
 
-def common_type(variant_types: Column | str) -> Column:
-    """A struct of two names for the type that holds a list of value types.
 
-    `column_type` is for reports and is json_text unless every value fits unchanged. `stored_type` is
-    the Spark type to write, which falls back on text only at the place of a conflict.
-    """
+def common_type(type_names: Column | str) -> Column:
+    """The type that holds a list of types: whether it is `lossless`, and its `plain` and its `quoted` name."""
 
-    @F.arrow_udf("struct<column_type:string,stored_type:string>")
+    @F.arrow_udf("struct<lossless:boolean,plain:string,quoted:string>")
     def unite_types(lists: pa.Array) -> pa.Array:
         keys = [tuple(types) for types in lists.to_pylist()]
         known = {key: _describe(key) for key in set(keys)}
-        result = pa.struct([("column_type", pa.string()), ("stored_type", pa.string())])
+        result = pa.struct([("lossless", pa.bool_()), ("plain", pa.string()), ("quoted", pa.string())])
         return pa.array([known[key] for key in keys], result)
 
-    return unite_types(variant_types)
+    return unite_types(type_names)

@@ -9,7 +9,11 @@ from __future__ import annotations
 import hashlib
 import json
 import sys
+from collections.abc import Callable
 from decimal import Decimal
+from functools import reduce
+from json.encoder import encode_basestring
+from operator import getitem
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -17,57 +21,158 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from feedloom.functions.json_values import as_integer
+from feedloom.functions.walking import Walk, finish
 
 # Tasks carry this module with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Spark's JSON parser gives up beyond this many levels, and on a number of more digits.
+PARSER_LIMIT = 1000
+COMPACT, SPACED = (",", ":"), (", ", ": ")
+
 
 def _utf8(text: str) -> bytes:
     """Half a surrogate pair has no UTF-8 form, so it stays the JSON escape that it arrived as."""
     return text.encode("utf-8", "backslashreplace")
 
 
-def _finite(spelling: str) -> float:
-    """JSON has no infinity, so a number beyond the range of doubles becomes the nearest one."""
-    return max(-sys.float_info.max, min(float(spelling), sys.float_info.max))
+def _scalar_json(value: object) -> str:
+    if isinstance(value, str):
+        return encode_basestring(value)
+    return value.decode() if isinstance(value, bytes) else json.dumps(value)
+
+
+def _write(value: list | dict, comma: str, colon: str, sort: bool, with_nulls: bool) -> Walk:
+    if isinstance(value, list):
+        entries = [("", item) for item in value]
+    else:
+        names = (name for name in (sorted(value) if sort else value) if with_nulls or value[name] is not None)
+        entries = [(encode_basestring(name) + colon, value[name]) for name in names]
+    parts = []
+    for label, inner in entries:
+        is_nested = isinstance(inner, list | dict)
+        text = (yield _write(inner, comma, colon, sort, with_nulls)) if is_nested else _scalar_json(inner)
+        parts.append(label + text)
+    return f"[{comma.join(parts)}]" if isinstance(value, list) else f"{{{comma.join(parts)}}}"
+
+
+def write_json(value: object, separators: tuple[str, str], sort: bool = True, with_nulls: bool = True) -> str:
+    """A value of any depth as JSON. Bytes stand for a number with that spelling."""
+    if isinstance(value, list | dict):
+        return finish(_write(value, *separators, sort, with_nulls))
+    return _scalar_json(value)
+
+
+def spaced_json(value: object, with_nulls: bool = True) -> str:
+    """How a value is kept as text: keys sorted, and a space after each comma and colon."""
+    return write_json(value, SPACED, with_nulls=with_nulls)
+
+
+def _refuse(spelling: str) -> None:
+    raise ValueError(f"not JSON that Spark reads: {spelling[:20]}")
+
+
+def _spelling(number: str) -> bytes:
+    return number.encode() if sum(map(str.isdigit, number)) <= PARSER_LIMIT else _refuse(number)
+
+
+def _is_within_limits(text: str) -> bool:
+    """Whether Spark's parser reads a JSON text to its end. Most have too few brackets and digits to be in doubt."""
+    content = text.encode()
+    if len(content) - len(content.translate(None, b"[{0123456789")) <= PARSER_LIMIT:
+        return True
+    level = [json.loads(text, parse_float=_spelling, parse_int=_spelling)]
+    for _ in range(PARSER_LIMIT):
+        inner = (item for value in level for item in (value.values() if isinstance(value, dict) else value))
+        if not (level := [item for item in inner if isinstance(item, list | dict)]):
+            return True
+    return False
+
 
+def object_reader(spelled: bool = False) -> Callable[[str | None], dict]:
+    """Reads texts as `json_fields` does: anything but an object has no fields. `spelled` keeps numbers as bytes."""
+    numbers = {"parse_float": str.encode, "parse_int": str.encode} if spelled else {}
+    decode = json.JSONDecoder(parse_constant=_refuse, **numbers).decode
 
-def record_texts(page_json: Column) -> Column:
-    """For each entry of a list, or of an object's "jobs": its compact JSON and its canonical JSON's SHA-256.
+    def read(text: str | None) -> dict:
+        try:
+            value = decode(text or "")
+            return value if isinstance(value, dict) and _is_within_limits(text) else {}
+        except (ValueError, RecursionError):
+            return {}
 
-    The canonical form has sorted keys, no spacing and only the escapes that JSON requires, so the
-    hash changes with a record's content and with nothing else.
+    return read
+
+
+def record_texts(page_json: Column, path: Column) -> Column:
+    """For each entry of the list under a `path` of names: its compact JSON and its canonical JSON's SHA-256.
+
+    The compact JSON has every number as it was sent. The canonical form has sorted keys, no spacing and only the
+    escapes that JSON requires, so the hash changes with a record's content and with nothing else. A page that
+    cannot be read gives null.
     """
 
     @F.arrow_udf("array<struct<record_json:string,record_sha256:string>>")
-    def split_page(pages: pa.Array) -> pa.Array:
-        compact = {"separators": (",", ":"), "ensure_ascii": False, "check_circular": False}
-        as_sent = json.JSONEncoder(**compact).encode
+    def split_page(pages: pa.Array, paths: pa.Array) -> pa.Array:
+        compact = {"separators": COMPACT, "ensure_ascii": False, "check_circular": False}
+        as_read = json.JSONEncoder(**compact).encode
         canonical = json.JSONEncoder(sort_keys=True, **compact).encode
-        decode = json.JSONDecoder(parse_float=_finite).decode
-
-        def split(page: str) -> list[tuple[bytes, str]]:
-            document = decode(page)
-            return [
-                (_utf8(as_sent(record)), hashlib.sha256(_utf8(canonical(record))).hexdigest())
-                for record in (document if isinstance(document, list) else document["jobs"])
-            ]
+        respelled = []
+
+        def double(spelling: str) -> float:
+            # JSON has no infinity, so the hash takes the nearest double for a number beyond their range.
+            value = max(-sys.float_info.max, min(float(spelling), sys.float_info.max))
+            if repr(value) != spelling:
+                respelled.append(spelling)
+            return value
+
+        def split(page: str, names: list[str]) -> list[tuple[bytes, str]] | None:
+            respelled.clear()
+            try:
+                records = reduce(getitem, names, json.loads(page, parse_float=double))
+                texts = map(as_read, records)
+                if respelled:
+                    spelled = reduce(getitem, names, json.loads(page, parse_float=str.encode))
+                    texts = (write_json(record, COMPACT, sort=False) for record in spelled)
+                hashes = (hashlib.sha256(_utf8(canonical(record))).hexdigest() for record in records)
+                return list(zip(map(_utf8, texts), hashes))
+            except (ValueError, LookupError, TypeError, RecursionError):
+                return None
 
         entry = pa.struct([("record_json", pa.string()), ("record_sha256", pa.string())])
-        return pa.array([page and split(page) for page in pages.to_pylist()], pa.list_(entry))
+        pairs = zip(pages.to_pylist(), paths.to_pylist())
+        return pa.array([split(page, names) if page else None for page, names in pairs], pa.list_(entry))
 
-    return split_page(page_json)
+    return split_page(page_json, path)
 
 
-def _write(value: object, comma: str, colon: str) -> str:
-    if isinstance(value, bytes):
-        return value.decode()
-    if isinstance(value, list):
-        return "[" + comma.join([_write(item, comma, colon) for item in value]) + "]"
-    if isinstance(value, dict):
-        members = [_write(name, comma, colon) + colon + _write(value[name], comma, colon) for name in sorted(value)]
-        return "{" + comma.join(members) + "}"
-    return json.dumps(value, ensure_ascii=False)
+def _has_huge_integer(value: object) -> bool:
+    waiting = [value]
+    while waiting:
+        value = waiting.pop()
+        if isinstance(value, list | dict):
+            waiting += value.values() if isinstance(value, dict) else value
+        elif isinstance(value, int) and not -(2**63) <= value < 2**63:
+            return True
+    return False
+
+
+def fields_beyond_64_bits(document: Column) -> Column:
+    """The top-level names of an object under which, at any depth, a whole number does not fit 64 bits.
+
+    Spark reads such a number as it reads a fraction, so only its spelling tells.
+    """
+
+    @F.arrow_udf("array<string>")
+    def find_huge_integers(documents: pa.Array) -> pa.Array:
+        read = object_reader()
+
+        def names(text: str) -> list[bytes]:
+            return [_utf8(name) for name, value in read(text).items() if _has_huge_integer(value)]
+
+        return pa.array([text and names(text) for text in documents.to_pylist()], pa.list_(pa.string()))
+
+    return find_huge_integers(F.when(document.rlike("[0-9]{19}"), document))
 
 
 def field_text(document: Column, name: Column, value: Column, spaced: bool) -> Column:
@@ -75,13 +180,13 @@ def field_text(document: Column, name: Column, value: Column, spaced: bool) -> C
 
     Only values that Spark would write otherwise are read again from the object's text.
     """
-    separators = (", ", ": ") if spaced else (",", ":")
+    separators = SPACED if spaced else COMPACT
 
     @F.arrow_udf("string")
     def write_field(documents: pa.Array, names: pa.Array) -> pa.Array:
-        decode = json.JSONDecoder(parse_float=str.encode, parse_int=str.encode).decode
+        read = object_reader(spelled=True)
         pairs = zip(documents.to_pylist(), names.to_pylist())
-        texts = [text and _utf8(_write(decode(text).get(key), *separators)) for text, key in pairs]
+        texts = [text and _utf8(write_json(read(text).get(key), separators)) for text, key in pairs]
         return pa.array(texts, pa.string())
 
     # Zero is the one integer with two spellings.

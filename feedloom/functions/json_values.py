@@ -7,6 +7,8 @@ other JSON type: the string "12" is not a number.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,8 +18,9 @@ FIELDS_TYPE = "map<string,variant>"
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # Spark stops reading after the first JSON value and ignores what trails it. So a text is put in a list,
-# before an object with this name, and is sound only if that object turns up in second place.
-END_MARK = "feedloom end of text"
+# before an object with this name, and is sound only if that object turns up in second place. The name is
+# drawn afresh in every process and never stored, so no board can send it.
+END_MARK = secrets.token_hex(12)
 
 
 def _framed(text: Column | str) -> Column:
@@ -71,6 +74,11 @@ def as_fields(value: Column) -> Column:
     return value.try_cast(FIELDS_TYPE)
 
 
+def value_at(value: Column, path: Column) -> Column:
+    """What a list of names leads to through nested objects; null where there is no such thing."""
+    return F.aggregate(path, value, lambda reached, name: field(as_fields(reached), name))
+
+
 def as_strings(value: Column) -> Column:
     """The strings of a list, in order, leaving out its other elements."""
     return F.array_compact(F.transform(as_list(value), as_string))

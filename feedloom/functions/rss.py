@@ -16,9 +16,15 @@ from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from feedloom.functions.json_text import PARSER_LIMIT, spaced_json
+from feedloom.functions.walking import Walk, finish
+
 # Tasks carry this module with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# An element may add two levels of JSON. One this far below its item is kept whole as JSON text, which Spark can read.
+DEEPEST_OBJECT = PARSER_LIMIT // 2 - 5
+
 ELEMENTS_TYPE = (
     "array<struct<record_index:int,field_name:string,occurrence:int,text_value:string,"
     "attributes:array<string>,child_count:int>>"
@@ -47,21 +53,20 @@ def _attributes(element: Element) -> list[tuple[str, str]]:
     return [(name, value) for name, value in element.items() if name.partition(":")[0] != "xmlns"]
 
 
-def _children(parent: Element) -> dict[str, object]:
+def _children(parent: Element, depth: int) -> Walk:
     by_name: dict[str, list[object]] = {}
     for child in parent:
-        by_name.setdefault(child.tag, []).append(_value(child))
+        is_plain = not len(child) and not child.attrib
+        by_name.setdefault(child.tag, []).append(child.text or "" if is_plain else (yield _value(child, depth + 1)))
     return {name: values[0] if len(values) == 1 else values for name, values in by_name.items()}
 
 
-def _value(element: Element) -> object:
+def _value(element: Element, depth: int) -> Walk:
     text = element.text or ""
-    if not len(element) and not element.attrib:
-        return text
-    members = {f"@{name}": value for name, value in _attributes(element)} | _children(element)
+    members = {f"@{name}": value for name, value in _attributes(element)} | (yield _children(element, depth))
     if members and text.strip():
         members["#text"] = text
-    return members or text
+    return spaced_json(members) if members and depth == DEEPEST_OBJECT else members or text
 
 
 def _page(document: str | None) -> str | None:
@@ -71,9 +76,9 @@ def _page(document: str | None) -> str | None:
         channel = _read_channel(document)
         if channel is None:
             return "{}"
-        items = [_children(item) for item in channel.findall("item")]
+        items = [finish(_children(item, 0)) for item in channel.findall("item")]
         return json.dumps({"jobs": items, "title": channel.findtext("title"), "ttl": channel.findtext("ttl")})
-    except (expat.ExpatError, RecursionError):
+    except expat.ExpatError:
         return None
 
 
