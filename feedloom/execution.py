@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from itertools import accumulate
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from feedloom.sources.storage import shared_space, unique_name
-
-# Spark cuts files into pieces no smaller than this, while far less is worth a task of its own to parse.
-SMALLEST_SPLIT_BYTES = 4 << 20
-BYTES_PER_PARSE_TASK = 128 << 10
+from feedloom.sources.storage import Folder, shared_space, unique_name
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -33,22 +33,21 @@ def with_known_size(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def _input_bytes(rows: DataFrame) -> int:
-    """The size of all that a plan reads, which Spark knows without running it. An unknown size counts as huge."""
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(inputs.apply(index).stats().sizeInBytes())) for index in range(inputs.size()))
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether the files that a table is read from are within spark.sql.autoBroadcastJoinThreshold."""
+    setting = table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    amount, unit = re.fullmatch(r"(-?\d+)([kmgt]?)b?", setting.strip().lower()).groups()
+    room = int(amount) * 1024 ** " kmgt".index(unit)
+    sizes = (Folder(table.sparkSession, unquote(file)).size() for file in table.inputFiles())
+    return room > 0 and all(total <= room for total in accumulate(sizes))
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Before costly parsing, share out rows whose files are too small for Spark to give every core a task.
+def within_range_of(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """The rows whose column lies between its least and its greatest value in `wanted`.
 
-    Feeds compress so well that a few megabytes are seconds of work. Larger inputs are not shuffled.
+    Unlike a join, these two constants reach Parquet's statistics, so that files outside the range are skipped.
     """
-    if rows.isStreaming:
-        return rows
-    cores, size = rows.sparkSession.sparkContext.defaultParallelism, _input_bytes(rows)
-    tasks = min(cores, size // BYTES_PER_PARSE_TASK)
-    return rows.repartition(tasks) if tasks > 1 and size < cores * SMALLEST_SPLIT_BYTES else rows
+    return rows.where(F.col(column).between(*wanted.agg(F.min(column), F.max(column)).first()))
 
 
 def for_hot_keys(summary: DataFrame) -> DataFrame:

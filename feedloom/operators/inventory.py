@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedloom.execution import checkpoint, spread
+from feedloom.execution import checkpoint
 from feedloom.functions.binding import with_computed
 from feedloom.functions.json_values import as_string, field, json_fields
 from feedloom.functions.text import run_slug
@@ -20,7 +20,7 @@ def committed(records: DataFrame, manifests: DataFrame) -> DataFrame:
 
 def with_fields(records: DataFrame) -> DataFrame:
     """Add `fields`, the parsed form of `record_json`."""
-    return with_computed(spread(records), "fields", json_fields("record_json"))
+    return with_computed(records, "fields", json_fields("record_json"))
 
 
 def last_commit_time(manifests: DataFrame) -> Column:
@@ -38,6 +38,16 @@ def after_last_commit(manifests: DataFrame) -> int:
     return (last_commit_micros(manifests) or 0) + 1
 
 
+def commits_since(manifests: DataFrame, progress: list[int] | None) -> tuple[DataFrame, list[int]]:
+    """The commits that a derived table still lacks, and its progress once it has them: the last time and their number.
+
+    Commits turn up out of order only if history is added to the inputs or imported. All are then taken again.
+    """
+    (reached, counted), micros = progress or (0, 0), F.unix_micros("committed_at")
+    last, total, earlier = manifests.agg(F.max(micros), F.count("*"), F.count_if(micros <= reached)).first()
+    return manifests.where(micros > reached) if earlier == counted else manifests, [last or 0, total]
+
+
 def last_committed_run_id(manifests: DataFrame) -> str | None:
     """Fetched as a value, because only a constant reaches Parquet's statistics as a filter."""
     return manifests.agg(F.max(F.struct(*COMMIT_ORDER))["run_id"]).first()[0]

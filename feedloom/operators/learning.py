@@ -1,34 +1,30 @@
 """Filling in what some boards leave out, learnt from the boards that state it.
 
-Words are hashed into a fixed number of features, so a model's size does not depend on the data.
 Postings are split by content hash: copies of one record are all on the same side, and the split is the
 same in every run.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.execution import checkpoint
+from feedloom.execution import checkpoint, with_known_size
 from feedloom.functions.json_values import as_list, as_number, as_string, as_strings, field
 from feedloom.functions.records import field_by_kind
 from feedloom.functions.text import cleaned, match_form
 from feedloom.model import POSTING
 from feedloom.operators.postings import LOCATION_FIELDS, names
+from feedloom.operators.skew import join_lookup
 
 CATEGORY_FIELDS = {"cursor": "parentCategories", "array": "category", "counted": "category", "rss": "category"}
 # The first digits of the hashes that are held out, three sixteenths of the labelled postings.
 TEST_DIGITS = ("0", "1", "2")
 
-WORD_FEATURES = 2**15
-# Added to the count of every feature. Most are unused, so more would drown the rarer categories.
-WORD_SMOOTHING = 0.005
-# The classifier has a row of weights per category. Rarer categories than these are never predicted.
-MAX_CATEGORIES = 256
+# Added to the count of every word in every category. Most are 0, so more would drown the rarer categories.
+WORD_SMOOTHING = 0.05
 SALARY_FEATURES = 2**16
 SALARY_PENALTY = 0.02
 
@@ -48,32 +44,51 @@ def _category() -> Column:
     return cleaned(as_string(F.coalesce(F.get(as_list(value), 0), value)))
 
 
-def _examples(postings: DataFrame, target: Column, terms: Column, size: int) -> DataFrame:
+def _examples(postings: DataFrame, target: Column, terms: Column) -> DataFrame:
     split = (
         F.when(F.isnull("target"), "unlabelled")
         .when(F.substring("record_sha256", 1, 1).isin(*TEST_DIGITS), "test")
         .otherwise("train")
     )
-    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=size)
-    rows = hashing.transform(postings.withColumns({"target": target, "terms": terms}))
-    return checkpoint(rows.select(*POSTING, "target", split.alias("data_split"), "features"))
+    rows = postings.withColumns({"target": target, "terms": terms})
+    return rows.select(*POSTING, "target", split.alias("data_split"), "terms")
 
 
 def predict_categories(postings: DataFrame) -> DataFrame:
-    """A category for every row of `postings.current`, by naive Bayes on its title and description."""
+    """A category for every row of `postings.current`, by naive Bayes on its title and description.
+
+    The model is a table of the categories that each word was seen with, so there may be any number of both. A
+    posting chooses among the categories of its own words; with no known word it gets the commonest.
+    """
     description = F.regexp_replace(as_string(field(F.col("fields"), "description")), r"<[^<>]*>", " ")
-    terms = F.concat(_terms("title", _words(names()[0])), _terms("text", _words(description)))
-    examples = _examples(postings, _category(), terms, WORD_FEATURES)
+    words = F.concat(_terms("title", _words(names()[0])), _terms("text", _words(description)))
+    examples = _examples(postings, _category(), F.transform(words, lambda word: F.xxhash64(word)))
+    examples = checkpoint(examples.withColumns({"row": F.monotonically_increasing_id(), "label": F.xxhash64("target")}))
     train = examples.where(F.col("data_split") == "train")
-    commonest = train.groupBy("target").count().orderBy(F.desc("count"), "target").limit(MAX_CATEGORIES)
-    categories = [row.target for row in commonest.collect()]
 
-    scored, predicted = examples, F.lit(None).cast("string")
-    if categories:
-        number = F.array_position(F.lit(categories), F.col("target")) - 1
-        model = NaiveBayes(smoothing=WORD_SMOOTHING).fit(train.withColumn("label", number).where(F.col("label") >= 0))
-        scored, predicted = model.transform(examples), F.get(F.lit(categories), F.col("prediction").cast("int"))
-    return scored.select(*POSTING, F.col("target").alias("label"), "data_split", predicted.alias("predicted"))
+    counts = train.select("label", F.explode("terms").alias("term")).groupBy("term", "label").count()
+    evidence = F.struct("label", F.log1p(F.col("count") / WORD_SMOOTHING).alias("weight"))
+    model = with_known_size(counts.groupBy("term").agg(F.collect_list(evidence).alias("evidence")))
+    totals = F.count("*").alias("postings"), F.sum(F.size("terms")).alias("words")
+    labels = with_known_size(train.groupBy("label", F.col("target").alias("predicted")).agg(*totals))
+
+    terms = examples.select("row", F.size("terms").alias("length"), "terms").withColumn("term", F.explode("terms"))
+    spread_over = F.col("words") + WORD_SMOOTHING * model.agg(F.count("*")).scalar()
+    score = F.log("postings") + F.col("weight") - F.col("length") * F.log(spread_over)
+    best = (
+        join_lookup(terms.drop("terms"), model, ["term"], ["row"])
+        .select("row", "length", F.inline("evidence"))
+        .groupBy("row", "length", "label")
+        .agg(F.sum("weight").alias("weight"))
+        .transform(join_lookup, labels, ["label"], ["row"])
+        .withColumn("score", F.round(score, 6))
+        .groupBy("row")
+        .agg(F.max(F.struct("score", "predicted"))["predicted"].alias("predicted"))
+    )
+    commonest = labels.agg(F.max(F.struct("postings", "predicted"))["predicted"]).scalar()
+    return examples.join(best, "row", "left").select(
+        *POSTING, F.col("target").alias("label"), "data_split", F.coalesce("predicted", commonest).alias("predicted")
+    )
 
 
 def category_accuracy(predictions: DataFrame) -> DataFrame:
@@ -100,7 +115,7 @@ def estimate_salaries(postings: DataFrame) -> DataFrame:
     """A yearly minimum pay for every row of `postings.current`, by ridge regression on its logarithm.
 
     Role, level and place multiply pay rather than add to it. Estimates stay within the range of the
-    salaries that were learnt from.
+    salaries that were learnt from. Words are hashed into a fixed number of features, which bounds the model.
     """
 
     def texts(value: Column) -> Column:
@@ -115,7 +130,8 @@ def estimate_salaries(postings: DataFrame) -> DataFrame:
         _terms("level", texts(field(fields, "seniority"))),
         _terms("place", texts(field_by_kind(fields, F.col("kind"), **LOCATION_FIELDS))),
     )
-    examples = _examples(postings, _stated_salary(), terms, SALARY_FEATURES)
+    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=SALARY_FEATURES)
+    examples = checkpoint(hashing.transform(_examples(postings, _stated_salary(), terms)).drop("terms"))
     train = examples.where(F.col("data_split") == "train").withColumn("label", F.log("target"))
     lowest, highest = train.agg(F.min("target"), F.max("target")).first()
 

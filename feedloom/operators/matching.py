@@ -13,7 +13,7 @@ from math import ceil
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedloom.execution import checkpoint
+from feedloom.execution import checkpoint, with_known_size
 from feedloom.functions.json_values import as_string
 from feedloom.functions.records import field_by_kind
 from feedloom.functions.text import cleaned, match_form
@@ -133,6 +133,28 @@ def clusters(postings: DataFrame) -> DataFrame:
     )
 
 
+def catalog(members: DataFrame) -> DataFrame:
+    """One row per job, from rows of `postings.unify` that name their cluster.
+
+    The title, company and time are the first that any listing has, taking those published earliest first.
+    """
+    order = [F.isnull("published_at").alias("undated"), "published_at", *POSTING]
+
+    def first_known(name: str) -> Column:
+        return F.min_by(name, F.when(F.isnotnull(name), F.struct(*order))).alias(name)
+
+    def united(name: str) -> Column:
+        return F.array_sort(F.array_distinct(F.flatten(F.collect_set(name)))).alias(name)
+
+    listings = F.sort_array(F.collect_list(F.struct(*order[:2], F.struct(*POSTING, "url").alias("listing"))))
+    return members.groupBy("cluster_source", "cluster_job_id").agg(
+        *map(first_known, ("title", "company", "published_at")),
+        *map(united, ("locations", "tags")),
+        F.max("last_seen_at").alias("last_seen_at"),
+        listings["listing"].alias("listings"),
+    )
+
+
 def _pairs(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     """The pairs of different titles of one company that agree in `keys`, the lesser title first."""
     first = left.select("company_key", *keys, F.col("title_key").alias("title_a"))
@@ -167,25 +189,37 @@ def _short_pairs(titles: DataFrame) -> DataFrame:
 
 
 def _long_pairs(titles: DataFrame) -> DataFrame:
-    """Candidates among titles with too many subsets: those that share two of their rarest words.
+    """Candidates among titles with too many subsets, by prefix filtering (Xiao et al., 2008).
 
-    With words ordered alike, two similar titles always do (prefix filtering as extended by Wang et al.,
-    2012). Asking for two keeps the candidates few even where no single word is rare.
+    With words ordered from rare to common, the first that two similar titles share comes early in both: so early
+    that the words from there on are enough. Titles travel as short ids, so each costs about as much as its words.
     """
     long_enough = titles.where(F.size("words") >= ceil((SHORT_TITLE_WORDS + 1) * MIN_SIMILARITY))
-    words = long_enough.select(*OPENING, F.explode("words").alias("word"))
+    named = with_known_size(long_enough.withColumn("title", F.monotonically_increasing_id()))
+    words = named.select("title", F.xxhash64("company_key").alias("company"), "words")
+    words = words.withColumn("word", F.explode("words")).select("title", F.xxhash64("company", "word").alias("word"))
     size = F.size("ranked")
+    rarest = F.slice("ranked", 1, size - F.ceil(size * float(MIN_SIMILARITY)) + 1)
     prefixes = checkpoint(
-        with_group_summary(words, ["company_key", "word"], ["title_key"], F.count("*").alias("uses"))
-        .groupBy(*OPENING)
+        with_group_summary(words, ["word"], ["title"], F.count("*").alias("uses"))
+        .groupBy("title")
         .agg(F.sort_array(F.collect_list(F.struct("uses", "word")))["word"].alias("ranked"))
-        .withColumn("rarest", F.slice("ranked", 1, size - F.ceil(size * float(MIN_SIMILARITY)) + 2))
-        .select(*OPENING, "rarest", (size > SHORT_TITLE_WORDS).alias("is_long"))
+        .select("title", size.alias("size"), rarest.alias("rarest"))
+        .select("title", "size", F.posexplode("rarest").alias("place", "word"))
+    )
+    others = prefixes.toDF("other", "other_size", "other_place", "word")
+    most_shared = F.least(F.col("size") - F.col("place"), F.col("other_size") - F.col("other_place"))
+    may_be_similar = most_shared >= (F.col("size") + F.col("other_size") - most_shared) * float(MIN_SIMILARITY)
+    is_long = F.greatest("size", "other_size") > SHORT_TITLE_WORDS
+    meetings = prefixes.join(others, "word").where((F.col("title") < F.col("other")) & is_long & may_be_similar)
+    keys = named.select("title", *OPENING)
+    return (
+        meetings.select("title", "other")
+        .distinct()
+        .join(keys, "title")
+        .join(keys.toDF("other", "company_key", "other_key"), ["other", "company_key"])
+        .select("company_key", F.least("title_key", "other_key"), F.greatest("title_key", "other_key"))
     )
-    firsts = prefixes.select("*", F.posexplode("rarest").alias("place", "first"))
-    marked = firsts.withColumn("second", F.explode(F.slice("rarest", F.col("place") + 2, F.size("rarest"))))
-    long, short = marked.where("is_long"), marked.where(~F.col("is_long"))
-    return _pairs(long, marked, ["first", "second"]).union(_pairs(short, long, ["first", "second"]))
 
 
 def similar_title_pairs(openings: DataFrame) -> DataFrame:

@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from feedloom.execution import for_hot_keys, with_known_size
 from feedloom.functions.binding import with_computed
-from feedloom.functions.json_values import as_string, as_strings, field, json_fields
+from feedloom.functions.json_values import as_string, as_strings, field
 from feedloom.functions.records import field_by_kind, title_and_company
 from feedloom.functions.text import cleaned, cleaned_set, headline_company, headline_title, repaired
 from feedloom.functions.times import json_time, time_format
 from feedloom.model import FETCH_ORDER, POSTING, RECORD, RUN, RUN_ORDER
 from feedloom.operators.inventory import last_commit_time, with_fields
+from feedloom.operators.skew import join_lookup, probably_among
 
 FIELD_SETTINGS = ["source", "kind", "title_field", "company_field", "published_field", "expiry_field"]
 
@@ -52,16 +53,22 @@ def latest_sightings(records: DataFrame, runs: DataFrame, *summary: Column) -> D
 def with_record_json(sightings: DataFrame, records: DataFrame) -> DataFrame:
     """Fetch the text of some rows. The key is unique, so no source or posting can skew this join.
 
-    The text streams past a hash table of the narrow side. Left alone, Spark would sort it, or even
-    broadcast it on the strength of its compressed size.
+    The sightings are stored first. Text is then dropped where it is read unless one of them is likely to want it,
+    and the rest is shuffled only if they are too many to broadcast.
     """
-    return sightings.hint("shuffle_hash").join(records.select(*RECORD, "record_json"), RECORD)
+    sightings = with_known_size(sightings)
+    return sightings.join(probably_among(records.select(*RECORD, "record_json"), sightings, RECORD), RECORD)
+
+
+def described(latest: DataFrame, sources: DataFrame) -> DataFrame:
+    """Rows that have a `record_json`, with its `fields` and the settings that say what they mean."""
+    return with_fields(join_lookup(latest, sources.select(*FIELD_SETTINGS), ["source"], POSTING))
 
 
 def current(records: DataFrame, runs: DataFrame, sources: DataFrame, *summary: Column) -> DataFrame:
-    """`latest_sightings` with the record's `fields` and the settings that say what they mean."""
+    """The `latest_sightings` of configured sources, with what `described` adds."""
     latest = latest_sightings(records, runs, *summary).join(sources.select(*FIELD_SETTINGS), "source")
-    return with_computed(with_record_json(latest, records), "fields", json_fields("record_json"))
+    return with_fields(with_record_json(latest, records))
 
 
 def configured(setting: str) -> Column:
@@ -179,10 +186,9 @@ def latest_of_commits(records: DataFrame, manifests: DataFrame) -> DataFrame:
 
 
 def with_batch_json(batch: DataFrame, records: DataFrame) -> DataFrame:
-    """Fetch the text for a checkpoint of `latest_of_commits`, reading only its days and moving only its runs."""
-    runs = with_known_size(batch.select(*RUN, "ingestion_date").distinct())
-    days = [row.ingestion_date for row in runs.select("ingestion_date").distinct().collect()]
-    return with_record_json(batch, records.where(F.col("ingestion_date").isin(days)).join(runs, RUN, "left_semi"))
+    """Fetch the text for a checkpoint of `latest_of_commits`, reading only its days."""
+    days = [row.ingestion_date for row in batch.select("ingestion_date").distinct().collect()]
+    return with_record_json(batch, records.where(F.col("ingestion_date").isin(days)))
 
 
 def merge_actions(target: DataFrame, batch: DataFrame) -> DataFrame:

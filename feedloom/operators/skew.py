@@ -13,11 +13,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedloom.execution import checkpoint
+from feedloom.execution import checkpoint, fits_broadcast, with_known_size
 from feedloom.functions.times import period_number
 from feedloom.model import RUN
 
 SALTS = 1024
+FILTER_WORDS = 1 << 22
 REQUESTS_PER_BLOCK = 4096
 FOLD_CHUNK = 32_768
 FOLD_STRIDE = 128
@@ -97,6 +98,34 @@ def with_group_summary(rows: DataFrame, keys: Sequence[str], member: Sequence[st
     return salted.join(summaries, [*keys, "_salt"]).drop("_salt")
 
 
+def join_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], member: Sequence[str]) -> DataFrame:
+    """An inner join of bulky rows, which `member` tells apart, to a stored table with one row per key.
+
+    Spark broadcasts a table whose files are small enough. A larger one is met under a salt, so that the rows of a
+    dominant key do not all go to one task.
+    """
+    if fits_broadcast(table):
+        return rows.join(table, list(keys))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*member), F.lit(SALTS)))
+    copies = salted.select(*keys, "_salt").distinct().join(table, list(keys))
+    return salted.join(copies, [*keys, "_salt"]).drop("_salt")
+
+
+def probably_among(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], words: int = FILTER_WORDS) -> DataFrame:
+    """All rows whose keys are in `wanted` and few others, picked where they are read.
+
+    What is broadcast is a blocked Bloom filter of at most `words` 64-bit words, whatever the size of `wanted`. It
+    lets 1 stranger in 100 pass at four keys a word, and more as it fills.
+    """
+    digest, one = F.xxhash64(*keys), F.lit(1).cast("bigint")
+    word = F.pmod(F.shiftright(digest, 18), F.lit(words))
+    bits = [F.call_function("shiftleft", one, F.shiftright(digest, at).bitwiseAND(63).cast("int")) for at in (0, 6, 12)]
+    mask = reduce(lambda left, right: left.bitwiseOR(right), bits)
+    filled = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    passes = (word == F.col("_word")) & (F.bitwise_not("_bits").bitwiseAND(mask) == 0)
+    return rows.join(F.broadcast(filled), passes).drop("_word", "_bits")
+
+
 def _states_along(chain: Column, first: Column, step: Callable[[Column, Column], Column]) -> Column:
     """`first`, and then the state after each row of a list.
 
@@ -143,6 +172,9 @@ def carry_state(
     states = _states_along(F.col("chain"), F.col("state"), step)
     waves: list[DataFrame] = []
     for number in range(last_wave + 1):
+        if number == 1:
+            # Stored in order, so that each further wave reads only its own rows.
+            placed = with_known_size(placed.where(F.col("_wave") > 0).orderBy("_wave", key))
         wave = placed.where(F.col("_wave") == number)
         wave = wave.groupBy(key).agg(chain.alias("chain"), F.first("state").alias("state"))
         if waves:

@@ -9,10 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedloom.execution import checkpoint, spread
+from feedloom.execution import checkpoint
 from feedloom.functions import http
 from feedloom.model import ATTEMPT, REQUEST, RUN
-from feedloom.operators.pages import parse_pages
+from feedloom.operators.pages import parse_pages, with_settings
 from feedloom.operators.skew import minute_of, with_group_summary, with_max_before
 
 MINUTE_MICROS = 60_000_000
@@ -39,11 +39,7 @@ def body_hash() -> Column:
 
 def parse_attempts(attempts: DataFrame, with_rss: bool = True) -> DataFrame:
     """Parse the bodies that came with status 200, in attempts that carry their source's `kind`."""
-    return parse_pages(spread(attempts), F.when(F.col("status") == 200, F.col("body")), with_rss)
-
-
-def _with_kind(fetch_log: DataFrame, sources: DataFrame) -> DataFrame:
-    return fetch_log.join(sources.select("source", "kind"), "source")
+    return parse_pages(attempts, F.when(F.col("status") == 200, F.col("body")), with_rss)
 
 
 def archivable_headers(fetch_log: DataFrame) -> DataFrame:
@@ -67,7 +63,7 @@ def outcomes(fetch_log: DataFrame, sources: DataFrame) -> DataFrame:
     wait = http.retry_wait_seconds(F.col("retry_after"), "fetched_at")
     outcome = F.col("outcome")
     return (
-        _with_kind(last, sources)
+        with_settings(last, sources)
         .select(
             *REQUEST,
             F.col("attempt").alias("attempts"),
@@ -103,7 +99,7 @@ def run_statistics(attempts: DataFrame, size: Column) -> DataFrame:
 def accepted_responses(fetch_log: DataFrame, sources: DataFrame) -> DataFrame:
     """Size, hash and record count of every accepted response, with the total of its run."""
     described = answers(
-        parse_attempts(_with_kind(fetch_log, sources)),
+        parse_attempts(with_settings(fetch_log, sources)),
         *["kind", "url", "status", "fetched_at", "elapsed_ms"],
         F.col("attempt").alias("attempts"),
         body_size().alias("body_bytes"),
@@ -118,7 +114,7 @@ def classify(fetch_log: DataFrame, sources: DataFrame) -> DataFrame:
     """Sort the answers with status 200 into ok, empty, format_error and schema_error."""
     verdict = F.coalesce("parse_error", F.when(F.col("record_count") == 0, "empty").otherwise("ok"))
     classified = answers(
-        parse_attempts(_with_kind(fetch_log, sources)),
+        parse_attempts(with_settings(fetch_log, sources)),
         "status",
         F.coalesce(http.header("headers", "content-type"), F.lit("")).alias("content_type"),
         verdict.alias("parse_status"),

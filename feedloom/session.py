@@ -6,21 +6,24 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Applied to every session that opens tables, because results or their speed depend on them.
+# Applied to every session that opens tables, because results depend on them.
 REQUIRED_SETTINGS = {
     # A name repeated in a JSON object or a header list keeps its last value.
     "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
     "spark.sql.variant.allowDuplicateKeys": "true",
-    # Split the join partition of a dominant source or run even when that costs a later shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The JVM compiles no longer method, and the projection of a wide record would be one.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 # Applied only to sessions that this library starts.
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Split the join partition of a dominant source or run even when that costs a later shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM compiles no longer method, and the projection of a wide record would be one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Feeds compress about fifteen times, so a task should get fewer bytes of a file than is usual.
+    "spark.sql.files.maxPartitionBytes": "32m",
+    "spark.sql.files.openCostInBytes": "512k",
     # A row may hold a whole response.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

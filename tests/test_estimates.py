@@ -14,8 +14,9 @@ from feedloom.operators import learning, novelty
 from feedloom.plans.lake import approx_distinct_jobs, approx_new_vs_seen, new_vs_seen
 from feedloom.plans.postings import learn_posting_category, learn_salary_estimate
 from feedloom.plans.traffic import approx_latency_percentiles
+from tests.boards import loaded, manifest, source
 from tests.naive.terms import Data, clean, grouped, number, pick, run_of
-from tests.support import assert_same_rows, dicts
+from tests.support import assert_same_rows, dicts, write_tables
 
 
 def test_latency_percentiles_are_within_half_a_percent_in_rank(spark, data_dir):
@@ -98,6 +99,16 @@ def test_categories_are_learnt_from_training_rows(spark, data_dir):
         assert math.isclose(learning.category_accuracy(result).first().accuracy, accuracy)
 
 
+def test_a_thousand_categories_are_all_learnt(spark, tmp_path):
+    records = [
+        {"id": number, "title": f"senior trade{number % 1000}", "category": f"Trade {number % 1000}"}
+        for number in range(8000)
+    ]
+    tables = {"feed_sources": [source("a")], "manifests": [manifest("a", 0)], "job_records": loaded("a", 0, records)}
+    scores = learning.category_accuracy(learn_posting_category(spark, write_tables(tmp_path, **tables))).first()
+    assert scores.accuracy > 0.95 > 0.05 > scores.baseline_accuracy
+
+
 def test_salaries_are_learnt_from_training_rows(spark, data_dir):
     def salary(kind, record):
         in_dollars = kind == "cursor" and (record.get("salaryPeriod"), record.get("currency")) == ("annual", "USD")

@@ -7,10 +7,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from feedloom.execution import checkpoint, for_hot_keys, spread, with_known_size
+from feedloom.execution import checkpoint, for_hot_keys, with_known_size
 from feedloom.operators.postings import latest_of_commits, with_batch_json
 from feedloom.plans import archive, lake, postings, traffic
+from feedloom.sources.keyed_table import KeyedTable
 from feedloom.sources.tables import Tables
+from tests.support import assert_same_rows, dicts
 
 SHUFFLED_COLUMNS = r"Exchange\nInput.*: (.*)\nArguments: hashpartitioning"
 
@@ -70,9 +72,9 @@ def test_one_day_is_read_from_its_folder_and_one_run_by_statistics(spark, sample
     assert "EqualTo(run_id,r1)" in plan_of(lake.ids_of_run(spark, sample_dir, "r1"))
 
 
-def test_record_text_is_streamed_and_the_newest_are_picked_before_the_shuffle(spark, sample_dir, plan_of):
+def test_the_newest_are_picked_before_the_shuffle(spark, sample_dir, plan_of):
     plan = plan_of(postings.newest_postings(spark, sample_dir))
-    assert "ShuffledHashJoin Inner BuildLeft" in plan
+    assert "ShuffledHashJoin" not in plan
     assert "row_number(), 20, Partial" in plan
 
 
@@ -81,7 +83,25 @@ def test_a_batch_of_commits_reads_the_text_of_its_own_days_only(spark, sample_di
     batch = checkpoint(latest_of_commits(tables.job_records, tables.manifests.where(F.day("ingestion_date") == 2)))
     plan = plan_of(with_batch_json(batch, tables.job_records))
     assert re.search(r"PushedFilters: .*(In|EqualTo)\(ingestion_date.*\nReadSchema: .*record_json", plan)
-    assert "BroadcastHashJoin LeftSemi" in plan
+    assert not any("record_json#" in columns for columns in re.findall(SHUFFLED_COLUMNS, plan))
+
+
+def texts_shuffled(node):
+    """How many rows with a record's text the exchanges of an executed plan have written."""
+    if node.nodeName() == "AdaptiveSparkPlan":
+        return texts_shuffled(node.executedPlan())
+    if node.nodeName().endswith("QueryStage"):
+        return texts_shuffled(node.plan())
+    has_text = node.nodeName() == "Exchange" and "record_json#" in node.output().toString()
+    below = (node.children().apply(index) for index in range(node.children().size()))
+    return (has_text and node.metrics().apply("shuffleRecordsWritten").value()) + sum(map(texts_shuffled, below))
+
+
+def test_superseded_snapshots_and_other_kinds_are_cut_before_text_is_shuffled(spark, sample_dir, settings):
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    headlines = postings.split_company_title(spark, sample_dir)
+    wanted = len(headlines.collect())
+    assert 0 < wanted <= texts_shuffled(headlines._jdf.queryExecution().executedPlan()) <= 1.01 * wanted
 
 
 def test_a_stored_side_is_broadcast_only_within_the_threshold(spark, plan_of, settings):
@@ -91,12 +111,21 @@ def test_a_stored_side_is_broadcast_only_within_the_threshold(spark, plan_of, se
     assert "Broadcast" not in plan_of(bulky.join(runs, "id"))
 
 
-def test_only_small_inputs_are_spread(spark):
-    small, large = spark.range(0, 200_000, 1, 1), spark.range(10**12)
-    assert spread(small).rdd.getNumPartitions() == min(spark.sparkContext.defaultParallelism, 12)
-    assert spread(large) is large
-    of_unknown_size = spark.sparkContext.parallelize([(1,)]).toDF(["id"]).join(small, "id")
-    assert spread(of_unknown_size) is of_unknown_size
+def test_bodies_meet_too_many_sources_under_a_salt(spark, sample_dir, plan_of, settings):
+    expected = dicts(traffic.classify_responses(spark, sample_dir))
+    settings("spark.sql.autoBroadcastJoinThreshold", "100b")
+    salted = traffic.classify_responses(spark, sample_dir)
+    assert re.search(r"Input.*body#.*\nArguments: hashpartitioning\(source#\d+, _salt", plan_of(salted))
+    assert_same_rows(salted, expected)
+
+
+def test_a_keyed_table_reads_only_the_columns_and_folders_asked_for(spark, folder, plan_of):
+    table = KeyedTable(folder, ["id", "day"], "id bigint, day bigint, small bigint, bulky string", partition_by=["day"])
+    for _ in range(2):
+        rows = table.upsert(spark.range(4).withColumn("day", F.col("id")))
+    plan = plan_of(table.written(rows.where("id = 2").select("id", "day")).select("small"))
+    assert "bulky" not in plan
+    assert re.search(r"PartitionFilters: .*day#\d+L = 2.*\n(.*\n)?ReadSchema: .*small", plan)
 
 
 def test_a_hot_key_joined_to_its_aggregate_is_split(spark, plan_of, settings):

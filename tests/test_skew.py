@@ -79,3 +79,15 @@ def test_similar_titles_of_every_length_are_all_found(spark):
     expected = list(naive.similar_title_pairs(openings))
     assert len(expected) > 500
     assert_same_rows(similar_title_pairs(frame), expected)
+
+
+def test_very_long_titles_cost_no_more_than_their_words(spark):
+    first, second = (" ".join(f"w{number}" for number in range(start, start + 20_000)) for start in (0, 100))
+    frame = spark.createDataFrame([("a", first), ("a", second), ("b", first)], "company_key string, title_key string")
+    assert_same_rows(similar_title_pairs(frame), [("a", first, second, 19_900 / 20_100)])
+
+
+def test_a_filter_that_is_too_small_passes_more_rows_but_loses_none(spark):
+    numbers, wanted = spark.range(5000), spark.range(0, 5000, 50)
+    assert_same_rows(skew.probably_among(numbers, wanted, ["id"]), wanted)
+    assert wanted.exceptAll(skew.probably_among(numbers, wanted, ["id"], words=2)).isEmpty()
