@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.execution import checkpoint
+from feedloom.execution import checkpoint, side_by_side
 from feedloom.model import FETCH_ORDER, POSTING, RECORD, RUN
-from feedloom.operators import events, history, inventory, novelty, postings
+from feedloom.operators import events, history, inventory, matching, novelty, postings
 from feedloom.sources.keyed_table import KeyedTable, table_like
 from feedloom.sources.lake import Lake
 from feedloom.sources.record_files import as_job_records
 from feedloom.sources.schemas import CURRENT_POSTINGS, INPUT_TABLES, METRIC_DOCUMENTS
 from feedloom.sources.storage import Folder, unique_name
+from feedloom.sources.tables import Tables
 
 
 def records_by_date_table(folder: Folder, records: DataFrame) -> KeyedTable:
@@ -31,12 +32,6 @@ def clear_uncommitted(table: KeyedTable, manifests: DataFrame) -> DataFrame:
     return removed
 
 
-def _unmerged(table: KeyedTable, manifests: DataFrame) -> DataFrame:
-    """The commits after the one that a table has as its progress."""
-    micros = table.progress()
-    return manifests if micros is None else manifests.where(F.col("committed_at") > F.timestamp_micros(F.lit(micros)))
-
-
 def postings_table(folder: Folder) -> KeyedTable:
     """The latest record of each posting. An upsert of an older row does not replace it."""
     return KeyedTable(folder, POSTING, CURRENT_POSTINGS, precedence=FETCH_ORDER)
@@ -49,10 +44,11 @@ def merge_postings(
 
     Returns what that did to each of their postings. Merging a batch twice leaves the same table.
     """
-    commits = _unmerged(table, manifests if up_to is None else manifests.where(F.col("committed_at") <= up_to))
+    manifests = manifests if up_to is None else manifests.where(F.col("committed_at") <= up_to)
+    commits, reached = inventory.commits_since(manifests, table.progress())
     batch = checkpoint(postings.merge_actions(table.read(), postings.latest_of_commits(records, commits)))
     newer = postings.with_batch_json(batch.where(F.col("merge_action") != "stale"), records)
-    table.upsert(newer, progress=inventory.last_commit_micros(commits))
+    table.upsert(newer, progress=reached)
     return batch.select(*POSTING, "merge_action")
 
 
@@ -74,14 +70,39 @@ def merge_metrics(table: KeyedTable, stage_events: DataFrame) -> DataFrame:
 def remember_ids(folder: Folder, records: DataFrame, manifests: DataFrame) -> DataFrame:
     """Add the commits since the last call to the filter of seen ids in `folder`. Returns their new jobs."""
     seen_filter = KeyedTable(folder, novelty.SEEN_FILTER_KEY, novelty.SEEN_FILTER_SCHEMA)
-    commits = _unmerged(seen_filter, manifests)
+    commits, reached = inventory.commits_since(manifests, seen_filter.progress())
     estimates, changed_words = novelty.estimate_new(records, commits, seen_filter.read())
-    seen_filter.upsert(changed_words, progress=inventory.last_commit_micros(commits))
+    seen_filter.upsert(changed_words, progress=reached)
     return estimates
 
 
+def current_postings(tables: Tables) -> DataFrame:
+    """The rows of `postings.current`. A lake whose curated table is up to date answers from that, not its history."""
+    if isinstance(tables, Lake):
+        table = postings_table(tables.root / "postings" / "current")
+        if table.was_written() and inventory.commits_since(tables.manifests, None)[1] == table.progress():
+            return postings.described(table.read(), tables.feed_sources)
+    return postings.current(tables.job_records, tables.manifests, tables.feed_sources)
+
+
+def publish_catalog(lake: Lake, unified: DataFrame | None = None) -> DataFrame:
+    """Replace the lake's catalog by the distinct jobs that are open now. SQL reads it as `job_catalog`.
+
+    Jobs are told apart over all postings, so a closed one may still link two that are open.
+    """
+    history_of = lake.job_records, lake.manifests, lake.feed_sources
+    clusters, active, unified = side_by_side(
+        lake.spark,
+        lambda: matching.clusters(current_postings(lake)),
+        lambda: postings.active(*history_of, lake.ingest_runs),
+        lambda: postings.unify(*history_of) if unified is None else unified,
+    )
+    members = unified.join(active, POSTING, "left_semi").join(clusters, POSTING)
+    return lake.catalog_table.replace(matching.catalog(members))
+
+
 def curate(lake: Lake) -> DataFrame:
-    """Refresh the lake's tables of current postings, their versions and their unified form.
+    """Refresh the lake's tables of current postings, their versions, their unified form and the job catalog.
 
     They are kept in `<lake>/postings`. Returns the unified postings.
     """
@@ -90,7 +111,9 @@ def curate(lake: Lake) -> DataFrame:
     versions = history.versions(records, manifests)
     table_like(versions, folder / "versions", [*POSTING, "version_number"]).replace(versions)
     unified = postings.unify(records, manifests, lake.feed_sources)
-    return table_like(unified, folder / "unified", POSTING).replace(unified)
+    unified = table_like(unified, folder / "unified", POSTING).replace(unified)
+    publish_catalog(lake, unified)
+    return unified
 
 
 def compact(lake: Lake) -> None:

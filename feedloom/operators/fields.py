@@ -8,36 +8,42 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedloom.execution import checkpoint, with_known_size
-from feedloom.functions.column_types import common_type
-from feedloom.functions.json_text import field_text
+from feedloom.execution import with_known_size
+from feedloom.functions.binding import with_computed
+from feedloom.functions.column_types import JSON_TEXT, common_type
+from feedloom.functions.json_text import field_text, fields_beyond_64_bits
 from feedloom.functions.json_values import as_string, json_type
 from feedloom.model import RECORD, RUN
 from feedloom.operators.history import run_pairs
 from feedloom.operators.inventory import committed, with_fields
 
 
-def profile(records: DataFrame) -> DataFrame:
+def profile(records: DataFrame, exact: bool = False) -> DataFrame:
     """One row per run and top-level field: its value `types`, its counts and where it first occurs.
 
     The records of a run come in few shapes, so they are counted by shape before fields are spread
-    over rows.
+    over rows. `exact` also finds out whether a field `has_huge` integers.
     """
     place = F.shiftleft(F.col("request_seq").cast("bigint"), 32) + F.col("record_index")
-    types = F.transform(F.map_values("fields"), F.schema_of_variant)
+    typed = with_computed(with_fields(records), "type", F.transform(F.map_values("fields"), F.schema_of_variant))
+    huge = F.lit(None).cast("array<string>")
+    if exact:
+        has_wide_number = F.array_join("type", ",").rlike(r"DOUBLE|DECIMAL\(\d\d")
+        huge = fields_beyond_64_bits(F.when(has_wide_number, F.col("record_json")))
     shapes = (
-        with_fields(records)
-        .groupBy(*RUN, F.map_keys("fields").alias("name"), types.alias("type"))
-        .agg(F.count("*").alias("records"), F.min(place).alias("place"))
+        typed.select(*RUN, F.map_keys("fields").alias("name"), "type", huge.alias("huge"), place.alias("place"))
+        .groupBy(*RUN, "name", "type", "huge")
+        .agg(F.count("*").alias("records"), F.min("place").alias("place"))
     )
     return (
-        shapes.select(*RUN, "records", "place", F.posexplode(F.arrays_zip("name", "type")).alias("position", "field"))
+        shapes.select("*", F.posexplode(F.arrays_zip("name", "type")).alias("position", "field"))
         .groupBy(*RUN, F.col("field.name").alias("field_name"))
         .agg(
             F.sort_array(F.collect_set("field.type")).alias("types"),
             F.sum("records").alias("present"),
             F.sum(F.when(F.col("field.type") != "VOID", F.col("records")).otherwise(0)).alias("filled"),
             F.min(F.struct("place", "position")).alias("first_seen"),
+            (F.count_if(F.array_contains("huge", F.col("field.name"))) > 0).alias("has_huge"),
         )
     )
 
@@ -54,14 +60,25 @@ def discover(records: DataFrame, manifests: DataFrame) -> DataFrame:
 
 
 def infer_types(records: DataFrame) -> DataFrame:
-    """The `profile` with each field's `column_type` and `stored_type` in its run."""
-    return profile(records).withColumn("common", common_type("types")).select("*", "common.*").drop("common")
+    """The `profile` with each field's type in its run.
+
+    `column_type` is json_text unless every value fits one type unchanged, and `quoted_type` is the same with quoted
+    member names. `outer_type` does not look inside lists and objects.
+    """
+    common = F.col("common")
+    fits = common["lossless"] & ~F.col("has_huge")
+    types = {
+        "column_type": F.when(fits, common["plain"]).otherwise(JSON_TEXT),
+        "quoted_type": F.when(fits, common["quoted"]).otherwise(JSON_TEXT),
+        "outer_type": F.substring_index(common["plain"], "<", 1),
+    }
+    return profile(records, exact=True).withColumn("common", common_type("types")).withColumns(types).drop("common")
 
 
 def run_columns(records: DataFrame) -> DataFrame:
-    """Per run, the `columns` that its provider fields become, in first-seen order."""
-    column = F.struct(F.col("field_name").alias("name"), "stored_type").alias("column")
-    in_order = F.sort_array(F.collect_list(F.struct("first_seen", column)))["column"]
+    """Per run that has any provider field, the `columns` that those become, in first-seen order."""
+    column = F.struct(F.col("field_name").alias("name"), F.col("quoted_type").alias("column_type"), "outer_type")
+    in_order = F.sort_array(F.collect_list(F.struct("first_seen", column.alias("column"))))["column"]
     return infer_types(records).groupBy(*RUN).agg(in_order.alias("columns"))
 
 
@@ -102,27 +119,19 @@ def drift(records: DataFrame, manifests: DataFrame, ingest_runs: DataFrame) -> D
     )
 
 
-def view_columns(manifests: DataFrame, filled_fields: DataFrame) -> DataFrame:
-    """The columns of every source's view: their outer type, and how many runs and rows fill them.
-
-    `filled_fields` has a row per stored record, with its source and the names of its non-null fields.
-    """
-    outer_types = F.sort_array(F.collect_set(F.substring_index("stored_type", "<", 1)))
+def view_columns(manifests: DataFrame, records: DataFrame, filled_counts: DataFrame) -> DataFrame:
+    """The fields of every source: their outer type over all its runs, and how many runs and rows fill them."""
+    outer_types = F.sort_array(F.collect_set("outer_type"))
     view_type = (
         F.when(F.size(outer_types) == 1, outer_types[0])
         .when(outer_types == F.lit(["bigint", "double"]), "double")
         .otherwise("string")
     )
-    columns = (
-        manifests.select("source", F.inline("columns").alias("field_name", "stored_type"))
-        .groupBy("source", "field_name")
+    filled = filled_counts.groupBy("source", "field_name").agg(F.sum("filled").alias("filled"))
+    return (
+        manifests.select("source", F.inline("columns"))
+        .groupBy("source", F.col("name").alias("field_name"))
         .agg(view_type.alias("view_type"), F.count("*").alias("runs_with_field"))
+        .join(records.groupBy("source").agg(F.count("*").alias("view_rows")), "source")
+        .join(filled, ["source", "field_name"])
     )
-    patterns = checkpoint(filled_fields.groupBy("source", "names").count())
-    rows = patterns.groupBy("source").agg(F.sum("count").alias("view_rows"))
-    filled = (
-        patterns.select("source", "count", F.explode("names").alias("field_name"))
-        .groupBy("source", "field_name")
-        .agg(F.sum("count").alias("filled"))
-    )
-    return columns.join(rows, "source").join(filled, ["source", "field_name"], "left").fillna({"filled": 0})

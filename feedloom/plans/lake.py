@@ -13,7 +13,8 @@ from feedloom.model import METADATA_COLUMNS, RUN
 from feedloom.operators import fields, inventory, novelty
 from feedloom.sources import views
 from feedloom.sources.keyed_table import scratch_table
-from feedloom.sources.lake import open_tables, scratch_lake
+from feedloom.sources.lake import Lake, open_tables, scratch_lake
+from feedloom.sources.record_files import as_job_records
 from feedloom.sources.storage import scratch_folder
 
 # Each source's committed volume beside its state; what `adhoc_lake_sql` runs unless told otherwise.
@@ -50,7 +51,15 @@ def source_view_union_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = scratch_lake(spark, data_dir)
     publish.import_records(lake)
     manifests = lake.manifests
-    return fields.view_columns(manifests, lake.record_files.filled_fields(lake.records_of(manifests)))
+    filled = lake.record_files.filled_counts(lake.loads_of(manifests)).join(manifests, [*RUN, "load_id"], "left_semi")
+    return fields.view_columns(manifests, as_job_records(lake.records_of(manifests)), filled)
+
+
+def source_view_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the records as typed columns, and list every value as the view of its source shows it."""
+    lake = scratch_lake(spark, data_dir)
+    publish.store_committed(lake, lake.job_records, lake.manifests.join(lake.feed_sources, "source", "left_semi"))
+    return views.source_view_values(lake)
 
 
 def clear_uncommitted_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,12 +88,14 @@ def records_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def yesterday_by_source(spark: SparkSession, data_dir: str, today: date | None = None) -> DataFrame:
-    """Store the records by date and count the day before `today` (the last ingestion date) from its folder."""
+    """Count the day before `today` (the last ingestion date) from its folder; loose tables are stored by date first."""
     tables = open_tables(spark, data_dir)
     manifests = tables.manifests
     today = today or manifests.agg(F.max("ingestion_date")).first()[0] or date.today()
-    by_date = upkeep.records_by_date_table(scratch_folder(spark, "records"), tables.job_records)
-    return inventory.day_counts(by_date.replace(by_date.read()), manifests, F.lit(today - timedelta(days=1)))
+    records = tables.job_records
+    if not isinstance(tables, Lake):
+        records = upkeep.records_by_date_table(scratch_folder(spark, "records"), records).replace(records)
+    return inventory.day_counts(records, manifests, F.lit(today - timedelta(days=1)))
 
 
 def ids_of_run(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:

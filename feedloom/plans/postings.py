@@ -14,13 +14,12 @@ from feedloom.jobs import upkeep
 from feedloom.model import POSTING
 from feedloom.operators import history, learning, matching, postings
 from feedloom.sources.keyed_table import scratch_table
-from feedloom.sources.lake import open_tables
+from feedloom.sources.lake import open_tables, scratch_lake
 from feedloom.sources.storage import scratch_folder
 
 
 def _current(spark: SparkSession, data_dir: str) -> DataFrame:
-    tables = open_tables(spark, data_dir)
-    return postings.current(tables.job_records, tables.manifests, tables.feed_sources)
+    return upkeep.current_postings(open_tables(spark, data_dir))
 
 
 def _report(purpose: str, scores: DataFrame) -> None:
@@ -141,6 +140,11 @@ def duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.clusters(_current(spark, data_dir))
 
 
+def publish_job_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and show one row per distinct open job, with every board that lists it."""
+    return upkeep.publish_catalog(scratch_lake(spark, data_dir))
+
+
 def similar_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearly equal titles at one company, which exact matching misses."""
     return matching.similar_title_pairs(matching.match_keys(_current(spark, data_dir)))

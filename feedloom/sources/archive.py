@@ -37,7 +37,8 @@ def _shard(source: Column | str, run_id: Column | str, shards: Column) -> Column
     return F.pmod(F.xxhash64(source, run_id), shards).cast("int")
 
 
-def _as_responses(lines: DataFrame) -> DataFrame:
+def as_responses(lines: DataFrame) -> DataFrame:
+    """Rows of `LINE_SCHEMA` as `archived_responses`, with their `batch`."""
     headers = F.map_entries("response.headers").cast(HEADERS).alias("headers")
     facts = [f"response.{name}" for name in ("fetched_at", "elapsed_ms", "attempts", "body_bytes", "body_sha256")]
     request = [*REQUEST, "ingestion_date", "request.url", "context"]
@@ -60,32 +61,39 @@ class Archive:
 
         The place becomes the line's seq. A row that was logged twice is written once.
         """
-        # One task writes each shard, except that a run longer than a file moves on to the next task.
-        shard = _shard(*RUN, F.lit(self.shards))
-        task = F.pmod(shard + F.floor(F.col("place") / LINES_PER_FILE), F.lit(self.shards)).cast("int")
-        arranged = attempts.withColumns({"shard": shard, "task": task}).repartitionById(self.shards, "task")
-        distinct = arranged.dropDuplicates(["shard", *RUN, "place", "task"])
-
         body = http.body_or_empty("body")
         encoding = http.body_encoding(body)
-        response = F.struct(
-            "status",
-            http.kept_headers("headers").alias("headers"),
-            "fetched_at",
-            "elapsed_ms",
-            F.col("attempt").alias("attempts"),
-            F.octet_length(body).alias("body_bytes"),
-            F.sha2(body, 256).alias("body_sha256"),
-        )
-        lines = distinct.select(
-            *RUN,
-            F.col("place").alias("seq"),
+        facts = {
+            "context": F.struct(F.col("page_cursor").alias("cursor"), "feed", F.col("seq").alias("page")),
+            "attempts": F.col("attempt"),
+            "body_bytes": F.octet_length(body),
+            "body_sha256": F.sha2(body, 256),
+            "body_encoding": encoding,
+            "body": http.encode_body(body, encoding),
+        }
+        self._write_lines(batch, self._by_shard(attempts.withColumn("seq", F.col("place"))).withColumns(facts))
+
+    def write_responses(self, batch: str, responses: DataFrame) -> None:
+        """Archive rows of `archived_responses` as they are, recorded hashes included."""
+        self._write_lines(batch, self._by_shard(responses).withColumn("context", F.try_parse_json("context")))
+
+    def _by_shard(self, rows: DataFrame) -> DataFrame:
+        """One task writes each shard, except that a run longer than a file moves on to the next task."""
+        shard = _shard(*RUN, F.lit(self.shards))
+        task = F.pmod(shard + F.floor(F.col("seq") / LINES_PER_FILE), F.lit(self.shards)).cast("int")
+        arranged = rows.withColumns({"shard": shard, "task": task}).repartitionById(self.shards, "task")
+        return arranged.dropDuplicates(["shard", *REQUEST, "task"])
+
+    def _write_lines(self, batch: str, responses: DataFrame) -> None:
+        facts = ("fetched_at", "elapsed_ms", "attempts", "body_bytes", "body_sha256")
+        lines = responses.select(
+            *REQUEST,
             "ingestion_date",
-            F.struct(F.col("page_cursor").alias("cursor"), "feed", F.col("place").alias("page")).alias("context"),
+            "context",
             F.struct(F.lit("GET").alias("method"), "url").alias("request"),
-            response.alias("response"),
-            encoding.alias("body_encoding"),
-            http.encode_body(body, encoding).alias("body"),
+            F.struct("status", http.kept_headers("headers").alias("headers"), *facts).alias("response"),
+            "body_encoding",
+            "body",
             "shard",
         )
         writer = lines.write.options(compression="gzip", ignoreNullFields="false", **JSON_OPTIONS)
@@ -95,9 +103,9 @@ class Archive:
     def read(self, locations: Sequence[str]) -> DataFrame:
         """All responses in some folders of the archive: values of `location`, or "batch=<name>"."""
         if not locations:
-            return _as_responses(empty_table(self.folder.spark, LINE_SCHEMA))
+            return as_responses(empty_table(self.folder.spark, LINE_SCHEMA))
         reader = self.folder.spark.read.schema(LINE_SCHEMA).options(basePath=self.folder.path, **JSON_OPTIONS)
-        return _as_responses(reader.json([f"{self.folder.path}/{location}" for location in locations]))
+        return as_responses(reader.json([f"{self.folder.path}/{location}" for location in locations]))
 
     def find(self, batch: str, source: str, run_id: str) -> DataFrame:
         """The responses of one run, read from its shard alone."""
@@ -115,4 +123,4 @@ def read_run_folders(folder: Folder) -> DataFrame:
     reader = folder.spark.read.schema(LINE_SCHEMA).options(lineSep="\n", timeZone="UTC", recursiveFileLookup="true")
     lines = reader.json(f"{folder.path}/{RUN_FOLDERS}")
     named = lines.withColumns({"source": source, "ingestion_date": date.cast("date"), "run_id": run_id})
-    return _as_responses(named).drop("batch")
+    return as_responses(named).drop("batch")

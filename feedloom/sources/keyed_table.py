@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import count
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,6 +43,7 @@ class KeyedTable:
 
     Of two rows with one key, the one greater in `precedence` wins, and then the one written later;
     `append_only` promises that no key is written twice, which spares reads that merge.
+    A log sets `folds` to false: its files are then never rewritten, and it can be followed as a `stream`.
     `starting_rows` gives rows that the table begins with. They are read in place and never copied,
     and any written row wins over them.
     """
@@ -54,6 +55,7 @@ class KeyedTable:
     partition_by: Sequence[str] = ()
     precedence: Sequence[str] = ()
     append_only: bool = False
+    folds: bool = True
     starting_rows: Callable[[], DataFrame] | None = None
 
     def read(self) -> DataFrame:
@@ -68,24 +70,37 @@ class KeyedTable:
         return written.unionByName(start.join(written, list(self.key), "left_anti"))
 
     def written(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows without the starting ones; with `matching`, those that share its key columns."""
+        """The current rows without the starting ones; with `matching`, those that share its key columns.
+
+        If those include a column that the table is partitioned by, only the matching folders are read.
+        """
         return self._merge(self._versions(), matching)
 
+    def stream(self, files_per_batch: int) -> DataFrame:
+        """The rows of a log, as a stream of the files that each write adds."""
+        reader = self.folder.spark.readStream.format(self.file_format).schema(self.schema)
+        reader = reader.options(maxFilesPerTrigger=files_per_batch, **OPTIONS[self.file_format])
+        return reader.load(f"{self.folder.path}/version=*")
+
+    def changes(self) -> DataFrame:
+        """A stream with a row, and no column, for each time that the table has published a change."""
+        return self.folder.spark.readStream.text(f"{self.folder.path}/_versions/[0-9]*").select()
+
     def was_written(self) -> bool:
         return self._versions() != [STARTING_ROWS]
 
-    def progress(self) -> int | None:
+    def progress(self) -> Any:
         """The last `progress` that was stored with an upsert."""
         return self._contents()["progress"]
 
-    def upsert(self, rows: DataFrame, progress: int | None = None) -> DataFrame:
+    def upsert(self, rows: DataFrame, progress: Any = None) -> DataFrame:
         """Add or replace rows, at the cost of writing only them. Returns them as stored.
 
-        `progress` says how far the table's input has been read, and is stored in the same step.
+        `progress` is any JSON value that says how far the table's input has been read. It is stored in the same step.
         """
         version = self._write(rows)
         versions = [*self._versions(), version]
-        while [entry.generation for entry in versions[-FOLD_WIDTH:]] == [versions[-1].generation] * FOLD_WIDTH:
+        while self.folds and [entry[1] for entry in versions[-FOLD_WIDTH:]] == [versions[-1].generation] * FOLD_WIDTH:
             versions[-FOLD_WIDTH:] = [self._write(self._merge(versions[-FOLD_WIDTH:]), versions[-1].generation + 1)]
         self._publish(versions, progress)
         return self._merge([version])
@@ -115,7 +130,7 @@ class KeyedTable:
     def _versions(self) -> list[Version]:
         return [Version(*entry) for entry in self._contents()["versions"]]
 
-    def _publish(self, versions: list[Version], progress: int | None = None) -> None:
+    def _publish(self, versions: list[Version], progress: Any = None) -> None:
         reached = self.progress() if progress is None else progress
         Note(self.folder / "_versions").set({"versions": versions, "progress": reached})
 
@@ -146,12 +161,22 @@ class KeyedTable:
             .load(paths)
         )
         if matching is not None:
+            for name in set(self.partition_by).intersection(matching.columns):
+                rows = rows.where(F.col(name).isin([row[0] for row in matching.select(name).distinct().collect()]))
             rows = rows.join(for_hot_keys(matching.distinct()), matching.columns, "left_semi")
         if self.append_only or len(paths) == 1:
             return rows.selectExpr(*template.columns)
-        winner = F.max_by(F.struct(*template.columns), F.struct(*self.precedence, "version"))
-        values = [name if name in self.key else f"winner.{name}" for name in template.columns]
-        return rows.groupBy(*self.key).agg(winner.alias("winner")).selectExpr(*values)
+        # Column by column, so that those which a reader does not ask for are neither read nor shuffled.
+        rank = F.struct(*self.precedence, "version")
+        winners = [F.max_by(name, rank).alias(name) for name in template.columns if name not in self.key]
+        return rows.groupBy(*self.key).agg(F.count("*"), *winners).selectExpr(*template.columns)
+
+
+def unused_versions(folder: Folder) -> list[str]:
+    """The `unused_folders` of every table at or below a folder."""
+    own = KeyedTable(folder, (), "").unused_folders()
+    inner = (folder / name for name in folder.names() if "=" not in name and not name.startswith(("_", ".")))
+    return own + [path for below in inner if not below.is_file() for path in unused_versions(below)]
 
 
 def table_like(rows: DataFrame, folder: Folder, key: Sequence[str], **options) -> KeyedTable:

@@ -10,19 +10,24 @@ replaces what an earlier try left behind.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedloom.model import ATTEMPT, RUN
+from feedloom.execution import within_range_of
+from feedloom.model import ATTEMPT, POSTING, RUN
 from feedloom.sources import schemas
 from feedloom.sources.archive import Archive
-from feedloom.sources.keyed_table import KeyedTable
+from feedloom.sources.keyed_table import KeyedTable, unused_versions
 from feedloom.sources.record_files import RecordFiles, as_job_records
+from feedloom.sources.shapes import FeedShape
 from feedloom.sources.storage import Folder, Note, empty_table, scratch_folder
 from feedloom.sources.tables import Tables
+from feedloom.sources.typed_view import typed_records
 
 # The batch and archive location of hand-offs that came with the inputs.
 FROM_INPUTS = "inputs"
@@ -39,11 +44,12 @@ def _is_lake(folder: Folder) -> bool:
     return (folder / "_settings").exists()
 
 
-def _settings(root: Folder, inputs: str | None, document_format: str) -> dict[str, str]:
+def _settings(root: Folder, inputs: str | None, document_format: str, **changes: object) -> dict:
     """What the lake in a folder was created with. A new lake is created here; its inputs may move later."""
     note = Note(root / "_settings")
     remembered = note.get({})
-    settings = {"document_format": document_format, **remembered}
+    settings = {"document_format": document_format, "shapes": [], "elsewhere": {}, **remembered}
+    settings |= {name: json.loads(json.dumps(value)) for name, value in changes.items() if value is not None}
     if inputs is not None:
         settings["inputs"] = Folder(root.spark, inputs).absolute_path()
     if "inputs" not in settings:
@@ -59,28 +65,41 @@ class Lake(Tables):
     """The lake in the folder `root`.
 
     `inputs` is a folder of input tables, or another lake. `document_format` is how manifests, state and
-    metrics are stored: "parquet", or "json" to have them readable by eye. Both are remembered, so only
-    a new lake needs them.
+    metrics are stored: "parquet", or "json" to have them readable by eye. `shapes` declares further kinds
+    of feed. `elsewhere` gives the absolute paths of input tables that are not in `inputs`, or None to do without
+    one. All four are remembered, so only a new lake needs them.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, inputs: str | None = None, document_format: str = "parquet"
+        self,
+        spark: SparkSession,
+        root: str,
+        inputs: str | None = None,
+        document_format: str = "parquet",
+        shapes: Sequence[FeedShape] | None = None,
+        elsewhere: Mapping[str, str | None] | None = None,
     ) -> None:
         self.root = Folder(spark, root)
-        settings = _settings(self.root, inputs, document_format)
-        super().__init__(spark, settings["inputs"])
+        declared = shapes and [asdict(shape) for shape in shapes]
+        settings = _settings(self.root, inputs, document_format, shapes=declared, elsewhere=elsewhere)
+        super().__init__(spark, settings["inputs"], [FeedShape(**shape) for shape in settings["shapes"]])
+        self._elsewhere = settings["elsewhere"]
         self._parent = Lake(spark, self.inputs.path) if _is_lake(self.inputs) else None
+        if self._parent:
+            self.shapes = [*self._parent.shapes, *self.shapes]
 
-        documents = {"file_format": settings["document_format"]}
+        documents, log = {"file_format": settings["document_format"]}, {"append_only": True, "folds": False}
         self.archive = Archive(self.root / "archive")
         self.record_files = RecordFiles(self.root / "records")
-        self.fetch_table = KeyedTable(self.root / "fetch_log", ATTEMPT, schemas.FETCH_LOG, append_only=True)
+        self.fetch_table = KeyedTable(self.root / "fetch_log", ATTEMPT, schemas.FETCH_LOG, **log)
         self.handoff_table = self._continue("extractions", RUN, schemas.HANDOFFS)
         self.report_table = KeyedTable(self.root / "validation_reports", RUN, schemas.VALIDATION_REPORTS)
         self.manifest_table = self._continue("manifests", RUN, schemas.MANIFESTS, append_only=True, **documents)
+        self.seen_table = KeyedTable(self.root / "seen_ids", POSTING, schemas.SEEN_IDS, append_only=True)
         self.state_table = self._continue("source_states", ["source"], schemas.STATES, **documents)
-        self.event_table = KeyedTable(self.root / "stage_events", ["event_id"], schemas.STAGE_EVENTS, append_only=True)
+        self.event_table = KeyedTable(self.root / "stage_events", ["event_id"], schemas.STAGE_EVENTS, **log)
         self.metrics_table = KeyedTable(self.root / "run_metrics", RUN, schemas.RUN_METRICS, **documents)
+        self.catalog_table = KeyedTable(self.root / "postings" / "catalog", schemas.JOB, schemas.JOB_CATALOG)
         self.summary_table = KeyedTable(
             self.root / "run_summaries", ["run_id"], schemas.RUN_SUMMARIES, "json", partition_by=["ingestion_date"]
         )
@@ -88,14 +107,50 @@ class Lake(Tables):
     def _continue(self, name: str, key: Sequence[str], schema: str, **options) -> KeyedTable:
         return KeyedTable(self.root / name, key, schema, starting_rows=partial(self.read, name), **options)
 
+    def location(self, name: str) -> Folder:
+        if name not in self._elsewhere:
+            return super().location(name)
+        return Folder(self.spark, self._elsewhere[name] or f"{self.root.path}/_absent/{name}")
+
     def read(self, name: str) -> DataFrame:
         """An input table as it was given. A history that the inputs lack is empty."""
-        if self._parent:
+        if self._parent and name not in self._elsewhere:
             return getattr(self._parent, name).select(*empty_table(self.spark, schemas.INPUT_TABLES[name]).columns)
         if name in ESSENTIAL_INPUTS or self.location(name).exists():
             return super().read(name)
         return empty_table(self.spark, schemas.INPUT_TABLES[name])
 
+    def stream(self, name: str, files_per_batch: int = 1000) -> DataFrame:
+        """An input table as a stream, with what the lake adds to its two logs.
+
+        The stream of manifests also has a row of nulls whenever the lake has published some of its own.
+        """
+        has_parent = self._parent and name not in self._elsewhere
+        given = (self._parent if has_parent else super()).stream(name, files_per_batch)
+        if name == "manifests":
+            return given.unionByName(self.manifest_table.changes(), allowMissingColumns=True)
+        log = {"fetch_log": self.fetch_table, "stage_events": self.event_table}.get(name)
+        return given.union(log.stream(files_per_batch).select(*given.columns)) if log else given
+
+    def commits_announced_by(self, batch: DataFrame) -> DataFrame:
+        given = (self._parent or super()).commits_announced_by(batch).dropna(subset="source")
+        return self.manifest_table.written().select(*given.columns).union(given)
+
+    def records_around(self, runs: DataFrame) -> DataFrame:
+        own = within_range_of(self.manifest_table.written(), runs, "run_id").join(runs, RUN, "left_semi")
+        given = within_range_of(self.read("job_records"), runs, "run_id").join(own, RUN, "left_anti")
+        return as_job_records(self.records_of(own)).unionByName(given)
+
+    def fetch_log_by_file(self) -> DataFrame:
+        """The `fetch_log` with each row's `file`. A filter on that column keeps other files from being opened."""
+
+        def with_file(rows: DataFrame) -> DataFrame:
+            return rows.withColumn("file", F.col("_metadata.file_path") if rows.inputFiles() else F.lit(""))
+
+        has_parent = self._parent and "fetch_log" not in self._elsewhere
+        given = self._parent.fetch_log_by_file() if has_parent else with_file(self.read("fetch_log"))
+        return given.unionByName(with_file(self.fetch_table.written()))
+
     @property
     def fetch_log(self) -> DataFrame:
         return self.read("fetch_log").unionByName(self.fetch_table.written())
@@ -138,30 +193,30 @@ class Lake(Tables):
             responses = responses.unionByName(self.read("archived_responses").withColumn("batch", F.lit(FROM_INPUTS)))
         return responses.join(runs, [*RUN, "batch"])
 
+    def loads_of(self, manifests: DataFrame) -> list[str]:
+        """The loads that hold the records of some of the lake's own manifests."""
+        return _folders_in(manifests, "load_id") if self.manifest_table.was_written() else []
+
     def records_of(self, manifests: DataFrame) -> DataFrame:
         """The stored rows that some of the lake's own manifests committed. Other loads are not read."""
-        load_ids = _folders_in(manifests, "load_id")
         keys = manifests.select(*(F.col(name).alias(f"_{name}") for name in RUN), "load_id")
-        return self.record_files.read(load_ids).join(keys, keys.columns, "left_semi")
+        return self.record_files.read(self.loads_of(manifests)).join(keys, keys.columns, "left_semi")
 
     def find_records(self, source: str, run_id: str) -> DataFrame:
-        """The stored rows of one run. Its manifest names the folder, and statistics skip the other runs."""
+        """The typed rows of one run. Its manifest names the folder, and statistics skip the other runs."""
         of_run = self.manifest_table.written().where((F.col("source") == source) & (F.col("run_id") == run_id))
-        manifest = of_run.first()
-        if manifest is None:
-            return self.record_files.read([])
-        stored = self.record_files.read([manifest.load_id]).where(F.col("ingestion_date") == manifest.ingestion_date)
-        return stored.where((F.col("_source") == source) & (F.col("_run_id") == run_id))
+        on_its_day = F.col("_ingestion_date").isin([row[0] for row in of_run.select("ingestion_date").collect()])
+        stored = typed_records(self.record_files, of_run)
+        return stored.where(on_its_day & (F.col("_source") == source) & (F.col("_run_id") == run_id))
 
     def unused_folders(self) -> list[str]:
         """The folders that nothing in the lake names any more. They can be deleted while no job is running."""
         batches = _folders_in(self.handoff_table.written(), "batch")
         load_ids = _folders_in(self.manifest_table.written(), "load_id")
-        tables = [table for table in vars(self).values() if isinstance(table, KeyedTable)]
         return [
             *self.archive.folder.partitions_except("batch", batches),
             *self.record_files.folder.partitions_except("load_id", load_ids),
-            *(path for table in tables for path in table.unused_folders()),
+            *unused_versions(self.root),
         ]
 
 
@@ -170,6 +225,6 @@ def open_tables(spark: SparkSession, folder: str) -> Tables:
     return Lake(spark, folder) if _is_lake(Folder(spark, folder)) else Tables(spark, folder)
 
 
-def scratch_lake(spark: SparkSession, inputs: str, document_format: str = "parquet") -> Lake:
+def scratch_lake(spark: SparkSession, inputs: str, **settings) -> Lake:
     """A new lake in the shared space, for trying a stage without touching a real one."""
-    return Lake(spark, scratch_folder(spark, "lake").path, inputs, document_format)
+    return Lake(spark, scratch_folder(spark, "lake").path, inputs, **settings)

@@ -1,90 +1,108 @@
 """The record files: zstd Parquet with the provider's fields as typed columns beside the metadata.
 
-    <folder>/load_id=<name>/ingestion_date=<date>/part-*.zstd.parquet
+    <folder>/load_id=<name>/layout_id=<hash>/ingestion_date=<date>/part-*.zstd.parquet
 
-Files hold ranges of source and run, so Parquet's statistics find a run without a folder of its own.
-
-Every run is typed on its own, yet thousands of runs share a file. A list of columns for the whole lake
-reconciles the two: a field is stored under its own name, and if runs disagree on its type, each further
-type gets a column `<name>__2` and so on. One dirty run thus never turns a column into text for all the
-others, and a column never changes type, so all loads can be read in one scan. `unite` puts the columns
-of a field back together.
+Every run is typed on its own, and runs with the same fields and types share files. So a file has exactly the
+columns of its records, under the provider's names, and no board can affect how another is stored. One Spark job
+writes all layouts. Files hold ranges of source and run, so Parquet's statistics find a run without a folder of its own.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
-from itertools import chain, count
-from typing import NamedTuple
+from collections.abc import Callable, Iterator, Sequence
+from itertools import chain, groupby, pairwise
+from operator import itemgetter
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
-from feedloom.functions.binding import with_computed
-from feedloom.functions.column_types import common_shape, fits_parquet, type_name
-from feedloom.functions.json_values import field, json_fields
-from feedloom.model import METADATA_COLUMNS, RECORD, RESERVED_NAMES, RUN
+from feedloom.functions.json_text import spaced_json
+from feedloom.model import METADATA_COLUMNS, RECORD, RUN
+from feedloom.sources.layouts import ARROW_SCALARS, PARTITION_COLUMNS, Layout, StoredField
 from feedloom.sources.schemas import INPUT_TABLES
-from feedloom.sources.storage import Folder, Note, empty_table
+from feedloom.sources.storage import Folder, empty_table, parsed_schema
+from feedloom.sources.task_files import Batches, in_tasks, new_file, open_file, write_file
 
 RECORD_COLUMNS = [*METADATA_COLUMNS, "record_json"]
-OWN_NAMES = [*RESERVED_NAMES, "_record_json", "_other_fields", "load_id", "ingestion_date"]
+LAYOUT_FILE = "_layout.json"
 
-# Row groups are what a search for one run skips, so they are kept short.
-PARQUET_OPTIONS = {"compression": "zstd", "parquet.block.row.count.limit": "50000"}
+# One stored value. Of a double, a list or a struct, `json_value` has the JSON.
+VALUES = (
+    "source string, run_id string, request_seq int, record_index int, field_name string, column_type string, "
+    "boolean_value boolean, bigint_value bigint, double_value double, string_value string, json_value string"
+)
 
-# A schema must stay small whatever boards send. Fields beyond these limits are kept in `_other_fields`.
-MAX_COLUMNS = 1000
-MAX_TYPE_LENGTH = 1000
-# A field that has had more types than this is shown as text in views.
-MAX_TYPES_PER_FIELD = 64
 
+def layout_text() -> Column:
+    """The layout of a row that has a run's `columns`. The order in which fields came does not matter to it."""
+    entries = F.transform("columns", lambda column: column.dropFields("outer_type"))
+    return F.coalesce(F.to_json(F.sort_array(entries)), F.lit("[]")).alias("layout")
 
-class StoredColumn(NamedTuple):
-    """The column that holds a provider's field in the runs where it has one type."""
 
-    name: str
-    field_name: str
-    stored_type: str
+def layout_id() -> Column:
+    return F.substring(F.sha2(layout_text(), 256), 1, 24).alias("layout_id")
 
 
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
+def _stretches(batches: Batches) -> Iterator[tuple[str, pa.RecordBatch]]:
+    """Cut sorted rows where their `folder` changes."""
+    for batch in batches:
+        folders, rows = pc.run_end_encode(batch["folder"]), batch.drop_columns("folder")
+        for folder, (start, end) in zip(folders.values.to_pylist(), pairwise([0, *folders.run_ends.to_pylist()])):
+            yield folder, rows.slice(start, end - start)
 
 
-def _free_name(wanted: str, taken: Collection[str]) -> str:
-    """Spark tells columns apart without regard to case, while JSON does not."""
-    unavailable = {"", *(name.lower() for name in taken)}
-    candidates = chain([wanted], (f"{wanted}__{number}" for number in count(2)))
-    return next(name for name in candidates if name.lower() not in unavailable)
+def write_typed(path: str, layout: Layout, stretches: Iterator[pa.RecordBatch], drop: Sequence[str] = ()) -> None:
+    """Write rows with a `_record_json` as one Parquet file, with the layout's columns added and `drop` left out."""
 
+    def typed(rows: pa.RecordBatch) -> pa.RecordBatch:
+        own = {name: rows[name] for name in rows.column_names if name not in drop}
+        own["_extracted_at"] = rows["_extracted_at"].cast(pa.timestamp("us", "UTC"))
+        return pa.record_batch(own | layout.columns(rows["_record_json"]), metadata={"layout": layout.text})
 
-def _convert(column: StoredColumn, view_type: str) -> Column:
-    value = F.col(_quoted(column.name))
-    if column.stored_type == view_type:
-        return value
-    return (F.to_variant_object(value) if "<" in column.stored_type else value).cast(view_type)
+    first = typed(next(stretches))
+    with new_file(path) as stream, pq.ParquetWriter(stream, first.schema, compression="zstd") as writer:
+        for row_group in chain([first], map(typed, stretches)):
+            writer.write_batch(row_group)
 
 
-def _field_types(manifests: DataFrame, columns: Sequence[StoredColumn]) -> list[tuple[str, list[str]]]:
-    """The fields that some manifests list, in first-seen order, each with the types it was stored as.
+def _values(field: StoredField, rows: pa.RecordBatch) -> pa.RecordBatch:
+    rows = rows.select([*(f"_{name}" for name in RECORD), field.column]).filter(rows[field.column].is_valid())
+    values, count = rows[field.column], rows.num_rows
+    kinds = {**ARROW_SCALARS, "string": pa.string(), "json": pa.string()}
+    slots = {f"{name}_value": pa.nulls(count, kind) for name, kind in kinds.items()}
+    if field.as_json:
+        slots["json_value"] = values
+    elif field.shape not in ("boolean", "bigint", "string"):
+        texts = [spaced_json(value, with_nulls=False) for value in values.to_pylist()]
+        slots["json_value"] = pa.array(texts, pa.string())
+    if isinstance(field.shape, str):
+        slots[f"{field.shape}_value"] = values
+    described = {"field_name": pa.repeat(field.name, count), "column_type": pa.repeat(field.column_type, count)}
+    return pa.record_batch({name: rows[f"_{name}"] for name in RECORD} | described | slots)
+
+
+def _filled_counts(layout: Layout, rows: pa.RecordBatch) -> Batches:
+    flags = {str(number): rows[field.column].is_valid() for number, field in enumerate(layout.fields)}
+    runs = pa.table({name: rows[f"_{name}"] for name in RUN} | flags).group_by(RUN, use_threads=False)
+    for sums in runs.aggregate([(number, "sum") for number in flags]).to_batches():
+        for number, field in enumerate(layout.fields):
+            counts = {"field_name": pa.repeat(field.name, len(sums)), "filled": sums[f"{number}_sum"].cast(pa.int64())}
+            yield pa.record_batch({name: sums[name] for name in RUN} | counts)
 
-    If there are too many, only fields that are in `_other_fields` anyway are left out.
-    """
-    stored_type = F.col("stored_type")
-    rank = F.row_number().over(Window.partitionBy("name").orderBy(F.desc("runs"), stored_type))
-    unwieldy = (rank > MAX_TYPES_PER_FIELD) | (F.length(stored_type) > MAX_TYPE_LENGTH)
-    fields = (
-        manifests.select(F.posexplode("columns"))
-        .groupBy("col.name", "col.stored_type")
-        .agg(F.count("*").alias("runs"), F.min("pos").alias("place"))
-        .withColumn("type", F.when(unwieldy, "string").otherwise(stored_type))
-        .groupBy("name")
-        .agg(F.sum("runs").alias("runs"), F.min("place").alias("place"), F.collect_set("type").alias("types"))
-    )
-    has_column = F.col("name").isin([column.field_name for column in columns])
-    shown = fields.orderBy(has_column.desc(), F.desc("runs"), "name").limit(MAX_COLUMNS).collect()
-    return [(row.name, row.types) for row in sorted(shown, key=lambda row: (row.place, row.name))]
+
+def _intact_counts(layout: Layout, rows: pa.RecordBatch) -> Batches:
+    intact = pa.repeat(True, len(rows))
+    for name, expected in layout.columns(rows["_record_json"]).items():
+        if not rows[name].equals(expected):
+            pairs = zip(rows[name].to_pylist(), expected.to_pylist())
+            intact = pc.and_(intact, pa.array([found == wanted for found, wanted in pairs]))
+    runs = pa.table({name: rows[f"_{name}"] for name in RUN}).filter(intact).group_by(RUN, use_threads=False)
+    yield from runs.aggregate([([], "count_all")]).rename_columns([*RUN, "intact"]).to_batches()
 
 
 class RecordFiles:
@@ -92,93 +110,106 @@ class RecordFiles:
 
     def __init__(self, folder: Folder) -> None:
         self.folder = folder
-        self._column_list = Note(folder / "_columns")
-
-    def columns(self) -> list[StoredColumn]:
-        return [StoredColumn(*entry) for entry in self._column_list.get([])]
-
-    def _add_columns(self, runs: DataFrame) -> list[StoredColumn]:
-        """The stored columns that some runs need, made where new. The commonest type gets the plain name."""
-        uses = runs.select(F.inline("columns")).where(F.length("stored_type") <= MAX_TYPE_LENGTH)
-        commonest = uses.groupBy("name", "stored_type").count().orderBy(F.desc("count"), "name", "stored_type")
-        wanted = [(row.name, row.stored_type) for row in commonest.limit(MAX_COLUMNS).collect()]
-
-        known = {(column.field_name, column.stored_type): column for column in self.columns()}
-        for field_name, stored_type in wanted:
-            is_new = (field_name, stored_type) not in known
-            if is_new and len(known) < MAX_COLUMNS and fits_parquet(common_shape([stored_type])):
-                name = _free_name(field_name, [*OWN_NAMES, *(column.name for column in known.values())])
-                known[field_name, stored_type] = StoredColumn(name, field_name, stored_type)
-        self._column_list.set(list(known.values()))
-        return [known[key] for key in wanted if key in known]
 
     def write(self, load_id: str, records: DataFrame, runs: DataFrame) -> None:
         """Write rows shaped like `job_records`, typed by the `columns` that `runs` lists for their run."""
-        columns = self._add_columns(runs)
-        keys = F.lit([f"{column.stored_type} {column.field_name}" for column in columns]).cast("array<string>")
-
-        def key_of(column: Column) -> Column:
-            return F.concat_ws(" ", column["stored_type"], column["name"])
-
-        layouts = with_computed(runs, "keys", F.transform("columns", key_of)).select(
-            *RUN,
-            F.transform(keys, lambda key: F.array_contains("keys", key)).alias("fills"),
-            F.filter("columns", lambda column: ~F.array_contains(keys, key_of(column)))["name"].alias("others"),
-        )
-        order = ["ingestion_date", *RECORD]
-        arranged = records.join(layouts, RUN, "left").repartitionByRange(*order).sortWithinPartitions(*order)
-
-        fields, fills = F.col("fields"), F.col("fills")
-        typed = [
-            F.when(fills[index], field(fields, column.field_name)).try_cast(column.stored_type)
-            for index, column in enumerate(columns)
-        ]
-        others = F.map_from_arrays("others", F.transform("others", lambda name: F.to_json(field(fields, name))))
-        # Named last, or a provider's field could be taken for one of the columns above.
-        rows = (
-            with_computed(arranged, "fields", json_fields("record_json"))
-            .select(*RECORD_COLUMNS, *typed, F.map_filter(others, lambda _, text: text != "null"), "ingestion_date")
-            .toDF(*RESERVED_NAMES, "_record_json", *(name for name, *_ in columns), "_other_fields", "ingestion_date")
-        )
-        writer = rows.write.options(**PARQUET_OPTIONS).partitionBy("ingestion_date")
-        writer.parquet(f"{self.folder.path}/load_id={load_id}")
-
-    def read(self, load_ids: Sequence[str]) -> DataFrame:
-        """The stored rows of some loads, committed or not. Columns that a file lacks are null."""
-        spark = self.folder.spark
-        metadata = [f"_{name} {kind}" for name, kind in empty_table(spark, INPUT_TABLES["job_records"]).dtypes]
-        provider = [f"{_quoted(column.name)} {column.stored_type}" for column in self.columns()]
-        partitions = ["load_id string", "ingestion_date date"]
-        schema = ", ".join([*metadata, *provider, "_other_fields map<string,string>", *partitions])
-        if not load_ids:
-            return empty_table(spark, schema)
-        reader = spark.read.schema(schema).option("basePath", self.folder.path)
-        stored = reader.parquet(*(f"{self.folder.path}/load_id={load_id}" for load_id in load_ids))
+        load = self.folder / f"load_id={load_id}"
+        root = load.absolute_path()
+
+        def note_layouts(batches: Batches) -> Batches:
+            for batch in batches:
+                for row in batch.to_pylist():
+                    write_file(f"{root}/layout_id={row['layout_id']}/{LAYOUT_FILE}", [row["layout"].encode()])
+                yield batch.select(["layout_id"])
+
+        def write_files(batches: Batches) -> Batches:
+            for folder, stretches in groupby(_stretches(batches), itemgetter(0)):
+                layout = Layout(open_file(f"{root}/{folder.partition('/')[0]}/{LAYOUT_FILE}").read())
+                path = f"{root}/{folder}/part-{TaskContext.get().partitionId():05}.zstd.parquet"
+                write_typed(path, layout, map(itemgetter(1), stretches))
+                yield pa.record_batch({"path": [path]})
+
+        # Layouts go ahead as files, so that a record is shuffled with a short id and not with all its field names.
+        load.create()
+        layouts = in_tasks(runs.select(layout_id(), layout_text()).distinct())
+        layouts.mapInArrow(note_layouts, "layout_id string").write.format("noop").mode("append").save()
+
+        order = ["layout_id", "ingestion_date", *RECORD]
+        placed = records.join(runs.select(*RUN, layout_id()), RUN)
+        folder = F.concat(F.lit("layout_id="), "layout_id", F.lit("/ingestion_date="), "ingestion_date")
+        arranged = placed.repartitionByRange(*order).sortWithinPartitions(*order)
+        rows = arranged.select(*(F.col(name).alias(f"_{name}") for name in RECORD_COLUMNS), folder.alias("folder"))
+        rows.mapInArrow(write_files, "path string").write.format("noop").mode("append").save()
+
+    def read_folders(self, folders: Sequence[str], provider: Sequence[StructField] = (), **options: str) -> DataFrame:
+        """The rows in some folders of loads or layouts: metadata, `_record_json`, `provider` and the partitions."""
+        own = [StructField(f"_{field.name}", field.dataType) for field in parsed_schema(INPUT_TABLES["job_records"])]
+        partitions = map(StructField, PARTITION_COLUMNS, (StringType(), StringType(), DateType()))
+        schema = StructType([*own, *provider, *partitions])
+        if not folders:
+            return empty_table(self.folder.spark, schema.toDDL())
+        reader = self.folder.spark.read.schema(schema).options(basePath=self.folder.path, **options)
+        stored = reader.parquet(*(f"{self.folder.path}/{folder}" for folder in folders))
         # Taken from the folder's name, so that a filter on the date skips whole folders.
         return stored.withColumn("_ingestion_date", F.col("ingestion_date"))
 
-    def filled_fields(self, stored: DataFrame) -> DataFrame:
-        """For each stored row, its `source` and the `names` of its provider fields that are not null."""
-        typed = [F.when(F.isnotnull(_quoted(column.name)), column.field_name) for column in self.columns()]
-        names = F.concat(F.array_compact(F.array(*typed).cast("array<string>")), F.map_keys("_other_fields"))
-        return stored.select(F.col("_source").alias("source"), names.alias("names"))
+    def read(self, load_ids: Sequence[str], **options: str) -> DataFrame:
+        """The metadata and JSON of the rows of some loads, committed or not, in one scan."""
+        return self.read_folders([f"load_id={load_id}" for load_id in load_ids], **options)
+
+    def _scan(
+        self,
+        load_ids: Sequence[str],
+        describe: Callable[[Layout, pa.RecordBatch], Batches],
+        schema: str,
+        tolerated: tuple[type[Exception], ...] = (),
+    ) -> DataFrame:
+        """What `describe` makes of the typed rows of some loads, each file read by its own layout, with `load_id`."""
+        spark, schema = self.folder.spark, f"{schema}, load_id string"
+        if not load_ids:
+            return empty_table(spark, schema)
+
+        def read_files(batches: Batches) -> Batches:
+            for path in (path for batch in batches for path in batch["path"].to_pylist()):
+                load, layout_folder, _, _ = path.rsplit("/", 3)
+                try:
+                    layout = Layout(open_file(f"{load}/{layout_folder}/{LAYOUT_FILE}").read())
+                    for rows in pq.ParquetFile(open_file(path)).iter_batches(2048, use_threads=False):
+                        if parts := list(describe(layout, rows)):
+                            found = pa.concat_batches(parts)
+                            yield found.append_column("load_id", pa.repeat(load.rpartition("=")[2], len(found)))
+                except tolerated:
+                    continue
+
+        listing = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        files = listing.load([f"{self.folder.path}/load_id={load_id}" for load_id in load_ids])
+        return in_tasks(files.select("path")).mapInArrow(read_files, schema)
+
+    def values(self, load_ids: Sequence[str]) -> DataFrame:
+        """One row per non-null value of the typed columns, as `VALUES`."""
+        return self._scan(load_ids, lambda layout, rows: (_values(field, rows) for field in layout.fields), VALUES)
 
-    def unite(self, stored: DataFrame, manifests: DataFrame) -> DataFrame:
-        """Stored rows with the metadata and one column for each field that some manifests list.
+    def filled_counts(self, load_ids: Sequence[str]) -> DataFrame:
+        """In how many rows of a run a field's typed column is `filled`. A run may have several such rows to add up."""
+        return self._scan(load_ids, _filled_counts, "source string, run_id string, field_name string, filled long")
 
-        Integers and fractions unite as doubles and structs by member name. Other conflicts become text.
-        """
-        columns, united = self.columns(), {}
-        for name, types in _field_types(manifests, columns):
-            view_type = type_name(common_shape(types))
-            holders = [column for column in columns if column.field_name == name]
-            parts = [_convert(held, view_type) for held in holders if held.stored_type in types or "string" in types]
-            parts.append(F.parse_json(field(F.col("_other_fields"), name)).try_cast(view_type))
-            united[_free_name(name, [*RESERVED_NAMES, "_other_fields", *united])] = F.coalesce(*parts)
-        view = stored.select(*RESERVED_NAMES, *united.values(), "_other_fields")
-        return view.toDF(*RESERVED_NAMES, *united, "_other_fields")
+    def intact_counts(self, load_ids: Sequence[str]) -> DataFrame:
+        """How many rows of a run are `intact`: readable, and with typed columns that say what their JSON says."""
+        schema = "source string, run_id string, intact long"
+        return self._scan(load_ids, _intact_counts, schema, tolerated=(OSError, ValueError, TypeError, LookupError))
 
 
 def as_job_records(stored: DataFrame) -> DataFrame:
     """Stored rows in the shape of the `job_records` table."""
-    return stored.select(*(F.col(f"_{name}").alias(name) for name in RECORD_COLUMNS))
+    return stored.selectExpr(*(f"_{name} AS {name}" for name in RECORD_COLUMNS))
+
+
+def checksums(records: DataFrame) -> DataFrame:
+    """Per run of `job_records` rows: their number, their bytes and a checksum that does not depend on their order."""
+    # Hashing skips nulls, so the two columns that may be null also say whether they are.
+    row_hash = F.xxhash64(*RECORD_COLUMNS, F.isnull("source_job_id"), F.isnull("request_context"))
+    return records.groupBy(*RUN).agg(
+        F.count("*").alias("rows_found"),
+        F.sum(F.octet_length("record_json")).alias("records_bytes"),
+        F.sum(row_hash.cast("decimal(20,0)")).cast("string").alias("checksum"),
+    )

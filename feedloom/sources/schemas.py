@@ -45,10 +45,12 @@ HANDOFFS = f"""{INPUT_TABLES["extractions"]},
     batch string, archive_location string, reason string, warnings array<string>, requests_made bigint,
     http_retries bigint, http_status_counts map<string,bigint>, bytes_received bigint"""
 
-# `load_id` names the folder that holds the run's records.
+# `load_id` names the folder that holds the run's records, and `checksum` is that of their rows; null without any.
 MANIFESTS = f"""{INPUT_TABLES["manifests"]},
-    load_id string, new_records bigint, previously_seen_records bigint,
-    columns array<struct<name:string,stored_type:string>>"""
+    load_id string, checksum string, new_records bigint, previously_seen_records bigint,
+    columns array<struct<name:string,column_type:string,outer_type:string>>"""
+
+SEEN_IDS = "source string, source_job_id string"
 
 STATES = f"{INPUT_TABLES['source_states']}, error_run_id string, error_stage string"
 
@@ -59,13 +61,18 @@ VALIDATION_REPORTS = """
     records bigint, missing_ids bigint, duplicate_ids bigint, has_reserved_names boolean,
     errors array<string>, warnings array<string>"""
 
-# The last four are JSON text.
-RUN_METRICS = """
+VALIDATION = """struct<ok:boolean,verdict:string,records:bigint,missing_ids:bigint,duplicate_ids:bigint,
+    errors:array<string>,warnings:array<string>>"""
+
+RUN_METRICS = f"""
     source string, run_id string, status string, stage string, started_at timestamp, completed_at timestamp,
     updated_at timestamp, duration_seconds double, requests_made bigint, http_retries bigint,
     pages_fetched bigint, bytes_received bigint, records_received bigint, records_written bigint,
     bytes_written bigint, new_records bigint, previously_seen_records bigint, not_modified_reason string,
-    state_commit string, http_status_counts string, warnings string, validation string, error string"""
+    state_commit string, http_status_counts array<struct<label:string,attempts:bigint>>, warnings array<string>,
+    validation {VALIDATION},
+    error struct<stage:string,type:string,retryable:boolean,message:string,try_number:int,at:timestamp>,
+    attempts array<struct<stage:string,status:string,try_number:int,at:timestamp,error_type:string>>"""
 
 METRIC_DOCUMENTS = """
     source string, run_id string, metrics string,
@@ -79,3 +86,9 @@ RUN_SUMMARIES = """
 CURRENT_POSTINGS = """
     source string, source_job_id string, run_id string, extracted_at timestamp, request_seq int,
     record_index int, record_sha256 string, record_json string, committed_at timestamp"""
+
+JOB = ["cluster_source", "cluster_job_id"]
+JOB_CATALOG = """
+    cluster_source string, cluster_job_id string, title string, company string, published_at timestamp,
+    locations array<string>, tags array<string>, last_seen_at timestamp,
+    listings array<struct<source:string,source_job_id:string,url:string>>"""

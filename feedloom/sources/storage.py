@@ -10,11 +10,13 @@ from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
+from functools import cache
 from itertools import count
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # Spark would otherwise write JSON times in the session's zone and cut them to milliseconds.
 JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC", "lineSep": "\n"}
@@ -42,6 +44,10 @@ class Folder:
         system, path = self._locate()
         return system.exists(path)
 
+    def create(self) -> None:
+        system, path = self._locate()
+        system.mkdirs(path)
+
     def is_file(self) -> bool:
         system, path = self._locate()
         return system.isFile(path)
@@ -140,6 +146,11 @@ def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[Folder]:
         system.delete(path, True)
 
 
+@cache
+def parsed_schema(columns: str) -> StructType:
+    return StructType.fromDDL(columns)
+
+
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """No rows, in a form that lets Spark drop the joins and unions they take part in."""
     return spark.range(0).select(F.inline(F.lit(None).cast(f"array<struct<{schema}>>"))).limit(0)

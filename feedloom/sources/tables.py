@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from feedloom.model import KINDS
+from feedloom.execution import within_range_of
+from feedloom.model import RUN
 from feedloom.session import prepare
 from feedloom.sources.schemas import INPUT_TABLES
+from feedloom.sources.shapes import FeedShape, readable_sources
 from feedloom.sources.storage import Folder
 
 
 class Tables:
     """Read-only access to `<folder>/<table>.parquet`, with fixed schemas."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, shapes: Sequence[FeedShape] = ()) -> None:
         self.spark = prepare(spark)
         self.inputs = Folder(spark, folder)
+        self.shapes = shapes
 
     def location(self, name: str) -> Folder:
         return self.inputs / f"{name}.parquet"
@@ -28,13 +32,23 @@ class Tables:
         """An input table as a stream of the files that it has and that are added to it."""
         reader = self.spark.readStream.schema(INPUT_TABLES[name]).option("maxFilesPerTrigger", files_per_batch)
         location = self.location(name)
-        # A file source takes a folder or a pattern, so a lone file is named by a pattern of one choice.
-        return reader.parquet(f"{self.inputs.path}/{{{name}.parquet}}" if location.is_file() else location.path)
+        # A file source takes an existing folder or a pattern, so anything else is named by a pattern of one choice.
+        parent, _, own_name = location.path.rpartition("/")
+        is_folder = location.exists() and not location.is_file()
+        return reader.parquet(location.path if is_folder else f"{parent}/{{{own_name}}}")
+
+    def commits_announced_by(self, batch: DataFrame) -> DataFrame:
+        """The runs that a batch of the stream of manifests may have committed."""
+        return batch.select(*RUN, "committed_at")
+
+    def records_around(self, runs: DataFrame) -> DataFrame:
+        """The `job_records` of some runs, and perhaps others. Files that cannot hold any of them are skipped."""
+        return within_range_of(self.job_records, runs, "run_id")
 
     @property
     def feed_sources(self) -> DataFrame:
         """The configured boards. One of a kind that cannot be read is left out."""
-        return self.read("feed_sources").where(F.col("kind").isin(*KINDS))
+        return readable_sources(self.read("feed_sources"), self.shapes)
 
     @property
     def ingest_runs(self) -> DataFrame:

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-import re
+from collections.abc import Iterable
 from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.execution import side_by_side
-from feedloom.model import KINDS, RESERVED_NAMES
+from feedloom.model import KINDS, RESERVED_NAMES, RUN
 from feedloom.sources.lake import Lake
+from feedloom.sources.typed_view import shown_values, typed_records
 
 VIEW_PREFIX = "bronze_"
 
@@ -18,38 +20,75 @@ VIEW_PREFIX = "bronze_"
 def source_view(lake: Lake, source: str) -> DataFrame:
     """All committed records of one source as one typed table, however its fields drifted."""
     manifests = lake.manifests.where(F.col("source") == source)
-    return lake.record_files.unite(lake.records_of(manifests).where(F.col("_source") == source), manifests)
+    return typed_records(lake.record_files, manifests).where(F.col("_source") == source)
 
 
-def register_views(lake: Lake) -> dict[str, DataFrame]:
-    """Register the standard views in the session and return them. Call again to see newer commits."""
+def source_view_values(lake: Lake) -> DataFrame:
+    """The provider values that the views of all sources show, one row for each that is not null."""
+    manifests = lake.manifest_table.written()
+    values = lake.record_files.values(lake.loads_of(manifests)).join(manifests, [*RUN, "load_id"], "left_semi")
+    return shown_values(values.where(~F.col("field_name").isin(RESERVED_NAMES)), manifests)
+
+
+def _register(name: str, view: DataFrame) -> None:
+    view.createOrReplaceTempView("`" + name.replace("`", "``") + "`")
+
+
+def _source_named_by(lake: Lake, view_name: str) -> str | None:
+    """The source whose view has this name in any case; of several, the one that is spelled exactly so."""
+    if not view_name.lower().startswith(VIEW_PREFIX):
+        return None
+    wanted, source = view_name[len(VIEW_PREFIX) :], F.col("source")
+    known = lake.read("feed_sources").select(source).union(lake.manifests.select(source))
+    best = known.where(F.lower(source) == F.lower(F.lit(wanted))).orderBy(source != wanted, source).first()
+    return best.source if best else None
+
+
+def register_views(lake: Lake, sources: Iterable[str] = ()) -> dict[str, DataFrame]:
+    """Register the standard views, and `bronze_<source>` for the given sources, in the session and return them.
+
+    Call again to see newer commits; that also renews the views of sources that were registered before.
+    """
     manifests = lake.manifests
-    records = lake.records_of(manifests)
 
     def kind_view(kind: str) -> DataFrame:
-        sources = lake.feed_sources.where(F.col("kind") == kind).select("source")
-        of_kind = records.join(sources.toDF("_source"), "_source", "left_semi")
-        return lake.record_files.unite(of_kind, manifests.join(sources, "source", "left_semi"))
+        of_kind = lake.feed_sources.where(F.col("kind") == kind)
+        return typed_records(lake.record_files, manifests.join(of_kind, "source", "left_semi"))
 
-    by_kind = side_by_side(lake.spark, *(partial(kind_view, kind) for kind in KINDS))
+    openers = {"all": lambda: lake.records_of(manifests).select(*RESERVED_NAMES)}
+    openers |= {kind: partial(kind_view, kind) for kind in KINDS}
     views = {
-        "bronze_all": records.select(*RESERVED_NAMES),
-        **{VIEW_PREFIX + kind: view for kind, view in zip(KINDS, by_kind)},
+        **{VIEW_PREFIX + name: view for name, view in zip(openers, side_by_side(lake.spark, *openers.values()))},
         "bronze_manifests": manifests,
         "ingestion_state": lake.source_states,
         "ingestion_metrics": lake.metrics_table.read(),
         "ingestion_runs": lake.summary_table.read(),
+        **({"job_catalog": lake.catalog_table.read()} if lake.catalog_table.was_written() else {}),
     }
+    for row in lake.spark.sql(f"SHOW VIEWS LIKE '{VIEW_PREFIX}*'").where("isTemporary").collect():
+        if row.viewName not in views and (source := _source_named_by(lake, row.viewName)) is not None:
+            _register(row.viewName, source_view(lake, source))
+    views = {VIEW_PREFIX + source: source_view(lake, source) for source in sources} | views
     for name, view in views.items():
-        view.createOrReplaceTempView(name)
+        _register(name, view)
     return views
 
 
 def run_sql(lake: Lake, statement: str) -> DataFrame:
-    """Run a statement over the standard views and `bronze_<source>` for each source that it names."""
-    views = register_views(lake)
-    named = {name for name in re.findall(rf"{VIEW_PREFIX}(\w+)", statement) if VIEW_PREFIX + name not in views}
-    if named:
-        for row in lake.feed_sources.where(F.col("source").isin(named)).select("source").collect():
-            source_view(lake, row.source).createOrReplaceTempView(f"`{VIEW_PREFIX}{row.source}`")
-    return lake.spark.sql(statement)
+    """Run a statement over the standard views and `bronze_<source>` for every source.
+
+    A lake may have millions of sources, so a source's view is opened when Spark first asks for it.
+    """
+    register_views(lake)
+    opened = set()
+    while True:
+        try:
+            return lake.spark.sql(statement)
+        except AnalysisException as error:
+            if error.getCondition() != "TABLE_OR_VIEW_NOT_FOUND":
+                raise
+            name = error.getMessageParameters()["relationName"][1:-1].replace("``", "`")
+            if name in opened or (source := _source_named_by(lake, name)) is None:
+                raise
+            opened.add(name)
+            _register(name, source_view(lake, source))

@@ -5,7 +5,7 @@ import re
 from collections import defaultdict
 from itertools import pairwise
 
-from tests.naive.terms import as_object, grouped, integer, json_type, pick, run_of
+from tests.naive.terms import RESERVED, as_object, grouped, integer, json_type, pick, run_of
 
 
 def _columns(data):
@@ -87,6 +87,69 @@ def source_view_union_by_name(data):
         yield (*key, view_type, len(runs), len(rows[key[0]]), sum(len(_filled(values)) for _, values in runs))
 
 
+def _shape(values):
+    """A scalar's name, a list of one shape or a dict of shapes, for values that share a type."""
+    outer, values = _outer_type(values), _filled(values)
+    if outer == "array":
+        return [_shape([item for value in values for item in value])]
+    if outer == "struct":
+        return {name: _shape([value.get(name) for value in values]) for value in values for name in value}
+    return outer
+
+
+def _united(shapes):
+    if all(type(shape) is list for shape in shapes):
+        return [_united([shape[0] for shape in shapes])]
+    if all(type(shape) is dict for shape in shapes):
+        return {name: _united([other[name] for other in shapes if name in other]) for shape in shapes for name in shape}
+    if all(shape == shapes[0] for shape in shapes):
+        return shapes[0]
+    return "double" if all(shape in ("bigint", "double") for shape in shapes) else "string"
+
+
+def _as_text(value):
+    return json.dumps(value, sort_keys=True, ensure_ascii=False)
+
+
+def _typed(value, shape):
+    if value is None or type(value) is str:
+        return value
+    if type(shape) is list:
+        return [_typed(item, shape[0]) for item in value]
+    if type(shape) is dict:
+        return {name: _typed(member, shape[name]) for name, member in value.items() if member is not None}
+    return {"double": float, "string": _as_text}.get(shape, lambda same: same)(value)
+
+
+def view_values(data):
+    """Place, field, the view's shape and the value shown, for each non-null value of a committed record."""
+    run_shapes = {}
+    for run, columns in _columns(data).items():
+        for name, values in columns.items():
+            try:
+                run_shapes[run, name] = _column_type(values) and _shape(values)
+            except TypeError:
+                run_shapes[run, name] = None
+    uses = grouped(run_shapes.items(), lambda use: (use[0][0][0], use[0][1]))
+    views = {key: _united(["string" if shape is None else shape for _, shape in own]) for key, own in uses.items()}
+    for row in data.committed:
+        for name, value in as_object(row["record_json"]).items():
+            shape, view = run_shapes[run_of(row), name], views[row["source"], name]
+            if value is not None:
+                if shape is None and type(value) is not str:
+                    value = as_spelled(row["record_json"], name, (", ", ": "))
+                place = pick(row, "source", "run_id", "request_seq", "record_index")
+                yield place, name, view, _typed(_typed(value, shape), view)
+
+
+def source_view_rows(data):
+    for place, name, view, value in view_values(data):
+        if place[0] in data.sources and name not in RESERVED:
+            outer = {list: "array", dict: "struct"}.get(type(view), view)
+            scalars = [value if outer == kind else None for kind in ("boolean", "bigint", "double", "string")]
+            yield (*place, name, outer, *scalars, None if outer == view else _as_text(value))
+
+
 def schema_drift(data):
     columns = _columns(data)
     in_order = sorted((run for run in columns if run[1] in data.runs), key=lambda run: data.run_order(run[1]))

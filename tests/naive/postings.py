@@ -183,6 +183,17 @@ def duplicate_clusters(data):
         yield from ((*member, *least, len(members)) for member in members)
 
 
+def publish_job_catalog(data):
+    clusters = {row[:2]: row[2:4] for row in duplicate_clusters(data)}
+    active = {row[:2] for row in active_postings(data)}
+    members = [row for row in unified_postings(data) if row[:2] in active]
+    members.sort(key=lambda row: (row[7] is None, row[7] or 0, row[:2]))
+    for cluster, rows in grouped(members, lambda row: clusters[row[:2]]).items():
+        firsts = [next((row[place] for row in rows if row[place] is not None), None) for place in (2, 3, 7)]
+        lists = [sorted({item for row in rows for item in row[place]}) for place in (5, 6)]
+        yield (*cluster, *firsts, *lists, max(row[-1] for row in rows), [(*row[:2], row[4]) for row in rows])
+
+
 def similar_title_pairs(openings):
     for company, own in grouped(sorted(openings), lambda opening: opening[0]).items():
         for (first, a), (second, b) in combinations([(title, set(title.split())) for _, title in own], 2):

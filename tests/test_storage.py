@@ -4,25 +4,30 @@ from __future__ import annotations
 
 import gzip
 import json
+from collections import Counter
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from feedloom.jobs import upkeep
 from feedloom.jobs.publish import import_records, publish
-from feedloom.sources import keyed_table, record_files
+from feedloom.sources import keyed_table
 from feedloom.sources.archive import read_run_folders
 from feedloom.sources.keyed_table import KeyedTable
 from feedloom.sources.lake import Lake
+from feedloom.sources.layouts import column_names
 from feedloom.sources.record_files import as_job_records
 from feedloom.sources.storage import Note, scratch_folder
 from feedloom.sources.tables import Tables
 from feedloom.sources.views import register_views, run_sql, source_view
-from tests.boards import day, jobs, loaded, manifest, source
+from tests.boards import day, jobs, loaded, manifest, run, source
+from tests.naive.lake import view_values
 from tests.naive.operations import merged_patches
 from tests.naive.terms import Data
-from tests.support import add_rows, assert_same_rows
+from tests.support import add_rows, assert_same_rows, dicts
 
 PAIRS = "name string, value int"
 
@@ -97,17 +102,75 @@ def test_a_source_reads_back_as_one_table_however_it_drifted(drifting):
         [
             (0, "100", 1.0, ("A", None), ["1"], True, "x", (None,), None),
             (1, "$100k", 2.5, (None, True), ["x"], None, None, (1,), None),
-            (2, "[1,2]", 3.0, None, None, None, None, None, 7),
+            (2, "[1, 2]", 3.0, None, None, None, None, None, 7),
         ],
     )
     assert_same_rows(source_view(drifting, "b").select("_run_id", "pay"), [("r0", 7)])
 
 
-def test_fields_beyond_the_column_limit_are_kept_as_json(drifting, monkeypatch):
-    monkeypatch.setattr(record_files, "MAX_COLUMNS", 2)
-    import_records(drifting)
-    row = source_view(drifting, "a").where("id = 2").first()
-    assert (row.title, row["_other_fields"]) == ("Job 2", {"pay": "[1,2]", "rate": "3", "load_id": "7"})
+def stored_rows(lake):
+    """What a plain Parquet reader finds of the provider's fields, by source."""
+    files = Path(lake.record_files.folder.path).rglob("*.parquet")
+    rows = [row for file in files for row in pq.ParquetFile(file).read().to_pylist()]
+    rows.sort(key=lambda row: row["title"])
+    return [(row["_source"], {name: row[name] for name in row if not name.startswith("_")}) for row in rows]
+
+
+def test_each_board_is_stored_under_its_own_names_whatever_the_others_send(make_lake):
+    boards = {
+        "wide": jobs(1, **{f"extra {number}": number for number in range(1500)}),
+        "numbers": jobs(2, pubDate=5, place={f"member {number}": True for number in range(200)}),
+        "texts": [{"id": "x", "title": "Job 3", "pubDate": "today"}],
+    }
+    records = [row for name, sent in boards.items() for row in loaded(name, 0, sent)]
+    lake = make_lake(manifests=[manifest(name, 0) for name in boards], job_records=records)
+    import_records(lake)
+    assert stored_rows(lake) == [(name, sent) for name, (sent,) in boards.items()]
+    for name, sent in boards.items():
+        view = source_view(lake, name)
+        assert dicts(view.drop(*view.columns[:10])) == sent
+
+
+def test_values_that_share_no_type_are_stored_as_text_with_their_spelling(make_lake):
+    sent = [*jobs(1, pay=2.0, big=12345678901234567891, tags=["a", 1]), *jobs(2, pay="2", big=1, tags=["b"])]
+    lake = make_lake(manifests=[manifest("a", 0)], job_records=loaded("a", 0, sent))
+    import_records(lake)
+    texts = [(row["pay"], row["big"], row["tags"]) for _, row in stored_rows(lake)]
+    assert texts == [("2.0", "12345678901234567891", '["a", 1]'), ("2", "1", '["b"]')]
+
+
+def without_nulls(value):
+    if isinstance(value, dict):
+        return {name: without_nulls(member) for name, member in value.items() if member is not None}
+    return list(map(without_nulls, value)) if isinstance(value, list) else value
+
+
+def test_views_of_faulty_boards_show_every_value_in_its_united_type(spark, odd_dir, tmp_path):
+    lake, data = Lake(spark, tmp_path, odd_dir), Data(odd_dir)
+    import_records(lake)
+    expected = [(*place, json.dumps(value, sort_keys=True)) for place, _, _, value in view_values(data)]
+    for name, _ in Counter(row[0] for row in expected).most_common(3):
+        rows = [list(row.values()) for row in dicts(source_view(lake, name))]
+        cells = [(row[0], row[2], row[5], row[8], value) for row in rows for value in row[10:] if value is not None]
+        found = [(*cell[:4], json.dumps(without_nulls(cell[4]), sort_keys=True)) for cell in cells]
+        assert_same_rows(found, [row for row in expected if row[0] == name])
+
+
+def test_only_names_that_spark_would_confuse_are_changed():
+    assert column_names(["a", "A", "A__2", "", "own"], ["OWN"]) == ["a", "A__3", "A__2", "__2", "own__2"]
+
+
+def test_every_source_has_a_view_in_any_case_and_when_quoted(make_lake):
+    lake = make_lake(
+        feed_sources=[source("my-board"), source("a"), source("idle")],
+        manifests=[manifest("my-board", 0), manifest("a", 0)],
+        job_records=loaded("my-board", 0, jobs(1)) + loaded("a", 0, jobs(2)),
+    )
+    import_records(lake)
+    parts = ["SELECT id FROM `Bronze_My-Board`", "SELECT id FROM BRONZE_A", "SELECT count(_run_id) FROM bronze_idle"]
+    assert_same_rows(run_sql(lake, " UNION ".join(parts)), [(0,), (1,), (2,)])
+    with pytest.raises(AnalysisException, match="bronze_unknown"):
+        run_sql(lake, "SELECT * FROM bronze_unknown")
 
 
 def test_views_show_committed_runs_as_of_their_registration(spark, drifting):
@@ -152,6 +215,22 @@ def test_compaction_keeps_the_committed_rows_and_frees_the_old_loads(drifting):
     assert f"{drifting.record_files.folder.path}/load_id={old_load}" in drifting.unused_folders()
 
 
+def test_a_curated_lake_answers_from_its_current_postings_and_lists_their_old_versions(make_lake):
+    lake = make_lake(
+        feed_sources=[source("a")],
+        ingest_runs=[run(0, "a"), run(1, "a")],
+        manifests=[manifest("a", 0)],
+        job_records=loaded("a", 0, jobs(1, 2)) + loaded("a", 1, jobs(2)),
+    )
+    upkeep.curate(lake)
+    assert not any("job_records" in file for file in upkeep.current_postings(lake).inputFiles())
+    add_rows(lake.inputs.path, "manifests", [manifest("a", 1)])
+    assert_same_rows(upkeep.current_postings(lake).select("source_job_id", "run_id"), [("1", "r0"), ("2", "r1")])
+    upkeep.publish_catalog(lake)
+    assert_same_rows(run_sql(lake, "SELECT title FROM job_catalog"), [("Job 2",)])
+    assert lake.unused_folders() == [f"{lake.catalog_table.folder.path}/version=1"]
+
+
 def test_a_note_gives_its_last_value_however_long_its_history(folder):
     note = Note(folder)
     assert note.get("unset") == "unset"
