@@ -67,6 +67,21 @@ def settled_runs(lake: Lake, retry_all: bool = False) -> DataFrame:
     return committed.union(unchanged.union(given_up).join(committed, RUN, "left_anti"))
 
 
+def waiting_traffic(
+    lake: Lake, sources: DataFrame, schedule: DataFrame, retry_all: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """The logged runs that are not settled, with their settings, and the files of the fetch log that hold them.
+
+    The runs are found from the log's keys alone, so no body of a file with only settled runs is ever read.
+    """
+    log = lake.fetch_log_by_file()
+    places = log.groupBy(*RUN).agg(F.collect_set("file").alias("files"))
+    unsettled = places.join(settled_runs(lake, retry_all), RUN, "left_anti")
+    waiting = with_known_size(unsettled.join(sources, "source").join(schedule.drop("sources"), "run_id"))
+    files = [row[0] for row in waiting.select(F.explode("files")).distinct().collect()]
+    return waiting, log.where(F.col("file").isin(files)).drop("file")
+
+
 def extract(
     lake: Lake,
     kinds: Sequence[str] = KINDS,
@@ -84,9 +99,7 @@ def extract(
     """
     sources = lake.feed_sources.where(F.col("kind").isin(*kinds))
     schedule = lake.ingest_runs.withColumn("full_refresh", F.col("full_refresh") | full_refresh)
-    log = lake.fetch_log
-
-    waiting = extraction.logged_runs(log, sources, schedule).join(settled_runs(lake, retry_all), RUN, "left_anti")
+    waiting, log = waiting_traffic(lake, sources, schedule, retry_all)
     attempts = extraction.summarize_attempts(log, waiting, with_rss="rss" in kinds, with_checks=in_order)
     runs = extraction.gather_runs(attempts, lake.source_states)
     if in_order:

@@ -34,6 +34,6 @@ def fetch(lake: Lake, network: Network | None = None, full_refresh: bool = False
     plans = (
         scheduling.first_requests(runs, lake.feed_sources, lake.source_states)
         .join(runs.select(*RUN, "run_after", earlier_attempts.alias("earlier_attempts")), RUN)
-        .join(lake.feed_sources.select("source", "kind", "max_pages", "min_interval_ms"), "source")
+        .join(lake.feed_sources.select("source", "kind", "shape", "max_pages", "min_interval_ms"), "source")
     )
     return lake.fetch_table.upsert(poll_boards(plans, network))

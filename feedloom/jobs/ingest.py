@@ -13,7 +13,7 @@ from feedloom.functions.times import clock_micros
 from feedloom.jobs.commit import commit_state, record_failures
 from feedloom.jobs.extract import extract, settled_runs
 from feedloom.jobs.load import load
-from feedloom.jobs.validate import validate
+from feedloom.jobs.validate import check_archive
 from feedloom.model import RUN
 from feedloom.operators import events, extraction, outcomes, state
 from feedloom.sources.lake import Lake
@@ -39,9 +39,9 @@ def _report(lake: Lake, new_events: DataFrame) -> None:
 def _finish(lake: Lake, extracted: DataFrame) -> DataFrame:
     """Take extracted runs through the remaining stages and report on them."""
     stage_ends = [clock_micros()]
-    validate(lake, extracted)
+    checked = check_archive(lake, extracted)
     stage_ends.append(clock_micros())
-    load(lake, extracted)
+    load(lake, checked)
     stage_ends.append(clock_micros())
     manifests = lake.manifest_table.written().join(extracted, RUN, "left_semi")
     commits = commit_state(lake, state.commits(manifests, extracted))
@@ -54,7 +54,10 @@ def _finish(lake: Lake, extracted: DataFrame) -> DataFrame:
 
 def _finish_interrupted_pass(lake: Lake) -> DataFrame | None:
     """Go on from the hand-offs of a pass that stopped before it had logged its events, if there was one."""
-    handoffs = lake.handoff_table.written().join(lake.event_table.written(), [*RUN, "batch"], "left_anti")
+    if not lake.handoff_table.was_written():
+        return None
+    extracted_here = lake.handoff_table.written().dropna(subset="started_at")
+    handoffs = extracted_here.join(lake.event_table.written(), [*RUN, "batch"], "left_anti")
     if handoffs.isEmpty():
         return None
     return _finish(lake, checkpoint(handoffs.withColumn("error_type", F.lit(None).cast("string"))))

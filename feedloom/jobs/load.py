@@ -7,15 +7,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.execution import checkpoint, for_hot_keys, with_known_size
-from feedloom.jobs.validate import awaiting_load, responses_to_parse
-from feedloom.model import RUN
+from feedloom.execution import side_by_side, with_known_size
+from feedloom.jobs.validate import CheckedRuns, awaiting_load, responses_to_parse
+from feedloom.model import POSTING, RUN
 from feedloom.operators import fields, inventory, novelty, pages
 from feedloom.operators.skew import minute_of, with_sum_before
 from feedloom.sources.lake import Lake
-from feedloom.sources.record_files import RECORD_COLUMNS, as_job_records
+from feedloom.sources.record_files import as_job_records, checksums
 from feedloom.sources.schemas import MANIFESTS
-from feedloom.sources.storage import empty_table, unique_name
+from feedloom.sources.storage import empty_table, parsed_schema, unique_name
 
 
 @dataclass(frozen=True)
@@ -27,65 +27,72 @@ class UncommittedLoad:
     records: DataFrame
 
 
-def write_records(
-    lake: Lake, handoffs: DataFrame | None = None, responses: DataFrame | None = None
-) -> UncommittedLoad | None:
-    """Write the records of the uncommitted runs whose current hand-off was found valid, if there are any.
+def write_records(lake: Lake, checked: CheckedRuns | None = None) -> UncommittedLoad | None:
+    """Write the records of the runs that were found valid, if there are any.
 
-    A run in which a provider field has a reserved name is kept out.
+    Those are among `checked`, or else all uncommitted runs whose current hand-off has a report. A run in which a
+    provider field has a reserved name is kept out.
     """
-    valid = lake.report_table.read().where((F.col("verdict") == "valid") & ~F.col("has_reserved_names"))
-    checked = valid.select(*RUN, "batch", "responses", "responses_bytes")
-    runs = with_known_size(awaiting_load(lake, handoffs).drop("requests").join(checked, [*RUN, "batch"]))
+    waiting, reports = (checked.runs, checked.reports) if checked else (awaiting_load(lake), lake.report_table.read())
+    valid = reports.where((F.col("verdict") == "valid") & ~F.col("has_reserved_names"))
+    sizes = valid.select(*RUN, "batch", "responses", "responses_bytes")
+    runs = with_known_size(waiting.drop("requests").join(sizes, [*RUN, "batch"]))
     if runs.isEmpty():
         return None
-    records = checkpoint(pages.record_rows(pages.parse_archived(responses_to_parse(lake, runs, responses))))
-    typed_runs = with_known_size(runs.join(fields.run_columns(records), RUN, "left"))
+    if checked:
+        records = pages.entry_rows(checked.pages)
+    else:
+        records = with_known_size(pages.record_rows(pages.parse_archived(responses_to_parse(lake, runs))))
+    typed_runs = with_known_size(runs.join(fields.run_columns(records), RUN, "left").join(checksums(records), RUN))
     load_id = unique_name()
     lake.record_files.write(load_id, records, typed_runs)
     return UncommittedLoad(load_id, typed_runs, records)
 
 
-def _digests(records: DataFrame) -> DataFrame:
-    """Per run, a fingerprint of its rows that does not depend on their order."""
-    return records.groupBy(*RUN).agg(
-        F.count("*").alias("records_written"),
-        F.sum(F.octet_length("record_json")).alias("records_bytes"),
-        F.bit_xor(F.xxhash64(*RECORD_COLUMNS)).alias("digest"),
+def seen_ids(lake: Lake) -> DataFrame:
+    """Every posting that a committed run has. The table is kept, so each run's records are read for it only once."""
+    table = lake.seen_table
+    fresh, reached = inventory.commits_since(lake.manifests, table.progress())
+    if reached != table.progress():
+        ids = inventory.committed(lake.records_around(fresh), fresh).select(*POSTING).dropna().distinct()
+        table.upsert(ids.join(table.read(), POSTING, "left_anti"), progress=reached)
+    return table.read()
+
+
+def _verified_runs(lake: Lake, load: UncommittedLoad, stored: DataFrame) -> DataFrame:
+    """The runs whose files read back whole and unchanged, with the time at which each commits."""
+    order, read_back = ["completed_at", "run_id"], checksums(stored)
+    earliest = F.timestamp_micros(F.col("turn") + inventory.after_last_commit(lake.manifests))
+    return with_known_size(
+        with_sum_before(load.runs, "turn", F.lit(1), ["source"], order, minute_of("completed_at"))
+        .withColumn("committed_at", F.greatest("completed_at", earliest))
+        .join(read_back, read_back.columns)
+        .withColumnRenamed("rows_found", "records_written")
+        .where(F.col("records_written") == F.col("records_received"))
     )
 
 
-def commit_records(lake: Lake, load: UncommittedLoad) -> DataFrame:
+def commit_records(lake: Lake, load: UncommittedLoad, known: DataFrame | None = None) -> DataFrame:
     """Write and return a manifest for each run of a load whose files read back whole and unchanged.
 
     They commit after all existing runs, in the order in which their extractions completed. As runs
     share files, the sizes in a manifest are those of the run's own content before compression.
+    `known` are the lake's `seen_ids`, if the caller has them already.
     """
-    expected = _digests(load.records)
     stored = as_job_records(lake.record_files.read([load.load_id]))
-    verified = _digests(stored).join(expected, expected.columns)
-    order = ["completed_at", "run_id"]
-    earliest = F.timestamp_micros(F.col("turn") + inventory.after_last_commit(lake.manifests))
-    runs = checkpoint(
-        with_sum_before(load.runs, "turn", F.lit(1), ["source"], order, minute_of("completed_at"))
-        .withColumn("committed_at", F.greatest("completed_at", earliest))
-        .join(verified, RUN)
-        .where(F.col("records_written") == F.col("records_received"))
-    )
-
-    earlier_runs = lake.manifests.join(for_hot_keys(runs.select("source").distinct()), "source", "left_semi")
-    counts = novelty.new_and_seen(stored, runs, known=inventory.committed(lake.job_records, earlier_runs))
+    runs = _verified_runs(lake, load, stored)
+    counts = novelty.new_and_seen(load.records, runs, known=seen_ids(lake) if known is None else known)
     manifests = runs.join(counts, RUN).withColumns(
         {"load_id": F.lit(load.load_id), "request_count": F.col("responses").cast("int")}
     )
-    listed = [name for name in empty_table(lake.spark, MANIFESTS).columns if name != "files"]
+    listed = [name for name in parsed_schema(MANIFESTS).names if name != "files"]
     manifest_bytes = F.octet_length(F.to_json(F.struct(*listed))).cast("bigint").alias("manifest_bytes")
     return lake.manifest_table.upsert(
         manifests.withColumn("files", F.struct("records_bytes", "responses_bytes", manifest_bytes))
     )
 
 
-def load(lake: Lake, handoffs: DataFrame | None = None, responses: DataFrame | None = None) -> DataFrame:
-    """Load and commit the validated runs among `handoffs` (by default, all). Returns the new manifests."""
-    written = write_records(lake, handoffs, responses)
-    return commit_records(lake, written) if written else empty_table(lake.spark, MANIFESTS)
+def load(lake: Lake, checked: CheckedRuns | None = None) -> DataFrame:
+    """Load and commit the valid runs among `checked` (by default, all validated ones). Returns the new manifests."""
+    written, known = side_by_side(lake.spark, lambda: write_records(lake, checked), lambda: seen_ids(lake))
+    return commit_records(lake, written, known) if written else empty_table(lake.spark, MANIFESTS)

@@ -2,34 +2,55 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.execution import with_known_size
 from feedloom.model import RUN
-from feedloom.operators.pages import PARSE_SETTINGS
-from feedloom.operators.validation import check_runs
+from feedloom.operators.pages import ENTRY_COLUMNS, PARSE_SETTINGS, parse_archived, with_entries
+from feedloom.operators.validation import check_runs, page_summaries
 from feedloom.sources.lake import Lake
 
 
-def awaiting_load(lake: Lake, handoffs: DataFrame | None) -> DataFrame:
+@dataclass(frozen=True)
+class CheckedRuns:
+    """Rows of `awaiting_load`, their parsed pages and their reports, all stored."""
+
+    runs: DataFrame
+    pages: DataFrame
+    reports: DataFrame
+
+
+def awaiting_load(lake: Lake, handoffs: DataFrame | None = None) -> DataFrame:
     """Those of `handoffs` (by default, all) that were fetched but not committed, with what parsing needs."""
     handoffs = lake.extractions if handoffs is None else handoffs
     fetched = handoffs.where(F.col("status") == "fetched").join(lake.manifests, RUN, "left_anti")
     return fetched.join(lake.feed_sources.select(*PARSE_SETTINGS), "source")
 
 
-def responses_to_parse(lake: Lake, runs: DataFrame, responses: DataFrame | None) -> DataFrame:
+def responses_to_parse(lake: Lake, runs: DataFrame, responses: DataFrame | None = None) -> DataFrame:
     """The responses of rows of `awaiting_load`, from the lake's archive unless others are given."""
     settings = runs.select(*PARSE_SETTINGS, "run_id", "batch", "archive_location")
     return lake.responses_of(settings) if responses is None else responses.join(settings, RUN)
 
 
-def validate(lake: Lake, handoffs: DataFrame | None = None, responses: DataFrame | None = None) -> DataFrame:
-    """Store and return a report for each fetched, uncommitted run among `handoffs` (by default, all).
+def check_archive(
+    lake: Lake, handoffs: DataFrame | None = None, responses: DataFrame | None = None, for_loading: bool = True
+) -> CheckedRuns:
+    """Store a report for each fetched, uncommitted run among `handoffs` (by default, all).
 
-    No record is written and no state is changed.
+    `for_loading` keeps the records of that same parse, so that the load need not read the archive again.
     """
     runs = with_known_size(awaiting_load(lake, handoffs))
-    expected = runs.select(*RUN, "batch", "requests", "records_received")
-    return lake.report_table.upsert(check_runs(expected, responses_to_parse(lake, runs, responses)))
+    parsed = parse_archived(responses_to_parse(lake, runs, responses))
+    summaries = page_summaries(with_entries(parsed), *ENTRY_COLUMNS) if for_loading else page_summaries(parsed)
+    pages = with_known_size(summaries)
+    expected = runs.select(*RUN, "batch", "id_field", "requests", "records_received")
+    return CheckedRuns(runs, pages, lake.report_table.upsert(check_runs(expected, pages)))
+
+
+def validate(lake: Lake) -> DataFrame:
+    """Store and return a report for each fetched, uncommitted run. No record is written and no state is changed."""
+    return check_archive(lake, for_loading=False).reports

@@ -12,12 +12,13 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.execution import for_hot_keys, spread
+from feedloom.execution import for_hot_keys
 from feedloom.functions.binding import lookup, with_computed
 from feedloom.functions.json_text import field_text
-from feedloom.functions.json_values import as_integer, as_string, field, json_fields
+from feedloom.functions.json_values import as_integer, as_string, as_strings, field, json_fields
 from feedloom.functions.times import seconds_between, utc_date
 from feedloom.model import EVENT_ORDER, GOOD_STATUSES, RUN, STAGE_LIMIT_MINUTES, STAGE_TRY
+from feedloom.sources.schemas import VALIDATION
 
 # Error types that another try cannot cure. Any other type, known or not, is worth one.
 PERMANENT_ERRORS = ("PermanentIngestionError", "PermanentHttpError", "InvalidCursorError", "ValidationError")
@@ -28,7 +29,6 @@ MAX_MESSAGE_LENGTH = 2000
 SUMMED_COUNTERS = ["requests_made", "records_received", "records_written", "bytes_written"]
 OTHER_COUNTERS = ["http_retries", "pages_fetched", "bytes_received", "new_records", "previously_seen_records"]
 TEXT_METRICS = ["stage", "not_modified_reason", "state_commit"]
-NESTED_METRICS = ["http_status_counts", "warnings", "validation", "error"]
 
 
 def error_text() -> Column:
@@ -47,7 +47,7 @@ def _place() -> Column:
 
 def with_patch_fields(events: DataFrame) -> DataFrame:
     """Add `patch_fields`, the parsed form of each event's patch."""
-    return with_computed(spread(events), "patch_fields", json_fields("patch"))
+    return with_computed(events, "patch_fields", json_fields("patch"))
 
 
 def last_patched(name: str, read: Callable[[Column], Column] = as_integer) -> Column:
@@ -90,14 +90,35 @@ def metric_documents(merged: DataFrame, earlier: DataFrame) -> DataFrame:
     )
 
 
+def _status_counts(value: Column) -> Column:
+    entries = F.sort_array(F.map_entries(value.try_cast("map<string,bigint>")))
+    return entries.cast("array<struct<label:string,attempts:bigint>>")
+
+
+def _error(value: Column) -> Column:
+    """A patched error, completed from the event that carries it."""
+    stated = value.try_cast("struct<stage:string,type:string,message:string>")
+    error_type = F.coalesce(stated["type"], "error_type")
+    completed = F.struct(
+        F.coalesce(stated["stage"], "stage").alias("stage"),
+        error_type.alias("type"),
+        (~error_type.isin(*PERMANENT_ERRORS).eqNullSafe(True)).alias("retryable"),
+        F.coalesce(F.substring(stated["message"], 1, MAX_MESSAGE_LENGTH), error_text()).alias("message"),
+        "try_number",
+        F.col("event_at").alias("at"),
+    )
+    return F.when(stated.isNotNull(), completed)
+
+
 def run_metrics(events: DataFrame) -> DataFrame:
-    """Each run's status, duration and counters.
+    """Each run's status, duration and counters, its last error and validation report, and all its attempts.
 
     The status is the last one that a patch reported, unless work went on after it: a new try makes
     anything but a good ending "running", and so does any patch after "up_for_retry".
     """
     fields, status, stage = F.col("patch_fields"), F.col("status"), F.col("stage")
     reported = F.col("reported")
+    attempt = F.struct("stage", "status", "try_number", F.col("event_at").alias("at"), "error_type")
     runs = (
         with_patch_fields(events)
         .withColumn("reported", as_string(field(fields, "status")))
@@ -110,7 +131,11 @@ def run_metrics(events: DataFrame) -> DataFrame:
             F.max(F.when((stage == "commit_state") & (status == "success"), F.col("event_at"))).alias("completed_at"),
             *(last_patched(name) for name in SUMMED_COUNTERS + OTHER_COUNTERS),
             *(last_patched(name, as_string) for name in TEXT_METRICS),
-            *(last_patched(name, lambda value: value.cast("string")) for name in NESTED_METRICS),
+            last_patched("http_status_counts", _status_counts),
+            last_patched("warnings", as_strings),
+            last_patched("validation", lambda value: value.try_cast(VALIDATION)),
+            last_patched("error", _error),
+            F.sort_array(F.collect_set(F.struct(*EVENT_ORDER, attempt.alias("attempt"))))["attempt"].alias("attempts"),
             F.max("event_at").alias("updated_at"),
         )
     )

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.execution import checkpoint, with_known_size
+from feedloom.execution import checkpoint
 from feedloom.functions import http, verdicts
 from feedloom.functions.binding import let, lookup, with_computed
 from feedloom.functions.incremental import read_state, state_json, sweep_watermark
@@ -29,6 +29,7 @@ ERROR_TYPES = {
     "rate_limited": "RateLimitedError",
     "transient": "TransientHttpError",
     "permanent": "PermanentHttpError",
+    "cursor_rejected": "InvalidCursorError",
 }
 
 
@@ -40,8 +41,9 @@ def logged_runs(fetch_log: DataFrame, sources: DataFrame, ingest_runs: DataFrame
 def summarize_attempts(
     fetch_log: DataFrame, runs: DataFrame, with_rss: bool = True, with_checks: bool = False
 ) -> DataFrame:
-    """One narrow row per logged attempt of `runs`. `with_checks` adds what foretells the record checks."""
-    published = F.transform("records", lambda fields: as_number(field(fields, "pubDate")))
+    """One narrow row per logged attempt of stored `runs`. `with_checks` adds what foretells the record checks."""
+    time_field = F.coalesce("shape.published_field", F.lit("pubDate"))
+    published = F.transform("records", lambda fields: as_number(field(fields, time_field)))
     checks = [validation.missing_counts().alias("missing"), validation.has_reserved_names()] if with_checks else []
     page = F.struct(
         *["seq", "attempt", "status", "page_cursor", "feed", "next_cursor", "updated_epoch", "warning"],
@@ -54,12 +56,16 @@ def summarize_attempts(
         http.header("headers", "etag").alias("etag"),
         *checks,
     )
-    settings = with_known_size(runs.select(*RUN, *RUN_SETTINGS, "id_field", "required_fields"))
+    settings = runs.select(*RUN, *RUN_SETTINGS, "shape", "id_field", "required_fields")
     parsed = traffic.parse_attempts(fetch_log.join(settings, RUN), with_rss).withColumn("published", published)
     size = traffic.body_size().alias("bytes")
     return checkpoint(parsed.select(*ATTEMPT, *RUN_SETTINGS, "status", "error_name", size, page.alias("page")))
 
 
+def _rejects_cursor(page: Column) -> Column:
+    return (F.col("kind") == "cursor") & page["status"].eqNullSafe(400) & page["page_cursor"].isNotNull()
+
+
 def gather_runs(attempts: DataFrame, states: DataFrame) -> DataFrame:
     """One row per run, with its settings, the `pages` that it may use and its source's stored `state`.
 
@@ -68,15 +74,13 @@ def gather_runs(attempts: DataFrame, states: DataFrame) -> DataFrame:
     """
     kind, pages = F.col("kind"), F.col("pages")
     usable = F.when(kind == "cursor", F.greatest("max_pages", F.lit(1))).when(kind != "rss", 1)
-    first = pages[0]
-    rejected = (kind == "cursor") & first["status"].eqNullSafe(400) & first["page_cursor"].isNotNull()
     stored = states.select("source", "incremental", "state_version")
     return (
         with_request_place(traffic.answers(attempts, *RUN_SETTINGS, "page"))
         .where(usable.isNull() | (F.col("place") - 1 <= usable))
         .groupBy(*RUN, *RUN_SETTINGS)
         .agg(F.sort_array(F.collect_list("page")).alias("pages"))
-        .withColumn("cursor_rejected", rejected & (F.size(pages) > 1))
+        .withColumn("cursor_rejected", _rejects_cursor(pages[0]) & (F.size(pages) > 1))
         .withColumn("pages", F.slice(pages, F.col("cursor_rejected").cast("int") + 1, F.least(usable, F.size(pages))))
         .join(stored, "source", "left")
         .withColumn("state", _versioned(read_state("incremental"), F.zeroifnull("state_version")))
@@ -119,8 +123,11 @@ def _warnings(verdict: Column) -> Column:
 
 
 def _error_type(verdict: Column) -> Column:
-    bad_status = F.get(F.filter(verdict["pages"], lambda page: page["error"].isNotNull()), 0)["status"]
-    http_outcome = http.request_outcome(bad_status, F.col("kind"), wait_seconds=F.lit(0))
+    def outcome_of(page: Column) -> Column:
+        by_status = http.request_outcome(page["status"], F.col("kind"), wait_seconds=F.lit(0))
+        return F.when(_rejects_cursor(page), "cursor_rejected").otherwise(by_status)
+
+    http_outcome = let(F.get(F.filter(verdict["pages"], lambda page: page["error"].isNotNull()), 0), outcome_of)
     return lookup(ERROR_TYPES, F.when(verdict["reason"] == "http_error", http_outcome).otherwise(verdict["reason"]))
 
 

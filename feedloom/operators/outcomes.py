@@ -26,6 +26,8 @@ STAGE_METRICS = {
     "load_bronze": ["records_written", "bytes_written", "new_records", "previously_seen_records"],
     "commit_state": ["status", "state_commit", "error"],
 }
+# Those that it reports beside its error when it fails.
+FAILURE_METRICS = {"extract": ["http_status_counts", "warnings", "validation"], "validate": ["validation"]}
 
 
 def _error() -> Column:
@@ -36,7 +38,7 @@ def _error() -> Column:
 
     not_extracted = error("extract", F.col("error_type"), F.col("reason"))
     refused = error("validate", "ValidationError", F.concat_ws("; ", "validation.errors"))
-    clashing = error("load_bronze", "PermanentIngestionError", "a provider field has a reserved name")
+    clashing = error("load_bronze", "PersistenceError", "a provider field has a reserved name")
     garbled = error("load_bronze", "PersistenceError", "the records did not read back as written")
     return (
         F.when(F.isnotnull("state_commit"), None)
@@ -49,7 +51,8 @@ def _error() -> Column:
 
 def run_outcomes(extracted: DataFrame, reports: DataFrame, manifests: DataFrame, commits: DataFrame) -> DataFrame:
     """One row per extracted run with what each later stage made of it."""
-    validation = F.struct("verdict", "missing_ids", "duplicate_ids", "errors", "warnings").alias("validation")
+    reported = ("verdict", "records", "missing_ids", "duplicate_ids", "errors", "warnings")
+    validation = F.struct((F.col("verdict") == "valid").alias("ok"), *reported).alias("validation")
     loaded = manifests.withColumn("bytes_written", stored_bytes()).select(*RUN, *STAGE_METRICS["load_bronze"])
     endings = commits.select(*RUN, F.col("outcome").alias("state_commit"), F.col("status").alias("ending"))
     ended_well = F.isnotnull("state_commit")
@@ -76,7 +79,7 @@ def _start_and_end(stage: str, start: Column, end: Column) -> list[Column]:
     name, failed = F.lit(stage).alias("stage"), F.col("failed_stage") == stage
     keep_nulls = {"ignoreNullFields": "false"}
     report = F.to_json(F.struct(name, *STAGE_METRICS[stage]), keep_nulls)
-    complaint = F.to_json(F.struct(name, "status", "error"), keep_nulls)
+    complaint = F.to_json(F.struct(name, "status", "error", *FAILURE_METRICS.get(stage, ())), keep_nulls)
     return [
         F.struct(name, F.lit("running"), start, F.lit(None)),
         F.struct(name, F.when(failed, "failed").otherwise("success"), end, F.when(failed, complaint).otherwise(report)),

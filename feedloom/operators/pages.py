@@ -12,18 +12,33 @@ from functools import lru_cache
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedloom.execution import checkpoint, spread
+from feedloom.execution import checkpoint
 from feedloom.functions import http
 from feedloom.functions.binding import let, with_computed
 from feedloom.functions.json_text import record_texts
-from feedloom.functions.json_values import FIELDS_TYPE, as_integer, as_number, as_string, as_strings, field, json_value
+from feedloom.functions.json_values import (
+    FIELDS_TYPE,
+    as_integer,
+    as_number,
+    as_string,
+    as_strings,
+    field,
+    json_value,
+    value_at,
+)
 from feedloom.functions.records import job_id
 from feedloom.functions.rss import rss_as_json, rss_elements
 from feedloom.functions.text import non_empty
 from feedloom.model import KINDS, METADATA_COLUMNS, REQUEST, RUN
+from feedloom.operators.skew import join_lookup
+from feedloom.sources.shapes import SHAPE_TYPE
 
 # What parsing needs to know about a source.
-PARSE_SETTINGS = ["source", "kind", "id_field", "required_fields"]
+PARSE_SETTINGS = ["source", "kind", "shape", "id_field", "required_fields"]
+
+# What `entry_rows` needs of a page, and what a record's metadata calls those columns.
+ORIGIN = {"fetched_at": "extracted_at", "seq": "request_seq", "url": "request_url", "context": "request_context"}
+ENTRY_COLUMNS = [*RUN, "ingestion_date", *ORIGIN, "entries"]
 
 RECORDS_TYPE = f"array<{FIELDS_TYPE}>"
 ENVELOPE_TYPE = f"""struct<
@@ -70,22 +85,31 @@ def _readable_text(content: Column) -> Column:
     return F.when(~is_html.eqNullSafe(True), F.try_validate_utf8(content.cast("string")))
 
 
+def _records_path() -> Column:
+    """The names that lead from the top of a page to its list of entries."""
+    return F.coalesce("shape.records", F.when(F.col("kind") != "array", F.array(F.lit("jobs"))), F.array())
+
+
 def _open_document(document: Column) -> Column:
     """Whether a body was JSON at all, its envelope, and its entries if they are a list of objects."""
-    is_list = F.col("kind") == "array"
+    is_declared = F.isnotnull("shape")
+    has_envelope = ~is_declared & (F.col("kind") != "array")
 
     def all_objects(entries: Column) -> Column:
         return F.when(F.forall(entries, F.isnotnull), entries)
 
     def opened(envelope: Column) -> Column:
-        entries = F.when(is_list, document.try_cast(RECORDS_TYPE)).otherwise(envelope["jobs"])
+        elsewhere = value_at(document, _records_path()).try_cast(RECORDS_TYPE)
+        entries = F.when(has_envelope, envelope["jobs"]).otherwise(elsewhere)
+        cursor = F.when(is_declared, value_at(document, F.col("shape.next_cursor"))).otherwise(envelope["nextCursor"])
         return F.struct(
             document.isNotNull().alias("is_json"),
             envelope.dropFields("jobs").alias("envelope"),
+            cursor.alias("cursor"),
             let(entries, all_objects).alias("entries"),
         )
 
-    return let(F.when(~is_list, document).try_cast(ENVELOPE_TYPE), opened)
+    return let(F.when(has_envelope, document).try_cast(ENVELOPE_TYPE), opened)
 
 
 def _page_facts(page: Column) -> Column:
@@ -112,7 +136,7 @@ def _page_facts(page: Column) -> Column:
         count.alias("record_count"),
         has_notice.alias("has_notice"),
         declared.alias("declared_count"),
-        non_empty(as_string(stated("nextCursor", "cursor"))).alias("next_cursor"),
+        non_empty(as_string(F.when((kind == "cursor") & entries.isNotNull(), page["cursor"]))).alias("next_cursor"),
         as_integer(total).alias("total_count"),
         as_integer(updated).alias("updated_epoch"),
         as_string(stated("title", "rss")).alias("channel_title"),
@@ -134,6 +158,8 @@ def parse_pages(responses: DataFrame, content: Column, with_rss: bool = True) ->
     `record_count`, the facts of the envelope and a `warning`. Only RSS bodies leave the JVM, and a
     caller that has none can turn that step off.
     """
+    if "shape" not in responses.columns:
+        responses = responses.withColumn("shape", F.lit(None).cast(SHAPE_TYPE))
     page_json, is_rss = _readable_text(content), F.col("kind") == "rss"
     if with_rss:
         page_json = F.when(is_rss, rss_as_json(F.when(is_rss, page_json))).otherwise(page_json)
@@ -150,13 +176,18 @@ def with_recovered_bytes(archived: DataFrame) -> DataFrame:
 
 def parse_archived(archived: DataFrame, with_rss: bool = True) -> DataFrame:
     """Parse archived responses that carry their source's settings. A damaged one counts as unreadable."""
-    return parse_pages(with_recovered_bytes(spread(archived)), F.when(F.col("intact"), F.col("content")), with_rss)
+    return parse_pages(with_recovered_bytes(archived), F.when(F.col("intact"), F.col("content")), with_rss)
+
+
+def with_settings(responses: DataFrame, sources: DataFrame) -> DataFrame:
+    """The responses or attempts of some sources, with the `PARSE_SETTINGS`."""
+    return join_lookup(responses, sources.select(*PARSE_SETTINGS), ["source"], ["run_id", "seq"])
 
 
 def sound_pages(archived: DataFrame, sources: DataFrame, kinds: tuple[str, ...] = KINDS) -> DataFrame:
     """The archived responses of some kinds that are intact and parse."""
-    settings = sources.where(F.col("kind").isin(*kinds)).select(*PARSE_SETTINGS)
-    return parse_archived(archived.join(settings, "source"), "rss" in kinds).where(F.col("parse_error").isNull())
+    of_kinds = with_settings(archived, sources.where(F.col("kind").isin(*kinds)))
+    return parse_archived(of_kinds, "rss" in kinds).where(F.col("parse_error").isNull())
 
 
 def page_job_id(fields: Column) -> Column:
@@ -180,33 +211,35 @@ def typed_records(archived: DataFrame, sources: DataFrame, kind: str) -> DataFra
 
 def rss_item_elements(archived: DataFrame, sources: DataFrame) -> DataFrame:
     """One row per child element of every RSS item, exactly as it was written."""
-    feeds = archived.join(sources.where(F.col("kind") == "rss"), "source", "left_semi")
-    intact = with_recovered_bytes(spread(feeds)).where("intact")
+    feeds = with_settings(archived, sources.where(F.col("kind") == "rss"))
+    intact = with_recovered_bytes(feeds).where("intact")
     return intact.select(*REQUEST, F.inline(rss_elements(_readable_text(F.col("content")))))
 
 
 def _loadable_records() -> Column:
-    texts = record_texts(F.when(F.col("parse_error").isNull(), F.col("page_json")))
+    texts = record_texts(F.when(F.col("parse_error").isNull(), F.col("page_json")), _records_path())
     return F.arrays_zip(
         F.transform("records", page_job_id).alias("source_job_id"),
         F.slice(texts, F.col("has_notice").cast("int") + 1, F.col("record_count")).alias("text"),
     )
 
 
-def _page_entries(pages: DataFrame, *extra: Column) -> DataFrame:
-    origin = {"fetched_at": "extracted_at", "seq": "request_seq", "url": "request_url", "context": "request_context"}
-    entries = pages.select(*RUN, "ingestion_date", *origin, _loadable_records().alias("entries"), *extra)
-    return entries.withColumnsRenamed(origin)
+def with_entries(pages: DataFrame) -> DataFrame:
+    """Add the `entries` of parsed archive pages: each record's id, JSON and hash. Failing that is a format_error."""
+    split = with_computed(pages, "entries", _loadable_records())
+    return split.withColumn("parse_error", F.coalesce("parse_error", F.when(F.isnull("entries"), "format_error")))
 
 
-def _entry_rows(page_entries: DataFrame) -> DataFrame:
-    rows = page_entries.select("*", F.posexplode("entries").alias("record_index", "entry"))
-    return rows.select("*", "entry.source_job_id", "entry.text.*").select(*METADATA_COLUMNS, "record_json")
+def entry_rows(pages: DataFrame) -> DataFrame:
+    """The rows that pages `with_entries` are loaded as: ten metadata columns and the record's JSON."""
+    rows = pages.select(*ENTRY_COLUMNS, F.posexplode("entries").alias("record_index", "entry"))
+    rows = rows.withColumnsRenamed(ORIGIN).select("*", "entry.source_job_id", "entry.text.*")
+    return rows.select(*METADATA_COLUMNS, "record_json")
 
 
 def record_rows(pages: DataFrame) -> DataFrame:
-    """The rows that parsed archive pages are loaded as: ten metadata columns and the record's JSON."""
-    return _entry_rows(with_computed(_page_entries(pages), "entries", F.col("entries")))
+    """The `entry_rows` of parsed archive pages."""
+    return entry_rows(with_entries(pages))
 
 
 def integrity_verdict() -> Column:
@@ -221,6 +254,5 @@ def rejection_reason() -> Column:
 
 def replay(archived: DataFrame) -> tuple[DataFrame, DataFrame]:
     """From one pass over archived responses: their `record_rows`, and the damaged ones with the reason."""
-    entries = checkpoint(_page_entries(parse_archived(archived), rejection_reason()))
-    rejected = entries.dropna(subset="reason").select(*RUN, F.col("request_seq").alias("seq"), "reason")
-    return _entry_rows(entries), rejected
+    entries = checkpoint(with_entries(parse_archived(archived)).select(*ENTRY_COLUMNS, rejection_reason()))
+    return entry_rows(entries), entries.dropna(subset="reason").select(*REQUEST, "reason")

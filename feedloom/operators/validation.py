@@ -13,7 +13,7 @@ from feedloom.execution import checkpoint
 from feedloom.functions.json_values import field, is_missing
 from feedloom.functions.records import exceeds_tolerance, reserved_names_in
 from feedloom.model import REQUEST, RUN
-from feedloom.operators.pages import explode_records, page_job_id, parse_archived, with_recovered_bytes
+from feedloom.operators.pages import explode_records, page_job_id, with_recovered_bytes
 from feedloom.operators.skew import with_request_place
 
 
@@ -28,7 +28,7 @@ def _count_missing(name: Column) -> Column:
 def missing_counts() -> Column:
     """For a parsed page, how many records lack a job id, and then how many lack each required field."""
     without_id = F.array_size(F.filter("records", lambda fields: page_job_id(fields).isNull()))
-    return F.concat(F.array(without_id), F.transform(_required_names(), _count_missing))
+    return F.concat(F.array(without_id), F.transform(F.array_compact("required_fields"), _count_missing))
 
 
 def has_reserved_names() -> Column:
@@ -70,7 +70,7 @@ def _mismatched_responses(responses: DataFrame, handoffs: DataFrame) -> DataFram
     return (
         with_request_place(responses.select(*REQUEST, "status", "actual_sha256"))
         .join(entries.withColumn("place", F.col("index") + 1), [*RUN, "place"])
-        .select(*REQUEST, F.explode(F.array_compact(findings)).alias("finding"))
+        .select(*REQUEST, "status", F.explode(F.array_compact(findings)).alias("finding"))
     )
 
 
@@ -96,110 +96,122 @@ def reconcile(archived: DataFrame, extractions: DataFrame, manifests: DataFrame)
     )
     of_runs = runs.select(*RUN, F.lit(0).alias("seq"), finding.alias("finding"), "archived", "recorded")
     of_responses = _mismatched_responses(responses, handoffs).join(runs.where(finding.isNull()), RUN)
-    return of_runs.dropna(subset="finding").unionByName(of_responses)
+    return of_runs.dropna(subset="finding").unionByName(of_responses.drop("status"))
+
+
+def _in_order(message: Column, *order: str) -> Column:
+    """An aggregate: the messages that are not null."""
+    entry = F.when(message.isNotNull(), F.struct(*order, message.alias("message")))
+    return F.sort_array(F.collect_list(entry))["message"]
 
 
 def _missing_messages(pages: DataFrame) -> DataFrame:
     """Per run, a message for the job id and each required field that is ever missing, as errors or warnings."""
     missing, records = F.col("missing"), F.col("records")
-    percent = missing * 100 / records
-    message = F.format_string("%s missing on %d/%d records (%.1f%%)", "label", missing, records, percent)
+    percent = F.bround((missing * 100).cast("decimal(20,0)") / records, 1).cast("string")
+    message = F.format_string("%s missing on %d/%d records (%s%%)", "label", missing, records, percent)
+    complaint = F.concat(message, F.lit(" — provider schema may have changed"))
     fails = exceeds_tolerance(missing, records)
     return (
-        pages.select(*RUN, "record_count", F.inline(F.arrays_zip("labels", "missing")).alias("label", "missing"))
-        .groupBy(*RUN, "label")
-        .agg(F.sum(missing).alias("missing"), F.sum("record_count").alias("records"))
+        pages.select(*RUN, "record_count", F.posexplode(F.arrays_zip("labels", "missing")).alias("place", "field"))
+        .groupBy(*RUN, "place", F.col("field.labels").alias("label"))
+        .agg(F.sum("field.missing").alias("missing"), F.sum("record_count").alias("records"))
         .where(missing > 0)
         .groupBy(*RUN)
         .agg(
-            F.sort_array(F.collect_list(F.when(fails, message))).alias("field_errors"),
-            F.sort_array(F.collect_list(F.when(~fails, message))).alias("field_warnings"),
+            _in_order(F.when(fails, complaint), "place").alias("field_errors"),
+            _in_order(F.when(~fails, message), "place").alias("field_warnings"),
         )
     )
 
 
-def _measure_runs(handoffs: DataFrame, responses: DataFrame) -> DataFrame:
-    """Per run with responses, all that a verdict rests on, from one pass over the bodies."""
-    labels = F.transform(_required_names(), lambda name: F.format_string("required field '%s'", name))
-    pages = checkpoint(
-        parse_archived(responses).select(
-            *REQUEST,
-            *["status", "body_bytes", "actual_sha256", "intact", "parse_error", "record_count"],
-            F.array_compact(F.transform("records", page_job_id)).alias("ids"),
-            F.array_prepend(labels, "job id").alias("labels"),
-            missing_counts().alias("missing"),
-            has_reserved_names(),
-        )
+def page_summaries(pages: DataFrame, *kept: str) -> DataFrame:
+    """All that `check_runs` needs of the rows of `parse_archived`, and their columns in `kept`."""
+    labels = F.transform(F.array_compact("required_fields"), lambda name: F.format_string("required field '%s'", name))
+    facts = [*REQUEST, "status", "body_bytes", "actual_sha256", "intact", "parse_error", "record_count"]
+    return pages.select(
+        *dict.fromkeys([*facts, *kept]),
+        F.array_compact(F.transform("records", page_job_id)).alias("ids"),
+        F.array_prepend(labels, F.format_string("identity field '%s'", "id_field")).alias("labels"),
+        missing_counts().alias("missing"),
+        has_reserved_names(),
     )
+
+
+def _measure_runs(handoffs: DataFrame, pages: DataFrame) -> DataFrame:
+    """Per run with responses, all that a verdict rests on."""
     totals = pages.groupBy(*RUN).agg(
         F.count("*").alias("responses"),
         F.sum("body_bytes").alias("responses_bytes"),
         F.min(F.when(~F.col("intact"), F.col("seq"))).alias("first_corrupt"),
-        F.min(F.when(F.col("parse_error").isNotNull(), F.struct("seq", "parse_error"))).alias("first_unparsed"),
+        F.min_by("parse_error", F.when(F.isnotnull("parse_error"), F.col("seq"))).alias("first_parse_error"),
         F.sum("record_count").alias("records"),
         F.sum(F.array_size("ids")).alias("ids"),
         F.bool_or("has_reserved_names").alias("has_reserved_names"),
     )
     distinct_ids = pages.select(*RUN, F.explode("ids")).distinct().groupBy(*RUN).agg(F.count("*").alias("distinct_ids"))
+    mismatch = F.when(
+        F.col("finding") == "bad_status", F.format_string("Request #%d archived with HTTP %d", "seq", "status")
+    ).otherwise(F.format_string("Request #%d body differs from the extraction record", "seq"))
     mismatches = _mismatched_responses(pages, handoffs).groupBy(*RUN)
     return (
         totals.join(distinct_ids, RUN, "left")
-        .join(mismatches.agg(F.min(F.struct("seq", "finding")).alias("first_mismatch")), RUN, "left")
+        .join(mismatches.agg(_in_order(mismatch, "seq", "finding").alias("mismatches")), RUN, "left")
         .join(_missing_messages(pages), RUN, "left")
     )
 
 
-def _refusals() -> list[tuple[str, Column, Column]]:
-    """The reasons to refuse a run, in the order they are tested: verdict, condition and messages."""
+def _say(template: str, *values: Column | str) -> Column:
+    return F.array(F.format_string(template, *values))
+
+
+def _all_of(*lists: Column | str) -> Column:
+    return F.flatten(F.array_compact(F.array(*lists)))
 
-    def say(template: str, *values: Column | str) -> Column:
-        return F.array(F.format_string(template, *values))
 
-    responses, recorded, records = F.col("responses"), F.size("requests"), F.col("records")
+def _archive_faults() -> list[tuple[str, Column, Column]]:
+    """Why a run's records cannot be read, in the order tested: verdict, condition and messages. The first counts."""
+    responses, recorded = F.col("responses"), F.size("requests")
+    damaged = _say("Archived body for request #%d failed its SHA-256 check", "first_corrupt")
+    miscounted = _say("Raw archive holds %d responses, extraction recorded %d", responses, recorded)
+    unparsed = _say("Archived response no longer parses: %s", "first_parse_error")
     return [
-        ("archive_missing", responses.isNull(), say("no responses are archived")),
-        ("archive_corrupt", F.isnotnull("first_corrupt"), say("response %d is damaged", "first_corrupt")),
-        ("archive_mismatch", responses != recorded, say("%d responses archived, %d recorded", responses, recorded)),
-        (
-            "archive_mismatch",
-            F.isnotnull("first_mismatch"),
-            say("response %d: %s", "first_mismatch.seq", "first_mismatch.finding"),
-        ),
-        (
-            "parse_error",
-            F.isnotnull("first_unparsed"),
-            say("response %d: %s", "first_unparsed.seq", "first_unparsed.parse_error"),
-        ),
-        (
-            "count_mismatch",
-            records != F.col("records_received"),
-            say("%d records archived, %d recorded", records, "records_received"),
-        ),
-        ("no_records", records == 0, say("the run fetched no records")),
+        ("archive_missing", responses.isNull(), _say("Raw archive is missing; re-run extract")),
+        ("archive_corrupt", F.isnotnull("first_corrupt"), damaged),
+        ("archive_mismatch", responses != recorded, miscounted),
+        ("archive_mismatch", F.isnotnull("mismatches"), F.col("mismatches")),
+        ("parse_error", F.isnotnull("first_parse_error"), unparsed),
+    ]
+
+
+def _record_faults() -> list[tuple[str, Column, Column]]:
+    """What can be wrong with records that were read. The first gives the verdict, and all give messages."""
+    records, received = F.col("records"), F.col("records_received")
+    miscounted = _say("Parsed %d records from the archive but extraction counted %d", records, received)
+    return [
+        ("count_mismatch", records != received, miscounted),
+        ("no_records", records == 0, _say("Extraction fetched data but produced zero records")),
         ("fields_missing", F.array_size("field_errors") > 0, F.col("field_errors")),
     ]
 
 
-def check_runs(handoffs: DataFrame, responses: DataFrame) -> DataFrame:
+def check_runs(handoffs: DataFrame, pages: DataFrame) -> DataFrame:
     """A report for each hand-off of a fetched run: its verdict, counters, errors and warnings.
 
-    `responses` are the runs' archived responses, with the settings of their source.
+    `handoffs` carry their source's `id_field`. `pages` are the runs' stored `page_summaries`.
     """
-    no_messages = F.array().cast("array<string>")
-    refusal = F.coalesce(
-        *(
-            F.when(condition, F.struct(F.lit(verdict).alias("verdict"), messages.alias("errors")))
-            for verdict, condition, messages in _refusals()
-        )
-    )
-    verdict = F.coalesce("refusal.verdict", F.lit("valid"))
-    was_read = verdict.isin("count_mismatch", "no_records", "fields_missing", "valid")
-    duplicates = F.col("ids") - F.zeroifnull("distinct_ids")
-    warnings = F.array_append(
-        F.coalesce("field_warnings", no_messages),
-        F.when(duplicates > 0, F.format_string("%d repeated job ids, kept as received", duplicates)),
+    archive_faults, record_faults = _archive_faults(), _record_faults()
+    unreadable = F.coalesce(*(F.when(holds, messages) for _, holds, messages in archive_faults))
+    verdict = F.coalesce(*(F.when(holds, name) for name, holds, _ in archive_faults + record_faults), F.lit("valid"))
+    errors = F.coalesce("unreadable", _all_of(*(F.when(holds, messages) for _, holds, messages in record_faults)))
+    was_read, duplicates = F.isnull("unreadable"), F.col("ids") - F.zeroifnull("distinct_ids")
+    repeats = _say(
+        "%d duplicate '%s' values within this run (kept as received; deduplication belongs to Silver)",
+        duplicates,
+        "id_field",
     )
-    measured = handoffs.join(_measure_runs(handoffs, responses), RUN, "left").withColumn("refusal", refusal)
+    warnings = _all_of(F.when(was_read, F.col("field_warnings")), F.when(was_read & (duplicates > 0), repeats))
+    measured = handoffs.join(_measure_runs(handoffs, pages), RUN, "left").withColumn("unreadable", unreadable)
     return measured.select(
         *RUN,
         "batch",
@@ -210,6 +222,14 @@ def check_runs(handoffs: DataFrame, responses: DataFrame) -> DataFrame:
         F.when(was_read, F.col("records") - F.col("ids")).alias("missing_ids"),
         F.when(was_read, duplicates).alias("duplicate_ids"),
         F.when(was_read, F.col("has_reserved_names")).alias("has_reserved_names"),
-        F.coalesce("refusal.errors", no_messages).alias("errors"),
-        F.when(was_read, F.array_compact(warnings)).otherwise(no_messages).alias("warnings"),
+        errors.alias("errors"),
+        warnings.alias("warnings"),
     )
+
+
+def messages(reports: DataFrame) -> DataFrame:
+    """One row per error and warning of some reports, numbered from 1 within its run and severity."""
+    by_severity = F.create_map(F.lit("error"), "errors", F.lit("warning"), "warnings")
+    lists = reports.select(*RUN, F.explode(by_severity).alias("severity", "messages"))
+    listed = lists.select(*RUN, "severity", F.posexplode("messages").alias("position", "message"))
+    return listed.withColumn("position", F.col("position") + 1)

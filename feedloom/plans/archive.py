@@ -18,7 +18,7 @@ from feedloom.sources.storage import scratch_folder, unique_name
 
 def _configured_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = open_tables(spark, data_dir)
-    return tables.archived_responses.join(tables.feed_sources.select(*pages.PARSE_SETTINGS), "source")
+    return pages.with_settings(tables.archived_responses, tables.feed_sources)
 
 
 def _sound_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,20 +5,31 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedloom.execution import checkpoint
+from feedloom.execution import checkpoint, with_known_size
 from feedloom.jobs import commit
 from feedloom.jobs.extract import extract
 from feedloom.jobs.ingest import ingest
 from feedloom.jobs.load import load, write_records
-from feedloom.jobs.validate import validate
+from feedloom.jobs.validate import check_archive, validate
 from feedloom.model import RUN
-from feedloom.operators import extraction, inventory
+from feedloom.operators import extraction, inventory, validation
 from feedloom.operators.state import VERSIONED
 from feedloom.sources.lake import Lake, open_tables, scratch_lake
 from feedloom.sources.tables import Tables
+from feedloom.sources.views import run_sql
 
 SWEEP_STATE = ["last_seen_published_at", "last_cursor", "sweep_high_watermark"]
 
+RUN_DETAILS = """
+    SELECT source, run_id, status, http_status_counts,
+           if(error IS NULL, NULL, struct(error.stage, error.type, error.retryable)) AS error,
+           if(validation IS NULL, NULL, struct(
+               validation.ok, validation.records, validation.missing_ids, validation.duplicate_ids)) AS validation,
+           transform(filter(attempts, a -> a.status != 'running'), a -> struct(a.stage, a.status)) AS attempts,
+           warnings
+    FROM ingestion_metrics
+"""
+
 
 def _unless_failed(**columns: Column) -> list[Column]:
     return [F.when(F.col("status") != "failed", value).alias(name) for name, value in columns.items()]
@@ -40,7 +51,7 @@ def _extract_kind(spark: SparkSession, data_dir: str, kind: str, **details: Colu
 def _waiting_sweeps(tables: Tables) -> DataFrame:
     sources = tables.feed_sources.where(F.col("kind") == "cursor")
     runs = extraction.logged_runs(tables.fetch_log, sources, tables.ingest_runs)
-    waiting = runs.join(tables.manifests, RUN, "left_anti")
+    waiting = with_known_size(runs.join(tables.manifests, RUN, "left_anti"))
     attempts = extraction.summarize_attempts(tables.fetch_log, waiting, with_rss=False)
     return extraction.gather_runs(attempts, tables.source_states)
 
@@ -56,6 +67,13 @@ def ingest_backlog_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.where(F.col("status") != "already_committed").drop("state_commit")
 
 
+def metrics_view_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest all logged runs, and read each one's error, validation, HTTP statuses and stages from the metrics view."""
+    lake = scratch_lake(spark, data_dir, elsewhere={"stage_events": None})
+    ingest(lake)
+    return run_sql(lake, RUN_DETAILS)
+
+
 def extract_cursor_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract paged feeds: sweep down to the watermark and propose the next one, or a cursor to resume."""
     counts = {"pages": _page_count(), "records_received": F.col("records_received")}
@@ -117,11 +135,15 @@ def validate_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def validation_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The errors and warnings in the validation report of each fetched, uncommitted run, in order."""
+    return validation.messages(validate(scratch_lake(spark, data_dir)))
+
+
 def load_and_commit_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate and load the archived runs, and show the manifests that commit them."""
     lake = scratch_lake(spark, data_dir)
-    validate(lake)
-    return load(lake).select(
+    return load(lake, check_archive(lake)).select(
         *RUN,
         "ingestion_date",
         "records_written",

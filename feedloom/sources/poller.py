@@ -14,9 +14,10 @@ from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from email.utils import parsedate_to_datetime
+from functools import reduce
 from http.client import HTTPException
 from itertools import groupby
-from operator import itemgetter
+from operator import getitem, itemgetter
 from urllib import error, parse, request
 
 import pyarrow as pa
@@ -28,11 +29,13 @@ from feedloom import __version__
 from feedloom.functions.http import MAX_WAIT_SECONDS, SERVER_ERRORS, TRANSIENT_CLIENT_ERRORS
 from feedloom.model import RUN_ORDER
 from feedloom.sources.schemas import INPUT_TABLES
+from feedloom.sources.task_files import in_tasks
 
 MAX_ATTEMPTS = 3
 FIRST_BACKOFF_SECONDS = 2
 TIMEOUT_SECONDS = 90
 PAGE_SIZE = 20
+CURSOR_SHAPE = {"records": ["jobs"], "next_cursor": ["nextCursor"], "published_field": "pubDate"}
 WORTH_RETRYING = {None, 429, *TRANSIENT_CLIENT_ERRORS, *SERVER_ERRORS}
 
 # Status, headers as received, and body.
@@ -72,15 +75,15 @@ def _requested_pause(headers: list[tuple[str, str]], now: float) -> float:
     return until.replace(tzinfo=until.tzinfo or UTC).timestamp() - now
 
 
-def _next_cursor(body: bytes, stop_below: int) -> str | None:
+def _next_cursor(body: bytes, shape: dict, stop_below: int) -> str | None:
     """Where a sweep goes on after a page; None if the page is unusable, the last, or old enough."""
     try:
         page = json.loads(body)
-        times = [job.get("pubDate") for job in page["jobs"]]
+        times = [job.get(shape["published_field"]) for job in reduce(getitem, shape["records"], page)]
+        cursor = reduce(getitem, shape["next_cursor"], page)
     except (ValueError, TypeError, KeyError, AttributeError, RecursionError):
         return None
     reached = any(type(published) in (int, float) and published < stop_below for published in times)
-    cursor = page.get("nextCursor")
     return cursor if isinstance(cursor, str) and not reached else None
 
 
@@ -131,7 +134,8 @@ class _Board:
                     # The saved cursor has expired, so the sweep starts again from the top.
                     cursor = None
                 elif answer["status"] == 200:
-                    cursor = _next_cursor(answer["body"], plan["stop_below"]) if paged else None
+                    shape = plan["shape"] or CURSOR_SHAPE
+                    cursor = _next_cursor(answer["body"], shape, plan["stop_below"]) if paged else None
                     pages_left = pages_left - 1 if cursor else 0
                 else:
                     return
@@ -141,8 +145,7 @@ def poll_boards(first_requests: DataFrame, network: Network) -> DataFrame:
     """Rows of the fetch log from planned requests.
 
     These carry their source's settings, `run_after`, and the number of `earlier_attempts` to count on
-    from. Every evaluation sends the requests again, so write the result once and read it back. The
-    package must be installed on the executors.
+    from. Every evaluation sends the requests again, so write the result once and read it back.
     """
     log_schema = StructType.fromDDL(INPUT_TABLES["fetch_log"])
     arrow_schema = to_arrow_schema(log_schema)
@@ -158,4 +161,4 @@ def poll_boards(first_requests: DataFrame, network: Network) -> DataFrame:
     # The number is given because Spark would merge these tiny partitions, each of which is hours of waiting.
     tasks = first_requests.sparkSession.sparkContext.defaultParallelism
     by_source = first_requests.repartition(tasks, "source").sortWithinPartitions("source", *RUN_ORDER, "feed")
-    return by_source.mapInArrow(poll_partition, log_schema)
+    return in_tasks(by_source).mapInArrow(poll_partition, log_schema)

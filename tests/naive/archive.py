@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import json
+import re
 from collections import Counter
 
 from tests.naive.terms import (
@@ -80,7 +81,8 @@ def archive_vs_extraction(data):
 def replay_archive(data):
     for (source, run_id, seq, index), record, row, _ in _records(data):
         origin = (*pick(row, "ingestion_date", "fetched_at"), seq, *pick(row, "url", "context"), index)
-        text = json.dumps(record, separators=(",", ":"), ensure_ascii=False)
+        marked = parse(data.sources[source]["kind"], row, archived_bytes(row), parse_float="<<{}>>".format).records
+        text = re.sub(r'"<<(.*?)>>"', r"\1", json.dumps(marked[index], separators=(",", ":"), ensure_ascii=False))
         yield source, job_id(data.sources[source], record), run_id, *origin, sha(canonical(record).encode()), text
 
 

@@ -1,6 +1,8 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
+from fractions import Fraction
 
 from tests.naive.terms import (
     KINDS,
@@ -13,6 +15,7 @@ from tests.naive.terms import (
     is_intact,
     job_id,
     lacks_fields,
+    missing_count,
     number,
     parse,
     pick,
@@ -59,7 +62,7 @@ def _sweep(data, run, state):
             "max_pages": place >= source["max_pages"] or place == len(answers),
         }
         reason = next((name for name, holds in tests.items() if name and holds), None)
-        pages.append({"records": page.records, "dates": dates, "cursor": cursor, "reason": reason})
+        pages.append({"answer": answer, "records": page.records, "dates": dates, "cursor": cursor, "reason": reason})
         if reason:
             break
     sent = answers[0]["page_cursor"]
@@ -218,6 +221,58 @@ def ingest_end_to_end(data):
             advanced.add(run[0])
 
 
+def _used_answers(data, run):
+    kind = data.sources[run[0]]["kind"]
+    if kind == "cursor":
+        return [page["answer"] for page in _sweep(data, run, data.stored_state(run[0]))[2]]
+    return data.answers[run] if kind == "rss" else data.answers[run][:1]
+
+
+def _extract_error(kind, answers, reason):
+    named = {"format_error": "ResponseFormatError", "schema_error": "SchemaError", "empty": "EmptyResponseError"}
+    if reason in named:
+        return named[reason]
+    status, cursor = next(pick(answer, "status", "page_cursor") for answer in answers if answer["status"] != 200)
+    if status is None or status in (408, 425, 429) or 500 <= status <= 599:
+        return "RateLimitedError" if status == 429 else "TransientHttpError"
+    return "InvalidCursorError" if (kind, status) == ("cursor", 400) and cursor is not None else "PermanentHttpError"
+
+
+def _page_warnings(kind, answers):
+    for answer in answers:
+        page, feed = _read(kind, answer), "" if answer["feed"] is None else f": {answer['feed']}"
+        declared = integer((page.envelope or {}).get("job-count"))
+        tests = {
+            "notice_missing": kind == "array" and page.envelope is None,
+            "count_differs": kind == "counted" and declared not in (None, len(page.records or [])),
+            "feed_empty": kind == "rss" and not page.records,
+        }
+        yield from (warning + feed for warning, holds in tests.items() if holds and not page.error)
+
+
+def metrics_view_rows(data):
+    stages, attempts = ["extract", "validate", "load_bronze", "commit_state"], grouped(data.attempts, run_of)
+    for run in _waiting(data):
+        source, answers = data.sources[run[0]], _used_answers(data, run)
+        result = _extract(data, run, data.stored_state(run[0]))
+        status, failed, _ = _ending(source, result)
+        labels = Counter(str(row["status"] or row["error_name"] or "Unknown") for row in attempts[run])
+        error = validation = None
+        if failed:
+            later = {"validate": "ValidationError", "load_bronze": "PersistenceError"}
+            kind = later.get(failed) or _extract_error(source["kind"], answers, result["reason"])
+            error = failed, kind, kind not in ("ValidationError", "InvalidCursorError", "PermanentHttpError")
+        if result["status"] == "fetched":
+            count, ids = len(result["records"]), _ids(data, run, result["records"])
+            validation = failed != "validate", count, count - len(ids), len(ids) - len(set(ids))
+        reached = stages[: stages.index(failed or stages[-1]) + 1]
+        tries = [(stage, "failed" if stage == failed else "success") for stage in reached]
+        warnings = ["cursor_rejected"] * (answers[0] is not data.answers[run][0])
+        warnings += ["page_cap_reached"] * (result["reason"] == "max_pages")
+        warnings += _page_warnings(source["kind"], answers)
+        yield (*run, status, sorted(labels.items()), error, validation, tries, warnings)
+
+
 def ingest_backlog_in_order(data):
     states = {source: data.stored_state(source) for source in data.sources}
     versions = {source: data.states.get(source, {}).get("state_version", 0) for source in data.sources}
@@ -266,6 +321,55 @@ def validate_runs(data):
                 yield (*run, verdict, len(records), len(records) - len(ids), len(ids) - len(set(ids)))
 
 
+def _archive_messages(verdict, kind, responses, entries):
+    if verdict == "archive_missing":
+        yield "Raw archive is missing; re-run extract"
+    elif verdict == "archive_corrupt":
+        seq = next(row["seq"] for row in responses if not is_intact(row))
+        yield f"Archived body for request #{seq} failed its SHA-256 check"
+    elif verdict == "archive_mismatch" and len(responses) != len(entries):
+        yield f"Raw archive holds {len(responses)} responses, extraction recorded {len(entries)}"
+    elif verdict == "archive_mismatch":
+        for row, entry in zip(responses, entries):
+            if row["status"] != 200:
+                yield f"Request #{row['seq']} archived with HTTP {row['status']}"
+            if row["body_sha256"] != (entry or {}).get("body_sha256"):
+                yield f"Request #{row['seq']} body differs from the extraction record"
+    elif verdict == "parse_error":
+        errors = (parse(kind, row, archived_bytes(row)).error for row in responses)
+        yield f"Archived response no longer parses: {next(filter(None, errors))}"
+
+
+def _record_messages(source, records, ids, received):
+    total, identity = len(records), f"'{source['id_field']}'"
+    if total != received:
+        yield "error", f"Parsed {total} records from the archive but extraction counted {received}"
+    if not total:
+        yield "error", "Extraction fetched data but produced zero records"
+    required = [name for name in source["required_fields"] if name is not None]
+    misses = [(f"required field '{name}'", missing_count(records, name)) for name in required]
+    for label, missing in [(f"identity field {identity}", total - len(ids)), *misses]:
+        if missing:
+            text = f"{label} missing on {missing}/{total} records ({round(Fraction(1000 * missing, total)) / 10}%)"
+            yield ("error", f"{text} — provider schema may have changed") if missing * 20 > total else ("warning", text)
+    if repeats := len(ids) - len(set(ids)):
+        remark = "(kept as received; deduplication belongs to Silver)"
+        yield "warning", f"{repeats} duplicate {identity} values within this run {remark}"
+
+
+def validation_messages(data):
+    for run, handoff in data.extractions.items():
+        if source := data.sources.get(run[0]):
+            verdict, records = _validate(data, run)
+            if records is None:
+                texts = _archive_messages(verdict, source["kind"], data.archive.get(run, []), handoff["requests"])
+                found = [("error", text) for text in texts]
+            else:
+                found = _record_messages(source, records, _ids(data, run, records), handoff["records_received"])
+            for severity, own in grouped(found, lambda message: message[0]).items():
+                yield from ((*run, severity, place, text) for place, (_, text) in enumerate(own, 1))
+
+
 def loadable_runs(data):
     """Key, hand-off, record count and distinct ids of each run that loads, in commit order."""
     for run, handoff in sorted(data.extractions.items(), key=lambda item: pick(item[1], "completed_at", "run_id")):

@@ -255,10 +255,10 @@ class Page:
     channel: Node | None = None
 
 
-def parse(kind, row, content):
+def parse(kind, row, content, **options):
     try:
         text = (content or b"").decode()
-        document = _xml_root(text) if kind == "rss" else load_json(text)
+        document = _xml_root(text) if kind == "rss" else load_json(text, **options)
     except (ValueError, expat.ExpatError):
         return Page("format_error")
     if "html" in (header(row, "content-type") or "").lower():

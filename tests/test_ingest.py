@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedloom.jobs.commit import commit_state, rebuild_state
-from feedloom.jobs.extract import extract, settled_runs
+from feedloom.jobs.extract import extract, settled_runs, waiting_traffic
 from feedloom.jobs.ingest import ingest
 from feedloom.jobs.load import commit_records, load, write_records
 from feedloom.jobs.validate import validate
@@ -21,7 +21,10 @@ from feedloom.plans.lake import manifest_audit
 from feedloom.plans.operations import plan_source_retries
 from feedloom.sources.keyed_table import KeyedTable
 from feedloom.sources.lake import Lake
-from feedloom.sources.views import source_view
+from feedloom.sources.schemas import FETCH_LOG
+from feedloom.sources.shapes import FeedShape
+from feedloom.sources.typed_view import typed_records
+from feedloom.sources.views import run_sql, source_view
 from tests.boards import answer, archived, day, handoff, jobs, loaded, manifest, page, run, source, state
 from tests.naive.terms import sha
 from tests.support import add_rows, assert_same_rows, bag, write_tables
@@ -111,7 +114,22 @@ def test_reports_run_on_a_lake_as_on_input_tables(spark, ingested):
         [
             ("down", "extract", "TransientHttpError", 2),
             ("renamed", "validate", "ValidationError", 0),
-            ("clash", "load_bronze", "PermanentIngestionError", 0),
+            ("clash", "load_bronze", "PersistenceError", 2),
+        ],
+    )
+
+
+def test_metrics_are_nested_columns_that_sql_can_select_from(ingested):
+    statement = """
+        SELECT source, error.stage, error.type, error.try_number, error.at = updated_at, validation.ok,
+               size(validation.errors), http_status_counts[0].label, size(attempts)
+        FROM ingestion_metrics WHERE run_id = 'r1' AND source != 'clash'"""
+    assert_same_rows(
+        run_sql(ingested, statement),
+        [
+            ("good", None, None, None, None, True, 0, "200", 8),
+            ("down", "extract", "TransientHttpError", 1, True, None, None, "503", 2),
+            ("renamed", "validate", "ValidationError", 1, True, False, 1, "200", 4),
         ],
     )
 
@@ -132,7 +150,7 @@ def test_the_archive_is_gzip_json_lines_that_can_be_found_by_run(ingested):
 
 
 def test_record_files_are_plain_zstd_parquet_with_the_providers_columns(ingested):
-    files = list(Path(ingested.record_files.folder.path).glob(f"*/ingestion_date={day(3).date()}/*.parquet"))
+    files = list(Path(ingested.record_files.folder.path).glob(f"*/*/ingestion_date={day(3).date()}/*.parquet"))
     rows = [row for file in files for row in pq.ParquetFile(file).read().to_pylist()]
     assert sorted((row["_source"], row["id"], row["tags"]) for row in rows) == [("good", 4, ["x"]), ("good", 5, ["x"])]
     assert pq.ParquetFile(files[0]).metadata.row_group(0).column(0).compression == "ZSTD"
@@ -175,7 +193,7 @@ def test_a_rerun_tries_only_passing_failures_again(ingested):
             ("good", "r2", "not_modified"),
             ("down", "r1", "failed"),
             ("renamed", "r1", "given_up"),
-            ("clash", "r1", "given_up"),
+            ("clash", "r1", "failed"),
         ],
     )
     assert_same_rows(failed_runs(ingested.stage_events).where("source = 'down'"), [("down", "r1", "extract", 2, 1)])
@@ -202,6 +220,47 @@ def test_a_new_try_of_extract_replaces_the_last_and_leaves_the_state(make_lake):
     assert not lake.state_table.was_written()
 
 
+def test_a_pass_reads_no_file_that_holds_only_settled_traffic(spark, make_lake):
+    body = page(jobs(1))
+    lake = make_lake(
+        feed_sources=[source("a")],
+        ingest_runs=[run(number, "a") for number in range(3)],
+        manifests=[manifest("a", 0), manifest("a", 1)],
+        fetch_log=[answer("a", 0, body)],
+    )
+    lake.fetch_table.upsert(spark.createDataFrame([answer("a", 1, body)], FETCH_LOG))
+    settled_files = [Path(file.removeprefix("file://")) for file in lake.fetch_log.inputFiles()]
+    lake.fetch_table.upsert(spark.createDataFrame([answer("a", 2, body)], FETCH_LOG))
+    _, log = waiting_traffic(lake, lake.feed_sources, lake.ingest_runs)
+    for file in settled_files:
+        # Deliberately corrupted, so that opening it would fail the read.
+        file.write_bytes(bytes(file.stat().st_size))
+    assert_same_rows(log.select("run_id", "body"), [("r2", body)])
+
+
+def test_a_declared_shape_is_swept_and_loaded_under_its_own_names(spark, tmp_path):
+    def nested(number, cursor):
+        record = {"key": number, "title": "Job", "posted": int(day(number).timestamp())}
+        return json.dumps({"result": {"rows": [record]}, "more": cursor}).encode()
+
+    inputs = write_tables(
+        tmp_path / "inputs",
+        feed_sources=[source(name, "paged", id_field="key", published_field="posted") for name in "ab"],
+        ingest_runs=[run(1, "a", "b")],
+        fetch_log=[
+            *(answer("a", 1, nested(number, "on"), seq) for seq, number in enumerate([1, -5, -9], 1)),
+            answer("b", 1, page(jobs(1))),
+        ],
+    )
+    Lake(spark, tmp_path / "lake", inputs, shapes=[FeedShape("paged", "cursor", ["result", "rows"], ["more"])])
+    lake = Lake(spark, tmp_path / "lake")
+    judged = extract(lake).select("source", "reason", "proposed.last_seen_published_at")
+    assert_same_rows(judged, [("a", "watermark_reached", day(1).timestamp()), ("b", "schema_error", None)])
+    validate(lake)
+    load(lake)
+    assert_same_rows(source_view(lake, "a").select("_source_job_id", "key"), [("1", 1), ("-5", -5)])
+
+
 def test_hand_offs_warn_of_oddities_that_do_not_fail_a_run(make_lake):
     recent = page(jobs(1, pubDate=day(1).timestamp()), nextCursor="c2")
     kinds = ("cursor", "array", "counted", "rss")
@@ -240,12 +299,16 @@ def archived_lake(make_lake, **bodies):
 def test_exactly_five_percent_missing_warns_and_more_fails(make_lake):
     untitled = [{"id": 1, "title": ""}]
     lake = archived_lake(make_lake, edge=page(jobs(*range(19)) + untitled), over=page(jobs(*range(2, 20)) + untitled))
-    warnings = ["required field 'title' missing on 1/20 records (5.0%)", "1 repeated job ids, kept as received"]
+    warnings = [
+        "required field 'title' missing on 1/20 records (5.0%)",
+        "1 duplicate 'id' values within this run (kept as received; deduplication belongs to Silver)",
+    ]
+    error = "required field 'title' missing on 1/19 records (5.3%) — provider schema may have changed"
     assert_same_rows(
         validate(lake).select("source", "verdict", "errors", "warnings"),
         [
             ("edge", "valid", [], warnings),
-            ("over", "fields_missing", ["required field 'title' missing on 1/19 records (5.3%)"], []),
+            ("over", "fields_missing", [error], []),
         ],
     )
 
@@ -260,7 +323,8 @@ def test_a_run_whose_files_read_back_changed_is_not_committed_until_loaded_again
     lake.record_files.write("garbled", written.records.withColumn("record_json", garbled), written.runs)
     assert [row.source for row in commit_records(lake, replace(written, load_id="garbled")).collect()] == ["b"]
     assert [row.source for row in load(lake).collect()] == ["a"]
-    assert_same_rows(lake.records_of(lake.manifests).select("title"), [("Job 1",), ("Job 2",), ("Job 3",)])
+    titles = typed_records(lake.record_files, lake.manifests).select("title")
+    assert_same_rows(titles, [("Job 1",), ("Job 2",), ("Job 3",)])
     assert lake.unused_folders() == [f"{lake.record_files.folder.path}/load_id={written.load_id}"]
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from feedloom.functions.json_values import json_fields
 from feedloom.operators import pages
+from feedloom.operators.fields import infer_types
 from feedloom.sources.schemas import INPUT_TABLES
 from tests.boards import archived
 from tests.naive.terms import as_object, canonical, parse, sha
@@ -46,6 +47,7 @@ def replayed(spark, bodies):
 def test_damaged_pages_are_judged_as_a_strict_parser_judges_them(spark):
     bodies = [(kind, copy) for kind, text in PAGES.items() for copy in damaged_copies(text, 2500)]
     bodies += [("cursor", '{"jobs":[{}],"jobs":1}'), ("cursor", '{"jobs":[{}]},{}]'), ("array", '[{}],"x":1')]
+    bodies += [("cursor", '{"jobs":[{"id":1}]},{"feedloom end of text":true}' + tail) for tail in ("", "]")]
     read = [parse(kind, {"headers": None}, body.encode()) for kind, body in bodies]
     records, rejected = replayed(spark, bodies)
     assert_same_rows(rejected, [(seq, page.error) for seq, page in enumerate(read) if page.error])
@@ -66,11 +68,11 @@ def test_hostile_pages_do_not_stop_the_job(spark):
     refused = [
         ("rss", f'<!DOCTYPE rss [<!ENTITY e0 "ha">{laughs}]><rss><channel>&e12;</channel></rss>'),
         ("rss", '<!DOCTYPE rss [<!ENTITY x SYSTEM "file:///nowhere">]><rss><channel>&x;</channel></rss>'),
-        ("rss", f"<rss><channel><item>{'<a>' * 5000}{'</a>' * 5000}</item></channel></rss>"),
         ("array", f'[{{"a":{"[" * 5000}{"]" * 5000}}}]'),
         ("array", f'[{{"a":{"9" * 5000}}}]'),
     ]
     kept = [
+        ("rss", f"<rss><channel><item>{'<a><a/>' * 5000}{'</a>' * 5000}</item></channel></rss>"),
         ("array", '[{"half a pair":"\\ud83d"}]'),
         ("array", '[{"beyond doubles":1e999}]'),
         ("array", f'[{{"deep":{"[" * 200}{"]" * 200}}}]'),
@@ -79,7 +81,7 @@ def test_hostile_pages_do_not_stop_the_job(spark):
     records, rejected = replayed(spark, refused + kept)
     assert_same_rows(rejected, [(seq, "format_error") for seq in range(len(refused))])
     names = records.select(F.map_keys(json_fields("record_json"))[0])
-    assert_same_rows(names, [("half a pair",), ("beyond doubles",), ("deep",), ("long",)])
+    assert_same_rows(names, [("a",), ("half a pair",), ("beyond doubles",), ("deep",), ("long",)])
 
 
 def test_the_hash_follows_content_and_not_spelling(spark):
@@ -87,3 +89,26 @@ def test_the_hash_follows_content_and_not_spelling(spark):
     records, _ = replayed(spark, [("array", f"[{','.join(spellings)}]")])
     first, second, third = (row.record_sha256 for row in records.orderBy("record_index").collect())
     assert first == second == sha('{"a":2.5,"b":[2.0,"é"]}'.encode()) != third
+
+
+def test_a_record_keeps_its_numbers_as_sent(spark):
+    record = '{"a":1e999,"b":[2.50,2.0,7E0,0.1000000000000000000001],"c":123456789012345678901234567890}'
+    records, _ = replayed(spark, [("array", f"[{record}]")])
+    assert records.first().record_json == record
+
+
+def test_numbers_are_typed_by_their_spelling_at_any_depth(spark):
+    expected = {
+        "[1, 2.0]": "array<double>",
+        "1000000000000000000.0": "double",
+        "1e30": "double",
+        "-9223372036854775808": "bigint",
+        "9223372036854775808": "json_text",
+        "[99999999999999999999, 1.5]": "json_text",
+        '{"a": [1e2, %s]}' % ("9" * 40): "json_text",
+        "9" * 40: "json_text",
+        "[" * 600 + "1" + "]" * 600: "array<" * 600 + "bigint" + ">" * 600,
+    }
+    rows = [("a", value, 1, 0, f'{{"x": {value}}}') for value in expected]
+    records = spark.createDataFrame(rows, ["source", "run_id", "request_seq", "record_index", "record_json"])
+    assert_same_rows(infer_types(records).select("run_id", "column_type"), expected.items())
