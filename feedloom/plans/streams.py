@@ -45,7 +45,7 @@ def stream_latest_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of current postings that arriving manifests keep up to date."""
     tables = Tables(spark, data_dir)
     folder = scratch_folder(spark, "live-postings")
-    latest = postings.latest_postings(tables.stream("manifests"), tables, folder).catch_up()
+    latest = postings.latest_postings(tables, folder).catch_up()
     return latest.drop("request_seq", "record_index", "record_json")
 
 

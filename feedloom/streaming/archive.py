@@ -5,55 +5,57 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.execution import checkpoint, with_known_size
+from feedloom.execution import with_known_size, within_range_of
 from feedloom.jobs.load import load
-from feedloom.jobs.validate import validate
+from feedloom.jobs.validate import check_archive
 from feedloom.model import REQUEST, RUN
 from feedloom.sources.keyed_table import KeyedTable
 from feedloom.sources.lake import Lake
 from feedloom.sources.schemas import INPUT_TABLES
-from feedloom.sources.storage import empty_table
 from feedloom.streaming.live import LiveJob
 
-RESPONSES = INPUT_TABLES["archived_responses"]
+# Lines that agree in these are copies. A line is found again by its batch and its number in that.
+CONTENT = [*REQUEST, "body_sha256"]
+PLACE = ["batch_id", "line"]
 
 
-def _refuse_after_all(lake: Lake, runs: DataFrame) -> None:
-    """A response beyond those that a run was judged with shows that its archive never matched its hand-off."""
-    if runs.isEmpty():
-        return
-    refusal = {"verdict": F.lit("archive_mismatch"), "errors": F.lit(["more responses arrived than were recorded"])}
-    lake.report_table.upsert(lake.report_table.written(runs).select(*RUN, "batch").withColumns(refusal))
-    lake.manifest_table.withdraw(runs)
+def surplus_table(lake: Lake) -> KeyedTable:
+    """The responses that arrived after their run had been committed."""
+    schema = "source string, run_id string, seq int, body_sha256 string, batch_id bigint"
+    return KeyedTable(lake.root / "archive_stream" / "surplus", CONTENT, schema, append_only=True)
 
 
 def archive_load(responses: DataFrame, lake: Lake) -> LiveJob:
     """Validate, load and commit each run once a stream has brought all the responses of its hand-off.
 
-    Until then they wait in the lake, so a batch costs only its own lines and those still waiting. A run
-    that is incomplete or refused has a validation report. Should more responses turn up for a committed
-    run, its manifest is withdrawn: the outcome never depends on where batches happened to end.
+    Every line is stored once as it arrives, and read again only by a batch that brings more of its run. A run
+    that is incomplete or refused has a validation report. A commit is final: a line that comes again changes
+    nothing, and any other late one is only noted in the `surplus_table`.
 
     The job's result is the manifests that the lake has written.
     """
-    folder = lake.root / "archive_stream"
-    waiting = KeyedTable(folder / "waiting", REQUEST, RESPONSES)
-    judged = KeyedTable(folder / "judged", RUN, "source string, run_id string, batch_id bigint", append_only=True)
+    folder, surplus = lake.root / "archive_stream", surplus_table(lake)
+    schema = f"{INPUT_TABLES['archived_responses']}, line bigint, batch_id bigint"
+    lines = KeyedTable(folder / "lines", PLACE, schema, append_only=True, folds=False)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        # Starting from an empty table moves the batch to the lake's session, which plans adaptively.
-        arrived = with_known_size(empty_table(lake.spark, RESPONSES).unionByName(batch))
-        done = judged.read()
-        judged_earlier = done.where(F.col("batch_id") < batch_id)
-        _refuse_after_all(lake, arrived.select(*RUN).distinct().join(judged_earlier, RUN, "left_semi"))
-
-        held = arrived.unionByName(waiting.read().join(arrived, REQUEST, "left_anti")).join(done, RUN, "left_anti")
-        handoffs = checkpoint(lake.extractions.join(held.groupBy(*RUN).count(), RUN))
-        validate(lake, handoffs, held)
-        load(lake, handoffs, held)
-
-        complete = handoffs.where(F.col("count") >= F.size("requests")).select(*RUN)
-        judged.upsert(complete.withColumn("batch_id", F.lit(batch_id)))
-        waiting.replace(held.join(complete, RUN, "left_anti"))
+        is_new = F.col("batch_id") == batch_id
+        if lines.progress() != batch_id:
+            places = {"line": F.monotonically_increasing_id(), "batch_id": F.lit(batch_id)}
+            lines.upsert(batch.withColumns(places), progress=batch_id)
+        stored = lines.read()
+        runs = with_known_size(stored.where(is_new).select(*RUN).distinct())
+
+        def of_runs(rows: DataFrame) -> DataFrame:
+            return within_range_of(rows, runs, "run_id").join(runs, RUN, "left_semi")
+
+        firsts = of_runs(stored).groupBy(*CONTENT).agg(F.min(F.struct(*PLACE)).alias("first"))
+        firsts, manifests = firsts.select(*CONTENT, "first.*"), of_runs(lake.manifests)
+        if surplus.progress() != batch_id:
+            surplus.upsert(firsts.where(is_new).join(manifests, RUN, "left_semi"), progress=batch_id)
+
+        waiting = with_known_size(firsts.join(manifests, RUN, "left_anti").select(*PLACE))
+        held = within_range_of(stored, waiting, "batch_id").join(waiting, PLACE, "left_semi")
+        load(lake, check_archive(lake, of_runs(lake.extractions), held))
 
     return LiveJob(responses, on_batch, lake.manifest_table.written, folder / "_stream")

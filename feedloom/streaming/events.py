@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.model import EVENT_ORDER, RUN, STAGE_TRY
@@ -12,6 +12,7 @@ from feedloom.sources.keyed_table import KeyedTable, table_like
 from feedloom.sources.storage import Folder, Note
 from feedloom.streaming.live import LiveJob, upserting, without_copies
 
+UNDATED_GROUPS = 16
 TRY_SCHEMA = """
     source string, run_id string, stage string, try_number int, started_at timestamp, deadline timestamp,
     ended_at timestamp"""
@@ -51,15 +52,22 @@ def _timed_tries(marks: DataFrame) -> DataFrame:
     )
 
 
+def _run_group() -> Column:
+    """A folder for all events of a run: the date that most run ids contain, or else a hash of the id."""
+    date = F.regexp_extract("run_id", r"20\d\d-?[01]\d-?[0-3]\d", 0)
+    name = F.when(date != "", date).otherwise(F.pmod(F.xxhash64("run_id"), F.lit(UNDATED_GROUPS)).cast("string"))
+    return F.concat(F.lit("runs-"), name).alias("run_group")
+
+
 def overdue_stages(events: DataFrame, folder: Folder) -> LiveJob:
     """Keep a table of the stage tries that overran their limit, by the stream's own clock.
 
     A late start or end can raise or withdraw an alert at any time, so the times of all starts and ends
-    are stored, and a try is timed anew whenever a batch mentions it. Only tries that have not ended in
-    time are watched as the clock moves on.
+    are stored, and a try is timed anew, from its own folder, whenever a batch mentions it. Only tries that
+    have not ended in time are watched as the clock moves on.
     """
-    arrivals = events.select(*STAGE_TRY, (F.col("status") == "running").alias("is_start"), "event_at")
-    marks = table_like(arrivals, folder / "marks", arrivals.columns)
+    arrivals = events.select(*STAGE_TRY, (F.col("status") == "running").alias("is_start"), "event_at", _run_group())
+    marks = table_like(arrivals, folder / "marks", arrivals.columns, partition_by=["run_group"])
     watched = KeyedTable(folder / "watched", STAGE_TRY, TRY_SCHEMA)
     alerts = KeyedTable(folder / "alerts", STAGE_TRY, TRY_SCHEMA)
     clock = Note(folder / "_clock")
@@ -68,7 +76,7 @@ def overdue_stages(events: DataFrame, folder: Folder) -> LiveJob:
         arrived = marks.upsert(batch.distinct())
         now = arrived.agg(F.greatest(F.unix_micros(F.max("event_at")), F.lit(clock.get()))).first()[0]
         clock.set(now)
-        touched = arrived.select(*STAGE_TRY)
+        touched = arrived.select(*STAGE_TRY, "run_group")
         in_time = (F.col("ended_at") <= F.col("deadline")).eqNullSafe(True)
         retimed = _timed_tries(marks.written(touched)).where(~in_time)
         current = watched.replace(retimed.unionByName(watched.read().join(touched.distinct(), STAGE_TRY, "left_anti")))

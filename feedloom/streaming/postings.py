@@ -2,44 +2,84 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.execution import checkpoint
+from feedloom.execution import checkpoint, with_known_size
 from feedloom.jobs.upkeep import postings_table
-from feedloom.model import POSTING
+from feedloom.model import POSTING, RUN
 from feedloom.operators.inventory import committed
 from feedloom.operators.postings import latest_of_commits, with_batch_json
-from feedloom.sources.keyed_table import table_like
+from feedloom.sources.keyed_table import KeyedTable
 from feedloom.sources.storage import Folder
 from feedloom.sources.tables import Tables
 from feedloom.streaming.live import LiveJob, upserting
 
+REGISTER = """
+    source string, source_job_id string, first_run_id string, first_seen_at timestamp, last_seen_at timestamp,
+    sightings bigint"""
+
+
+def _register(sightings: DataFrame) -> DataFrame:
+    """Merge rows of the register that have the same posting."""
+    first = F.min(F.struct("first_seen_at", "first_run_id")).alias("first")
+    totals = F.max("last_seen_at").alias("last_seen_at"), F.sum("sightings").alias("sightings")
+    merged = sightings.groupBy(*POSTING).agg(first, *totals)
+    return merged.select(*POSTING, "first.first_run_id", "first.first_seen_at", "last_seen_at", "sightings")
+
+
+def _as_sightings(records: DataFrame, manifests: DataFrame) -> DataFrame:
+    seen_at = {"first_seen_at": F.col("extracted_at"), "last_seen_at": F.col("extracted_at")}
+    rows = committed(records.dropna(subset="source_job_id"), manifests)
+    return rows.withColumns({**seen_at, "first_run_id": F.col("run_id"), "sightings": F.lit(1)})
+
 
 def first_seen(records: DataFrame, manifests: DataFrame, folder: Folder) -> LiveJob:
     """From a stream of records, keep a register of when each committed job was first and last seen.
 
-    A row is used only if its run is in `manifests` when the row arrives.
+    A row is used only if its run is in `manifests` when the row arrives. Where commits are still to come, use
+    `first_seen_on_commit`.
     """
-    first = F.struct(F.col("extracted_at").alias("first_seen_at"), F.col("run_id").alias("first_run_id"))
-    register = (
-        committed(records.dropna(subset="source_job_id"), manifests)
-        .groupBy(*POSTING)
-        .agg(F.min(first).alias("first"), F.max("extracted_at").alias("last_seen_at"), F.count("*").alias("sightings"))
-        .select(*POSTING, "first.first_run_id", "first.first_seen_at", "last_seen_at", "sightings")
-    )
-    return upserting(register, table_like(register, folder, POSTING))
+    return upserting(_register(_as_sightings(records, manifests)), KeyedTable(folder, POSTING, REGISTER))
 
 
-def latest_postings(manifests: DataFrame, tables: Tables, folder: Folder) -> LiveJob:
-    """Upsert each run into a table of current postings as its manifest arrives in a stream.
+def _on_commit(tables: Tables, table: KeyedTable, changes: Callable[[DataFrame, DataFrame], DataFrame]) -> LiveJob:
+    """A job that upserts `changes(records, commits)` exactly once for every run, when its manifest arrives.
 
-    The records are opened anew for every batch, so that it sees the files written since the last one.
+    Each batch first notes which runs are new to it. That and its upsert are stored together with the batch's number,
+    so a batch that is run again skips what it has done.
     """
-    table = postings_table(folder)
+    schema = "source string, run_id string, committed_at timestamp, batch_id bigint"
+    taken = KeyedTable(table.folder / "runs", RUN, schema, append_only=True)
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        if taken.progress() != batch_id:
+            new = tables.commits_announced_by(batch).join(taken.read(), RUN, "left_anti").dropDuplicates(RUN)
+            taken.upsert(new.withColumn("batch_id", F.lit(batch_id)), progress=batch_id)
+        if table.progress() != batch_id:
+            commits = with_known_size(taken.read().where(F.col("batch_id") == batch_id))
+            table.upsert(changes(tables.records_around(commits), commits), progress=batch_id)
+
+    return LiveJob(tables.stream("manifests"), on_batch, table.read, table.folder / "_stream")
+
+
+def first_seen_on_commit(tables: Tables, folder: Folder) -> LiveJob:
+    """The register of `first_seen`, driven by manifests, so that records may be written long before they commit."""
+    table = KeyedTable(folder, POSTING, REGISTER)
+
+    def changes(records: DataFrame, commits: DataFrame) -> DataFrame:
+        added = with_known_size(_register(_as_sightings(records, commits)))
+        return _register(added.unionByName(table.written(added.select(*POSTING))))
+
+    return _on_commit(tables, table, changes)
+
+
+def latest_postings(tables: Tables, folder: Folder) -> LiveJob:
+    """Upsert each run into a table of current postings as its manifest arrives."""
 
-    def on_batch(commits: DataFrame, _: int) -> None:
-        records = tables.job_records
-        table.upsert(with_batch_json(checkpoint(latest_of_commits(records, commits)), records))
+    def changes(records: DataFrame, commits: DataFrame) -> DataFrame:
+        return with_batch_json(checkpoint(latest_of_commits(records, commits)), records)
 
-    return LiveJob(manifests.select("source", "run_id", "committed_at"), on_batch, table.read, folder / "_stream")
+    return _on_commit(tables, postings_table(folder), changes)

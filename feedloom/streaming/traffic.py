@@ -14,7 +14,10 @@ from feedloom.sources.storage import Folder
 from feedloom.streaming.live import LiveJob, upserting, without_copies
 
 FEED = ["source", "feed"]
-FEED_HOUR = [*FEED, "hour"]
+# A span is this many days. Hours are stored by span, as polls are by day.
+SPAN_DAYS = 32
+FEED_SPAN = [*FEED, "span"]
+FEED_HOUR = [*FEED_SPAN, "day", "hour"]
 CHANGE_COLUMNS = "polls bigint, changes bigint, last_changed_at timestamp, current_sha256 string"
 
 
@@ -61,20 +64,21 @@ def _join_stretches(stretches: DataFrame, key: list[str], order: list[str]) -> D
 def snapshot_changes(fetch_log: DataFrame, sources: DataFrame, folder: Folder) -> LiveJob:
     """Keep, per snapshot feed, how often it was polled and how often its body really changed.
 
-    A late poll takes its place among the stored ones. Only its hour is counted again, and a feed's
-    total is put together from its hours.
+    A late poll takes its place among the stored ones. Only its hour is counted again and only its span
+    put together from hours, so a batch reads just the folders that it touches. A feed's total comes from its spans.
     """
+    seconds = {"hour": 3600, "day": 86_400, "span": SPAN_DAYS * 86_400}
     arrivals = (
         fetch_log.where(F.col("status") == 200)
         .fillna({"feed": ""})
-        .withColumns({"hour": period_number("fetched_at", 3600), "sha256": body_hash()})
-        .select(*ATTEMPT, "feed", "fetched_at", "hour", "sha256")
+        .withColumns({name: period_number("fetched_at", length) for name, length in seconds.items()})
+        .select(*ATTEMPT, "feed", "fetched_at", *seconds, body_hash().alias("sha256"))
         .join(sources.where(F.col("ingest_mode") == "snapshot"), "source", "left_semi")
     )
-    polls = table_like(arrivals, folder / "polls", [*ATTEMPT, "feed", "hour"])
-    hours = KeyedTable(
-        folder / "hours", FEED_HOUR, f"source string, feed string, hour bigint, first_sha256 string, {CHANGE_COLUMNS}"
-    )
+    polls = table_like(arrivals, folder / "polls", [*ATTEMPT, "feed", *seconds], partition_by=["day"])
+    stretch = f"source string, feed string, first_sha256 string, {CHANGE_COLUMNS}, span bigint"
+    hours = KeyedTable(folder / "hours", FEED_HOUR, f"day bigint, hour bigint, {stretch}", partition_by=["span"])
+    spans = KeyedTable(folder / "spans", FEED_SPAN, stretch)
     feeds = KeyedTable(folder / "feeds", FEED, f"source string, feed string, {CHANGE_COLUMNS}")
     as_stretch = {
         "polls": F.lit(1),
@@ -87,7 +91,8 @@ def snapshot_changes(fetch_log: DataFrame, sources: DataFrame, folder: Folder) -
     def on_batch(batch: DataFrame, _: int) -> None:
         arrived = polls.upsert(batch.distinct())
         of_hours = polls.written(arrived.select(*FEED_HOUR)).withColumns(as_stretch)
-        hours.upsert(_join_stretches(of_hours, FEED_HOUR, ["fetched_at", "run_id", "seq", "attempt"]))
-        feeds.upsert(_join_stretches(hours.written(arrived.select(*FEED)), FEED, ["hour"]))
+        changed = hours.upsert(_join_stretches(of_hours, FEED_HOUR, ["fetched_at", "run_id", "seq", "attempt"]))
+        changed = spans.upsert(_join_stretches(hours.written(changed.select(*FEED_SPAN)), FEED_SPAN, ["hour"]))
+        feeds.upsert(_join_stretches(spans.written(changed.select(*FEED)), FEED, ["span"]))
 
     return LiveJob(arrivals, on_batch, feeds.read, folder / "_stream")

@@ -8,13 +8,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from feedloom.cli import STREAMS
+from feedloom.jobs.ingest import ingest
 from feedloom.plans import sql
-from feedloom.streaming.archive import archive_load
+from feedloom.sources.lake import Lake
+from feedloom.sources.schemas import FETCH_LOG
+from feedloom.streaming.archive import archive_load, surplus_table
 from feedloom.streaming.traffic import http_health
-from tests.boards import answer, archived, day, handoff, jobs, page, source
+from tests.boards import answer, archived, day, handoff, jobs, page, run, source
 from tests.naive import streams as naive
 from tests.naive.terms import Data
-from tests.support import add_rows, assert_same_rows, run_duckdb
+from tests.support import add_rows, assert_same_rows, dicts, run_duckdb
 
 
 def crash_after_writing(job):
@@ -45,7 +48,7 @@ def follow(make_lake, odd_rows, folder):
     ("name", "table", "statement"),
     [
         ("overdue-stages", "stage_events", "stream_unfinished_stages"),
-        ("first-seen", "job_records", "stream_first_seen"),
+        ("first-seen", "manifests", "stream_first_seen"),
         ("latest-postings", "manifests", "stream_latest_postings"),
         ("snapshot-changes", "fetch_log", "stream_snapshot_changes"),
         ("http-health", "fetch_log", "stream_http_health"),
@@ -63,28 +66,49 @@ def test_late_and_repeated_events_do_not_change_the_metrics(follow, odd_dir):
 
 
 def test_runs_scattered_over_batches_are_loaded_exactly_once(follow, odd_dir):
-    lake, manifests = follow("archive-load", "archived_responses")
-    expected = [(name, run_id, records) for name, run_id, _, _, records, _ in naive.stream_archive_load(Data(odd_dir))]
+    (lake, manifests), data = follow("archive-load", "archived_responses"), Data(odd_dir)
+    # A run with too many responses is refused, unless it had committed before they came.
+    for row in surplus_table(lake).read().collect():
+        if (key := (row.source, row.run_id)) not in data.manifests:
+            assert len(data.archive[key]) > len(data.extractions[key]["requests"])
+            data.archive[key] = [line for line in data.archive[key] if line["seq"] != row.seq]
+    expected = [(name, run_id, records) for name, run_id, _, _, records, _ in naive.stream_archive_load(data)]
     assert expected
     assert_same_rows(manifests.select("source", "run_id", "records_written"), expected)
     assert_same_rows(lake.records_of(manifests).groupBy("_source", "_run_id").count(), expected)
 
 
-def test_a_surplus_response_withdraws_its_run(make_lake):
+def test_a_commit_is_final_whatever_lines_come_again_or_late(make_lake):
     body = page(jobs(1))
     lake = make_lake(
         feed_sources=[source("a")],
         extractions=[handoff("a", 0, body), handoff("a", 1, body)],
-        archived_responses=[archived("a", 0, body), archived("a", 1, body)],
+        archived_responses=[archived("a", 0, body), archived("a", 0, body), archived("a", 1, body)],
     )
     job = archive_load(lake.stream("archived_responses"), lake)
-    assert job.catch_up().count() == 2
+    manifests = dicts(job.catch_up())
+    assert len(manifests) == 2
 
-    add_rows(lake.inputs.path, "archived_responses", [archived("a", 1, body, seq=2)])
-    assert_same_rows(job.catch_up().select("run_id"), [("r0",)])
-    assert_same_rows(lake.job_records.select("run_id"), [("r0",)])
-    reports = lake.report_table.read().select("run_id", "verdict")
-    assert_same_rows(reports, [("r0", "valid"), ("r1", "archive_mismatch")])
+    add_rows(lake.inputs.path, "archived_responses", [archived("a", 0, body), archived("a", 1, body, seq=2)])
+    assert_same_rows(job.catch_up(), manifests)
+    assert_same_rows(lake.job_records.select("run_id"), [("r0",), ("r1",)])
+    assert_same_rows(lake.report_table.read().select("run_id", "verdict"), [("r0", "valid"), ("r1", "valid")])
+    assert_same_rows(surplus_table(lake).read().select("run_id", "seq"), [("r1", 2)])
+
+
+def test_streams_follow_what_the_lake_itself_writes(spark, tmp_path, folder):
+    body = page(jobs(1))
+    add_rows(tmp_path / "inputs", "feed_sources", [source("a")])
+    add_rows(tmp_path / "inputs", "ingest_runs", [run(1, "a")])
+    lake = Lake(spark, tmp_path / "lake", tmp_path / "inputs")
+    live = {name: STREAMS[name](lake, folder / name) for name in ("first-seen", "http-health", "run-metrics")}
+    assert live["first-seen"].catch_up().isEmpty()
+
+    lake.fetch_table.upsert(spark.createDataFrame([answer("a", 1, body)], FETCH_LOG))
+    ingest(lake)
+    assert_same_rows(live["first-seen"].catch_up(), [("a", "1", "r1", day(1), day(1), 1)])
+    assert_same_rows(live["http-health"].catch_up().select("attempts", "bytes_received"), [(1, len(body))])
+    assert_same_rows(live["run-metrics"].catch_up().select("event_count", "records_written"), [(8, 1)])
 
 
 def test_a_bounded_memory_of_copies_still_counts_a_very_late_row(make_lake, folder):
