@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
 import sys
 from collections.abc import Callable, Sequence
@@ -11,12 +12,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedloom.jobs import commit, extract, fetch, ingest, load, publish, upkeep, validate
+from feedloom.jobs import audit, commit, extract, fetch, ingest, load, publish, takeover, upkeep, validate
 from feedloom.model import RUN
 from feedloom.plans.catalog import all_queries
 from feedloom.session import build_session
 from feedloom.sources.lake import Lake
-from feedloom.sources.storage import Folder
+from feedloom.sources.shapes import FeedShape
 from feedloom.sources.views import run_sql
 from feedloom.streaming import archive, events, postings, traffic
 from feedloom.streaming.live import LiveJob
@@ -29,19 +30,27 @@ LAKE_JOBS: dict[str, tuple[Callable[[Lake], DataFrame | None], str]] = {
     "record-failures": (commit.record_failures, "note final failures in the state"),
     "rebuild-state": (commit.rebuild_state, "rebuild a lost state from the commits"),
     "publish": (publish.publish, "store the inputs' history as lake files for the SQL views"),
-    "curate": (upkeep.curate, "refresh the tables of postings"),
+    "curate": (upkeep.curate, "refresh the tables of postings and the job catalog"),
+    "audit": (audit.audit, "find committed records that were lost or changed"),
     "compact": (upkeep.compact, "rewrite the records of many loads as one"),
 }
 
-STREAMS: dict[str, Callable[[Lake, Folder], LiveJob]] = {
+STREAMS: dict[str, Callable[..., LiveJob]] = {
     "archive-load": lambda lake, _: archive.archive_load(lake.stream("archived_responses"), lake),
-    "run-metrics": lambda lake, to: events.run_metrics(lake.stream("stage_events"), to),
+    "run-metrics": lambda lake, to, **options: events.run_metrics(lake.stream("stage_events"), to, **options),
     "overdue-stages": lambda lake, to: events.overdue_stages(lake.stream("stage_events"), to),
-    "first-seen": lambda lake, to: postings.first_seen(lake.stream("job_records"), lake.manifests, to),
-    "latest-postings": lambda lake, to: postings.latest_postings(lake.stream("manifests"), lake, to),
+    "first-seen": postings.first_seen_on_commit,
+    "latest-postings": postings.latest_postings,
     "snapshot-changes": lambda lake, to: traffic.snapshot_changes(lake.stream("fetch_log"), lake.feed_sources, to),
-    "http-health": lambda lake, to: traffic.http_health(lake.stream("fetch_log"), to),
+    "http-health": lambda lake, to, **options: traffic.http_health(lake.stream("fetch_log"), to, **options),
 }
+# The streams that remember keys in order to drop copies.
+DEDUPLICATING = ("run-metrics", "http-health")
+
+
+def _shapes(path: str) -> list[FeedShape]:
+    with open(path, encoding="utf-8") as file:
+        return [FeedShape(**shape) for shape in json.load(file)]
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -54,6 +63,7 @@ def _parser() -> argparse.ArgumentParser:
     on_lake.add_argument(
         "--documents", choices=["parquet", "json"], default="parquet", help="how a new lake stores manifests and state"
     )
+    on_lake.add_argument("--shapes", type=_shapes, metavar="FILE", help="a JSON list of further feed shapes")
     refreshing = argparse.ArgumentParser(add_help=False, parents=[on_lake])
     refreshing.add_argument("--full-refresh", action="store_true", help="ignore the stored state")
 
@@ -68,12 +78,15 @@ def _parser() -> argparse.ArgumentParser:
     for name, (_, purpose) in LAKE_JOBS.items():
         commands.add_parser(name, parents=[on_lake], help=purpose)
     commands.add_parser("unused", parents=[on_lake], help="list the folders that can be deleted")
+    importing = commands.add_parser("import", parents=[on_lake], help="take over a lake that has one folder per run")
+    importing.add_argument("existing", metavar="FOLDER")
 
     sql = commands.add_parser("sql", parents=[on_lake], help="run a SQL statement over the lake's views")
     sql.add_argument("statement", nargs="?", help="read from standard input if left out")
-    stream = commands.add_parser("stream", parents=[on_lake], help="follow an input table as its files arrive")
+    stream = commands.add_parser("stream", parents=[on_lake], help="follow a table as its files arrive")
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--every", metavar="INTERVAL", help='keep running, such as "1 minute"; else stop once current')
+    stream.add_argument("--copies-within", metavar="INTERVAL", help='forget seen keys after, say, "7 days"')
     query = commands.add_parser("query", parents=[output], help="run a ready-made query")
     query.add_argument("name", choices=all_queries(), metavar="NAME")
     query.add_argument("folder", help="a folder of input tables, or a lake")
@@ -84,7 +97,7 @@ def _parser() -> argparse.ArgumentParser:
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     if args.command == "query":
         return all_queries()[args.name](spark, args.folder)
-    lake = Lake(spark, args.lake, args.input, args.documents)
+    lake = Lake(spark, args.lake, args.input, args.documents, args.shapes)
     match args.command:
         case "ingest":
             return ingest.ingest(lake, args.full_refresh, args.in_order, args.retry_all)
@@ -95,10 +108,13 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
             return outcomes.select(*RUN, "status", "reason", "records_received", "warnings")
         case "sql":
             if not publish.is_published(lake):
-                publish.publish(lake)
+                raise SystemExit("Some committed runs are only in the input tables; run `publish` first.")
             return run_sql(lake, args.statement or sys.stdin.read())
+        case "import":
+            return takeover.import_lake(lake, args.existing).where(F.col("verdict") != "ok")
         case "stream":
-            job = STREAMS[args.name](lake, lake.root / "live" / args.name)
+            options = {"copies_within": args.copies_within} if args.name in DEDUPLICATING else {}
+            job = STREAMS[args.name](lake, lake.root / "live" / args.name, **options)
             job.start(args.every).awaitTermination()
             return job.read()
         case "unused":
