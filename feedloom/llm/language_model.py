@@ -26,9 +26,10 @@ from feedloom.llm.documents import texts_of
 from feedloom.llm.ngram_trie import STEPS_PER_DECADE, Backoffs, Trie, cost_of
 from feedloom.llm.packets import PACKETS, Received, add_up, deliver, group_rows, pack, post, sum_by, unpack
 from feedloom.llm.prefix_sums import with_prefix_sums
-from feedloom.llm.runtime import Batches, map_slices, stored, stored_briefly, write_file
+from feedloom.llm.runtime import map_slices, stored, stored_briefly
 from feedloom.llm.words import Words, list_array, offsets_of, sums_between
 from feedloom.sources.storage import scratch_folder
+from feedloom.sources.task_files import Batches, write_file
 
 ORDER = 3
 SHARD_TOKENS = 1 << 19

@@ -18,8 +18,8 @@ import pyarrow as pa
 from feedloom.llm import elias_fano
 from feedloom.llm.elias_fano import EliasFano
 from feedloom.llm.packets import group_rows, sum_by
-from feedloom.llm.runtime import locate
 from feedloom.llm.words import offsets_of
+from feedloom.sources.task_files import open_file
 
 DISCOUNT = 0.75
 # A cost is -log10 of a probability, in these steps.
@@ -98,8 +98,7 @@ def _arrow_file(levels: Iterable[dict[str, bytes]]) -> pa.Buffer:
 
 def _open_levels(path: str) -> list[dict[str, pa.Buffer]]:
     """A file's levels. They are mapped into memory if its folder is mounted, and otherwise fetched."""
-    system, name = locate(path)
-    batch = pa.ipc.open_file(system.open_input_file(name)).get_batch(0)
+    batch = pa.ipc.open_file(open_file(path)).get_batch(0)
     return [{part: batch[part][row].as_buffer() for part in batch.column_names} for row in range(batch.num_rows)]
 
 

@@ -16,7 +16,8 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 
-from feedloom.llm.runtime import Batches, in_tasks, shuffle_partitions
+from feedloom.llm.runtime import shuffle_partitions
+from feedloom.sources.task_files import Batches, in_tasks
 
 PACKETS = "address long, sender long, packet binary"
 SHAPE = struct.Struct("<BBQ")

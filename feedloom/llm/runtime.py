@@ -2,76 +2,23 @@
 
 from __future__ import annotations
 
-import io
-import uuid
-import zipfile
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from itertools import pairwise
-from pathlib import Path
-from threading import Lock
-from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from feedloom.sources.storage import scratch_folder, temporary_folder
+from feedloom.sources.task_files import Batches, in_tasks
 
 SLICE_BYTES = 2 << 20
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Parquet would otherwise gather a hundred rows, however large, before it looks at their size.
 SMALL_ROW_GROUPS = {"parquet.block.size": str(16 << 20), "parquet.page.size.row.check.min": "1"}
 
-Batches = Iterator[pa.RecordBatch]
-
-_supplied_contexts: WeakSet = WeakSet()
-_supplying = Lock()
-
-
-def locate(path: str) -> tuple[fs.FileSystem, str]:
-    """The file system that holds a path given in Hadoop's spelling, and the path within it."""
-    scheme, _, rest = path.partition(":")
-    if scheme == "file":
-        return fs.LocalFileSystem(use_mmap=True), "/" + rest.lstrip("/")
-    return fs.FileSystem.from_uri(f"s3:{rest}" if scheme == "s3a" else path)
-
-
-def write_file(path: str, chunks: Iterable[bytes | pa.Buffer]) -> None:
-    """Write a file that appears whole or not at all. A task that is run again replaces its own file."""
-    system, target = locate(path)
-    folder, _, name = target.rpartition("/")
-    system.create_dir(folder)
-    draft = f"{folder}/.{name}.{uuid.uuid4().hex}"
-    with system.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
-        for chunk in chunks:
-            stream.write(chunk)
-    system.move(draft, target)
-
-
-def _supply_package(spark: SparkSession) -> None:
-    """Send this package to the executors, once. If it runs from a zip, spark-submit has sent that already."""
-    package = Path(__file__).resolve().parents[1]
-    with _supplying:
-        if spark.sparkContext in _supplied_contexts or not package.is_dir():
-            return
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w") as archive:
-            for source in sorted(package.rglob("*.py")):
-                archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-        folder, name = scratch_folder(spark, "code"), f"{package.name}-{uuid.uuid4().hex}.zip"
-        folder.create_bytes(name, content.getvalue())
-        spark.sparkContext.addPyFile((folder / name).absolute_path())
-        _supplied_contexts.add(spark.sparkContext)
-
-
-def in_tasks(rows: DataFrame) -> DataFrame:
-    """The same rows, ready to be handed to functions of this package."""
-    _supply_package(rows.sparkSession)
-    return rows
-
 
 def _slices(batch: pa.RecordBatch, size: int) -> Batches:
     """Cut a batch between rows into equal parts of at most about `size` bytes of text."""

@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 
 from feedloom.llm.backtracking_bpe import BacktrackingEncoder
 from feedloom.llm.documents import texts_of
-from feedloom.llm.runtime import Batches, in_tasks, map_texts
+from feedloom.llm.runtime import map_texts
 from feedloom.llm.words import flat_bytes, list_array, offsets_of, string_array, sums_between
+from feedloom.sources.task_files import Batches, in_tasks
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 SPACE_MARK = "▁"

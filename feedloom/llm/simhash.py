@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 
 from feedloom.llm import golay
 from feedloom.llm.documents import ROW_KEY, among, attach, keyed_texts, without
-from feedloom.llm.runtime import Batches, in_tasks, map_texts, shuffle_partitions, stored
+from feedloom.llm.runtime import map_texts, shuffle_partitions, stored
 from feedloom.llm.words import Words, flat_bytes, list_array, offsets_of, places_within
 from feedloom.operators.components import component_roots
 from feedloom.operators.skew import with_group_summary
+from feedloom.sources.task_files import Batches, in_tasks
 
 SHINGLE_WORDS = 3
 HASH_SEED = 42

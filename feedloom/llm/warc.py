@@ -22,10 +22,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from feedloom.llm.documents import attach
-from feedloom.llm.runtime import SLICE_BYTES, Batches, in_tasks, stored, write_file
+from feedloom.llm.runtime import SLICE_BYTES, stored
 from feedloom.llm.warc_format import GZIP_WINDOW, Split, page_record, parse_records
 from feedloom.operators.skew import with_group_summary
 from feedloom.sources.storage import Folder, empty_table
+from feedloom.sources.task_files import Batches, in_tasks, write_file
 
 SPLIT_BYTES = 4 << 20
 GZIP_LEVEL = 3

@@ -10,7 +10,7 @@ import zlib
 from collections.abc import Iterator
 from urllib.parse import quote
 
-from feedloom.llm.runtime import locate
+from feedloom.sources.task_files import open_file
 
 VERSION = b"WARC/1.1\r\n"
 BLANK_LINE = b"\r\n\r\n"
@@ -104,8 +104,7 @@ class Split:
     """A stretch of an archive. Records that begin in it are read to their end, wherever that is."""
 
     def __init__(self, path: str, start: int, end: int) -> None:
-        system, name = locate(path)
-        self.file = system.open_input_file(name)
+        self.file = open_file(path)
         self.size = self.file.size()
         self.start, self.end = start, min(end, self.size)
         self.data = self.file.read_at(min(end + READ_BYTES, self.size) - start, start)
