@@ -8,11 +8,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.execution import checkpoint, side_by_side
+from feedloom.execution import checkpoint, side_by_side, with_known_size
 from feedloom.functions.times import clock_micros
 from feedloom.jobs.commit import commit_state, record_failures
 from feedloom.jobs.extract import extract, settled_runs
-from feedloom.jobs.load import load
+from feedloom.jobs.load import load, seen_ids
 from feedloom.jobs.validate import check_archive
 from feedloom.model import RUN
 from feedloom.operators import events, extraction, outcomes, state
@@ -23,7 +23,7 @@ RESULT_COLUMNS = [*RUN, "status", "failed_stage", "records_written", "state_comm
 
 def _report(lake: Lake, new_events: DataFrame) -> None:
     """Bring failures, metrics and summaries up to date. The events go last: they mark the pass as done."""
-    run_ids = checkpoint(new_events.select("run_id").distinct())
+    run_ids = with_known_size(new_events.select("run_id").distinct())
     earlier = lake.stage_events.join(run_ids, "run_id", "left_semi")
     log = earlier.unionByName(new_events.select(*earlier.columns))
     schedule = lake.ingest_runs.join(run_ids, "run_id", "left_semi")
@@ -74,7 +74,11 @@ def ingest(lake: Lake, full_refresh: bool = False, in_order: bool = False, retry
     """
     settled = settled_runs(lake, retry_all).withColumnRenamed("status", "earlier_status")
     resumed = _finish_interrupted_pass(lake)
-    extracted = extract(lake, full_refresh=full_refresh, in_order=in_order, retry_all=retry_all)
+    extracted, _ = side_by_side(
+        lake.spark,
+        lambda: extract(lake, full_refresh=full_refresh, in_order=in_order, retry_all=retry_all),
+        lambda: seen_ids(lake),
+    )
     ended = _finish(lake, extracted.drop("pages", "proposed"))
     if resumed is not None:
         ended = ended.union(resumed.join(ended, RUN, "left_anti"))

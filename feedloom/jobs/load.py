@@ -8,45 +8,49 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.execution import side_by_side, with_known_size
-from feedloom.jobs.validate import CheckedRuns, awaiting_load, responses_to_parse
+from feedloom.jobs.validate import CheckedRuns, awaiting_load, check_archive, responses_to_parse
 from feedloom.model import POSTING, RUN
-from feedloom.operators import fields, inventory, novelty, pages
+from feedloom.operators import inventory, novelty, pages
 from feedloom.operators.skew import minute_of, with_sum_before
 from feedloom.sources.lake import Lake
-from feedloom.sources.record_files import as_job_records, checksums
+from feedloom.sources.record_files import as_job_records, checksums, run_contents
 from feedloom.sources.schemas import MANIFESTS
 from feedloom.sources.storage import empty_table, parsed_schema, unique_name
 
 
 @dataclass(frozen=True)
 class UncommittedLoad:
-    """Record files that no manifest names yet, with what they should contain."""
+    """A load that no manifest names yet, with what its files should contain."""
 
     load_id: str
     runs: DataFrame
     records: DataFrame
 
 
-def write_records(lake: Lake, checked: CheckedRuns | None = None) -> UncommittedLoad | None:
-    """Write the records of the runs that were found valid, if there are any.
-
-    Those are among `checked`, or else all uncommitted runs whose current hand-off has a report. A run in which a
-    provider field has a reserved name is kept out.
-    """
-    waiting, reports = (checked.runs, checked.reports) if checked else (awaiting_load(lake), lake.report_table.read())
+def _loadable(runs: DataFrame, reports: DataFrame) -> DataFrame:
     valid = reports.where((F.col("verdict") == "valid") & ~F.col("has_reserved_names"))
-    sizes = valid.select(*RUN, "batch", "responses", "responses_bytes")
-    runs = with_known_size(waiting.drop("requests").join(sizes, [*RUN, "batch"]))
-    if runs.isEmpty():
-        return None
+    return runs.drop("requests").join(valid.select(*RUN, "batch", "responses", "responses_bytes"), [*RUN, "batch"])
+
+
+def _plan_load(lake: Lake, checked: CheckedRuns | None) -> UncommittedLoad | None:
+    """The valid runs among `checked`, or else all uncommitted ones whose current hand-off was found valid."""
     if checked:
-        records = pages.entry_rows(checked.pages)
+        runs, records, contents = _loadable(checked.runs, checked.reports), checked.records, checked.contents
     else:
+        runs = with_known_size(_loadable(awaiting_load(lake), lake.report_table.read()))
+        if runs.isEmpty():
+            return None
         records = with_known_size(pages.record_rows(pages.parse_archived(responses_to_parse(lake, runs))))
-    typed_runs = with_known_size(runs.join(fields.run_columns(records), RUN, "left").join(checksums(records), RUN))
-    load_id = unique_name()
-    lake.record_files.write(load_id, records, typed_runs)
-    return UncommittedLoad(load_id, typed_runs, records)
+        contents = run_contents(records)
+    runs = with_known_size(runs.join(contents, RUN).where(F.col("rows_found") == F.col("records_received")))
+    return None if runs.isEmpty() else UncommittedLoad(unique_name(), runs, records)
+
+
+def write_records(lake: Lake) -> UncommittedLoad | None:
+    """Write the records of the validated, uncommitted runs, if there are any, without committing them."""
+    if planned := _plan_load(lake, None):
+        lake.record_files.write(planned.load_id, planned.records, planned.runs)
+    return planned
 
 
 def seen_ids(lake: Lake) -> DataFrame:
@@ -59,40 +63,60 @@ def seen_ids(lake: Lake) -> DataFrame:
     return table.read()
 
 
-def _verified_runs(lake: Lake, load: UncommittedLoad, stored: DataFrame) -> DataFrame:
-    """The runs whose files read back whole and unchanged, with the time at which each commits."""
-    order, read_back = ["completed_at", "run_id"], checksums(stored)
-    earliest = F.timestamp_micros(F.col("turn") + inventory.after_last_commit(lake.manifests))
-    return with_known_size(
-        with_sum_before(load.runs, "turn", F.lit(1), ["source"], order, minute_of("completed_at"))
-        .withColumn("committed_at", F.greatest("completed_at", earliest))
-        .join(read_back, read_back.columns)
-        .withColumnRenamed("rows_found", "records_written")
-        .where(F.col("records_written") == F.col("records_received"))
-    )
+def _verified_runs(lake: Lake, load: UncommittedLoad) -> DataFrame:
+    """The runs of a load whose files read back whole and unchanged."""
+    read_back = checksums(as_job_records(lake.record_files.read([load.load_id])))
+    return with_known_size(load.runs.join(read_back, read_back.columns, "left_semi"))
 
 
-def commit_records(lake: Lake, load: UncommittedLoad, known: DataFrame | None = None) -> DataFrame:
-    """Write and return a manifest for each run of a load whose files read back whole and unchanged.
+def _manifests(lake: Lake, load: UncommittedLoad, runs: DataFrame) -> DataFrame:
+    """What commits some runs of a load: after all existing runs, in the order in which their extractions completed.
 
-    They commit after all existing runs, in the order in which their extractions completed. As runs
-    share files, the sizes in a manifest are those of the run's own content before compression.
-    `known` are the lake's `seen_ids`, if the caller has them already.
+    As runs share files, the sizes in a manifest are those of the run's own content before compression.
     """
-    stored = as_job_records(lake.record_files.read([load.load_id]))
-    runs = _verified_runs(lake, load, stored)
-    counts = novelty.new_and_seen(load.records, runs, known=seen_ids(lake) if known is None else known)
-    manifests = runs.join(counts, RUN).withColumns(
-        {"load_id": F.lit(load.load_id), "request_count": F.col("responses").cast("int")}
-    )
+    order = ["completed_at", "run_id"]
+    earliest = F.timestamp_micros(F.col("turn") + inventory.after_last_commit(lake.manifests))
+    counts = novelty.new_and_seen(load.records, runs.withColumn("committed_at", F.col("completed_at")), seen_ids(lake))
+    facts = {
+        "committed_at": F.greatest("completed_at", earliest),
+        "load_id": F.lit(load.load_id),
+        "records_written": F.col("rows_found"),
+        "request_count": F.col("responses").cast("int"),
+    }
+    in_turn = with_sum_before(runs, "turn", F.lit(1), ["source"], order, minute_of("completed_at"))
     listed = [name for name in parsed_schema(MANIFESTS).names if name != "files"]
     manifest_bytes = F.octet_length(F.to_json(F.struct(*listed))).cast("bigint").alias("manifest_bytes")
-    return lake.manifest_table.upsert(
-        manifests.withColumn("files", F.struct("records_bytes", "responses_bytes", manifest_bytes))
-    )
+    files = F.struct("records_bytes", "responses_bytes", manifest_bytes)
+    return in_turn.join(counts, RUN).withColumns(facts).withColumn("files", files)
+
+
+def commit_records(lake: Lake, load: UncommittedLoad) -> DataFrame:
+    """Write and return a manifest for each run of a written load whose files read back whole and unchanged."""
+    return lake.manifest_table.upsert(_manifests(lake, load, _verified_runs(lake, load)))
 
 
 def load(lake: Lake, checked: CheckedRuns | None = None) -> DataFrame:
-    """Load and commit the valid runs among `checked` (by default, all validated ones). Returns the new manifests."""
-    written, known = side_by_side(lake.spark, lambda: write_records(lake, checked), lambda: seen_ids(lake))
-    return commit_records(lake, written, known) if written else empty_table(lake.spark, MANIFESTS)
+    """Load and commit the valid runs among `checked` (by default, all validated ones). Returns the new manifests.
+
+    A run in which a provider field has a reserved name is kept out. The manifests are drafted while the files are
+    written, and drafted again without any run that does not read back.
+    """
+    planned = _plan_load(lake, checked)
+    if not planned:
+        return empty_table(lake.spark, MANIFESTS)
+
+    def write_and_verify() -> tuple[DataFrame, bool]:
+        lake.record_files.write(planned.load_id, planned.records, planned.runs)
+        verified = _verified_runs(lake, planned)
+        return verified, verified.count() == planned.runs.count()
+
+    (verified, is_whole), draft = side_by_side(
+        lake.spark, write_and_verify, lambda: with_known_size(_manifests(lake, planned, planned.runs))
+    )
+    return lake.manifest_table.upsert(draft if is_whole else _manifests(lake, planned, verified))
+
+
+def validate_and_load(lake: Lake, handoffs: DataFrame | None = None, responses: DataFrame | None = None) -> DataFrame:
+    """Both stages for the runs among `handoffs` (by default, all), from one parse. Returns the new manifests."""
+    checked, _ = side_by_side(lake.spark, lambda: check_archive(lake, handoffs, responses), lambda: seen_ids(lake))
+    return load(lake, checked)

@@ -7,20 +7,22 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.execution import with_known_size
+from feedloom.execution import side_by_side, with_known_size
 from feedloom.model import RUN
-from feedloom.operators.pages import ENTRY_COLUMNS, PARSE_SETTINGS, parse_archived, with_entries
+from feedloom.operators.pages import ENTRY_COLUMNS, PARSE_SETTINGS, entry_rows, parse_archived, with_entries
 from feedloom.operators.validation import check_runs, page_summaries
 from feedloom.sources.lake import Lake
+from feedloom.sources.record_files import run_contents
 
 
 @dataclass(frozen=True)
 class CheckedRuns:
-    """Rows of `awaiting_load`, their parsed pages and their reports, all stored."""
+    """Rows of `awaiting_load`, their reports, their records and the `run_contents` of those, all stored."""
 
     runs: DataFrame
-    pages: DataFrame
     reports: DataFrame
+    records: DataFrame
+    contents: DataFrame
 
 
 def awaiting_load(lake: Lake, handoffs: DataFrame | None = None) -> DataFrame:
@@ -36,21 +38,24 @@ def responses_to_parse(lake: Lake, runs: DataFrame, responses: DataFrame | None
     return lake.responses_of(settings) if responses is None else responses.join(settings, RUN)
 
 
-def check_archive(
-    lake: Lake, handoffs: DataFrame | None = None, responses: DataFrame | None = None, for_loading: bool = True
-) -> CheckedRuns:
-    """Store a report for each fetched, uncommitted run among `handoffs` (by default, all).
-
-    `for_loading` keeps the records of that same parse, so that the load need not read the archive again.
-    """
-    runs = with_known_size(awaiting_load(lake, handoffs))
-    parsed = parse_archived(responses_to_parse(lake, runs, responses))
-    summaries = page_summaries(with_entries(parsed), *ENTRY_COLUMNS) if for_loading else page_summaries(parsed)
-    pages = with_known_size(summaries)
+def _store_reports(lake: Lake, runs: DataFrame, pages: DataFrame) -> DataFrame:
     expected = runs.select(*RUN, "batch", "id_field", "requests", "records_received")
-    return CheckedRuns(runs, pages, lake.report_table.upsert(check_runs(expected, pages)))
+    return lake.report_table.upsert(check_runs(expected, pages))
 
 
 def validate(lake: Lake) -> DataFrame:
     """Store and return a report for each fetched, uncommitted run. No record is written and no state is changed."""
-    return check_archive(lake, for_loading=False).reports
+    runs = with_known_size(awaiting_load(lake))
+    return _store_reports(lake, runs, with_known_size(page_summaries(parse_archived(responses_to_parse(lake, runs)))))
+
+
+def check_archive(lake: Lake, handoffs: DataFrame | None = None, responses: DataFrame | None = None) -> CheckedRuns:
+    """`validate` the runs among `handoffs` (by default, all), and keep the records of that same parse for the load."""
+    runs = with_known_size(awaiting_load(lake, handoffs))
+    parsed = with_entries(parse_archived(responses_to_parse(lake, runs, responses)))
+    pages = with_known_size(page_summaries(parsed, *ENTRY_COLUMNS))
+    records = entry_rows(pages)
+    reports, contents = side_by_side(
+        lake.spark, lambda: _store_reports(lake, runs, pages), lambda: with_known_size(run_contents(records))
+    )
+    return CheckedRuns(runs, reports, records, contents)

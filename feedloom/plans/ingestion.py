@@ -9,8 +9,8 @@ from feedloom.execution import checkpoint, with_known_size
 from feedloom.jobs import commit
 from feedloom.jobs.extract import extract
 from feedloom.jobs.ingest import ingest
-from feedloom.jobs.load import load, write_records
-from feedloom.jobs.validate import check_archive, validate
+from feedloom.jobs.load import load, validate_and_load, write_records
+from feedloom.jobs.validate import validate
 from feedloom.model import RUN
 from feedloom.operators import extraction, inventory, validation
 from feedloom.operators.state import VERSIONED
@@ -143,7 +143,7 @@ def validation_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_and_commit_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate and load the archived runs, and show the manifests that commit them."""
     lake = scratch_lake(spark, data_dir)
-    return load(lake, check_archive(lake)).select(
+    return validate_and_load(lake).select(
         *RUN,
         "ingestion_date",
         "records_written",

@@ -23,6 +23,7 @@ from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from feedloom.functions.json_text import spaced_json
 from feedloom.model import METADATA_COLUMNS, RECORD, RUN
+from feedloom.operators.fields import run_columns
 from feedloom.sources.layouts import ARROW_SCALARS, PARTITION_COLUMNS, Layout, StoredField
 from feedloom.sources.schemas import INPUT_TABLES
 from feedloom.sources.storage import Folder, empty_table, parsed_schema
@@ -213,3 +214,8 @@ def checksums(records: DataFrame) -> DataFrame:
         F.sum(F.octet_length("record_json")).alias("records_bytes"),
         F.sum(row_hash.cast("decimal(20,0)")).cast("string").alias("checksum"),
     )
+
+
+def run_contents(records: DataFrame) -> DataFrame:
+    """Per run of `job_records` rows, what writing and committing them needs: its `checksums` and `columns`."""
+    return checksums(records).join(run_columns(records), RUN, "left")

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.execution import with_known_size, within_range_of
-from feedloom.jobs.load import load
-from feedloom.jobs.validate import check_archive
+from feedloom.jobs.load import validate_and_load
 from feedloom.model import REQUEST, RUN
 from feedloom.sources.keyed_table import KeyedTable
 from feedloom.sources.lake import Lake
@@ -56,6 +55,6 @@ def archive_load(responses: DataFrame, lake: Lake) -> LiveJob:
 
         waiting = with_known_size(firsts.join(manifests, RUN, "left_anti").select(*PLACE))
         held = within_range_of(stored, waiting, "batch_id").join(waiting, PLACE, "left_semi")
-        load(lake, check_archive(lake, of_runs(lake.extractions), held))
+        validate_and_load(lake, of_runs(lake.extractions), held)
 
     return LiveJob(responses, on_batch, lake.manifest_table.written, folder / "_stream")

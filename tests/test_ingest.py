@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 from feedloom.jobs.commit import commit_state, rebuild_state
 from feedloom.jobs.extract import extract, settled_runs, waiting_traffic
 from feedloom.jobs.ingest import ingest
-from feedloom.jobs.load import commit_records, load, write_records
+from feedloom.jobs.load import commit_records, load, validate_and_load, write_records
 from feedloom.jobs.validate import validate
 from feedloom.operators.scheduling import failed_runs
 from feedloom.plans.lake import manifest_audit
 from feedloom.plans.operations import plan_source_retries
 from feedloom.sources.keyed_table import KeyedTable
 from feedloom.sources.lake import Lake
+from feedloom.sources.record_files import RecordFiles
 from feedloom.sources.schemas import FETCH_LOG
 from feedloom.sources.shapes import FeedShape
 from feedloom.sources.typed_view import typed_records
@@ -328,6 +329,21 @@ def test_a_run_whose_files_read_back_changed_is_not_committed_until_loaded_again
     assert lake.unused_folders() == [f"{lake.record_files.folder.path}/load_id={written.load_id}"]
 
 
+def test_a_run_that_is_garbled_in_writing_does_not_count_as_seen(make_lake, monkeypatch):
+    body, write = page(jobs(1)), RecordFiles.write
+    lake = make_lake(
+        feed_sources=[source("a")],
+        extractions=[handoff("a", number, body) for number in (0, 1)],
+        archived_responses=[archived("a", number, body) for number in (0, 1)],
+    )
+
+    def lose_the_first_run(files, load_id, records, runs):
+        write(files, load_id, records.where("run_id != 'r0'"), runs)
+
+    monkeypatch.setattr(RecordFiles, "write", lose_the_first_run)
+    assert_same_rows(validate_and_load(lake).select("run_id", "new_records"), [("r1", 1)])
+
+
 def test_records_that_strain_a_schema_are_loaded_unchanged(make_lake):
     deep = {"id": 1, "title": "deep", "lists": json.loads("[" * 900 + "]" * 900)}
     wide = {"id": 2, "title": "wide", "by_city": {f"city {number}": number for number in range(300)}}
