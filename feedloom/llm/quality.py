@@ -29,7 +29,7 @@ MOST_REPEATED_PERCENT = 30
 FENCE_SPREADS = 6.0
 FEWEST_DOCUMENTS = 50
 
-COUNTS = ("n_words", "word_chars", "n_symbols", "n_capitals", "n_lines", "n_dup_lines", "n_repeat_words")
+COUNTS = ("n_words", "word_chars", "n_symbols", "n_capitals", "n_lines", "n_dup_lines", "n_repeat_words", "n_echoes")
 
 
 @dataclass(frozen=True)
@@ -52,7 +52,7 @@ SIGNALS = (
     Signal("symbols", "n_symbols", "n_words", 0.02),
     Signal("capitals", "n_capitals", "word_chars", 0.03),
     Signal("duplicate_lines", "n_dup_lines", "n_lines", 0.06),
-    Signal("repeated_words", "n_repeat_words", "n_words", 0.04),
+    Signal("echoes", "n_echoes", "n_words", 0.04),
 )
 
 
@@ -65,12 +65,11 @@ def _line_counts(texts: pa.Array, words: Words) -> tuple[np.ndarray, np.ndarray]
     return total, total - np.bincount(np.unique(owners << 32 | codes) >> 32, minlength=len(texts))
 
 
-def _repeated_words(words: Words) -> np.ndarray:
+def _repeated_words(words: Words, codes: np.ndarray) -> np.ndarray:
     """The words in windows that their text has twice or more. Windows are compared by 64-bit hashes."""
-    coded = words.array.dictionary_encode()
     random = np.random.default_rng(0).bit_generator.random_raw
     starts = words.window_starts(REPEAT_WINDOW)
-    hashes = window_hashes(random(len(coded.dictionary))[coded.indices.to_numpy()], REPEAT_WINDOW)[starts]
+    hashes = window_hashes(random(codes.max(initial=0) + 1)[codes], REPEAT_WINDOW)[starts]
     hashes ^= random(len(words.counts))[words.owners[starts]]
     order = np.argsort(hashes)
     twins = np.flatnonzero(np.diff(hashes[order]) == 0)
@@ -81,8 +80,15 @@ def _repeated_words(words: Words) -> np.ndarray:
     return counts_between(covered, words.bounds)
 
 
+def _echoes(words: Words, codes: np.ndarray) -> np.ndarray:
+    """The words that equal the word before them."""
+    pairs = words.window_starts(2)
+    return np.diff(np.searchsorted(pairs[codes[pairs] == codes[pairs + 1]], words.bounds))
+
+
 def _count(texts: pa.Array) -> dict[str, np.ndarray]:
     words = Words.split(texts)
+    codes = words.array.dictionary_encode().indices.to_numpy()
     n_lines, n_dup_lines = _line_counts(texts, words)
     word_bytes = sums_between(words.ends - words.starts, words.bounds)
     return {
@@ -92,7 +98,8 @@ def _count(texts: pa.Array) -> dict[str, np.ndarray]:
         "n_capitals": counts_between(is_among(words.data, CAPITALS), words.text_offsets),
         "n_lines": n_lines,
         "n_dup_lines": n_dup_lines,
-        "n_repeat_words": _repeated_words(words),
+        "n_repeat_words": _repeated_words(words, codes),
+        "n_echoes": _echoes(words, codes),
     }
 
 

@@ -52,10 +52,11 @@ def test_thresholds_follow_the_language_and_the_source(spark):
         (None, tabular(1)[0], None, None, 0),
         (0, plain(1)[0].upper(), "en", "web", 0),
         (1000, rows[400][1], "en", "web", 0),
+        (5002, " ".join(word for word in prose(random, 30).split() for _ in range(3)), "en", "web", 0),
     ]
-    docs = table(spark, rows + odd_ones)
+    docs, reasons = table(spark, rows + odd_ones), {0: "capitals", 5002: "echoes"}
     rejected = quality.judge(docs).where("NOT kept").select("doc_id", "outliers")
-    assert_same_rows(rejected, [(row[0], ["capitals" if row[0] == 0 else "symbols"]) for row in odd_ones])
+    assert_same_rows(rejected, [(row[0], [reasons.get(row[0], "symbols")]) for row in odd_ones])
     assert_same_rows(quality.drop_low_quality(docs), table(spark, rows))
 
 
