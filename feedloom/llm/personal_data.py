@@ -172,7 +172,10 @@ def train(examples: DataFrame, max_examples: int = MAX_EXAMPLES) -> Tagger:
     touches it; spans with a null in them are skipped. Without any spans the tagger finds nothing.
     """
     rows = examples.select(body().alias("text"), F.coalesce(F.col("spans").cast(SPANS), F.array()).alias("spans"))
-    sample = rows.orderBy(F.xxhash64("text", "spans")).limit(max_examples).toArrow()
+    return _fit(rows.orderBy(F.xxhash64("text", "spans")).limit(max_examples).toArrow())
+
+
+def _fit(sample: pa.Table) -> Tagger:
     spans = [
         [tuple(span.values()) for span in row if span and None not in span.values()]
         for row in sample["spans"].to_pylist()

@@ -30,7 +30,9 @@ TEMPLATES = {
              "«``99````99999999999999»"),
     "name": ("Mr. «^ ^»", "Dr. «^»", "Mrs. «^»", "Prof. «^ `. ^»", "Frau «^-^»", "Name: «^ ^»"),
 }
-PROSE = ("~",) * 12 + ("~,", "~,", "~.", "~. ^", "~. ^", "^", "^,", "^.")
+PROSE = ("~",) * 8 + (
+    "~,", "~.", "~. ^", "^", "^,", "^.", "^. ^", "^. `. ^", "^ `. ^", "` ~", "`.", "`,", "```", "```. ``", "```, `` `"
+)
 # What looks a little like personal data, or like nothing else, and is none.
 DECOYS = (
     "9", "99", "999", "9999", "99999", "9999999", "9999999999", "9.9", "9.9.", "9.9.9", "v9.99.9", "99.99", "9,999",
