@@ -1,6 +1,6 @@
 """Preparing a text corpus for training language models.
 
-The operators take a table with `doc_id` and `text`, and share these rules unless they say otherwise:
+The operators take a table with an integer `doc_id` and a `text`, and share these rules unless they say otherwise:
 
 - A null text is an empty one, and bytes that are not UTF-8 count as U+FFFD. Texts are read whole.
 - Every input row gives one result row, even if its `doc_id` is null or the row is repeated.

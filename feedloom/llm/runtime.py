@@ -68,12 +68,14 @@ def shuffle_partitions(rows: DataFrame) -> int:
 def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
     """Once the table is written nothing needs its shuffles, so Spark is told to free their disk at once."""
     settings = rows.sparkSession.conf
-    before = settings.get(SHUFFLE_CLEANUP)
-    settings.set(SHUFFLE_CLEANUP, "true")
+    was_off = settings.get(SHUFFLE_CLEANUP) == "false"
+    if was_off:
+        settings.set(SHUFFLE_CLEANUP, "true")
     try:
         rows.write.options(**SMALL_ROW_GROUPS).parquet(path, compression="zstd")
     finally:
-        settings.set(SHUFFLE_CLEANUP, before)
+        if was_off:
+            settings.set(SHUFFLE_CLEANUP, "false")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -6,11 +6,12 @@ import hashlib
 import re
 import zlib
 
+import duckdb
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from feedloom.llm import queries
+from feedloom.llm import queries, statements
 from tests.llm import (
     test_decontamination,
     test_language_model,
@@ -49,7 +50,12 @@ def rows(sample_dir):
 def test_benchmark_contamination(spark, sample_dir, rows):
     found = test_decontamination.brute_force(rows, read(sample_dir, "benchmark"))
     expected = [(doc_id, words, hit, len(items), digest(items), hit > 0) for doc_id, words, hit, _, items in found]
-    assert_same_rows(queries.benchmark_contamination(spark, sample_dir), expected)
+    result = dicts(queries.benchmark_contamination(spark, sample_dir))
+    assert_same_rows(result, expected)
+    with duckdb.connect() as connection:
+        for name in ("documents", "benchmark"):
+            connection.register(name, pq.read_table(f"{sample_dir}/{name}.parquet"))
+        assert_same_rows(result, connection.sql(statements.BENCHMARK_CONTAMINATION).fetchall())
 
 
 def test_secrets_found(spark, sample_dir, rows):
