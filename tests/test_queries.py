@@ -5,6 +5,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from functools import cache
 from importlib import import_module
+from pathlib import Path
 
 import pytest
 
@@ -16,17 +17,25 @@ from tests.support import assert_same_rows, run_duckdb
 QUERIES = all_queries()
 STATEMENTS = sql.statements()
 ESTIMATES = {name for name in QUERIES if name.startswith(("approx_", "learn_"))}
+COLUMNS = dict(line.split(": ") for line in Path(__file__).with_name("result_columns.txt").read_text().splitlines())
 
 load_data = cache(Data)
 
 
+def run_query(spark, data_dir, name):
+    """A query's rows, once its columns are seen to have the names and types that its users rely on."""
+    result = QUERIES[name](spark, data_dir)
+    assert ", ".join(map(" ".join, result.dtypes)) == COLUMNS[name]
+    return result.toArrow()
+
+
 @pytest.fixture(scope="module")
 def results(request, spark, data_dir):
     """The results to come of the selected queries. Several run at once, as none keeps all cores busy."""
     tests = [item for item in request.session.items if item.module is request.module]
     names = dict.fromkeys(item.callspec.params["name"] for item in tests)
     pool = ThreadPoolExecutor(6)
-    yield {name: pool.submit(lambda query: query(spark, data_dir).toArrow(), QUERIES[name]) for name in names}
+    yield {name: pool.submit(run_query, spark, data_dir, name) for name in names}
     pool.shutdown(cancel_futures=True)
 
 
