@@ -3,11 +3,14 @@
 Equal fingerprints are merged first, so any number of exact copies is one node. The distinct ones meet under their
 fuzzy keys, where the bit distance is verified. A task reports only enough links to hold together what it found,
 never all pairs, and the classes are the connected components of those links.
+
+A great many near copies crowd a few keys. Those fingerprints are not compared at all but joined on the points
+between them, which is just as exact. Either way the work per fingerprint has a fixed bound.
 """
 
 from __future__ import annotations
 
-from itertools import count, repeat
+from itertools import combinations, count, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -27,9 +30,11 @@ from feedloom.sources.task_files import Batches, in_tasks
 SHINGLE_WORDS = 3
 HASH_SEED = 42
 SHINGLES_AT_ONCE = 1 << 18
-# A key with more fingerprints than this is cut into cells, and each pair of cells is verified by its own task.
-CELL_SIZE = 1024
+# From about this many fingerprints under one key, joining them on the points between costs less than comparing them.
+CROWD_SIZE = 8192
+ROWS_AT_ONCE = 1 << 16
 LINKS_PER_TASK = 1 << 20
+LINKS = "one long, other long"
 
 BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(np.float64)
 
@@ -102,10 +107,10 @@ def _with_keys(batches: Batches) -> Batches:
         yield pa.record_batch({"key": keys, "fingerprint": prints[owners]})
 
 
-def _verify(tiles: np.ndarray, prints: np.ndarray, max_distance: int) -> pa.RecordBatch:
-    """Join rows that are sorted by tile to themselves: each meets the row 1, 2, 3... places on, while in its tile."""
+def _verify(keys: np.ndarray, prints: np.ndarray, max_distance: int) -> pa.RecordBatch:
+    """Join rows that are sorted by key to themselves: each meets the row 1, 2, 3... places on, while keys agree."""
     forest = _Forest()
-    later_rows = np.searchsorted(tiles, tiles, side="right") - np.arange(len(tiles)) - 1
+    later_rows = np.searchsorted(keys, keys, side="right") - np.arange(len(keys)) - 1
     rows = np.argsort(-later_rows)
     own, fewer = prints[rows], -later_rows[rows]
     for step in count(1):
@@ -117,20 +122,18 @@ def _verify(tiles: np.ndarray, prints: np.ndarray, max_distance: int) -> pa.Reco
         forest.add(one[close], other[close])
 
 
-def _tiles(prints: DataFrame, cell_size: int) -> DataFrame:
-    """Each fingerprint in the tiles where it must be compared. A tile has about two cells at most."""
-    keys = in_tasks(prints).mapInArrow(_with_keys, "key long, fingerprint long")
-    cells = keys.groupBy("key").agg(F.ceil(F.count("*") / cell_size).alias("cells"))
-    crowded = stored(cells.where(F.col("cells") > 1).hint("rebalance"), "crowded-keys")
-    cell_count = F.coalesce("cells", F.lit(1))
-    meetings = keys.join(crowded, "key", "left").select(
-        "key",
-        "fingerprint",
-        F.pmod(F.xxhash64("fingerprint"), cell_count).alias("own"),
-        F.explode(F.sequence(F.lit(0), cell_count - 1)).alias("other"),
-    )
-    tile = F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other"))
-    return meetings.select(tile.alias("tile"), "fingerprint")
+def _verified_links(keyed: DataFrame, max_distance: int) -> DataFrame:
+    def link_keys(batches: Batches) -> Batches:
+        held = np.zeros((2, 0), np.int64)
+        for batch in batches:
+            held = np.hstack([held, [batch["key"].to_numpy(), batch["fingerprint"].to_numpy()]])
+            if held.shape[1] >= ROWS_AT_ONCE:
+                whole, held = np.hsplit(held, [np.searchsorted(held[0], held[0, -1])])
+                yield _verify(*whole, max_distance)
+        yield _verify(*held, max_distance)
+
+    by_key = keyed.repartition(shuffle_partitions(keyed), "key").sortWithinPartitions("key")
+    return by_key.mapInArrow(link_keys, LINKS)
 
 
 def _contract(batches: Batches) -> Batches:
@@ -140,31 +143,48 @@ def _contract(batches: Batches) -> Batches:
     yield forest.links()
 
 
+def _points_around(prints: DataFrame, radius: int) -> DataFrame:
+    """Each fingerprint with the points up to `radius` bits from it, where those bits lie in one half of the 64."""
+    choices = (combinations(half, size) for half in (range(32), range(32, 64)) for size in range(radius + 1))
+    flips = {sum(1 << bit for bit in bits) for choice in choices for bits in choice}
+    signed = np.array(sorted(flips), np.uint64).view(np.int64).tolist()
+    flipped = prints.withColumn("flip", F.explode(F.from_json(F.lit(str(signed)), "array<long>")))
+    return flipped.select(F.col("fingerprint").bitwiseXOR(F.col("flip")).alias("point"), "fingerprint")
+
+
+def _crowd_links(crowd: DataFrame, max_distance: int) -> DataFrame:
+    """Link distinct fingerprints without comparing any.
+
+    Of three differing bits two lie in one half, so some point is two such bits from one fingerprint and one bit from
+    the other. All that reach a point are then close to the least of those that are within one bit of it.
+    """
+    hubs = _points_around(crowd, max_distance // 2).groupBy("point").agg(F.min("fingerprint").alias("other"))
+    spokes = _points_around(crowd, max_distance - max_distance // 2).join(hubs, "point")
+    return spokes.select(F.col("fingerprint").alias("one"), "other").mapInArrow(_contract, LINKS)
+
+
+def _distinct(prints: DataFrame) -> DataFrame:
+    """The distinct fingerprints in all partitions: they are few bytes, but each becomes many rows."""
+    return prints.select("fingerprint").distinct().repartition(shuffle_partitions(prints))
+
+
 def fingerprint_roots(
-    prints: DataFrame, max_distance: int = golay.MAX_DISTANCE, cell_size: int = CELL_SIZE
+    prints: DataFrame, max_distance: int = golay.MAX_DISTANCE, crowd_size: int = CROWD_SIZE
 ) -> DataFrame:
     """Each `fingerprint` with its `root`, the least one reached in steps of `max_distance` bits; no roots are listed.
 
-    `cell_size` bounds the work of a task and does not change the result.
+    `crowd_size` bounds the work of a task and does not change the result.
     """
     if not 0 <= max_distance <= golay.MAX_DISTANCE:
         raise ValueError(f"max_distance must be from 0 to {golay.MAX_DISTANCE}")
-
-    def link_tiles(batches: Batches) -> Batches:
-        held = np.zeros((2, 0), np.int64)
-        for batch in batches:
-            held = np.hstack([held, [batch["tile"].to_numpy(), batch["fingerprint"].to_numpy()]])
-            if held.shape[1] >= 64 * cell_size:
-                whole, held = np.hsplit(held, [np.searchsorted(held[0], held[0, -1])])
-                yield _verify(*whole, max_distance)
-        yield _verify(*held, max_distance)
-
-    tasks = shuffle_partitions(prints)
-    distinct = prints.select("fingerprint").repartition(tasks, "fingerprint").distinct()
-    tiles = _tiles(distinct, cell_size).repartition(tasks, "tile").sortWithinPartitions("tile")
-    links = stored(tiles.mapInArrow(link_tiles, "one long, other long").distinct(), "links")
+    keyed = in_tasks(_distinct(prints)).mapInArrow(_with_keys, "key long, fingerprint long")
+    crowded = stored(keyed.groupBy("key").count().where(F.col("count") > crowd_size).hint("rebalance"), "crowded-keys")
+    links = _verified_links(keyed.join(crowded, "key", "left_anti"), max_distance)
+    if not crowded.isEmpty():
+        links = links.union(_crowd_links(_distinct(keyed.join(crowded, "key", "left_semi")), max_distance))
+    links = stored(links.distinct(), "links")
     # Joining up what each task can see leaves few passes for the search across tasks.
-    contracted = links.repartition(links.count() // LINKS_PER_TASK + 1).mapInArrow(_contract, links.schema)
+    contracted = links.repartition(links.count() // LINKS_PER_TASK + 1).mapInArrow(_contract, LINKS)
     return component_roots(contracted).toDF("fingerprint", "root")
 
 

@@ -72,8 +72,10 @@ def test_every_fingerprint_within_three_bits_shares_a_key(seed):
     assert len(np.unique(owners[np.isin(keys, keys[owners == 0])])) == len(flips)
 
 
-@pytest.mark.parametrize("distance, cell_size, links_per_task", [(3, 1024, 1 << 20), (3, 16, 500), (1, 1024, 1 << 20)])
-def test_clouds_and_chains_of_fingerprints(spark, monkeypatch, distance, cell_size, links_per_task):
+@pytest.mark.parametrize(
+    "distance, crowd_size, links_per_task", [(3, 1024, 1 << 20), (3, 16, 500), (3, 1, 1 << 20), (1, 16, 1 << 20)]
+)
+def test_clouds_and_chains_of_fingerprints(spark, monkeypatch, distance, crowd_size, links_per_task):
     monkeypatch.setattr(simhash, "LINKS_PER_TASK", links_per_task)
     random = Random(13)
 
@@ -86,7 +88,7 @@ def test_clouds_and_chains_of_fingerprints(spark, monkeypatch, distance, cell_si
     values = [signed(value) for value in values + [near(centre, random.randint(1, 6)) for _ in range(500)]]
     prints = table(spark, [(value,) for value in values], "fingerprint long")
     expected = [pair for pair in plain_roots(values, distance).items() if pair[0] != pair[1]]
-    assert_same_rows(simhash.fingerprint_roots(prints, distance, cell_size), expected)
+    assert_same_rows(simhash.fingerprint_roots(prints, distance, crowd_size), expected)
 
 
 def test_classes_are_those_of_comparing_all_pairs(spark, rows):
