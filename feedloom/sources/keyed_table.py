@@ -174,8 +174,9 @@ class KeyedTable:
 
 def unused_versions(folder: Folder) -> list[str]:
     """The `unused_folders` of every table at or below a folder."""
-    own = KeyedTable(folder, (), "").unused_folders()
-    inner = (folder / name for name in folder.names() if "=" not in name and not name.startswith(("_", ".")))
+    names = folder.names()
+    own = KeyedTable(folder, (), "").unused_folders() if "_versions" in names else []
+    inner = (folder / name for name in names if "=" not in name and not name.startswith(("_", ".")))
     return own + [path for below in inner if not below.is_file() for path in unused_versions(below)]
 
 
