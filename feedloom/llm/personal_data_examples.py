@@ -14,34 +14,53 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedloom.llm.personal_data import SPANS
 
-# In templates, 9 is a digit, ~ a word, ^ a capitalised word, ` a capital and \ a group of hex digits.
-# What stands between « and » is the personal data.
+# In a template, word, Word, Z, 9 and hex stand for a random word, capitalised word, capital, digit and four hex
+# digits. What lies between « and » is the personal data.
 TEMPLATES = {
-    "email": ("«~@~.~»", "«~.~@~.~»", "«~.99@~9.~.~»", "«^.^@~.~.~»", "«~_~9@~-~.~»", "«~ [at] ~ [dot] ~»",
-              "«~.~ (at) ~.~»", "«~[at]~[dot]~»", "«~99 (at) ~ (dot) ~ (dot) ~»"),
-    "ip": ("«999.999.9.99»", "«99.999.99.999»", "«99.9.9.999»", "«999.99.999.99»", "«999.999.999.999»",
-           r"«\:\:\:\:\:\:\:\»", r"«9999:\::\:\:\»", r"«9999:\:\:\::\»"),
-    "card": ("«9999 9999 9999 9999»", "«9999-9999-9999-9999»", "«9999999999999999»", "«9999 999999 99999»"),
-    "phone": ("«+9 (999) 999-9999»", "«(999) 999-9999»", "«999-999-9999»", "«999.999.9999»", "«+99 99 9999 9999»",
-              "«+99 999 9999999»", "«+99999999999»", "«9-999-999-9999»", "Tel. «9999 9999999»", "call «999-9999»",
-              "Phone: «99 99 99 99 99»", "mobile: «9999999999»", "tel: «999 999 999»"),
-    "national_id": ("«999-99-9999»", "SSN: «999-99-9999»", "ssn «999999999»", "passport «`99999999»"),
-    "iban": ("«``99 9999 9999 9999 9999 99»", "«``99 ```` 9999 9999 9999 99»", "«``99999999999999999999»",
-             "«``99````99999999999999»"),
-    "name": ("Mr. «^ ^»", "Dr. «^»", "Mrs. «^»", "Prof. «^ `. ^»", "Frau «^-^»", "Name: «^ ^»"),
+    "email": (
+        "«word@word.word»", "«word.word@word.word»", "«word.99@word9.word.word»", "«Word.Word@word.word.word»",
+        "«word_word9@word-word.word»", "«word [at] word [dot] word»", "«word.word (at) word.word»",
+        "«word[at]word[dot]word»", "«word99 (at) word (dot) word (dot) word»",
+    ),
+    "ip": (
+        "«999.999.9.99»", "«99.999.99.999»", "«99.9.9.999»", "«999.99.999.99»", "«999.999.999.999»",
+        "«hex:hex:hex:hex:hex:hex:hex:hex»", "«9999:hex::hex:hex:hex»", "«9999:hex:hex:hex::hex»",
+    ),
+    "card": (
+        "«9999 9999 9999 9999»", "«9999-9999-9999-9999»", "«9999999999999999»", "«9999 999999 99999»",
+    ),
+    "phone": (
+        "«+9 (999) 999-9999»", "«(999) 999-9999»", "«999-999-9999»", "«999.999.9999»", "«+99 99 9999 9999»",
+        "«+99 999 9999999»", "«+99999999999»", "«9-999-999-9999»", "Tel. «9999 9999999»", "call «999-9999»",
+        "Phone: «99 99 99 99 99»", "mobile: «9999999999»", "tel: «999 999 999»",
+    ),
+    "national_id": (
+        "«999-99-9999»", "SSN: «999-99-9999»", "ssn «999999999»", "passport «Z99999999»",
+    ),
+    "iban": (
+        "«ZZ99 9999 9999 9999 9999 99»", "«ZZ99 ZZZZ 9999 9999 9999 99»", "«ZZ99999999999999999999»",
+        "«ZZ99ZZZZ99999999999999»",
+    ),
+    "name": (
+        "Mr. «Word Word»", "Dr. «Word»", "Mrs. «Word»", "Prof. «Word Z. Word»", "Frau «Word-Word»",
+        "Name: «Word Word»",
+    ),
 }
-PROSE = ("~",) * 8 + (
-    "~,", "~.", "~. ^", "^", "^,", "^.", "^. ^", "^. `. ^", "^ `. ^", "` ~", "`.", "`,", "```", "```. ``", "```, `` `"
+PROSE = ("word",) * 8 + (
+    "word,", "word.", "word. Word", "Word", "Word,", "Word.", "Word. Word", "Word. Z. Word", "Word Z. Word", "Z word",
+    "Z.", "Z,", "ZZZ", "ZZZ. ZZ", "ZZZ, ZZ Z",
 )
 # What looks a little like personal data, or like nothing else, and is none.
 DECOYS = (
     "9", "99", "999", "9999", "99999", "9999999", "9999999999", "9.9", "9.9.", "9.9.9", "v9.99.9", "99.99", "9,999",
     "9,999,999", "999.999", "99%", "$99.99", "9999-99-99", "99/99/9999", "99.99.9999", "9999-9999", "99-99", "99:99",
-    "99:99:99", "9999-99-99`99:99:99`", "(9999)", "(99)", "[99]", "(c) 9999", "9999 9999", "99 999", "9 9 99 9",
-    "^ ^", "^ ^ ^", "^ 99, 9999", "```", "`` ``-`` 9.9.", "`````!! ```!!", "``99", "~9", "~-~", "~_~", "~'~", "~.~",
-    "^^", "~: ~", "~ = \"\\\\\\\\\\\\\\\\\\\\\"", "\\\\\\\\\\\\\\\\", "\\\\-\\-\\-\\-\\\\\\", "~://~.~.~/~/9999", "@~",
-    "#~", "~### ~$$$", "~%%% ~&&& ~***", "~,*** ^###", "| ~ | ^. |", "-", "&", "(~)", "\"~\"", "~?", "~!", "~::~",
-    "call ~", "phone ~", "passport ~", "Dr. ~",
+    "99:99:99", "9999-99-99Z99:99:99Z", "(9999)", "(99)", "[99]", "(c) 9999", "9999 9999", "99 999", "9 9 99 9",
+    "Word Word", "Word Word Word", "Word 99, 9999", "ZZZ", "ZZ ZZ-ZZ 9.9.", "ZZZZZ!! ZZZ!!", "ZZ99", "word9",
+    "word-word", "word_word", "word'word", "word.word", "WordWord", "word: word",
+    'word = "hexhexhexhexhexhexhexhexhexhex"', "hexhexhexhexhexhexhexhex", "hexhex-hex-hex-hex-hexhexhex",
+    "word://word.word.word/word/9999", "@word", "#word", "word### word$$$", "word%%% word&&& word***",
+    "word,*** Word###", "| word | Word. |", "-", "&", "(word)", '"word"', "word?", "word!", "word::word", "call word",
+    "phone word", "passport word", "Dr. word",
 )
 
 
@@ -51,12 +70,12 @@ def _fill(template: str, random: Random) -> str:
 
     fillers = {
         "9": lambda: random.choice(string.digits),
-        "~": word,
-        "^": lambda: word().capitalize(),
-        "`": lambda: random.choice(string.ascii_uppercase),
-        "\\": lambda: f"{random.getrandbits(16):04x}",
+        "word": word,
+        "Word": lambda: word().capitalize(),
+        "Z": lambda: random.choice(string.ascii_uppercase),
+        "hex": lambda: f"{random.getrandbits(16):04x}",
     }
-    return re.sub(r"[9~^`\\]", lambda match: fillers[match[0]](), template)
+    return re.sub("|".join(fillers), lambda match: fillers[match[0]](), template)
 
 
 def _example(random: Random) -> tuple[str, list[tuple[str, int, int]]]:
