@@ -111,19 +111,28 @@ def join_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], member:
     return salted.join(copies, [*keys, "_salt"]).drop("_salt")
 
 
-def probably_among(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], words: int = FILTER_WORDS) -> DataFrame:
-    """All rows whose keys are in `wanted` and few others, picked where they are read.
+def split_by_filter(
+    rows: DataFrame, key: Column, wanted: DataFrame, wanted_key: Column, words: int = FILTER_WORDS
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be that of a `wanted` row, and those whose key surely is not. Neither is shuffled.
 
     What is broadcast is a blocked Bloom filter of at most `words` 64-bit words, whatever the size of `wanted`. It
-    lets 1 stranger in 100 pass at four keys a word, and more as it fills.
+    mistakes about 1 stranger in 100 at four keys a word, and more as it fills.
     """
-    digest, one = F.xxhash64(*keys), F.lit(1).cast("bigint")
-    word = F.pmod(F.shiftright(digest, 18), F.lit(words))
-    bits = [F.call_function("shiftleft", one, F.shiftright(digest, at).bitwiseAND(63).cast("int")) for at in (0, 6, 12)]
-    mask = reduce(lambda left, right: left.bitwiseOR(right), bits)
-    filled = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
-    passes = (word == F.col("_word")) & (F.bitwise_not("_bits").bitwiseAND(mask) == 0)
-    return rows.join(F.broadcast(filled), passes).drop("_word", "_bits")
+    digest, word, bits = ("_" * max(map(len, rows.columns)) + name for name in ("digest", "word", "bits"))
+    one, place = F.lit(1).cast("bigint"), F.pmod(F.shiftright(digest, 18), F.lit(words))
+    ones = [F.call_function("shiftleft", one, F.shiftright(digest, at).bitwiseAND(63).cast("int")) for at in (0, 6, 12)]
+    mask = reduce(lambda left, right: left.bitwiseOR(right), ones)
+    hashed = wanted.select(F.xxhash64(wanted_key).alias(digest))
+    filled = F.broadcast(hashed.groupBy(place.alias(word)).agg(F.bit_or(mask).alias(bits)))
+    probed = rows.withColumn(digest, F.xxhash64(key)).join(filled, place == F.col(word), "left")
+    lacking = F.bitwise_not(F.zeroifnull(bits)).bitwiseAND(mask)
+    return probed.where(lacking == 0).drop(digest, word, bits), probed.where(lacking != 0).drop(digest, word, bits)
+
+
+def probably_among(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], words: int = FILTER_WORDS) -> DataFrame:
+    """All rows whose keys are in `wanted` and few others, picked where they are read."""
+    return split_by_filter(rows, F.struct(*keys), wanted, F.struct(*keys), words)[0]
 
 
 def _states_along(chain: Column, first: Column, step: Callable[[Column, Column], Column]) -> Column:

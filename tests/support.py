@@ -65,3 +65,18 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterabl
     surplus, lacking = sorted((found - wanted).elements(), key=repr), sorted((wanted - found).elements(), key=repr)
     if surplus or lacking:
         raise AssertionError(f"{len(surplus)} unexpected: {surplus[:3]}\n{len(lacking)} missing: {lacking[:3]}")
+
+
+def rows_shuffled_with(column: str, collected: DataFrame) -> int:
+    """How many rows that have a column the exchanges of a query wrote when it was collected."""
+
+    def below(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        has_column = node.nodeName() == "Exchange" and f"{column}#" in node.output().toString()
+        children = (node.children().apply(index) for index in range(node.children().size()))
+        return (has_column and node.metrics().apply("shuffleRecordsWritten").value()) + sum(map(below, children))
+
+    return below(collected._jdf.queryExecution().executedPlan())

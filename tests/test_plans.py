@@ -12,7 +12,7 @@ from feedloom.operators.postings import latest_of_commits, with_batch_json
 from feedloom.plans import archive, lake, postings, traffic
 from feedloom.sources.keyed_table import KeyedTable
 from feedloom.sources.tables import Tables
-from tests.support import assert_same_rows, dicts
+from tests.support import assert_same_rows, dicts, rows_shuffled_with
 
 SHUFFLED_COLUMNS = r"Exchange\nInput.*: (.*)\nArguments: hashpartitioning"
 
@@ -86,22 +86,11 @@ def test_a_batch_of_commits_reads_the_text_of_its_own_days_only(spark, sample_di
     assert not any("record_json#" in columns for columns in re.findall(SHUFFLED_COLUMNS, plan))
 
 
-def texts_shuffled(node):
-    """How many rows with a record's text the exchanges of an executed plan have written."""
-    if node.nodeName() == "AdaptiveSparkPlan":
-        return texts_shuffled(node.executedPlan())
-    if node.nodeName().endswith("QueryStage"):
-        return texts_shuffled(node.plan())
-    has_text = node.nodeName() == "Exchange" and "record_json#" in node.output().toString()
-    below = (node.children().apply(index) for index in range(node.children().size()))
-    return (has_text and node.metrics().apply("shuffleRecordsWritten").value()) + sum(map(texts_shuffled, below))
-
-
 def test_superseded_snapshots_and_other_kinds_are_cut_before_text_is_shuffled(spark, sample_dir, settings):
     settings("spark.sql.autoBroadcastJoinThreshold", "-1")
     headlines = postings.split_company_title(spark, sample_dir)
     wanted = len(headlines.collect())
-    assert 0 < wanted <= texts_shuffled(headlines._jdf.queryExecution().executedPlan()) <= 1.01 * wanted
+    assert 0 < wanted <= rows_shuffled_with("record_json", headlines) <= 1.01 * wanted
 
 
 def test_a_stored_side_is_broadcast_only_within_the_threshold(spark, plan_of, settings):
