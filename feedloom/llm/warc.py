@@ -21,14 +21,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from feedloom.llm.documents import attach
-from feedloom.llm.runtime import SLICE_BYTES, stored
+from feedloom.llm.documents import attach, body
+from feedloom.llm.runtime import SLICE_BYTES, shuffle_partitions, stored
 from feedloom.llm.warc_format import GZIP_WINDOW, Split, page_record, parse_records
 from feedloom.operators.skew import with_group_summary
 from feedloom.sources.storage import Folder, empty_table
 from feedloom.sources.task_files import Batches, in_tasks, write_file
 
 SPLIT_BYTES = 4 << 20
+SPLITS_PER_TASK = 32
 GZIP_LEVEL = 3
 DAMAGED = "damaged"
 
@@ -44,7 +45,7 @@ def _deduplicated(pages: DataFrame) -> DataFrame:
     payload = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary")
     pages = pages.select(
         F.col("page_id").cast("long"),
-        F.col("url").cast("string"),
+        body("url").alias("url"),
         F.unhex(F.sha1(payload)).alias("sha1"),
         F.length(payload).alias("size"),
         payload.alias("payload"),
@@ -146,10 +147,11 @@ def read_archives(
     total, most = files.agg(F.sum("splits"), F.max("splits")).first()
     if not total:
         return empty_table(spark, schema)
+    tasks = max(min(total, shuffle_partitions(files)), total // SPLITS_PER_TASK)
 
     def as_splits(starts: DataFrame) -> DataFrame:
         end = F.col("start") - F.col("start") % split_bytes + split_bytes
-        return starts.toDF("path", "start").withColumn("end", end).repartitionByRange(total, "path", "start")
+        return starts.toDF("path", "start").withColumn("end", end).repartitionByRange(tasks, "path", "start")
 
     files = files.where(F.col("splits") > 0)
     starts = F.explode(F.sequence(F.lit(0), (F.col("splits") - 1) * split_bytes, F.lit(split_bytes)))
