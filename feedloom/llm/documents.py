@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedloom.operators.skew import split_by_filter
+
 SALTS = 256
 # What a result carries to be found again. The text's hash tells apart rows that share an id or have none.
 ROW_KEY = ("doc_id", "text_key")
@@ -27,20 +29,28 @@ def keyed_texts(docs: DataFrame, *more: Column | str) -> DataFrame:
     return texts_of(docs, F.xxhash64("text").alias("text_key"), *more)
 
 
+def _row_key(*also: str) -> Column:
+    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"), *also)
+
+
 def _match(docs: DataFrame, marked: DataFrame, also: Sequence[str], how: str) -> DataFrame:
     name = "_" * max(map(len, docs.columns)) + "marked"
-    own = F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"), *also)
-    return docs.join(marked.select(F.struct(*ROW_KEY, *also).alias(name)), own == F.col(name), how)
+    return docs.join(marked.select(F.struct(*ROW_KEY, *also).alias(name)), _row_key(*also) == F.col(name), how)
 
 
 def without(docs: DataFrame, marked: DataFrame, also: Sequence[str] = ()) -> DataFrame:
-    """The documents that agree with no marked row in `ROW_KEY` and `also`. Nulls are equal."""
-    return _match(docs, marked, also, "left_anti")
+    """The documents that agree with no marked row in `ROW_KEY` and `also`. Nulls are equal.
+
+    Only those that a filter of the marked keys cannot clear take part in the join, so kept text is seldom shuffled.
+    """
+    suspects, cleared = split_by_filter(docs, _row_key(), marked, F.struct(*ROW_KEY))
+    return cleared.union(_match(suspects, marked, also, "left_anti"))
 
 
 def among(docs: DataFrame, marked: DataFrame) -> DataFrame:
     """The documents that agree with a marked row in `ROW_KEY`. Nulls are equal."""
-    return _match(docs, marked, (), "left_semi")
+    suspects, _ = split_by_filter(docs, _row_key(), marked, F.struct(*ROW_KEY))
+    return _match(suspects, marked, (), "left_semi")
 
 
 def attach(rows: DataFrame, table: DataFrame, key: str, member: Sequence[str]) -> DataFrame:
