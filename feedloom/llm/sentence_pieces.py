@@ -28,8 +28,7 @@ from feedloom.sources.task_files import Batches, in_tasks
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 SPACE_MARK = "▁"
-SLICE_BYTES = 4 << 20
-REMEMBERED_SEGMENTS = 600_000
+REMEMBERED_SEGMENTS = 300_000
 LONGEST_REMEMBERED_BYTES = 48
 PROBE = "  Internationalization of 12,345 unbelievably\tstrange naïve words: ▁ 東京 \U0001f9ff  ereringtion.\r\n"
 
@@ -135,7 +134,7 @@ def encode(docs: DataFrame, model_path: str | None = None, with_decoded: bool =
         return {"ids": ids, "decoded": tokenizer.decode(ids)} if with_decoded else {"ids": ids}
 
     columns = "ids array<int>, decoded string" if with_decoded else "ids array<int>"
-    return map_texts(texts_of(docs), encode_texts, columns, SLICE_BYTES)
+    return map_texts(texts_of(docs), encode_texts, columns)
 
 
 def encoded_lengths(docs: DataFrame, model_path: str | None = None) -> DataFrame:
@@ -145,7 +144,7 @@ def encoded_lengths(docs: DataFrame, model_path: str | None = None) -> DataFrame
     def count_ids(texts: pa.Array) -> dict[str, np.ndarray]:
         return {"n_tokens": _tokenizer(model.value).lengths(texts)}
 
-    return map_texts(texts_of(docs), count_ids, "n_tokens long", SLICE_BYTES)
+    return map_texts(texts_of(docs), count_ids, "n_tokens long")
 
 
 def decode(encoded: DataFrame, model_path: str | None = None) -> DataFrame:
