@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from feedloom.llm import ngram_trie
 from feedloom.llm.documents import texts_of
 from feedloom.llm.ngram_trie import STEPS_PER_DECADE, Backoffs, Trie, cost_of
-from feedloom.llm.packets import PACKETS, Received, add_up, deliver, group_rows, pack, post, sum_by, unpack
+from feedloom.llm.packets import FANOUT, PACKETS, Post, Received, add_up, group_rows, in_portions, pack, sum_by, unpack
 from feedloom.llm.prefix_sums import with_prefix_sums
 from feedloom.llm.runtime import map_slices, stored, stored_briefly
 from feedloom.llm.words import Words, list_array, offsets_of, sums_between
@@ -39,9 +39,9 @@ PSEUDO_COUNT = 0.1
 # No word has white space in it.
 END = "\n"
 UNKNOWN = 0
-# Senders that mark packets about split contexts: their totals for the shards that hold some of their successors,
-# their totals for their home shard, and the questions that other shards pass on to that home.
-TOTALS, HOME_TOTALS, PASSED_ON = -1, -2, -3
+# Kinds of packet about split contexts: their totals for the shards that hold some of their successors, their totals
+# for their home shard, and the questions that other shards pass on to that home.
+TOTALS, HOME_TOTALS, PASSED_ON = 1, 2, 3
 
 DOCUMENTS = "array<struct<doc_id:long,trains:boolean,n_tokens:long>>"
 BLOCKS = f"documents {DOCUMENTS}, tokens binary, words array<string>, counts array<long>"
@@ -89,6 +89,7 @@ class Layout:
     order: int
     shard_tokens: int
     shared_unigrams: Broadcast
+    post: Post
 
     @property
     def unigrams(self) -> Unigrams:
@@ -146,10 +147,11 @@ def _blocks(docs: DataFrame, trains: Column) -> DataFrame:
 
 def _count_words(blocks: DataFrame) -> tuple[DataFrame, Unigrams]:
     entries = blocks.select(F.inline(F.arrays_zip("words", "counts"))).where(F.col("counts") > 0)
-    counted = stored(entries.groupBy(F.col("words").alias("word")).agg(F.sum("counts").alias("n")), "word-counts")
-    ranked = with_prefix_sums(counted, [F.col("n").desc(), "word"], words=F.lit(1))
-    vocabulary = stored(ranked.select("word", (F.col("words_before") + 1).alias("id")), "vocabulary")
-    steps = counted.groupBy("n").count().toArrow().sort_by([("n", "descending")])
+    totals = entries.groupBy(F.col("words").alias("word")).agg(F.sum("counts").alias("n"))
+    with stored_briefly(totals, "word-counts") as counted:
+        ranked = with_prefix_sums(counted, [F.col("n").desc(), "word"], words=F.lit(1))
+        vocabulary = stored(ranked.select("word", (F.col("words_before") + 1).alias("id")), "vocabulary")
+        steps = counted.groupBy("n").count().toArrow().sort_by([("n", "descending")])
     return vocabulary, Unigrams(steps["n"].to_numpy(), steps["count"].to_numpy())
 
 
@@ -200,31 +202,19 @@ def _ngram_counts(encoded: DataFrame, layout: Layout, last_context: int) -> Data
     """Packets with each block's counts of the training n-grams whose nearest context word has at most that id."""
 
     def count_ngrams(batches: Batches) -> Batches:
-        for block, documents, columns in _ngrams(batches, layout.order):
+        for _, documents, columns in _ngrams(batches, layout.order):
             trains = _per_token(documents, documents.field("trains").to_numpy(zero_copy_only=False))
             wanted = trains & (columns[0] <= last_context)
             counted = add_up(np.stack([column[wanted] for column in (*columns, wanted)]))
-            yield post(block, layout.shards(counted[0], counted[-2]), counted)
+            yield layout.post.send(layout.shards(counted[0], counted[-2]), counted)
 
     return encoded.drop("alone").mapInArrow(count_ngrams, PACKETS)
 
 
-def _in_portions(tables: Iterable[np.ndarray], rows: int) -> Iterator[np.ndarray]:
-    held, size = [], 0
-    for table in tables:
-        held.append(table)
-        size += table.shape[1]
-        if size >= rows:
-            portion, held, size = np.hstack(held), [], 0
-            yield portion
-    if held:
-        yield np.hstack(held)
-
-
 def _merged(tables: Iterable[np.ndarray], rows: int) -> np.ndarray:
     """`add_up` over many tables, in memory that follows the result and not the input."""
     total = None
-    for portion in _in_portions(tables, rows):
+    for portion in in_portions(tables, rows):
         total = add_up(portion if total is None else np.hstack([total, portion]))
     return total
 
@@ -242,18 +232,18 @@ def _split_context_totals(encoded: DataFrame, layout: Layout) -> DataFrame:
             contexts = contexts[:, level.parents]
             contexts[depth] = level.words
             part = np.broadcast_arrays(depth, np.arange(len(level.words)), level.totals, level.varieties, shard)
-            yield post(shard, layout.homes(contexts), np.vstack([*part, contexts]))
+            yield layout.post.send(layout.homes(contexts), np.vstack([*part, contexts]))
 
     def add_parts(home: int, received: Received) -> Batches:
         depth, number, totals, varieties, shard, *contexts = np.hstack([table for _, table in received])
         examples, same = group_rows(*contexts)
         totals, varieties = sum_by(same, totals), sum_by(same, varieties)
-        yield post(TOTALS, shard, np.stack([depth, number, totals[same], varieties[same]]))
+        yield layout.post.send(shard, np.stack([depth, number, totals[same], varieties[same]]), TOTALS)
         distinct = [words[examples] for words in contexts]
-        yield post(HOME_TOTALS, np.full(len(totals), home), np.stack([*distinct, totals, varieties]))
+        yield layout.post.send(np.full(len(totals), home), np.stack([*distinct, totals, varieties]), HOME_TOTALS)
 
-    parts = deliver(_ngram_counts(encoded, layout, layout.split_words), report_parts, PACKETS)
-    return deliver(parts, add_parts, PACKETS)
+    parts = layout.post.deliver(_ngram_counts(encoded, layout, layout.split_words), report_parts)
+    return layout.post.deliver(parts, add_parts)
 
 
 def _build_shards(encoded: DataFrame, layout: Layout) -> DataFrame:
@@ -261,9 +251,9 @@ def _build_shards(encoded: DataFrame, layout: Layout) -> DataFrame:
         notes = {TOTALS: [], HOME_TOTALS: [np.zeros((layout.order + 1, 0), np.int64)]}
 
         def counts() -> Iterator[np.ndarray]:
-            for sender, table in received:
-                if sender in notes:
-                    notes[sender].append(table)
+            for kind, table in received:
+                if kind in notes:
+                    notes[kind].append(table)
                 else:
                     yield table
 
@@ -279,13 +269,11 @@ def _build_shards(encoded: DataFrame, layout: Layout) -> DataFrame:
         write_file(layout.path(shard, "backoffs"), [backoffs])
         yield pa.record_batch({"address": [shard], "bytes": [content.size + backoffs.size]})
 
-    # Every shard gets a file, even without n-grams, so that a lost one cannot pass for an empty one.
-    addresses = encoded.sparkSession.range(-(-layout.unigrams.tokens // layout.shard_tokens))
-    nothing = addresses.select("id", F.lit(TOTALS), F.lit(pack(np.zeros((4, 0), np.int64))))
-    packets = _ngram_counts(encoded, layout, layout.unigrams.words).union(nothing)
+    packets = _ngram_counts(encoded, layout, layout.unigrams.words)
     if layout.split_words:
         packets = packets.union(_split_context_totals(encoded, layout))
-    return stored(deliver(packets, build_trie, "address long, bytes long"), "trie-shards")
+    # Every shard gets its files, even without n-grams, so that a lost one cannot pass for an empty one.
+    return stored(layout.post.deliver(packets, build_trie, "address long, bytes long", to_all=True), "trie-shards")
 
 
 def _fit(docs: DataFrame, trains: Column, order: int, shard_tokens: int) -> tuple[NgramModel, DataFrame]:
@@ -295,53 +283,63 @@ def _fit(docs: DataFrame, trains: Column, order: int, shard_tokens: int) -> tupl
     with stored_briefly(_blocks(docs, trains), "word-blocks") as blocks:
         vocabulary, unigrams = _count_words(blocks)
         folder = scratch_folder(spark, "ngram-model").absolute_path()
-        layout = Layout(folder, order, shard_tokens, spark.sparkContext.broadcast(unigrams))
+        post = Post(-(-unigrams.tokens // shard_tokens), FANOUT)
+        layout = Layout(folder, order, shard_tokens, spark.sparkContext.broadcast(unigrams), post)
         encoded = _encode(blocks, vocabulary, layout)
     return NgramModel(layout, vocabulary, _build_shards(encoded, layout)), encoded
 
 
-def _score_blocks(model: NgramModel, encoded: DataFrame) -> DataFrame:
-    layout = model.layout
+def _costs(layout: Layout, encoded: DataFrame) -> DataFrame:
+    """The `cost` of the tokens that follow a known word, for the document at each `place` of each `block`.
+
+    A question is a context, a word, who asks and how often. Answers are added up per document before they are sent.
+    """
+    to_blocks = Post(encoded.count() | 1, layout.post.fanout)
 
     def ask_shards(batches: Batches) -> Batches:
         for block, documents, columns in _ngrams(batches, layout.order):
             has_context, place = columns[0] != UNKNOWN, _per_token(documents, np.arange(len(documents)))
-            asked = add_up(np.stack([column[has_context] for column in (*columns, place, has_context)]))
-            yield post(block, layout.shards(asked[0], asked[-3]), asked)
+            questions = (*columns, np.full(len(place), block), place, has_context)
+            asked = add_up(np.stack([column[has_context] for column in questions]))
+            yield layout.post.send(layout.shards(asked[0], asked[-4]), asked)
+
+    def reply(askers: np.ndarray, costs: np.ndarray) -> pa.RecordBatch:
+        blocks, places, repeats = askers
+        sums = add_up(np.stack([blocks, places, costs * repeats]))
+        return to_blocks.send(sums[0] % to_blocks.addresses, sums)
 
     def answer(shard: int, received: Received) -> Batches:
         trie = Trie(layout.path(shard))
-        signed = (np.vstack([table, np.full(table.shape[1], block)]) for block, table in received)
-        for portion in _in_portions(signed, layout.shard_tokens):
-            history, (words, places, repeats, blocks) = portion[:-4], portion[-4:]
-            costs, matched = trie.costs(history, words, cost_of(layout.unigrams.probabilities(words)))
-            yield reply(shard, blocks, places, costs * repeats)
+        for asked in in_portions((table for _, table in received), layout.shard_tokens):
+            history, words = asked[:-4], asked[-4]
+            costs, matched = trie.costs(history, words, layout.unigrams.probabilities)
+            yield reply(asked[-3:], costs)
             is_split = history[0] <= layout.split_words
             for length in range(1, layout.order):
                 is_split &= history[length - 1] != UNKNOWN
-                unseen = portion[:, is_split & (matched < length)]
-                unseen[length:-4] = 0
-                questions = add_up(np.vstack([unseen[:-4], unseen[[-1, -3, -2]]]))
-                yield post(PASSED_ON, layout.homes(questions[:-3]), questions)
+                unseen = asked[:, is_split & (matched < length)]
+                unseen[length:-3] = 0
+                unseen = add_up(unseen)
+                yield layout.post.send(layout.homes(unseen[:-4]), unseen, PASSED_ON)
 
     def answer_at_home(shard: int, received: Received) -> Batches:
         backoffs = Backoffs(layout.path(shard, "backoffs"))
-        for portion in _in_portions((table for _, table in received), layout.shard_tokens):
-            blocks, places, repeats = portion[-3:]
-            yield reply(shard, blocks, places, backoffs.costs(portion[:-3]) * repeats)
-
-    def reply(shard: int, blocks: np.ndarray, places: np.ndarray, costs: np.ndarray) -> pa.RecordBatch:
-        sums = add_up(np.stack([blocks, places, costs]))
-        return post(shard, sums[0], sums[1:])
-
-    def add_answers(block: int, received: Received) -> Batches:
-        places, costs = _merged((table for _, table in received), layout.shard_tokens)
-        yield pa.record_batch({"block": np.full(len(places), block), "place": places, "cost": costs})
-
-    answers = deliver(encoded.drop("alone").mapInArrow(ask_shards, PACKETS), answer, PACKETS, together=False)
-    answers, is_passed_on = stored(answers, "ngram-answers"), F.col("sender") == PASSED_ON
-    from_homes = deliver(answers.where(is_passed_on), answer_at_home, PACKETS, together=False)
-    costs = deliver(answers.where(~is_passed_on).union(from_homes), add_answers, "block long, place long, cost long")
+        for asked in in_portions((table for _, table in received), layout.shard_tokens):
+            yield reply(asked[-3:], backoffs.costs(asked[:-4]))
+
+    def add_answers(_: int, received: Received) -> Batches:
+        sums = _merged((table for _, table in received), layout.shard_tokens)
+        yield pa.record_batch(list(sums), ["block", "place", "cost"])
+
+    answers = layout.post.deliver(encoded.drop("alone").mapInArrow(ask_shards, PACKETS), answer, together=False)
+    answers, is_passed_on = stored(answers, "ngram-answers"), F.col("kind") == PASSED_ON
+    from_homes = layout.post.deliver(answers.where(is_passed_on), answer_at_home, together=False)
+    replies = answers.where(~is_passed_on).union(from_homes)
+    return to_blocks.deliver(replies, add_answers, "block long, place long, cost long")
+
+
+def _score_blocks(model: NgramModel, encoded: DataFrame) -> DataFrame:
+    layout, costs = model.layout, _costs(model.layout, encoded)
     documents = encoded.select("block", F.posexplode(F.arrays_zip("documents", "alone")).alias("place", "row"))
     documents = documents.select("block", "place", "row.documents.*", "row.alone.*")
     return documents.join(costs, ["block", "place"], "left").select(

@@ -152,12 +152,9 @@ class Trie:
             for level in _open_levels(path)
         ]
 
-    def costs(self, history: np.ndarray, words: np.ndarray, word_costs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The cost of each word after its context words (nearest first), and how many of those were matched.
-
-        `word_costs` are the words' costs without any context.
-        """
-        costs, matched = word_costs.astype(np.int64), np.zeros(len(words), np.int64)
+    def costs(self, history: np.ndarray, words: np.ndarray, unigram: Unigram) -> tuple[np.ndarray, np.ndarray]:
+        """The cost of each word after its context words (nearest first), and how many of those were matched."""
+        (costs, matched), has_entry = np.zeros((2, len(words)), np.int64), np.zeros(len(words), bool)
         rows, context, label = np.arange(len(words)), np.zeros(len(words), np.int64), words
         for (contexts, successors, backoff_costs, entry_costs), earlier in zip(self.levels, history):
             context, _ = contexts.find(context, earlier[rows])
@@ -169,8 +166,10 @@ class Trie:
             asked = np.flatnonzero(label >= 0)
             entry, rank = successors.find(context[asked], label[asked])
             found = entry >= 0
-            costs[rows[asked[found]]] = entry_costs[entry[found]]
+            answered = rows[asked[found]]
+            costs[answered], has_entry[answered] = entry_costs[entry[found]], True
             label[asked] = np.where(found, rank, -1)
+        costs[~has_entry] += cost_of(unigram(words[~has_entry]))
         return costs, matched
 
 

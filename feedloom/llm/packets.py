@@ -6,8 +6,9 @@ that it has for one address into one row. A table is an array with one row per c
 
 from __future__ import annotations
 
-import struct
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
+from functools import partial
 from itertools import groupby, pairwise
 from operator import itemgetter
 
@@ -19,29 +20,37 @@ from pyspark.sql import DataFrame
 from feedloom.llm.runtime import shuffle_partitions
 from feedloom.sources.task_files import Batches, in_tasks
 
-PACKETS = "address long, sender long, packet binary"
-SHAPE = struct.Struct("<BBQ")
+PACKETS = "address long, kind long, packet binary"
+# The most packets that one table is cut into, and how many rows a relay gathers before it cuts them again.
+FANOUT = 512
+RELAY_ROWS = 1 << 19
 
 Received = Iterator[tuple[int, np.ndarray]]
+Receiver = Callable[[int, Received], Batches]
 
 
 def pack(table: np.ndarray) -> bytes:
-    """Compress non-negative integers. Each byte of each column is coded apart, as their statistics differ."""
-    width = (int(table.max(initial=1)).bit_length() + 7) // 8
-    stream = zstandard.ZstdCompressor(level=1).compressobj(table.size * width)
-    parts = [SHAPE.pack(len(table), width, table.shape[1])]
-    for plane in ((column >> 8 * byte).astype(np.uint8) for column in table for byte in range(width)):
-        parts += [stream.compress(plane), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
+    """Compress integers. Each column is counted from its least value, and each of its bytes is coded apart."""
+    bases = table.min(axis=1) if table.size else np.zeros(len(table), np.int64)
+    columns = table - bases[:, None]
+    widths = [(largest.bit_length() + 7) // 8 for largest in columns.max(axis=1, initial=0).tolist()]
+    planes = [(column >> 8 * byte).astype(np.uint8) for column, width in zip(columns, widths) for byte in range(width)]
+    blocks = [np.array([*table.shape, *bases, *widths], "<i8"), *planes]
+    stream = zstandard.ZstdCompressor(level=1).compressobj(sum(block.nbytes for block in blocks))
+    parts = [stream.compress(block) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for block in blocks]
     return b"".join([*parts, stream.flush()])
 
 
 def unpack(packet: bytes) -> np.ndarray:
-    shape = SHAPE.unpack_from(packet)
-    planes = np.frombuffer(zstandard.decompress(packet[SHAPE.size :]), np.uint8).reshape(shape)
-    table = planes[:, -1].astype(np.int64)
-    for byte in reversed(range(shape[1] - 1)):
-        table <<= 8
-        table |= planes[:, byte]
+    content = zstandard.decompress(packet)
+    columns, rows = np.frombuffer(content, "<i8", 2).tolist()
+    bases, widths = np.frombuffer(content, "<i8", 2 * columns, 16).reshape(2, -1).tolist()
+    planes = iter(np.frombuffer(content, np.uint8)[16 + 16 * columns :].reshape(sum(widths), rows))
+    table = np.empty((columns, rows), np.int64)
+    for column, base, width in zip(table, bases, widths):
+        column[:] = base
+        for byte in range(width):
+            column += np.left_shift(next(planes), 8 * byte, dtype=np.int64)
     return table
 
 
@@ -49,11 +58,12 @@ def group_rows(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Number the distinct rows in sorted order. Gives the place of one row of each number, and each row's number."""
     codes, room = np.zeros(len(columns[0]), np.int64), 1
     for column in columns:
-        size = int(column.max(initial=0)) + 1
+        least, greatest = (int(column.min()), int(column.max())) if len(column) else (0, 0)
+        size = greatest - least + 1
         if room * size >= 1 << 63:
             examples, codes = group_rows(codes)
             room = len(examples)
-        codes, room = codes * size + column, room * size
+        codes, room = codes * size + (column - least), room * size
     order = np.argsort(codes)
     is_new = np.diff(codes[order], prepend=-1) != 0
     numbers = np.empty_like(order)
@@ -73,35 +83,89 @@ def add_up(table: np.ndarray) -> np.ndarray:
     return merged
 
 
-def post(sender: int, addresses: np.ndarray, table: np.ndarray) -> pa.RecordBatch:
-    """One packet for each address, with its rows of the table in their order."""
-    order = np.argsort(addresses, kind="stable")
-    addresses = addresses[order]
-    starts = np.flatnonzero(np.diff(addresses, prepend=-1))
+def in_portions(tables: Iterable[np.ndarray], rows: int) -> Iterator[np.ndarray]:
+    """The tables put together, about `rows` rows at a time."""
+    held, size = [], 0
+    for table in tables:
+        held.append(table)
+        size += table.shape[1]
+        if size >= rows:
+            portion, held, size = np.hstack(held), [], 0
+            yield portion
+    if held:
+        yield np.hstack(held)
+
+
+def _cut(table: np.ndarray, kind: int, span: int) -> pa.RecordBatch:
+    """One packet for each `span` addresses, from a table whose first column is the address. Rows keep their order."""
+    ranges = table[0] // span
+    order = np.argsort(ranges, kind="stable")
+    starts = np.flatnonzero(np.diff(ranges[order], prepend=-1))
     packed = [pack(table.take(order[start:end], axis=1)) for start, end in pairwise([*starts, len(order)])]
-    senders = np.full(len(starts), sender, np.int64)
-    return pa.record_batch({"address": addresses[starts], "sender": senders, "packet": pa.array(packed, pa.binary())})
+    kinds = np.full(len(starts), kind, np.int64)
+    return pa.record_batch({"address": ranges[order[starts]], "kind": kinds, "packet": pa.array(packed, pa.binary())})
 
 
-def deliver(
-    packets: DataFrame, receive: Callable[[int, Received], Batches], schema: str, together: bool = True
-) -> DataFrame:
-    """Stream each address's packets, as (sender, table), through `receive`.
+def _relay(span: int, _: int, received: Received) -> Batches:
+    for kind, of_kind in groupby(received, itemgetter(0)):
+        for portion in in_portions(map(itemgetter(1), of_kind), RELAY_ROWS):
+            yield _cut(portion, kind, span)
 
-    Unless they are needed `together`, Spark may split the packets of a busy address over several tasks.
-    """
 
+def _shuffle(packets: DataFrame, receive: Receiver, schema: str, together: bool) -> DataFrame:
     def by_address(batches: Batches) -> Batches:
         rows = (
-            (address, sender, packet)
+            row
             for batch in batches
-            for address, sender, packet in zip(batch["address"].to_pylist(), batch["sender"], batch["packet"])
+            for row in zip(batch["address"].to_pylist(), batch["kind"].to_pylist(), batch["packet"])
         )
         for address, group in groupby(rows, itemgetter(0)):
-            yield from receive(address, ((sender.as_py(), unpack(packet.as_py())) for _, sender, packet in group))
+            yield from receive(address, ((kind, unpack(one.as_py())) for _, kind, one in group if one.is_valid))
 
     if together:
         dealt = packets.repartition(shuffle_partitions(packets), "address")
     else:
         dealt = packets.hint("rebalance", "address")
-    return in_tasks(dealt.sortWithinPartitions("address")).mapInArrow(by_address, schema)
+    return in_tasks(dealt.sortWithinPartitions("address", "kind")).mapInArrow(by_address, schema)
+
+
+@dataclass(frozen=True)
+class Post:
+    """Carries rows to the addresses from 0 to below `addresses`.
+
+    With more addresses than `fanout`, packets would shrink to a row or two. So they go to ranges of addresses
+    first, and each relay narrows the ranges `fanout` times.
+    """
+
+    addresses: int
+    fanout: int = FANOUT
+
+    @property
+    def spans(self) -> list[int]:
+        """How many addresses a packet is for, on each leg of its way."""
+        spans = [1]
+        while spans[0] * self.fanout < self.addresses:
+            spans.insert(0, spans[0] * self.fanout)
+        return spans
+
+    def send(self, addresses: np.ndarray, table: np.ndarray, kind: int = 0) -> pa.RecordBatch:
+        """`PACKETS` that take each row of a table to its address. Tables of one `kind` have the same columns."""
+        return _cut(np.vstack([addresses, table]), kind, self.spans[0])
+
+    def deliver(
+        self, packets: DataFrame, receive: Receiver, schema: str = PACKETS, together: bool = True, to_all: bool = False
+    ) -> DataFrame:
+        """Stream each address's rows, as (kind, table), through `receive`; `to_all` even where there are none.
+
+        Unless they are needed `together`, Spark may split the packets of a busy address over several tasks.
+        """
+
+        def receive_rows(address: int, received: Received) -> Batches:
+            return receive(address, ((kind, table[1:]) for kind, table in received))
+
+        for span in self.spans[1:]:
+            packets = _shuffle(packets, partial(_relay, span), PACKETS, together=False)
+        if to_all:
+            everyone = packets.sparkSession.range(self.addresses).toDF("address")
+            packets = packets.unionByName(everyone, allowMissingColumns=True)
+        return _shuffle(packets, receive_rows, schema, together)

@@ -77,8 +77,9 @@ def rows():
     return with_odd_rows(numbered([prose(random, random.randint(1, 150)) for _ in range(300)] + ["of the " * 9000]))
 
 
-@pytest.mark.parametrize("order, shard_tokens", [(3, 1 << 20), (3, 700), (2, 700), (4, 900)])
-def test_scores_are_those_of_a_plain_model_however_it_is_sharded(spark, rows, order, shard_tokens):
+@pytest.mark.parametrize("order, shard_tokens, fanout", [(3, 1 << 20, 512), (3, 700, 6), (2, 9000, 2), (4, 900, 512)])
+def test_scores_are_those_of_a_plain_model_however_it_is_sharded(spark, monkeypatch, rows, order, shard_tokens, fanout):
+    monkeypatch.setattr(language_model, "FANOUT", fanout)
     scored = language_model.train_and_score(table(spark, rows), F.col("doc_id") % 7 != 1, order, shard_tokens)
     learned = [text for doc_id, text, *_ in rows if doc_id is not None and math.fmod(doc_id, 7) != 1]
     assert_scored_like(scored, PlainModel(learned, order), rows)
