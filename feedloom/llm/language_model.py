@@ -12,13 +12,14 @@ also stand before the first word.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.llm import ngram_trie
@@ -28,7 +29,7 @@ from feedloom.llm.packets import FANOUT, PACKETS, Post, Received, add_up, group_
 from feedloom.llm.prefix_sums import with_prefix_sums
 from feedloom.llm.runtime import map_slices, stored, stored_briefly
 from feedloom.llm.words import Words, list_array, offsets_of, sums_between
-from feedloom.sources.storage import scratch_folder
+from feedloom.sources.storage import Folder, scratch_folder
 from feedloom.sources.task_files import Batches, write_file
 
 ORDER = 3
@@ -39,6 +40,8 @@ PSEUDO_COUNT = 0.1
 # No word has white space in it.
 END = "\n"
 UNKNOWN = 0
+# Written last into a model's folder, so that a model whose training was cut short cannot be loaded.
+DESCRIPTION_FILE = "model.json"
 # Kinds of packet about split contexts: their totals for the shards that hold some of their successors, their totals
 # for their home shard, and the questions that other shards pass on to that home.
 TOTALS, HOME_TOTALS, PASSED_ON = 1, 2, 3
@@ -113,11 +116,17 @@ class Layout:
 
 @dataclass(frozen=True)
 class NgramModel:
-    """A trained model in the shared folder. `vocabulary` has `word` and `id`, `shards` has `address` and `bytes`."""
+    """A stored model. `vocabulary` has `word` and `id`."""
 
     layout: Layout
     vocabulary: DataFrame
-    shards: DataFrame
+
+
+def _open(folder: Folder, order: int, shard_tokens: int, counts: list[int], words: list[int]) -> NgramModel:
+    unigrams = Unigrams(np.array(counts, np.int64), np.array(words, np.int64))
+    shared, post = folder.spark.sparkContext.broadcast(unigrams), Post(-(-unigrams.tokens // shard_tokens), FANOUT)
+    vocabulary = folder.spark.read.schema("word string, id long").parquet((folder / "vocabulary").path)
+    return NgramModel(Layout(folder.absolute_path(), order, shard_tokens, shared, post), vocabulary)
 
 
 def _as_row(values: pa.Array | np.ndarray) -> pa.Array:
@@ -145,14 +154,15 @@ def _blocks(docs: DataFrame, trains: Column) -> DataFrame:
     return map_slices(texts, _cut_block, BLOCKS, BLOCK_BYTES).withColumn("block", F.monotonically_increasing_id())
 
 
-def _count_words(blocks: DataFrame) -> tuple[DataFrame, Unigrams]:
+def _count_words(blocks: DataFrame, folder: Folder) -> dict[str, list[int]]:
+    """Write the vocabulary. Returns the distinct `counts`, falling, and how many `words` have each."""
     entries = blocks.select(F.inline(F.arrays_zip("words", "counts"))).where(F.col("counts") > 0)
     totals = entries.groupBy(F.col("words").alias("word")).agg(F.sum("counts").alias("n"))
     with stored_briefly(totals, "word-counts") as counted:
         ranked = with_prefix_sums(counted, [F.col("n").desc(), "word"], words=F.lit(1))
-        vocabulary = stored(ranked.select("word", (F.col("words_before") + 1).alias("id")), "vocabulary")
+        ranked.select("word", (F.col("words_before") + 1).alias("id")).write.parquet((folder / "vocabulary").path)
         steps = counted.groupBy("n").count().toArrow().sort_by([("n", "descending")])
-    return vocabulary, Unigrams(steps["n"].to_numpy(), steps["count"].to_numpy())
+    return {"counts": steps["n"].to_pylist(), "words": steps["count"].to_pylist()}
 
 
 def _encode(blocks: DataFrame, vocabulary: DataFrame, layout: Layout) -> DataFrame:
@@ -246,7 +256,7 @@ def _split_context_totals(encoded: DataFrame, layout: Layout) -> DataFrame:
     return layout.post.deliver(parts, add_parts)
 
 
-def _build_shards(encoded: DataFrame, layout: Layout) -> DataFrame:
+def _build_shards(encoded: DataFrame, layout: Layout) -> None:
     def build_trie(shard: int, received: Received) -> Batches:
         notes = {TOTALS: [], HOME_TOTALS: [np.zeros((layout.order + 1, 0), np.int64)]}
 
@@ -273,20 +283,24 @@ def _build_shards(encoded: DataFrame, layout: Layout) -> DataFrame:
     if layout.split_words:
         packets = packets.union(_split_context_totals(encoded, layout))
     # Every shard gets its files, even without n-grams, so that a lost one cannot pass for an empty one.
-    return stored(layout.post.deliver(packets, build_trie, "address long, bytes long", to_all=True), "trie-shards")
+    stored(layout.post.deliver(packets, build_trie, "address long, bytes long", to_all=True), "trie-shards")
 
 
-def _fit(docs: DataFrame, trains: Column, order: int, shard_tokens: int) -> tuple[NgramModel, DataFrame]:
+def _fit(
+    docs: DataFrame, trains: Column, folder: Folder, order: int, shard_tokens: int
+) -> tuple[NgramModel, DataFrame]:
+    """A new model, and the documents in its ids."""
     if order < 2 or shard_tokens < 1:
         raise ValueError("order must be at least 2, and shard_tokens positive")
-    spark = docs.sparkSession
+    if folder.names():
+        raise FileExistsError(f"{folder.path} is not empty")
     with stored_briefly(_blocks(docs, trains), "word-blocks") as blocks:
-        vocabulary, unigrams = _count_words(blocks)
-        folder = scratch_folder(spark, "ngram-model").absolute_path()
-        post = Post(-(-unigrams.tokens // shard_tokens), FANOUT)
-        layout = Layout(folder, order, shard_tokens, spark.sparkContext.broadcast(unigrams), post)
-        encoded = _encode(blocks, vocabulary, layout)
-    return NgramModel(layout, vocabulary, _build_shards(encoded, layout)), encoded
+        description = {"order": order, "shard_tokens": shard_tokens, **_count_words(blocks, folder)}
+        model = _open(folder, **description)
+        encoded = _encode(blocks, model.vocabulary, model.layout)
+    _build_shards(encoded, model.layout)
+    folder.create_text(DESCRIPTION_FILE, json.dumps(description))
+    return model, encoded
 
 
 def _costs(layout: Layout, encoded: DataFrame) -> DataFrame:
@@ -353,9 +367,18 @@ def _score_blocks(model: NgramModel, encoded: DataFrame) -> DataFrame:
     )
 
 
-def train(docs: DataFrame, order: int = ORDER, shard_tokens: int = SHARD_TOKENS) -> NgramModel:
-    """Learn from every n-gram of every document; repeated rows count each time. No documents give an empty model."""
-    return _fit(docs, F.lit(True), order, shard_tokens)[0]
+def train(docs: DataFrame, folder: str, order: int = ORDER, shard_tokens: int = SHARD_TOKENS) -> NgramModel:
+    """Learn from every n-gram of every document, into a new folder that all executors share.
+
+    Repeated rows count each time, and no documents give an empty model.
+    """
+    return _fit(docs, F.lit(True), Folder(docs.sparkSession, folder), order, shard_tokens)[0]
+
+
+def load(spark: SparkSession, folder: str) -> NgramModel:
+    """The model that `train` wrote to a folder."""
+    root = Folder(spark, folder)
+    return _open(root, **json.loads(root.read_text(DESCRIPTION_FILE)))
 
 
 def score(model: NgramModel, docs: DataFrame) -> DataFrame:
@@ -374,4 +397,4 @@ def train_and_score(docs: DataFrame, trains: Column, order: int = ORDER, shard_t
 
     The result also has `trains`, which is false where the condition is null.
     """
-    return _score_blocks(*_fit(docs, trains, order, shard_tokens))
+    return _score_blocks(*_fit(docs, trains, scratch_folder(docs.sparkSession, "ngrams"), order, shard_tokens))

@@ -85,14 +85,14 @@ def test_scores_are_those_of_a_plain_model_however_it_is_sharded(spark, monkeypa
     assert_scored_like(scored, PlainModel(learned, order), rows)
 
 
-def test_a_trained_model_scores_another_corpus_and_knows_word_order(spark):
+def test_a_stored_model_scores_another_corpus_and_knows_word_order(spark, folder):
     random = Random(5)
     phrases = [prose(random, 6) for _ in range(40)]
     texts = [" ".join(random.choices(phrases, k=10)) for _ in range(101)]
     words = texts[-1].split()
     unseen = numbered([texts[-1], " ".join(random.sample(words, len(words))), "wholly unknown words"])
-    model = language_model.train(table(spark, numbered(texts[:-1])))
-    scored = language_model.score(model, table(spark, unseen))
+    language_model.train(table(spark, numbered(texts[:-1])), folder.path)
+    scored = language_model.score(language_model.load(spark, folder.path), table(spark, unseen))
     assert_scored_like(scored, PlainModel(texts[:-1], 3), unseen)
     fluent, shuffled, _ = scored.orderBy("doc_id").collect()
     assert fluent.score > 0.5 * fluent.unigram_score and shuffled.score < fluent.unigram_score
