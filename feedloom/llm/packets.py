@@ -54,21 +54,37 @@ def unpack(packet: bytes) -> np.ndarray:
     return table
 
 
+def _sorted_with_places(codes: np.ndarray, room: int) -> tuple[np.ndarray, np.ndarray]:
+    """Codes below `room` in order, and where each was. Sorting values is quicker, if the places fit beside them."""
+    bits = len(codes).bit_length()
+    if room << bits >= 1 << 63:
+        order = np.argsort(codes)
+        return codes[order], order
+    both = codes << bits
+    both |= np.arange(len(codes))
+    both.sort()
+    return both >> bits, both & (1 << bits) - 1
+
+
 def group_rows(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Number the distinct rows in sorted order. Gives the place of one row of each number, and each row's number."""
     codes, room = np.zeros(len(columns[0]), np.int64), 1
     for column in columns:
         least, greatest = (int(column.min()), int(column.max())) if len(column) else (0, 0)
-        size = greatest - least + 1
+        if (size := greatest - least + 1) == 1:
+            continue
         if room * size >= 1 << 63:
             examples, codes = group_rows(codes)
             room = len(examples)
-        codes, room = codes * size + (column - least), room * size
-    order = np.argsort(codes)
-    is_new = np.diff(codes[order], prepend=-1) != 0
+        codes *= size
+        codes += column - least
+        room *= size
+    codes, order = _sorted_with_places(codes, room)
+    is_new = np.ones(len(codes), bool)
+    np.not_equal(codes[1:], codes[:-1], out=is_new[1:])
     numbers = np.empty_like(order)
     numbers[order] = np.cumsum(is_new) - 1
-    return order[is_new], numbers
+    return order.compress(is_new), numbers
 
 
 def sum_by(numbers: np.ndarray, amounts: np.ndarray) -> np.ndarray:
