@@ -26,8 +26,8 @@ from feedloom.llm import ngram_trie
 from feedloom.llm.documents import texts_of
 from feedloom.llm.ngram_trie import STEPS_PER_DECADE, Backoffs, Trie, cost_of
 from feedloom.llm.packets import FANOUT, PACKETS, Post, Received, add_up, group_rows, in_portions, pack, sum_by, unpack
-from feedloom.llm.prefix_sums import with_prefix_sums
 from feedloom.llm.runtime import map_slices, stored, stored_briefly
+from feedloom.llm.vocabulary import Vocabulary, pack_words
 from feedloom.llm.words import Words, list_array, offsets_of, sums_between
 from feedloom.sources.storage import Folder, scratch_folder
 from feedloom.sources.task_files import Batches, write_file
@@ -47,7 +47,7 @@ DESCRIPTION_FILE = "model.json"
 TOTALS, HOME_TOTALS, PASSED_ON = 1, 2, 3
 
 DOCUMENTS = "array<struct<doc_id:long,trains:boolean,n_tokens:long>>"
-BLOCKS = f"documents {DOCUMENTS}, tokens binary, words array<string>, counts array<long>"
+BLOCKS = f"documents {DOCUMENTS}, tokens binary, words binary, n_words long"
 ENCODED = (
     f"block long, documents {DOCUMENTS}, tokens binary, "
     "alone array<struct<n_known:long,unigram_score:double,cost_without_context:long>>"
@@ -116,17 +116,20 @@ class Layout:
 
 @dataclass(frozen=True)
 class NgramModel:
-    """A stored model. `vocabulary` has `word` and `id`."""
+    """A stored model."""
 
     layout: Layout
-    vocabulary: DataFrame
+    vocabulary: Vocabulary
 
 
-def _open(folder: Folder, order: int, shard_tokens: int, counts: list[int], words: list[int]) -> NgramModel:
+def _vocabulary(folder: Folder, parts: int) -> Vocabulary:
+    return Vocabulary((folder / "vocabulary").absolute_path(), Post(parts, FANOUT))
+
+
+def _open(folder: Folder, order: int, shard_tokens: int, parts: int, counts: list[int], words: list[int]) -> NgramModel:
     unigrams = Unigrams(np.array(counts, np.int64), np.array(words, np.int64))
     shared, post = folder.spark.sparkContext.broadcast(unigrams), Post(-(-unigrams.tokens // shard_tokens), FANOUT)
-    vocabulary = folder.spark.read.schema("word string, id long").parquet((folder / "vocabulary").path)
-    return NgramModel(Layout(folder.absolute_path(), order, shard_tokens, shared, post), vocabulary)
+    return NgramModel(Layout(folder.absolute_path(), order, shard_tokens, shared, post), _vocabulary(folder, parts))
 
 
 def _as_row(values: pa.Array | np.ndarray) -> pa.Array:
@@ -144,8 +147,8 @@ def _cut_block(batch: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch({
         "documents": _as_row(documents.to_struct_array()),
         "tokens": [pack(tokens[None])],
-        "words": _as_row(distinct),
-        "counts": _as_row(np.bincount(tokens[trains], minlength=len(distinct))),
+        "words": [pack_words(distinct, np.bincount(tokens[trains], minlength=len(distinct)))],
+        "n_words": [len(distinct)],
     })
 
 
@@ -154,24 +157,14 @@ def _blocks(docs: DataFrame, trains: Column) -> DataFrame:
     return map_slices(texts, _cut_block, BLOCKS, BLOCK_BYTES).withColumn("block", F.monotonically_increasing_id())
 
 
-def _count_words(blocks: DataFrame, folder: Folder) -> dict[str, list[int]]:
-    """Write the vocabulary. Returns the distinct `counts`, falling, and how many `words` have each."""
-    entries = blocks.select(F.inline(F.arrays_zip("words", "counts"))).where(F.col("counts") > 0)
-    totals = entries.groupBy(F.col("words").alias("word")).agg(F.sum("counts").alias("n"))
-    with stored_briefly(totals, "word-counts") as counted:
-        ranked = with_prefix_sums(counted, [F.col("n").desc(), "word"], words=F.lit(1))
-        ranked.select("word", (F.col("words_before") + 1).alias("id")).write.parquet((folder / "vocabulary").path)
-        steps = counted.groupBy("n").count().toArrow().sort_by([("n", "descending")])
-    return {"counts": steps["n"].to_pylist(), "words": steps["count"].to_pylist()}
-
-
-def _encode(blocks: DataFrame, vocabulary: DataFrame, layout: Layout) -> DataFrame:
-    """Give the blocks' tokens the model's ids. A word is looked up once per block, however often it occurs."""
+def _encode(blocks: DataFrame, vocabulary: Vocabulary, layout: Layout) -> DataFrame:
+    """Give the blocks' tokens the model's ids."""
 
     def renumber(block: pa.Table, known: pa.Table) -> pa.Table:
         (tokens,), documents = unpack(block["tokens"][0].as_py()), block["documents"][0].values
         ids = np.full(tokens.max() + 1, UNKNOWN, np.int64)
-        ids[known["place"].to_numpy()] = known["id"].to_numpy()
+        for places, found in map(unpack, known["known"].to_pylist()):
+            ids[places] = found
         probabilities, bounds = layout.unigrams.probabilities(ids), offsets_of(documents.field("n_tokens").to_numpy())
         is_known = ids[tokens] != UNKNOWN
         alone = pa.record_batch({
@@ -186,8 +179,7 @@ def _encode(blocks: DataFrame, vocabulary: DataFrame, layout: Layout) -> DataFra
             "alone": _as_row(alone.to_struct_array()),
         })
 
-    words = blocks.select(F.col("block").alias("owner"), F.posexplode("words").alias("place", "word"))
-    known = words.join(vocabulary, "word").select("owner", "place", "id").groupBy("owner")
+    known = vocabulary.look_up(blocks).groupBy("owner")
     paired = blocks.select("block", "documents", "tokens").groupBy("block").cogroup(known)
     return stored(paired.applyInArrow(renumber, ENCODED), "encoded-blocks")
 
@@ -295,7 +287,9 @@ def _fit(
     if folder.names():
         raise FileExistsError(f"{folder.path} is not empty")
     with stored_briefly(_blocks(docs, trains), "word-blocks") as blocks:
-        description = {"order": order, "shard_tokens": shard_tokens, **_count_words(blocks, folder)}
+        parts = (blocks.agg(F.sum("n_words")).first()[0] or 0) // shard_tokens + 1
+        description = {"order": order, "shard_tokens": shard_tokens, "parts": parts}
+        description |= _vocabulary(folder, parts).build(blocks)
         model = _open(folder, **description)
         encoded = _encode(blocks, model.vocabulary, model.layout)
     _build_shards(encoded, model.layout)

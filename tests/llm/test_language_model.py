@@ -5,12 +5,13 @@ from collections import Counter, defaultdict
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from feedloom.llm import elias_fano, language_model, packets
+from feedloom.llm import elias_fano, language_model, packets, vocabulary
 from tests.llm.corpus import ascii_lower, numbered, prose, split_words, table, with_odd_rows
 from tests.support import dicts
 
@@ -109,6 +110,15 @@ def test_nothing_to_learn_from_and_nothing_to_score(spark, rows):
     assert language_model.train_and_score(table(spark, []), F.lit(True)).count() == 0
 
 
+@settings(deadline=None)
+@given(st.text(max_size=14), st.lists(st.text("\0aÿ", max_size=9)))
+def test_words_share_a_key_only_if_they_are_equal(stem, endings):
+    words = [stem + ending for ending in endings] + endings
+    keys = list(zip(*vocabulary.word_keys(pa.array(words, pa.string())).tolist()))
+    assert len(set(keys)) == len(set(words)) == len(set(zip(keys, words)))
+    assert all(0 <= half < 2**56 for key in keys for half in key)
+
+
 @settings(deadline=None)
 @given(st.lists(st.integers(0, 40) | st.integers(0, 2**55), min_size=1), st.lists(st.integers(0, 2**56)))
 def test_elias_fano_reads_and_searches_like_an_array(values, targets):
