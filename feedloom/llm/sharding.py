@@ -48,6 +48,16 @@ def assign_shards(docs: DataFrame, shards: int, overhead: int = ROW_OVERHEAD_BYT
     )
 
 
+def _shard_at(place: Column, cuts: Column, shards: int) -> Column:
+    """The shard of the last cut that is not beyond a place, by halving. The first of the sorted cuts never is."""
+
+    def advance(index: Column, stride: Column) -> Column:
+        return F.when(F.get(cuts, index + stride)["place"] <= place, index + stride).otherwise(index)
+
+    strides = F.lit([1 << power for power in reversed(range(shards.bit_length()))])
+    return F.get(cuts, F.aggregate(strides, F.lit(0), advance))["shard"]
+
+
 def write_shards(docs: DataFrame, path: str, shards: int, overhead: int = ROW_OVERHEAD_BYTES) -> None:
     """Write the documents in order to the new folder `path`, as Parquet under `shard=N`.
 
@@ -59,7 +69,6 @@ def write_shards(docs: DataFrame, path: str, shards: int, overhead: int = ROW_OV
     firsts = assign_shards(docs, shards, overhead).groupBy("shard").agg(first).select(F.struct("place", "shard"))
     listed = firsts.agg(F.to_json(F.sort_array(F.collect_list(firsts[0])))).first()[0]
     cuts = F.from_json(F.lit(listed), f"array<{firsts.dtypes[0][1]}>")
-    shard = F.element_at(F.filter(cuts, lambda cut: cut["place"] <= F.col(name)), -1)["shard"]
-    placed = docs.withColumn(name, _place(overhead)).withColumn("shard", shard)
+    placed = docs.withColumn(name, _place(overhead)).withColumn("shard", _shard_at(F.col(name), cuts, shards))
     ordered = placed.repartitionByRange("shard", name).sortWithinPartitions("shard", name)
     ordered.drop(name).write.partitionBy("shard").parquet(path)

@@ -39,11 +39,13 @@ def test_shards_miss_their_target_by_at_most_one_document(spark, rows):
     assert len(totals) == 12 and all(abs(total - sum(sizes) / 12) <= max(sizes) for _, total in totals)
 
 
-def test_written_shards_hold_the_assigned_documents(spark, tmp_path, rows):
+@pytest.mark.parametrize("documents, shards", [(900, 7), (900, 1), (900, 32), (12, 100)])
+def test_written_shards_hold_the_assigned_documents(spark, tmp_path, rows, documents, shards):
+    rows = [*rows[:documents], (None, None, *rows[0][2:])]
     docs, path = table(spark, rows), str(tmp_path / "shards")
-    write_shards(docs, path, 7)
+    write_shards(docs, path, shards)
     written = spark.read.parquet(path)
-    assert_same_rows(written.select("doc_id", "shard"), [(row[0], row[3]) for row in brute_force(rows, 7)])
+    assert_same_rows(written.select("doc_id", "shard"), [(row[0], row[3]) for row in brute_force(rows, shards)])
     assert_same_rows(written.drop("shard"), docs.drop("shard"))
 
 
