@@ -13,6 +13,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedloom.model import REQUEST
 from feedloom.sources.storage import Folder, shared_space, unique_name
 
 
@@ -59,6 +60,15 @@ def for_hot_keys(summary: DataFrame) -> DataFrame:
     return summary.hint("rebalance")
 
 
+def dealt_by_request(responses: DataFrame) -> DataFrame:
+    """Give each task an even share of the bodies of one pass, whatever their number.
+
+    A pass lies in few files, and a large run in one gzip file that cannot be split. Parsing a body costs far more
+    than moving it, so the files should not decide how many tasks parse.
+    """
+    return responses.hint("rebalance", *REQUEST)
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps at once, so that small Spark jobs fill the cores a large one leaves idle."""
     with ThreadPoolExecutor(len(steps)) as pool:

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.execution import side_by_side, with_known_size
+from feedloom.execution import dealt_by_request, side_by_side, with_known_size
 from feedloom.model import RUN
 from feedloom.operators.pages import ENTRY_COLUMNS, PARSE_SETTINGS, entry_rows, parse_archived, with_entries
 from feedloom.operators.validation import check_runs, page_summaries
@@ -35,7 +35,7 @@ def awaiting_load(lake: Lake, handoffs: DataFrame | None = None) -> DataFrame:
 def responses_to_parse(lake: Lake, runs: DataFrame, responses: DataFrame | None = None) -> DataFrame:
     """The responses of rows of `awaiting_load`, from the lake's archive unless others are given."""
     settings = runs.select(*PARSE_SETTINGS, "run_id", "batch", "archive_location")
-    return lake.responses_of(settings) if responses is None else responses.join(settings, RUN)
+    return dealt_by_request(lake.responses_of(settings) if responses is None else responses.join(settings, RUN))
 
 
 def _store_reports(lake: Lake, runs: DataFrame, pages: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.execution import checkpoint
+from feedloom.execution import checkpoint, dealt_by_request
 from feedloom.functions import http, verdicts
 from feedloom.functions.binding import let, lookup, with_computed
 from feedloom.functions.incremental import read_state, state_json, sweep_watermark
@@ -57,7 +57,8 @@ def summarize_attempts(
         *checks,
     )
     settings = runs.select(*RUN, *RUN_SETTINGS, "shape", "id_field", "required_fields")
-    parsed = traffic.parse_attempts(fetch_log.join(settings, RUN), with_rss).withColumn("published", published)
+    attempts = dealt_by_request(fetch_log.join(settings, RUN))
+    parsed = traffic.parse_attempts(attempts, with_rss).withColumn("published", published)
     size = traffic.body_size().alias("bytes")
     return checkpoint(parsed.select(*ATTEMPT, *RUN_SETTINGS, "status", "error_name", size, page.alias("page")))
 

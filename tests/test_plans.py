@@ -8,9 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedloom.execution import checkpoint, for_hot_keys, with_known_size
+from feedloom.jobs.validate import awaiting_load, responses_to_parse
 from feedloom.operators.postings import latest_of_commits, with_batch_json
 from feedloom.plans import archive, lake, postings, traffic
 from feedloom.sources.keyed_table import KeyedTable
+from feedloom.sources.lake import Lake
 from feedloom.sources.tables import Tables
 from tests.support import assert_same_rows, dicts, rows_shuffled_with
 
@@ -108,6 +110,16 @@ def test_bodies_meet_too_many_sources_under_a_salt(spark, sample_dir, plan_of, s
     assert_same_rows(salted, expected)
 
 
+def test_the_waiting_bodies_of_one_file_and_of_one_run_are_parsed_by_many_tasks(spark, sample_dir, tmp_path, settings):
+    settings("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    settings("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
+    waiting = Lake(spark, tmp_path / "lake", sample_dir)
+    placed = responses_to_parse(waiting, awaiting_load(waiting)).withColumn("task", F.spark_partition_id()).collect()
+    assert len({row.task for row in placed}) >= 4
+    shares = {(row.source, row.run_id, row.task) for row in placed}
+    assert len(shares) > len({share[:2] for share in shares})
+
+
 def test_a_keyed_table_reads_only_the_columns_and_folders_asked_for(spark, folder, plan_of):
     table = KeyedTable(folder, ["id", "day"], "id bigint, day bigint, small bigint, bulky string", partition_by=["day"])
     for _ in range(2):
