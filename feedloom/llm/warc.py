@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 from feedloom.llm.documents import attach, body
 from feedloom.llm.runtime import SLICE_BYTES, shuffle_partitions, stored
 from feedloom.llm.warc_format import GZIP_WINDOW, Split, page_record, parse_records
-from feedloom.operators.skew import with_group_summary
+from feedloom.operators.skew import split_by_filter, with_group_summary
 from feedloom.sources.storage import Folder, empty_table
 from feedloom.sources.task_files import Batches, in_tasks, write_file
 
@@ -40,8 +40,11 @@ RECORDS = (
 )
 
 
-def _deduplicated(pages: DataFrame) -> DataFrame:
-    """The pages with what they refer to. Groups are formed on digests, and a revisit's payload goes no further."""
+def deduplicated(pages: DataFrame) -> DataFrame:
+    """The pages with what they refer to. Groups are formed on digests, and a revisit's payload is left empty.
+
+    Only pages that a filter of the revisits' ids cannot clear are joined, so a response's payload is seldom shuffled.
+    """
     payload = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary")
     pages = pages.select(
         F.col("page_id").cast("long"),
@@ -54,7 +57,9 @@ def _deduplicated(pages: DataFrame) -> DataFrame:
     grouped = with_group_summary(digests, ["sha1"], ["page_id", "url"], F.min("page_id").alias("refers_to"))
     revisits = stored(grouped.where(~F.col("page_id").eqNullSafe(F.col("refers_to"))).hint("rebalance"), "revisits")
     key = F.struct("page_id", "sha1")
-    responses = pages.join(revisits.select(key.alias("revisit")), key == F.col("revisit"), "left_anti")
+    suspects, cleared = split_by_filter(pages, F.col("page_id"), revisits, F.col("page_id"))
+    unmatched = suspects.join(revisits.select(key.alias("revisit")), key == F.col("revisit"), "left_anti")
+    responses = cleared.union(unmatched)
     return responses.unionByName(revisits.withColumn("payload", F.lit(b"")), allowMissingColumns=True)
 
 
@@ -83,7 +88,7 @@ def write_archives(pages: DataFrame, folder: str, compress: bool = True, date: d
             write_file(path, chain([first], waiting))
             yield pa.record_batch({"path": [path]})
 
-    return stored(in_tasks(_deduplicated(pages)).mapInArrow(write_archive, "path string"), "archive-files")
+    return stored(in_tasks(deduplicated(pages)).mapInArrow(write_archive, "path string"), "archive-files")
 
 
 def _chain_ends(offsets: np.ndarray, successors: np.ndarray) -> np.ndarray:

@@ -9,7 +9,7 @@ import pytest
 
 from feedloom.llm import warc
 from tests.llm.corpus import ODD_TEXTS, prose, table
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, rows_shuffled_with
 
 PAGE_COLUMNS = "page_id long, url string, html string"
 
@@ -78,3 +78,15 @@ def test_no_pages_give_no_records_and_a_used_folder_is_refused(spark, tmp_path):
     (tmp_path / "other").write_text("kept")
     with pytest.raises(FileExistsError):
         warc.write_archives(table(spark, [], PAGE_COLUMNS), str(tmp_path))
+
+
+def test_payloads_of_responses_are_not_shuffled_when_revisits_are_too_many_to_broadcast(spark):
+    pages = spark.range(2000).selectExpr("id AS page_id", "'' AS url", "concat('<p>', id % 1900) AS html")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        records = warc.deduplicated(pages)
+        refers_to = sorted((row.page_id, row.refers_to) for row in records.collect())
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert refers_to == [(page, page - 1900 if page >= 1900 else None) for page in range(2000)]
+    assert rows_shuffled_with("payload", records) <= 110
