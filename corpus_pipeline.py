@@ -2,7 +2,7 @@
 
 A stage takes a session, the documents that the stage before it kept, and the folder of input tables. All but the
 last return the documents' own columns, whatever those are called. Nulls, repeated rows and empty tables are
-treated as `feedloom.llm` describes.
+treated as `feedloom.llm` describes. The stages that hand texts to Python ask the session for small batches.
 """
 
 from __future__ import annotations
@@ -12,21 +12,24 @@ from pyspark.sql import functions as F
 
 from feedloom.llm import decontamination, quality, secret_scan, sentence_pieces, simhash
 from feedloom.llm.queries import read_table, secret_model, token_digests
-from feedloom.llm.runtime import stored
+from feedloom.llm.runtime import prefer_small_batches, stored
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are too short, too repetitive or far from what is usual for their language and source."""
+    prefer_small_batches(spark)
     return quality.drop_low_quality(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the least id of each class of exact and near copies."""
+    prefer_small_batches(spark)
     return simhash.drop_near_duplicates(docs, shingle=3, max_distance=3)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that share a passage with the folder's benchmark."""
+    prefer_small_batches(spark)
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
@@ -41,6 +44,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's `ids`, with their number and with digests of them and of the text that they decode to."""
+    prefer_small_batches(spark)
     return sentence_pieces.encode(docs, with_decoded=True).select("doc_id", *token_digests(), "ids")
 
 

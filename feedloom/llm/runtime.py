@@ -9,7 +9,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from feedloom.sources.storage import scratch_folder, temporary_folder
 from feedloom.sources.task_files import Batches, in_tasks
@@ -18,6 +18,15 @@ SLICE_BYTES = 2 << 20
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Parquet would otherwise gather a hundred rows, however large, before it looks at their size.
 SMALL_ROW_GROUPS = {"parquet.block.size": str(16 << 20), "parquet.page.size.row.check.min": "1"}
+# Spark's defaults suit narrow rows. A batch for Python is held twice outside the heap: by the JVM and by the worker.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m", "spark.sql.parquet.columnarReaderBatchSize": "512"}
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Give a session those of `SMALL_BATCHES` that its owner has left unset. They change no result."""
+    for name, value in SMALL_BATCHES.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
 
 
 def _slices(batch: pa.RecordBatch, size: int) -> Batches:
