@@ -1,4 +1,4 @@
-"""Finding personal data in texts.
+"""Finding and redacting personal data in texts.
 
 Fixed patterns find the forms that can be checked. A conditional random field over word shapes then labels every
 word of every line, and adds what patterns miss: national phone formats, spelled-out addresses, account numbers
@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 
 from feedloom.llm import crf
 from feedloom.llm.documents import body, texts_of
-from feedloom.llm.runtime import map_texts
+from feedloom.llm.runtime import map_texts, slices
 from feedloom.llm.words import Words, continues_character, flat_bytes, string_array
+from feedloom.sources.task_files import in_tasks
 
 MAX_EXAMPLES = 5000
 SPANS = "array<struct<kind:string,start:int,end:int>>"
@@ -207,6 +208,13 @@ def _additions(text: str, certain: list[Span], guessed: list[Span]) -> Iterator[
             yield kind, start, end
 
 
+def _findings(texts: pa.Array, tagger: Tagger) -> Iterator[tuple[str, list[Span], list[Span]]]:
+    """Each non-null text with the spans of the patterns, and with those and the tagger's together."""
+    for text, guessed in zip(texts.to_pylist(), tagger.spans(texts)):
+        certain = pattern_spans(text)
+        yield text, certain, [*certain, *_additions(text, certain, guessed)]
+
+
 def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
     """`doc_id`, the `pattern_spans` and all `spans` of each document, as `kind`, `start` and `end`.
 
@@ -218,10 +226,33 @@ def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
 
     def find_spans(texts: pa.Array) -> dict[str, pa.Array]:
         certain, everything = [], []
-        for text, guessed in zip(texts.to_pylist(), tagger.spans(texts)):
-            certain.append(pattern_spans(text))
-            spans = [*certain[-1], *_additions(text, certain[-1], guessed)]
+        for _, of_patterns, spans in _findings(texts, tagger):
+            certain.append(of_patterns)
             everything.append(sorted(spans, key=lambda span: (ranks[span[0]], span[1])))
         return {"pattern_spans": pa.array(certain, SPAN_LISTS), "spans": pa.array(everything, SPAN_LISTS)}
 
     return map_texts(texts_of(docs), find_spans, f"pattern_spans {SPANS}, spans {SPANS}")
+
+
+def _redacted(text: str, spans: list[Span]) -> str:
+    parts, done = [], 0
+    for kind, start, end in sorted(spans, key=lambda span: (span[1], -span[2])):
+        if start >= done:
+            parts += text[done:start], f"[{kind.upper()}]"
+        done = max(done, end)
+    return "".join([*parts, text[done:]])
+
+
+def redact_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
+    """All documents and columns, with each span of `find_personal_data` replaced by its kind, such as [EMAIL].
+
+    Overlapping spans get one placeholder, that of the first and then longest. A text without spans stays exactly as
+    it is, null included, and is not sent back from Python. Nothing is shuffled.
+    """
+
+    @F.arrow_udf("string")
+    def redact(texts: pa.Array) -> pa.Array:
+        found = (one for part in slices(pa.record_batch({"text": texts})) for one in _findings(part["text"], tagger))
+        return pa.array([_redacted(text, spans) if spans else None for text, _, spans in found], pa.string())
+
+    return in_tasks(docs).withColumn("text", F.coalesce(redact(body()), "text"))

@@ -29,7 +29,7 @@ def prefer_small_batches(spark: SparkSession) -> None:
             spark.conf.set(name, value)
 
 
-def _slices(batch: pa.RecordBatch, size: int) -> Batches:
+def slices(batch: pa.RecordBatch, size: int = SLICE_BYTES) -> Batches:
     """Cut a batch between rows into equal parts of at most about `size` bytes of text."""
     ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy() + 1, dtype=np.int64)
     if len(ends):
@@ -63,7 +63,7 @@ def map_slices(
 
     def each_slice(batches: Batches) -> Batches:
         for batch in batches:
-            yield from map(compute, _slices(batch, slice_bytes))
+            yield from map(compute, slices(batch, slice_bytes))
         pa.default_memory_pool().release_unused()
 
     return in_tasks(rows).mapInArrow(each_slice, schema)

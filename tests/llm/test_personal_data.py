@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from itertools import product
 from random import Random
 
@@ -80,6 +81,27 @@ def test_the_field_adds_what_patterns_miss_and_leaves_prose_alone(spark, tagger)
         assert [(span["kind"], text[span["start"] : span["end"]]) for span in row["spans"]] == expected[text]
 
 
+def test_redaction_names_each_kind_and_merges_overlapping_spans(spark, tagger):
+    expected = {
+        "\U0001f4de (212) 555-0142, or <a@b.test>": "\U0001f4de [PHONE], or <[EMAIL]>",
+        "seen by Dr. Ada Quill.": "seen by Dr. [NAME].",
+        "root@10.0.0.1 wrote": "[EMAIL] wrote",
+        "nothing to hide": "nothing to hide",
+        "": "",
+        None: None,
+    }
+    redacted = personal_data.redact_personal_data(table(spark, numbered(list(expected))), tagger)
+    assert_same_rows(redacted.select("doc_id", "text"), list(enumerate(expected.values())))
+
+
+def test_redaction_keeps_every_row_and_column_of_clean_documents(spark, tagger):
+    for rows in (with_odd_rows([]), []):
+        docs = table(spark, rows)
+        redacted = personal_data.redact_personal_data(docs, tagger)
+        assert redacted.columns == docs.columns
+        assert Counter(redacted.collect()) == Counter(docs.collect())
+
+
 def test_accuracy_on_held_out_examples(spark, tagger):
     examples = dicts(made_up_examples(spark, 800, seed=1))
     wanted = {(at, span["kind"], span["start"]) for at, row in enumerate(examples) for span in row["spans"]}
