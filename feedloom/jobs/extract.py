@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.execution import checkpoint, with_known_size
+from feedloom.execution import checkpoint, side_by_side, with_known_size
 from feedloom.functions.incremental import state_json
 from feedloom.functions.times import clock_micros
 from feedloom.model import ATTEMPT, KINDS, RUN, RUN_ORDER
@@ -21,10 +21,10 @@ def _request_entry(page: Column, index: Column) -> Column:
     return F.struct((index + 1).alias("seq"), page["body_sha256"].alias("body_sha256"))
 
 
-def _as_handoffs(lake: Lake, judged: DataFrame, attempts: DataFrame, batch: str) -> DataFrame:
-    """Add the hand-off's columns. A source's runs complete a microsecond apart, so they commit in run order."""
+def _tries(lake: Lake, waiting: DataFrame) -> DataFrame:
+    """Each run's `try_number` and times. A source's runs complete a microsecond apart, so they commit in run order."""
     started = max(clock_micros(), inventory.after_last_commit(lake.manifests))
-    runs = attempts.select(*RUN, "run_after").distinct()
+    runs = waiting.select(*RUN, "run_after").distinct()
     turns = with_sum_before(runs, "turn", F.lit(1), ["source"], RUN_ORDER, minute_of("run_after")).drop("run_after")
     earlier_tries = (
         lake.handoff_table.written()
@@ -33,24 +33,29 @@ def _as_handoffs(lake: Lake, judged: DataFrame, attempts: DataFrame, batch: str)
         .groupBy(*RUN)
         .agg(F.max("try_number").alias("try_number"))
     )
+    return turns.join(earlier_tries, RUN, "left").select(
+        *RUN,
+        (F.zeroifnull("try_number") + 1).alias("try_number"),
+        F.timestamp_micros(F.lit(started)).alias("started_at"),
+        F.timestamp_micros(F.col("turn") + started).alias("completed_at"),
+    )
+
+
+def _as_handoffs(lake: Lake, judged: DataFrame, attempts: DataFrame, batch: str) -> DataFrame:
+    """Add what a hand-off says of a run's traffic, its archive and its proposed state."""
     totals = traffic.run_statistics(attempts, F.col("bytes")).withColumnRenamed("retries", "http_retries")
     return (
-        judged.join(turns, RUN)
-        .join(totals, RUN)
-        .join(earlier_tries, RUN, "left")
+        judged.join(totals, RUN)
         .withColumns(
             {
                 "batch": F.lit(batch),
                 "archive_location": F.when(F.col("status") == "fetched", lake.archive.location(batch)),
-                "try_number": F.zeroifnull("try_number") + 1,
-                "started_at": F.timestamp_micros(F.lit(started)),
-                "completed_at": F.timestamp_micros(F.col("turn") + started),
                 "state_after": state_json(F.col("proposed")),
                 "requests": F.transform("pages", _request_entry),
                 "http_status_counts": F.map_from_entries("status_counts"),
             }
         )
-        .drop("turn", "status_counts")
+        .drop("status_counts")
     )
 
 
@@ -100,12 +105,17 @@ def extract(
     sources = lake.feed_sources.where(F.col("kind").isin(*kinds))
     schedule = lake.ingest_runs.withColumn("full_refresh", F.col("full_refresh") | full_refresh)
     waiting, log = waiting_traffic(lake, sources, schedule, retry_all)
-    attempts = extraction.summarize_attempts(log, waiting, with_rss="rss" in kinds, with_checks=in_order)
+    attempts, tries, _ = side_by_side(
+        lake.spark,
+        lambda: extraction.summarize_attempts(log, waiting, with_rss="rss" in kinds, with_checks=in_order),
+        lambda: with_known_size(_tries(lake, waiting)),
+        lambda: extraction.judging_rules(lake.spark),
+    )
     runs = extraction.gather_runs(attempts, lake.source_states)
     if in_order:
         runs = extraction.carry_through(runs, loading=True)
     batch = unique_name()
-    outcomes = checkpoint(_as_handoffs(lake, extraction.judge_runs(runs), attempts, batch))
+    outcomes = checkpoint(_as_handoffs(lake, extraction.judge_runs(runs).join(tries, RUN), attempts, batch))
 
     kept = (
         outcomes.where(F.col("status") == "fetched")

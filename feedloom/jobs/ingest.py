@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from feedloom.execution import checkpoint, side_by_side, with_known_size
 from feedloom.functions.times import clock_micros
-from feedloom.jobs.commit import commit_state, record_failures
+from feedloom.jobs.commit import record_failures, store_states
 from feedloom.jobs.extract import extract, settled_runs
 from feedloom.jobs.load import load, seen_ids
 from feedloom.jobs.validate import check_archive
@@ -21,9 +21,8 @@ from feedloom.sources.lake import Lake
 RESULT_COLUMNS = [*RUN, "status", "failed_stage", "records_written", "state_commit", "state_version"]
 
 
-def _report(lake: Lake, new_events: DataFrame) -> None:
+def _report(lake: Lake, run_ids: DataFrame, new_events: DataFrame) -> None:
     """Bring failures, metrics and summaries up to date. The events go last: they mark the pass as done."""
-    run_ids = with_known_size(new_events.select("run_id").distinct())
     earlier = lake.stage_events.join(run_ids, "run_id", "left_semi")
     log = earlier.unionByName(new_events.select(*earlier.columns))
     schedule = lake.ingest_runs.join(run_ids, "run_id", "left_semi")
@@ -39,16 +38,24 @@ def _report(lake: Lake, new_events: DataFrame) -> None:
 def _finish(lake: Lake, extracted: DataFrame) -> DataFrame:
     """Take extracted runs through the remaining stages and report on them."""
     stage_ends = [clock_micros()]
-    checked = check_archive(lake, extracted)
+    checked, run_ids = side_by_side(
+        lake.spark,
+        lambda: check_archive(lake, extracted),
+        lambda: with_known_size(extracted.select("run_id").distinct()),
+    )
     stage_ends.append(clock_micros())
     load(lake, checked)
     stage_ends.append(clock_micros())
     manifests = lake.manifest_table.written().join(extracted, RUN, "left_semi")
-    commits = commit_state(lake, state.commits(manifests, extracted))
+    commits = state.apply_commits(state.commits(manifests, extracted), lake.source_states)
     stage_ends.append(clock_micros())
 
-    ended = checkpoint(outcomes.run_outcomes(extracted, lake.report_table.read(), manifests, commits))
-    _report(lake, checkpoint(outcomes.stage_events(ended, stage_ends)))
+    def describe() -> tuple[DataFrame, DataFrame]:
+        ended = checkpoint(outcomes.run_outcomes(extracted, lake.report_table.read(), manifests, commits))
+        return ended, checkpoint(outcomes.stage_events(ended, stage_ends))
+
+    (ended, told), _ = side_by_side(lake.spark, describe, lambda: store_states(lake, state.advanced_states(commits)))
+    _report(lake, run_ids, told)
     return ended.select(*RESULT_COLUMNS)
 
 

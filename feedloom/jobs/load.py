@@ -63,10 +63,14 @@ def seen_ids(lake: Lake) -> DataFrame:
     return table.read()
 
 
+def _against_files(lake: Lake, load: UncommittedLoad, how: str) -> DataFrame:
+    read_back = checksums(as_job_records(lake.record_files.read([load.load_id])))
+    return load.runs.join(read_back, read_back.columns, how)
+
+
 def _verified_runs(lake: Lake, load: UncommittedLoad) -> DataFrame:
     """The runs of a load whose files read back whole and unchanged."""
-    read_back = checksums(as_job_records(lake.record_files.read([load.load_id])))
-    return with_known_size(load.runs.join(read_back, read_back.columns, "left_semi"))
+    return with_known_size(_against_files(lake, load, "left_semi"))
 
 
 def _manifests(lake: Lake, load: UncommittedLoad, runs: DataFrame) -> DataFrame:
@@ -105,15 +109,14 @@ def load(lake: Lake, checked: CheckedRuns | None = None) -> DataFrame:
     if not planned:
         return empty_table(lake.spark, MANIFESTS)
 
-    def write_and_verify() -> tuple[DataFrame, bool]:
+    def write_and_verify() -> bool:
         lake.record_files.write(planned.load_id, planned.records, planned.runs)
-        verified = _verified_runs(lake, planned)
-        return verified, verified.count() == planned.runs.count()
+        return _against_files(lake, planned, "left_anti").isEmpty()
 
-    (verified, is_whole), draft = side_by_side(
+    is_whole, draft = side_by_side(
         lake.spark, write_and_verify, lambda: with_known_size(_manifests(lake, planned, planned.runs))
     )
-    return lake.manifest_table.upsert(draft if is_whole else _manifests(lake, planned, verified))
+    return lake.manifest_table.upsert(draft) if is_whole else commit_records(lake, planned)
 
 
 def validate_and_load(lake: Lake, handoffs: DataFrame | None = None, responses: DataFrame | None = None) -> DataFrame:

@@ -6,7 +6,9 @@ summaries are then gathered into one row, as its hand-off will list them, and ju
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import lru_cache
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.execution import checkpoint, dealt_by_request
@@ -132,25 +134,29 @@ def _error_type(verdict: Column) -> Column:
     return lookup(ERROR_TYPES, F.when(verdict["reason"] == "http_error", http_outcome).otherwise(verdict["reason"]))
 
 
+@lru_cache(maxsize=1)
+def judging_rules(_: SparkSession) -> tuple[Column, list[Column]]:
+    """A run's verdict, and the columns read from it. Built once per session, as they take thousands of JVM calls."""
+    verdict = F.col("verdict")
+    return verdicts.judge(F.struct(*RUN_SETTINGS, "pages"), F.col("state.incremental")), [
+        *(verdict[name].alias(name) for name in ("status", "reason", "pages", "resumed", "changed_feeds")),
+        verdicts.total(verdict["pages"]["records"]).alias("records_received"),
+        F.col("state.version").alias("state_version_before"),
+        verdict["state"].alias("proposed"),
+        _warnings(verdict).alias("warnings"),
+        _error_type(verdict).alias("error_type"),
+    ]
+
+
 def judge_runs(runs: DataFrame) -> DataFrame:
     """The outcome of each gathered run: fetched, not_modified or failed, why, and what it proposes.
 
     `pages` are the answers that belong to the run, and `proposed` is the next state; a failed run
     proposes the state that it met.
     """
-    run, verdict = F.struct(*RUN_SETTINGS, "pages"), F.col("verdict")
-    judged = with_computed(runs, "verdict", verdicts.judge(run, F.col("state.incremental")))
-    return judged.select(
-        *RUN,
-        "run_after",
-        utc_date("run_after").alias("ingestion_date"),
-        *(f"verdict.{name}" for name in ("status", "reason", "pages", "resumed", "changed_feeds")),
-        verdicts.total(verdict["pages"]["records"]).alias("records_received"),
-        F.col("state.version").alias("state_version_before"),
-        verdict["state"].alias("proposed"),
-        _warnings(verdict).alias("warnings"),
-        _error_type(verdict).alias("error_type"),
-    )
+    verdict, findings = judging_rules(runs.sparkSession)
+    judged = with_computed(runs, "verdict", verdict)
+    return judged.select(*RUN, "run_after", utc_date("run_after").alias("ingestion_date"), *findings)
 
 
 def final_states(judged: DataFrame, states: DataFrame) -> DataFrame:
