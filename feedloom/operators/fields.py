@@ -97,7 +97,18 @@ def mixed_values(records: DataFrame, manifests: DataFrame) -> DataFrame:
 
 
 def drift(records: DataFrame, manifests: DataFrame, ingest_runs: DataFrame) -> DataFrame:
-    """The fields that were added, removed or retyped between consecutive committed runs of a source."""
+    """The fields that were added, removed or retyped between consecutive committed runs of a source.
+
+    Runs are paired as one row each. Spark takes a profile for far smaller than it is, so the hint keeps it from
+    being broadcast.
+    """
+
+    def types_of(side: Column) -> Column:
+        return F.map_from_entries(F.coalesce(F.first(F.when(side, F.col("fields")), ignorenulls=True), F.array()))
+
+    def both(_: Column, earlier: Column, later: Column) -> Column:
+        return F.struct(earlier.alias("old_types"), later.alias("new_types"))
+
     old, new, is_later = F.col("old_types"), F.col("new_types"), F.col("run_id") == F.col("later_run_id")
     change = (
         F.when(old.isNull(), "added")
@@ -106,13 +117,14 @@ def drift(records: DataFrame, manifests: DataFrame, ingest_runs: DataFrame) -> D
     )
     return (
         profile(records)
-        .select(*RUN, "field_name", _json_types().alias("types"))
+        .groupBy(*RUN)
+        .agg(F.collect_list(F.struct("field_name", _json_types())).alias("fields"))
+        .hint("merge")
         .join(run_pairs(records, manifests, ingest_runs), RUN)
-        .groupBy("source", "later_run_id", "field_name", "previous_run_id")
-        .agg(
-            F.max(F.when(~is_later, F.col("types"))).alias("old_types"),
-            F.max(F.when(is_later, F.col("types"))).alias("new_types"),
-        )
+        .groupBy("source", "later_run_id", "previous_run_id")
+        .agg(types_of(~is_later).alias("earlier"), types_of(is_later).alias("later"))
+        .select("*", F.explode(F.map_zip_with("earlier", "later", both)).alias("field_name", "types"))
+        .select("*", "types.*")
         .withColumnRenamed("later_run_id", "run_id")
         .select(*RUN, "field_name", "previous_run_id", change.alias("drift"), old, new)
         .dropna(subset="drift")

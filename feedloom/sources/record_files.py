@@ -221,4 +221,4 @@ def checksums(records: DataFrame) -> DataFrame:
 
 def run_contents(records: DataFrame) -> DataFrame:
     """Per run of `job_records` rows, what writing and committing them needs: its `checksums` and `columns`."""
-    return checksums(records).join(run_columns(records), RUN, "left")
+    return checksums(records).join(run_columns(records).hint("merge"), RUN, "left")
