@@ -13,6 +13,12 @@ REQUIRED_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
+# Applied to every session that opens tables, unless its owner has set them.
+PREFERRED_SETTINGS = {
+    # A row may hold a whole response, and a Python worker needs many times a batch's size to parse it.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
+
 # Applied only to sessions that this library starts.
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -45,6 +51,9 @@ def prepare(spark: SparkSession) -> SparkSession:
     """Give an existing session the settings that the library relies on."""
     for name, value in REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
+    for name, value in PREFERRED_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
     return spark
 
 

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from functools import wraps
+
 import pytest
+from pyspark.sql import functions as F
 
-from feedloom.plans import lake
-from tests.boards import jobs, loaded, manifest, run, source
+from feedloom.plans import lake, streams
+from feedloom.session import prepare
+from tests.boards import answer, archived, handoff, jobs, loaded, manifest, page, run, source
 from tests.support import assert_same_rows, write_tables
 
 # Run r1 retypes one field and adds another, and r2 was never committed.
@@ -48,3 +52,44 @@ def test_drift_broadcasts_no_fields(session, history_dir):
     changes = [("pay", "r0", "retyped", ["number"], ["string"]), ("remote", "r0", "added", None, ["boolean"])]
     assert_same_rows(drift.collect(), [("a", "r1", *change) for change in changes])
     assert not any("field" in node.output().toString() for node in operators(drift, "BroadcastExchange"))
+
+
+@pytest.fixture
+def bulky_dir(session, tmp_path, monkeypatch):
+    """One run with 12 MB of feeds, all for one task. A Python function that is handed 5 MB at once fails."""
+    arrow_udf = F.arrow_udf
+
+    def guard(function):
+        @wraps(function)
+        def guarded(*columns):
+            if sum(column.nbytes for column in columns) > 5 << 20:
+                raise ValueError("too large a batch")
+            return function(*columns)
+
+        return guarded
+
+    monkeypatch.setattr(F, "arrow_udf", lambda result: lambda function: arrow_udf(result)(guard(function)))
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    feed = "<rss><channel><item><guid>{0}</guid><title>{1}</title></item></channel></rss>"
+    bodies = {seq: feed.format(seq, "x" * 250_000).encode() for seq in range(1, 49)}
+    responses = [archived("a", 0, body, seq) for seq, body in bodies.items()]
+    requests = [{"seq": row["seq"], "body_sha256": row["body_sha256"]} for row in responses]
+    return write_tables(
+        tmp_path / "bulky",
+        feed_sources=[source("a", "rss", id_field="guid", required_fields=["title"])],
+        ingest_runs=[run(0, "a")],
+        fetch_log=[answer("a", 0, body, seq, feed=str(seq)) for seq, body in bodies.items()],
+        archived_responses=responses,
+        extractions=[handoff("a", 0, page(jobs(*bodies))) | {"requests": requests}],
+    )
+
+
+def test_a_batch_size_that_the_owner_chose_is_kept(session):
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    session.conf.set(name, "32m")
+    assert prepare(session).conf.get(name) == "32m"
+
+
+def test_a_streamed_archive_is_parsed_in_small_batches(session, bulky_dir):
+    loads = streams.stream_archive_load(session, bulky_dir)
+    assert_same_rows(loads.select("request_count", "records_written", "distinct_ids"), [(48, 48, 48)])
