@@ -7,7 +7,7 @@ from functools import wraps
 import pytest
 from pyspark.sql import functions as F
 
-from feedloom.plans import lake, streams
+from feedloom.plans import ingestion, lake, streams
 from feedloom.session import prepare
 from tests.boards import answer, archived, handoff, jobs, loaded, manifest, page, run, source
 from tests.support import assert_same_rows, write_tables
@@ -93,3 +93,7 @@ def test_a_batch_size_that_the_owner_chose_is_kept(session):
 def test_a_streamed_archive_is_parsed_in_small_batches(session, bulky_dir):
     loads = streams.stream_archive_load(session, bulky_dir)
     assert_same_rows(loads.select("request_count", "records_written", "distinct_ids"), [(48, 48, 48)])
+
+
+def test_an_ingestion_parses_in_small_batches(session, bulky_dir):
+    assert_same_rows(ingestion.ingest_end_to_end(session, bulky_dir), [("a", "r0", "succeeded", None, 48, "applied")])
