@@ -97,3 +97,8 @@ def test_a_streamed_archive_is_parsed_in_small_batches(session, bulky_dir):
 
 def test_an_ingestion_parses_in_small_batches(session, bulky_dir):
     assert_same_rows(ingestion.ingest_end_to_end(session, bulky_dir), [("a", "r0", "succeeded", None, 48, "applied")])
+
+
+def test_metrics_come_from_a_parse_in_small_batches(session, bulky_dir):
+    metrics = ingestion.metrics_view_rows(session, bulky_dir)
+    assert_same_rows(metrics.select("status", "validation"), [("succeeded", (True, 48, 0, 0))])
