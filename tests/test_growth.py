@@ -7,7 +7,7 @@ from functools import wraps
 import pytest
 from pyspark.sql import functions as F
 
-from feedloom.plans import ingestion, lake, streams
+from feedloom.plans import archive, ingestion, lake, streams
 from feedloom.session import prepare
 from tests.boards import answer, archived, handoff, jobs, loaded, manifest, page, run, source
 from tests.support import assert_same_rows, write_tables
@@ -102,3 +102,8 @@ def test_an_ingestion_parses_in_small_batches(session, bulky_dir):
 def test_metrics_come_from_a_parse_in_small_batches(session, bulky_dir):
     metrics = ingestion.metrics_view_rows(session, bulky_dir)
     assert_same_rows(metrics.select("status", "validation"), [("succeeded", (True, 48, 0, 0))])
+
+
+def test_rss_items_are_flattened_in_small_batches(session, bulky_dir):
+    elements = archive.parse_rss_items(session, bulky_dir)
+    assert_same_rows(elements.groupBy("field_name").count(), [("guid", 48), ("title", 48)])
