@@ -38,11 +38,16 @@ def with_known_size(rows: DataFrame, **options: str | int) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def broadcast_room(spark: SparkSession) -> int:
+    """spark.sql.autoBroadcastJoinThreshold in bytes."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    amount, unit = re.fullmatch(r"(-?\d+)([kmgt]?)b?", setting.strip().lower()).groups()
+    return int(amount) * 1024 ** " kmgt".index(unit)
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the files that a table is read from are within spark.sql.autoBroadcastJoinThreshold."""
-    setting = table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    amount, unit = re.fullmatch(r"(-?\d+)([kmgt]?)b?", setting.strip().lower()).groups()
-    room = int(amount) * 1024 ** " kmgt".index(unit)
+    room = broadcast_room(table.sparkSession)
     sizes = (Folder(table.sparkSession, unquote(file)).size() for file in table.inputFiles())
     return room > 0 and all(total <= room for total in accumulate(sizes))
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 from itertools import chain, groupby, pairwise
 from operator import itemgetter
+from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -19,8 +20,10 @@ import pyarrow.parquet as pq
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
+from feedloom.execution import broadcast_room, task_count, with_known_size
 from feedloom.functions.json_text import spaced_json
 from feedloom.model import METADATA_COLUMNS, RECORD, RUN
 from feedloom.operators.fields import run_columns
@@ -32,10 +35,15 @@ from feedloom.sources.task_files import Batches, in_tasks, new_file, open_file,
 RECORD_COLUMNS = [*METADATA_COLUMNS, "record_json"]
 LAYOUT_FILE = "_layout.json"
 
-# One stored value. Of a double, a list or a struct, `json_value` has the JSON.
+# About how many bytes a task sorts in memory, a record has beside its JSON, and a run takes in a broadcast.
+BYTES_PER_TASK, METADATA_BYTES, RUN_BYTES = 128 << 20, 400, 128
+RECORDS_PER_STAGED_FILE = 100_000
+
+# One stored value, and its field's `united` type. Of a double, a list or a struct, `json_value` has the JSON.
 VALUES = (
     "source string, run_id string, request_seq int, record_index int, field_name string, column_type string, "
-    "boolean_value boolean, bigint_value bigint, double_value double, string_value string, json_value string"
+    "boolean_value boolean, bigint_value bigint, double_value double, string_value string, json_value string, "
+    "united string"
 )
 
 
@@ -49,6 +57,40 @@ def layout_id() -> Column:
     return F.substring(F.sha2(layout_text(), 256), 1, 24).alias("layout_id")
 
 
+def _join_by_file(records: DataFrame, runs: DataFrame) -> DataFrame:
+    """An inner join to a narrow table of runs, in which only that table is shuffled.
+
+    The records are put aside as Parquet, at a fraction of the size of a shuffle, and each file is sent its own runs.
+    """
+    staged = with_known_size(records, compression="zstd", maxRecordsPerFile=RECORDS_PER_STAGED_FILE)
+    schema = staged.join(runs, RUN, "left").schema
+    arrow_schema = to_arrow_schema(schema)
+
+    def join_files(batches: Batches) -> Batches:
+        for file, own_runs in (pair for batch in batches for pair in zip(batch["file"], batch["runs"])):
+            lookup = pa.Table.from_struct_array(own_runs.values)
+            stored = pq.ParquetFile(open_file(unquote(file.as_py())), coerce_int96_timestamp_unit="us")
+            for rows in stored.iter_batches(2048, use_threads=False):
+                joined = pa.table(rows).join(lookup, RUN, join_type="inner", use_threads=False)
+                yield from joined.select(arrow_schema.names).cast(arrow_schema).to_batches()
+
+    held = staged.select(F.col("_metadata.file_path").alias("file"), *RUN).distinct().join(runs.hint("merge"), RUN)
+    files = held.groupBy("file").agg(F.collect_list(F.struct(*runs.columns)).alias("runs"))
+    return in_tasks(files.repartition(max(1, len(staged.inputFiles())))).mapInArrow(join_files, schema)
+
+
+def _in_file_order(records: DataFrame, runs: DataFrame) -> DataFrame:
+    """The records of some runs with their `layout_id`, shuffled once into sorted ranges that fit a task's memory."""
+    spark, layouts = records.sparkSession, runs.select(*RUN, layout_id())
+    count, size = runs.agg(F.count("*"), F.sum(F.col("records_bytes") + F.col("rows_found") * METADATA_BYTES)).first()
+    if count * RUN_BYTES <= broadcast_room(spark):
+        placed = records.join(F.broadcast(layouts), RUN)
+    else:
+        placed = _join_by_file(records.select(*RECORD_COLUMNS), layouts)
+    order = ["layout_id", "ingestion_date", *RECORD]
+    return placed.repartitionByRange(task_count(spark, size or 0, BYTES_PER_TASK), *order).sortWithinPartitions(*order)
+
+
 def _stretches(batches: Batches) -> Iterator[tuple[str, pa.RecordBatch]]:
     """Cut sorted rows where their `folder` changes."""
     for batch in batches:
@@ -74,8 +116,14 @@ def write_typed(path: str, layout: Layout, stretches: Batches, drop: Sequence[st
             writer.write_batch(row_group)
 
 
-def _values(field: StoredField, rows: pa.RecordBatch) -> pa.RecordBatch:
-    rows = rows.select([*(f"_{name}" for name in RECORD), field.column]).filter(rows[field.column].is_valid())
+def _read_typed(path: str) -> tuple[Layout, Batches]:
+    layout = Layout(open_file(f"{path.rsplit('/', 2)[0]}/{LAYOUT_FILE}").read())
+    return layout, pq.ParquetFile(open_file(path)).iter_batches(2048, use_threads=False)
+
+
+def _values(field: StoredField, rows: pa.RecordBatch, united: pa.Array) -> pa.RecordBatch:
+    is_filled = rows[field.column].is_valid()
+    rows = rows.select([*(f"_{name}" for name in RECORD), field.column]).filter(is_filled)
     values, count = rows[field.column], rows.num_rows
     kinds = {**ARROW_SCALARS, "string": pa.string(), "json": pa.string()}
     slots = {f"{name}_value": pa.nulls(count, kind) for name, kind in kinds.items()}
@@ -87,7 +135,23 @@ def _values(field: StoredField, rows: pa.RecordBatch) -> pa.RecordBatch:
     if isinstance(field.shape, str):
         slots[f"{field.shape}_value"] = values
     described = {"field_name": pa.repeat(field.name, count), "column_type": pa.repeat(field.column_type, count)}
-    return pa.record_batch({name: rows[f"_{name}"] for name in RECORD} | described | slots)
+    place = {name: rows[f"_{name}"] for name in RECORD}
+    return pa.record_batch(place | described | slots | {"united": united.filter(is_filled)})
+
+
+def _file_values(batches: Batches) -> Batches:
+    """The values in each `file`, of the `run_ids` and with the `united_types` that its `sources` list."""
+    for file, listed in (pair for batch in batches for pair in zip(batch["file"], batch["sources"])):
+        (layout, content), sources = _read_typed(unquote(file.as_py())), listed.as_py()
+        names = pa.array([one["source"] for one in sources])
+        runs = {(one["source"], run_id) for one in sources for run_id in one["run_ids"]}
+        types = [dict(one["united_types"] or ()) for one in sources]
+        united = [pa.array([own.get(field.name, field.column_type) for own in types]) for field in layout.fields]
+        for rows in content:
+            kept = rows.filter([run in runs for run in zip(rows["_source"].to_pylist(), rows["_run_id"].to_pylist())])
+            owners = pc.index_in(kept["_source"], names)
+            if parts := [_values(field, kept, each.take(owners)) for field, each in zip(layout.fields, united)]:
+                yield pa.concat_batches(parts)
 
 
 def _filled_counts(layout: Layout, rows: pa.RecordBatch) -> Batches:
@@ -116,7 +180,7 @@ class RecordFiles:
         self.folder = folder
 
     def write(self, load_id: str, records: DataFrame, runs: DataFrame) -> None:
-        """Write rows shaped like `job_records`, typed by the `columns` that `runs` lists for their run."""
+        """Write rows shaped like `job_records`, typed by the `run_contents` that `runs` has for their run."""
         load = self.folder / f"load_id={load_id}"
         root = load.absolute_path()
 
@@ -138,10 +202,8 @@ class RecordFiles:
         layouts = in_tasks(runs.select(layout_id(), layout_text()).distinct())
         layouts.mapInArrow(note_layouts, "layout_id string").write.format("noop").mode("append").save()
 
-        order = ["layout_id", "ingestion_date", *RECORD]
-        placed = records.join(runs.select(*RUN, layout_id()), RUN)
         folder = F.concat(F.lit("layout_id="), "layout_id", F.lit("/ingestion_date="), "ingestion_date")
-        arranged = placed.repartitionByRange(*order).sortWithinPartitions(*order)
+        arranged = _in_file_order(records, runs)
         rows = arranged.select(*(F.col(name).alias(f"_{name}") for name in RECORD_COLUMNS), folder.alias("folder"))
         rows.mapInArrow(write_files, "path string").write.format("noop").mode("append").save()
 
@@ -175,10 +237,10 @@ class RecordFiles:
 
         def read_files(batches: Batches) -> Batches:
             for path in (path for batch in batches for path in batch["path"].to_pylist()):
-                load, layout_folder, _, _ = path.rsplit("/", 3)
+                load = path.rsplit("/", 3)[0]
                 try:
-                    layout = Layout(open_file(f"{load}/{layout_folder}/{LAYOUT_FILE}").read())
-                    for rows in pq.ParquetFile(open_file(path)).iter_batches(2048, use_threads=False):
+                    layout, content = _read_typed(path)
+                    for rows in content:
                         if parts := list(describe(layout, rows)):
                             found = pa.concat_batches(parts)
                             yield found.append_column("load_id", pa.repeat(load.rpartition("=")[2], len(found)))
@@ -189,9 +251,28 @@ class RecordFiles:
         files = listing.load([f"{self.folder.path}/load_id={load_id}" for load_id in load_ids])
         return in_tasks(files.select("path")).mapInArrow(read_files, schema)
 
-    def values(self, load_ids: Sequence[str]) -> DataFrame:
-        """One row per non-null value of the typed columns, as `VALUES`."""
-        return self._scan(load_ids, lambda layout, rows: (_values(field, rows) for field in layout.fields), VALUES)
+    def values(self, load_ids: Sequence[str], manifests: DataFrame, sources: DataFrame) -> DataFrame:
+        """One row per non-null value of the typed columns that some manifests committed, as `VALUES`.
+
+        `sources` has a map of `united_types` for those fields that are not united as the type they are stored with.
+        Values far outnumber runs, so none is shuffled: each file is sent its committed runs and their sources' types.
+        """
+        spark, stored = self.folder.spark, self.read(load_ids)
+        if not (file_count := len(stored.inputFiles())):
+            return empty_table(spark, VALUES)
+        files = (
+            stored.selectExpr("_metadata.file_path AS file", "_source AS source", "_run_id AS run_id", "load_id")
+            .distinct()
+            .join(manifests, [*RUN, "load_id"], "left_semi")
+            .groupBy("file", "source")
+            .agg(F.collect_list("run_id").alias("run_ids"))
+            .join(sources.hint("merge"), "source", "left")
+            .groupBy("file")
+            .agg(F.collect_list(F.struct("source", "run_ids", "united_types")).alias("sources"))
+        )
+        # Files differ widely in size, so a core gets several tasks.
+        tasks = min(file_count, 8 * spark.sparkContext.defaultParallelism)
+        return in_tasks(files.repartition(tasks)).mapInArrow(_file_values, VALUES)
 
     def filled_counts(self, load_ids: Sequence[str]) -> DataFrame:
         """In how many rows of a run a field's typed column is `filled`. A run may have several such rows to add up."""

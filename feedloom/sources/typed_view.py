@@ -18,11 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructField
 
-from feedloom.execution import with_known_size
 from feedloom.functions.column_types import Shape, common_shape, common_type, fits_parquet, fits_schema, type_name
 from feedloom.functions.json_text import spaced_json
 from feedloom.model import RECORD, RESERVED_NAMES
-from feedloom.operators.skew import join_lookup
 from feedloom.sources.layouts import PARTITION_COLUMNS, Layout, StoredField, arrow_type, column_names, conform
 from feedloom.sources.record_files import RecordFiles, layout_id, layout_text
 from feedloom.sources.task_files import in_tasks
@@ -141,17 +139,19 @@ def _conformed_json(text: Column, view_type: Column) -> Column:
     return widen_json(text, view_type)
 
 
-def shown_values(values: DataFrame, manifests: DataFrame) -> DataFrame:
-    """Stored `RecordFiles.values` as the view of each one's source shows them, for any number of sources at once."""
+def shown_values(files: RecordFiles, load_ids: list[str], manifests: DataFrame) -> DataFrame:
+    """Committed provider values as the view of each one's source shows them, for any number of sources at once."""
     columns = manifests.select("source", F.inline("columns")).groupBy("source", F.col("name").alias("field_name"))
     types = columns.agg(F.sort_array(F.collect_set("column_type")).alias("types"))
-    types = with_known_size(types.select("source", "field_name", common_type("types")["quoted"].alias("united")))
+    widened = types.withColumn("united", common_type("types")["quoted"]).where(F.col("types") != F.array("united"))
+    united_types = F.map_from_entries(F.collect_list(F.struct("field_name", "united"))).alias("united_types")
+    values = files.values(load_ids, manifests, widened.groupBy("source").agg(united_types))
     view_type = F.substring_index("united", "<", 1)
     is_nested = ~view_type.isin(*SCALARS)
     differs = is_nested & (F.col("united") != F.col("column_type"))
     as_text = [F.col(f"{name}_value").cast("string") for name in ("string", "json", "bigint", "boolean")]
     united_json = _conformed_json(F.when(differs, F.col("json_value")), F.when(differs, F.col("united")))
-    return join_lookup(values, types, ["source", "field_name"], RECORD).select(
+    return values.where(~F.col("field_name").isin(RESERVED_NAMES)).select(
         *RECORD,
         "field_name",
         view_type.alias("view_type"),

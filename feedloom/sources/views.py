@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.execution import side_by_side
-from feedloom.model import KINDS, RESERVED_NAMES, RUN
+from feedloom.model import KINDS, RESERVED_NAMES
 from feedloom.sources.lake import Lake
 from feedloom.sources.typed_view import shown_values, typed_records
 
@@ -26,8 +26,7 @@ def source_view(lake: Lake, source: str) -> DataFrame:
 def source_view_values(lake: Lake) -> DataFrame:
     """The provider values that the views of all sources show, one row for each that is not null."""
     manifests = lake.manifest_table.written()
-    values = lake.record_files.values(lake.loads_of(manifests)).join(manifests, [*RUN, "load_id"], "left_semi")
-    return shown_values(values.where(~F.col("field_name").isin(RESERVED_NAMES)), manifests)
+    return shown_values(lake.record_files, lake.loads_of(manifests), manifests)
 
 
 def _register(name: str, view: DataFrame) -> None:

@@ -7,10 +7,14 @@ from functools import wraps
 import pytest
 from pyspark.sql import functions as F
 
+from feedloom.jobs.publish import import_records
 from feedloom.plans import archive, ingestion, lake, streams
 from feedloom.session import prepare
+from feedloom.sources.lake import scratch_lake
+from feedloom.sources.record_files import as_job_records
+from feedloom.sources.views import source_view_values
 from tests.boards import answer, archived, handoff, jobs, loaded, manifest, page, run, source
-from tests.support import assert_same_rows, write_tables
+from tests.support import assert_same_rows, rows_shuffled_with, write_tables
 
 # Run r1 retypes one field and adds another, and r2 was never committed.
 HISTORY = {0: jobs(1, 2, pay=5), 1: jobs(1, 2, 3, pay="high", remote=True), 2: jobs(4, pay=5)}
@@ -107,3 +111,48 @@ def test_metrics_come_from_a_parse_in_small_batches(session, bulky_dir):
 def test_rss_items_are_flattened_in_small_batches(session, bulky_dir):
     elements = archive.parse_rss_items(session, bulky_dir)
     assert_same_rows(elements.groupBy("field_name").count(), [("guid", 48), ("title", 48)])
+
+
+@pytest.fixture
+def records_shuffled(session, monkeypatch):
+    """Makes every table too large to broadcast, and counts the records shuffled on their way into record files."""
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    frame, written = type(session.range(0)), []
+    map_in_arrow = frame.mapInArrow
+
+    def noting(rows, *arguments):
+        if "_record_json" in rows.columns:
+            rows.collect()
+            written.append(rows)
+        return map_in_arrow(rows, *arguments)
+
+    monkeypatch.setattr(frame, "mapInArrow", noting)
+    return lambda: sum(rows_shuffled_with("record_json", rows) for rows in written)
+
+
+def test_view_values_are_not_shuffled(session, history_dir, records_shuffled):
+    values = lake.source_view_rows(session, history_dir)
+    pay = [(row.view_type, row.string_value) for row in values.collect() if row.field_name == "pay"]
+    assert_same_rows(pay, [("string", "5")] * 2 + [("string", "high")] * 3)
+    assert rows_shuffled_with("string_value", values) == 0
+    assert records_shuffled() == 5
+
+
+def test_a_withdrawn_run_shows_no_values_although_it_shares_a_file(make_lake):
+    stored = make_lake(
+        manifests=[manifest("a", 0), manifest("b", 0)], job_records=loaded("a", 0, jobs(1)) + loaded("b", 0, jobs(2))
+    )
+    import_records(stored)
+    stored.manifest_table.withdraw(stored.manifests.where("source = 'a'"))
+    assert_same_rows(source_view_values(stored).select("source", "bigint_value"), [("b", 2), ("b", None)])
+
+
+@pytest.mark.parametrize("times", ["INT96", "TIMESTAMP_MICROS"])
+def test_records_of_too_many_runs_to_broadcast_are_stored_unchanged(session, odd_dir, times):
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.parquet.outputTimestampType", times)
+    stored = scratch_lake(session, odd_dir)
+    given = stored.job_records.join(stored.manifests, ["source", "run_id"], "left_semi")
+    import_records(stored)
+    found = as_job_records(stored.record_files.read(stored.loads_of(stored.manifests)))
+    assert_same_rows(found, given.select(*found.columns))
