@@ -156,3 +156,8 @@ def test_records_of_too_many_runs_to_broadcast_are_stored_unchanged(session, odd
     import_records(stored)
     found = as_job_records(stored.record_files.read(stored.loads_of(stored.manifests)))
     assert_same_rows(found, given.select(*found.columns))
+
+
+def test_an_archive_is_replayed_in_small_batches(session, bulky_dir):
+    records = archive.replay_archive(session, bulky_dir)
+    assert_same_rows(records.select("request_seq", "source_job_id"), [(seq, str(seq)) for seq in range(1, 49)])
