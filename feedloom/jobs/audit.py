@@ -18,11 +18,12 @@ def audit(lake: Lake) -> DataFrame:
     """
     files, own = lake.record_files, lake.manifest_table.written()
     loads = [name for name in lake.loads_of(own) if (files.folder / f"load_id={name}").exists()]
-    keys = own.selectExpr("source AS _source", "run_id AS _run_id", "load_id")
-    stored = files.read(loads, ignoreCorruptFiles="true").join(keys, keys.columns, "left_semi")
+    key, stored = [*RUN, "load_id"], files.read(loads, ignoreCorruptFiles="true")
+    # Rows are summed up where they are read, so that only one row per run meets the manifests.
+    sums = checksums(as_job_records(stored, "load_id"), key).join(own.select(*key).distinct(), key).drop("load_id")
     given = lake.read("job_records").groupBy(*RUN).agg(F.count("*").alias("rows_found")).join(own, RUN, "left_anti")
-    found = checksums(as_job_records(stored)).unionByName(given, allowMissingColumns=True)
-    intact = files.intact_counts(loads).groupBy(*RUN, "load_id").agg(F.sum("intact").alias("intact"))
+    found = sums.unionByName(given, allowMissingColumns=True)
+    intact = files.intact_counts(loads).groupBy(*key).agg(F.sum("intact").alias("intact"))
 
     rows = F.zeroifnull("rows_found")
     changed = ~F.col("checksum").eqNullSafe(F.col("checksum_found")) | (F.zeroifnull("intact") != rows)
@@ -33,6 +34,6 @@ def audit(lake: Lake) -> DataFrame:
     )
     return (
         lake.manifests.join(found.withColumnRenamed("checksum", "checksum_found"), RUN, "left")
-        .join(intact, [*RUN, "load_id"], "left")
+        .join(intact, key, "left")
         .select(*RUN, rows.alias("rows_found"), verdict.alias("verdict"))
     )

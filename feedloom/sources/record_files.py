@@ -284,16 +284,16 @@ class RecordFiles:
         return self._scan(load_ids, _intact_counts, schema, tolerated=(OSError, ValueError, TypeError, LookupError))
 
 
-def as_job_records(stored: DataFrame) -> DataFrame:
-    """Stored rows in the shape of the `job_records` table."""
-    return stored.selectExpr(*(f"_{name} AS {name}" for name in RECORD_COLUMNS))
+def as_job_records(stored: DataFrame, *kept: str) -> DataFrame:
+    """Stored rows in the shape of the `job_records` table, and then the `kept` columns."""
+    return stored.selectExpr(*(f"_{name} AS {name}" for name in RECORD_COLUMNS), *kept)
 
 
-def checksums(records: DataFrame) -> DataFrame:
+def checksums(records: DataFrame, run_key: Sequence[str] = RUN) -> DataFrame:
     """Per run of `job_records` rows: their number, their bytes and a checksum that does not depend on their order."""
     # Hashing skips nulls, so the two columns that may be null also say whether they are.
     row_hash = F.xxhash64(*RECORD_COLUMNS, F.isnull("source_job_id"), F.isnull("request_context"))
-    return records.groupBy(*RUN).agg(
+    return records.groupBy(*run_key).agg(
         F.count("*").alias("rows_found"),
         F.sum(F.octet_length("record_json")).alias("records_bytes"),
         F.sum(row_hash.cast("decimal(20,0)")).cast("string").alias("checksum"),

@@ -7,6 +7,7 @@ from functools import wraps
 import pytest
 from pyspark.sql import functions as F
 
+from feedloom.jobs.audit import audit
 from feedloom.jobs.publish import import_records
 from feedloom.plans import archive, ingestion, lake, streams
 from feedloom.session import prepare
@@ -161,3 +162,12 @@ def test_records_of_too_many_runs_to_broadcast_are_stored_unchanged(session, odd
 def test_an_archive_is_replayed_in_small_batches(session, bulky_dir):
     records = archive.replay_archive(session, bulky_dir)
     assert_same_rows(records.select("request_seq", "source_job_id"), [(seq, str(seq)) for seq in range(1, 49)])
+
+
+def test_an_audit_shuffles_no_records(session, history_dir):
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    stored = scratch_lake(session, history_dir)
+    import_records(stored)
+    verdicts = audit(stored)
+    assert_same_rows(verdicts.collect(), [("a", "r0", 2, "ok"), ("a", "r1", 3, "ok")])
+    assert rows_shuffled_with("record_json", verdicts) == 0
