@@ -171,3 +171,8 @@ def test_an_audit_shuffles_no_records(session, history_dir):
     verdicts = audit(stored)
     assert_same_rows(verdicts.collect(), [("a", "r0", 2, "ok"), ("a", "r1", 3, "ok")])
     assert rows_shuffled_with("record_json", verdicts) == 0
+
+
+def test_page_facts_are_read_in_small_batches(session, bulky_dir):
+    facts = archive.page_metadata_warnings(session, bulky_dir)
+    assert_same_rows(facts.select("record_count", "warning"), [(1, None)] * 48)
