@@ -176,3 +176,8 @@ def test_an_audit_shuffles_no_records(session, history_dir):
 def test_page_facts_are_read_in_small_batches(session, bulky_dir):
     facts = archive.page_metadata_warnings(session, bulky_dir)
     assert_same_rows(facts.select("record_count", "warning"), [(1, None)] * 48)
+
+
+def test_publishing_shuffles_each_committed_record_once(session, history_dir, records_shuffled):
+    counts = dict(lake.publish_lake_views(session, history_dir).collect())
+    assert counts["bronze_all"] == counts["bronze_counted"] == records_shuffled() == 5
