@@ -181,3 +181,9 @@ def test_page_facts_are_read_in_small_batches(session, bulky_dir):
 def test_publishing_shuffles_each_committed_record_once(session, history_dir, records_shuffled):
     counts = dict(lake.publish_lake_views(session, history_dir).collect())
     assert counts["bronze_all"] == counts["bronze_counted"] == records_shuffled() == 5
+
+
+def test_storing_for_a_statement_shuffles_each_committed_record_once(session, history_dir, records_shuffled):
+    pay = lake.adhoc_lake_sql(session, history_dir, "SELECT pay, count(*) FROM bronze_a GROUP BY pay")
+    assert_same_rows(pay, [("5", 2), ("high", 3)])
+    assert records_shuffled() == 5
