@@ -187,3 +187,9 @@ def test_storing_for_a_statement_shuffles_each_committed_record_once(session, hi
     pay = lake.adhoc_lake_sql(session, history_dir, "SELECT pay, count(*) FROM bronze_a GROUP BY pay")
     assert_same_rows(pay, [("5", 2), ("high", 3)])
     assert records_shuffled() == 5
+
+
+def test_uniting_runs_shuffles_each_committed_record_once(session, history_dir, records_shuffled):
+    united = lake.source_view_union_by_name(session, history_dir).where(F.col("field_name") == "pay")
+    assert_same_rows(united, [("a", "pay", "string", 2, 5, 5)])
+    assert records_shuffled() == 5
