@@ -193,3 +193,7 @@ def test_uniting_runs_shuffles_each_committed_record_once(session, history_dir,
     united = lake.source_view_union_by_name(session, history_dir).where(F.col("field_name") == "pay")
     assert_same_rows(united, [("a", "pay", "string", 2, 5, 5)])
     assert records_shuffled() == 5
+
+
+def test_records_are_hashed_in_small_batches(session, bulky_dir):
+    assert_same_rows(archive.canonical_record_hash(session, bulky_dir).select("copies", "runs"), [(1, 1)] * 48)
