@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedloom.execution import with_known_size
+from feedloom.execution import task_count, with_known_size
 from feedloom.functions.binding import with_computed
 from feedloom.functions.column_types import JSON_TEXT, common_type
 from feedloom.functions.json_text import field_text, fields_beyond_64_bits
@@ -17,12 +17,15 @@ from feedloom.model import RECORD, RUN
 from feedloom.operators.history import run_pairs
 from feedloom.operators.inventory import committed, with_fields
 
+RECORDS_PER_TASK = 150_000
+
 
 def profile(records: DataFrame, exact: bool = False) -> DataFrame:
     """One row per run and top-level field: its value `types`, its counts and where it first occurs.
 
     The records of a run come in few shapes, so they are counted by shape before fields are spread
-    over rows. `exact` also finds out whether a field `has_huge` integers.
+    over rows. Only shapes are shuffled, to more tasks as there are more records. `exact` also finds out
+    whether a field `has_huge` integers.
     """
     place = F.shiftleft(F.col("request_seq").cast("bigint"), 32) + F.col("record_index")
     typed = with_computed(with_fields(records), "type", F.transform(F.map_values("fields"), F.schema_of_variant))
@@ -35,16 +38,26 @@ def profile(records: DataFrame, exact: bool = False) -> DataFrame:
         .groupBy(*RUN, "name", "type", "huge")
         .agg(F.count("*").alias("records"), F.min("place").alias("place"))
     )
+    by_run = shapes.repartition(task_count(records.sparkSession, records.count(), RECORDS_PER_TASK), *RUN)
+    # One number, because Spark sorts all rows to find the least of a struct. An unknown place comes first.
+    start = F.coalesce("place", F.lit(-(2**63))).cast("decimal(19,0)") * 2**32
     return (
-        shapes.select("*", F.posexplode(F.arrays_zip("name", "type")).alias("position", "field"))
-        .groupBy(*RUN, F.col("field.name").alias("field_name"))
+        by_run.withColumn("start", start)
+        .select("*", F.posexplode(F.arrays_zip("name", "type")).alias("position", "field"))
+        .groupBy(*RUN, F.col("field.name").alias("field_name"), F.col("field.type").alias("field_type"))
         .agg(
-            F.sort_array(F.collect_set("field.type")).alias("types"),
-            F.sum("records").alias("present"),
-            F.sum(F.when(F.col("field.type") != "VOID", F.col("records")).otherwise(0)).alias("filled"),
-            F.min(F.struct("place", "position")).alias("first_seen"),
+            F.sum("records").alias("records"),
+            F.min(F.col("start") + F.col("position")).alias("first_seen"),
             (F.count_if(F.array_contains("huge", F.col("field.name"))) > 0).alias("has_huge"),
         )
+        .groupBy(*RUN, "field_name")
+        .agg(
+            F.sort_array(F.collect_set("field_type")).alias("types"),
+            F.sum("records").alias("present"),
+            F.sum(F.when(F.col("field_type") != "VOID", F.col("records")).otherwise(0)).alias("filled"),
+            F.min("first_seen").alias("first_seen"),
+            F.bool_or("has_huge").alias("has_huge"),
+        )
     )
 
 

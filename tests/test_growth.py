@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from feedloom.jobs.audit import audit
 from feedloom.jobs.publish import import_records
+from feedloom.operators import fields
 from feedloom.plans import archive, ingestion, lake, streams
 from feedloom.session import prepare
 from feedloom.sources.lake import scratch_lake
@@ -197,3 +198,13 @@ def test_uniting_runs_shuffles_each_committed_record_once(session, history_dir,
 
 def test_records_are_hashed_in_small_batches(session, bulky_dir):
     assert_same_rows(archive.canonical_record_hash(session, bulky_dir).select("copies", "runs"), [(1, 1)] * 48)
+
+
+def test_fields_are_discovered_without_being_shuffled_in_tasks_that_grow_in_number(session, history_dir, monkeypatch):
+    monkeypatch.setattr(fields, "RECORDS_PER_TASK", 1, raising=False)
+    found = lake.field_discovery(session, history_dir)
+    later = [(row.field_name, row.ordinal, row.present) for row in found.collect() if row.run_id == "r1"]
+    assert_same_rows(later, [("id", 1, 3), ("title", 2, 3), ("pay", 3, 3), ("remote", 4, 3)])
+    assert rows_shuffled_with("field_name", found) == 0
+    assert not operators(found, "SortAggregate")
+    assert found.rdd.getNumPartitions() >= 6
