@@ -122,5 +122,6 @@ def compact(lake: Lake) -> None:
     The manifests are switched over last. The old loads then show up among the lake's unused folders.
     """
     manifests, load_id = lake.manifest_table.written(), unique_name()
-    lake.record_files.write(load_id, as_job_records(lake.records_of(manifests)), manifests)
+    sizes = {"rows_found": F.col("records_written"), "records_bytes": F.zeroifnull("files.records_bytes")}
+    lake.record_files.write(load_id, as_job_records(lake.records_of(manifests)), manifests.withColumns(sizes))
     lake.manifest_table.rewrite(manifests.withColumn("load_id", F.lit(load_id)))
