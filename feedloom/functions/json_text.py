@@ -19,8 +19,10 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from feedloom.functions.json_values import as_integer
+from feedloom.functions.slices import map_rows
 from feedloom.functions.walking import Walk, finish
 
 # Tasks carry this module with them, so executors need not have the package installed.
@@ -29,6 +31,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Spark's JSON parser gives up beyond this many levels, and on a number of more digits.
 PARSER_LIMIT = 1000
 COMPACT, SPACED = (",", ":"), (", ", ": ")
+RECORD_TEXTS = pa.list_(pa.struct([("record_json", pa.string()), ("record_sha256", pa.string())]))
 
 
 def _utf8(text: str) -> bytes:
@@ -104,44 +107,49 @@ def object_reader(spelled: bool = False) -> Callable[[str | None], dict]:
     return read
 
 
+def page_splitter() -> Callable[[str | None, list[str]], list[tuple[bytes, str]] | None]:
+    """Gives the `record_texts` of one page and path."""
+    compact = {"separators": COMPACT, "ensure_ascii": False, "check_circular": False}
+    as_read = json.JSONEncoder(**compact).encode
+    canonical = json.JSONEncoder(sort_keys=True, **compact).encode
+    respelled = []
+
+    def double(spelling: str) -> float:
+        # JSON has no infinity, so the hash takes the nearest double for a number beyond their range.
+        value = max(-sys.float_info.max, min(float(spelling), sys.float_info.max))
+        if repr(value) != spelling:
+            respelled.append(spelling)
+        return value
+
+    def split(page: str | None, names: list[str]) -> list[tuple[bytes, str]] | None:
+        respelled.clear()
+        try:
+            records = page and reduce(getitem, names, json.loads(page, parse_float=double))
+            if not isinstance(records, list) or not all(isinstance(record, dict) for record in records):
+                return None
+            texts = map(as_read, records)
+            if respelled:
+                spelled = reduce(getitem, names, json.loads(page, parse_float=str.encode))
+                texts = (write_json(record, COMPACT, sort=False) for record in spelled)
+            hashes = (hashlib.sha256(_utf8(canonical(record))).hexdigest() for record in records)
+            return list(zip(map(_utf8, texts), hashes))
+        except (ValueError, LookupError, TypeError, RecursionError):
+            return None
+
+    return split
+
+
 def record_texts(page_json: Column, path: Column) -> Column:
-    """For each entry of the list under a `path` of names: its compact JSON and its canonical JSON's SHA-256.
+    """For each object of the list under a `path` of names: its compact JSON and its canonical JSON's SHA-256.
 
     The compact JSON has every number as it was sent. The canonical form has sorted keys, no spacing and only the
     escapes that JSON requires, so the hash changes with a record's content and with nothing else. A page that
     cannot be read gives null.
     """
 
-    @F.arrow_udf("array<struct<record_json:string,record_sha256:string>>")
+    @F.arrow_udf(from_arrow_type(RECORD_TEXTS))
     def split_page(pages: pa.Array, paths: pa.Array) -> pa.Array:
-        compact = {"separators": COMPACT, "ensure_ascii": False, "check_circular": False}
-        as_read = json.JSONEncoder(**compact).encode
-        canonical = json.JSONEncoder(sort_keys=True, **compact).encode
-        respelled = []
-
-        def double(spelling: str) -> float:
-            # JSON has no infinity, so the hash takes the nearest double for a number beyond their range.
-            value = max(-sys.float_info.max, min(float(spelling), sys.float_info.max))
-            if repr(value) != spelling:
-                respelled.append(spelling)
-            return value
-
-        def split(page: str, names: list[str]) -> list[tuple[bytes, str]] | None:
-            respelled.clear()
-            try:
-                records = reduce(getitem, names, json.loads(page, parse_float=double))
-                texts = map(as_read, records)
-                if respelled:
-                    spelled = reduce(getitem, names, json.loads(page, parse_float=str.encode))
-                    texts = (write_json(record, COMPACT, sort=False) for record in spelled)
-                hashes = (hashlib.sha256(_utf8(canonical(record))).hexdigest() for record in records)
-                return list(zip(map(_utf8, texts), hashes))
-            except (ValueError, LookupError, TypeError, RecursionError):
-                return None
-
-        entry = pa.struct([("record_json", pa.string()), ("record_sha256", pa.string())])
-        pairs = zip(pages.to_pylist(), paths.to_pylist())
-        return pa.array([split(page, names) if page else None for page, names in pairs], pa.list_(entry))
+        return map_rows(page_splitter(), RECORD_TEXTS, pages, paths)
 
     return split_page(page_json, path)
 

@@ -15,8 +15,10 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-from feedloom.functions.json_text import PARSER_LIMIT, spaced_json
+from feedloom.functions.json_text import PARSER_LIMIT, RECORD_TEXTS, page_splitter, spaced_json
+from feedloom.functions.slices import map_rows
 from feedloom.functions.walking import Walk, finish
 
 # Tasks carry this module with them, so executors need not have the package installed.
@@ -121,6 +123,26 @@ def rss_as_json(document: Column) -> Column:
     return convert_rss(document)
 
 
+def rss_json_and_texts(body: Column, is_rss: Column, path: Column) -> Column:
+    """A body's `rss_json`, if it is RSS, and the `record_texts` of that or else of the body itself.
+
+    As two steps, these would keep two Python workers alive for every task.
+    """
+    result = pa.struct([("rss_json", pa.string()), ("record_texts", RECORD_TEXTS)])
+
+    @F.arrow_udf(from_arrow_type(result))
+    def convert_and_split(bodies: pa.Array, are_rss: pa.Array, paths: pa.Array) -> pa.Array:
+        split = page_splitter()
+
+        def read(text: str | None, is_xml: bool | None, names: list[str]) -> tuple:
+            converted = _page(text) if is_xml else None
+            return converted, split(converted if is_xml else text, names)
+
+        return map_rows(read, result, bodies, are_rss, paths)
+
+    return convert_and_split(body, is_rss, path)
+
+
 def rss_elements(document: Column) -> Column:
     """The child elements of every item, one struct each; null unless the document is sound RSS."""
 

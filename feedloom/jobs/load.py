@@ -40,7 +40,8 @@ def _plan_load(lake: Lake, checked: CheckedRuns | None) -> UncommittedLoad | Non
         runs = with_known_size(_loadable(awaiting_load(lake), lake.report_table.read()))
         if runs.isEmpty():
             return None
-        records = with_known_size(pages.record_rows(pages.parse_archived(responses_to_parse(lake, runs))))
+        parsed = pages.parse_archived(responses_to_parse(lake, runs), with_texts=True)
+        records = with_known_size(pages.record_rows(parsed))
         contents = run_contents(records)
     runs = with_known_size(runs.join(contents, RUN).where(F.col("rows_found") == F.col("records_received")))
     return None if runs.isEmpty() else UncommittedLoad(unique_name(), runs, records)

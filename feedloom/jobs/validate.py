@@ -52,7 +52,7 @@ def validate(lake: Lake) -> DataFrame:
 def check_archive(lake: Lake, handoffs: DataFrame | None = None, responses: DataFrame | None = None) -> CheckedRuns:
     """`validate` the runs among `handoffs` (by default, all), and keep the records of that same parse for the load."""
     runs = with_known_size(awaiting_load(lake, handoffs))
-    parsed = with_entries(parse_archived(responses_to_parse(lake, runs, responses)))
+    parsed = with_entries(parse_archived(responses_to_parse(lake, runs, responses), with_texts=True))
     pages = with_known_size(page_summaries(parsed, *ENTRY_COLUMNS))
     records = entry_rows(pages)
     reports, contents = side_by_side(

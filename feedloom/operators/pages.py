@@ -27,7 +27,7 @@ from feedloom.functions.json_values import (
     value_at,
 )
 from feedloom.functions.records import job_id
-from feedloom.functions.rss import rss_as_json, rss_elements
+from feedloom.functions.rss import rss_as_json, rss_elements, rss_json_and_texts
 from feedloom.functions.text import non_empty
 from feedloom.model import KINDS, METADATA_COLUMNS, REQUEST, RUN
 from feedloom.operators.skew import join_lookup
@@ -151,20 +151,25 @@ def _read_page_json(_: SparkSession) -> Column:
     return let(let(json_value("page_json"), _open_document), _page_facts)
 
 
-def parse_pages(responses: DataFrame, content: Column, with_rss: bool = True) -> DataFrame:
+def parse_pages(responses: DataFrame, content: Column, with_rss: bool = True, with_texts: bool = False) -> DataFrame:
     """Parse the bytes in `content` of responses that have a `kind` and `headers`.
 
     Adds `parse_error` (format_error, schema_error or null) and, for sound pages, `records`,
     `record_count`, the facts of the envelope and a `warning`. Only RSS bodies leave the JVM, and a
-    caller that has none can turn that step off.
+    caller that has none can turn that step off. `with_texts` sends all bodies through that step, which
+    then also gives the `record_texts` and so spares `with_entries` a Python worker of its own.
     """
     if "shape" not in responses.columns:
         responses = responses.withColumn("shape", F.lit(None).cast(SHAPE_TYPE))
     page_json, is_rss = _readable_text(content), F.col("kind") == "rss"
-    if with_rss:
+    if with_texts:
+        read = rss_json_and_texts(page_json, is_rss & with_rss, _records_path())
+        responses = responses.select("*", F.inline(F.array(read)))
+        page_json = F.when(is_rss & with_rss, F.col("rss_json")).otherwise(page_json)
+    elif with_rss:
         page_json = F.when(is_rss, rss_as_json(F.when(is_rss, page_json))).otherwise(page_json)
     facts = _read_page_json(responses.sparkSession)
-    return with_computed(responses, "page_json", page_json).select("*", F.inline(F.array(facts)))
+    return with_computed(responses, "page_json", page_json).drop("rss_json").select("*", F.inline(F.array(facts)))
 
 
 def with_recovered_bytes(archived: DataFrame) -> DataFrame:
@@ -174,9 +179,9 @@ def with_recovered_bytes(archived: DataFrame) -> DataFrame:
     return hashed.withColumn("intact", F.col("actual_sha256").eqNullSafe(F.col("body_sha256")))
 
 
-def parse_archived(archived: DataFrame, with_rss: bool = True) -> DataFrame:
+def parse_archived(archived: DataFrame, with_rss: bool = True, with_texts: bool = False) -> DataFrame:
     """Parse archived responses that carry their source's settings. A damaged one counts as unreadable."""
-    return parse_pages(with_recovered_bytes(archived), F.when(F.col("intact"), F.col("content")), with_rss)
+    return parse_pages(with_recovered_bytes(archived), F.when(F.col("intact"), F.col("content")), with_rss, with_texts)
 
 
 def with_settings(responses: DataFrame, sources: DataFrame) -> DataFrame:
@@ -216,8 +221,12 @@ def rss_item_elements(archived: DataFrame, sources: DataFrame) -> DataFrame:
     return intact.select(*REQUEST, F.inline(rss_elements(_readable_text(F.col("content")))))
 
 
-def _loadable_records() -> Column:
-    texts = record_texts(F.when(F.col("parse_error").isNull(), F.col("page_json")), _records_path())
+def _loadable_records(has_texts: bool) -> Column:
+    is_sound = F.col("parse_error").isNull()
+    if has_texts:
+        texts = F.when(is_sound, F.col("record_texts"))
+    else:
+        texts = record_texts(F.when(is_sound, F.col("page_json")), _records_path())
     return F.arrays_zip(
         F.transform("records", page_job_id).alias("source_job_id"),
         F.slice(texts, F.col("has_notice").cast("int") + 1, F.col("record_count")).alias("text"),
@@ -226,7 +235,7 @@ def _loadable_records() -> Column:
 
 def with_entries(pages: DataFrame) -> DataFrame:
     """Add the `entries` of parsed archive pages: each record's id, JSON and hash. Failing that is a format_error."""
-    split = with_computed(pages, "entries", _loadable_records())
+    split = with_computed(pages, "entries", _loadable_records("record_texts" in pages.columns))
     return split.withColumn("parse_error", F.coalesce("parse_error", F.when(F.isnull("entries"), "format_error")))
 
 

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import tracemalloc
 from functools import wraps
 
 import pytest
 from pyspark.sql import functions as F
 
+from feedloom.jobs import validate
 from feedloom.jobs.audit import audit
 from feedloom.jobs.publish import import_records
 from feedloom.operators import fields
@@ -208,3 +210,44 @@ def test_fields_are_discovered_without_being_shuffled_in_tasks_that_grow_in_numb
     assert rows_shuffled_with("field_name", found) == 0
     assert not operators(found, "SortAggregate")
     assert found.rdd.getNumPartitions() >= 6
+
+
+@pytest.fixture
+def small_heap(monkeypatch):
+    """A Python function that holds 3 MB of Python objects at once fails."""
+    arrow_udf = F.arrow_udf
+
+    def guard(function):
+        @wraps(function)
+        def guarded(*columns):
+            function(*(column[:1] for column in columns))
+            tracemalloc.start()
+            result, (_, peak) = function(*columns), tracemalloc.get_traced_memory()
+            tracemalloc.stop()
+            if peak > 3 << 20:
+                raise ValueError(f"{peak} bytes of Python objects")
+            return result
+
+        return guarded
+
+    monkeypatch.setattr(F, "arrow_udf", lambda result: lambda function: arrow_udf(result)(guard(function)))
+
+
+def plan_of(rows) -> str:
+    return rows._jdf.queryExecution().optimizedPlan().toString()
+
+
+def plans_given_to(monkeypatch, module, name: str) -> list[str]:
+    """Fills with the plans of the rows that a module hands to one of its functions."""
+    function, plans = getattr(module, name), []
+    monkeypatch.setattr(module, name, lambda rows: plans.append(plan_of(rows)) or function(rows))
+    return plans
+
+
+def test_an_ingestion_parses_with_one_python_worker_a_task(make_lake, monkeypatch):
+    plans, body = plans_given_to(monkeypatch, validate, "with_known_size"), page(jobs(1, 2))
+    waiting = make_lake(
+        feed_sources=[source("a")], archived_responses=[archived("a", 0, body)], extractions=[handoff("a", 0, body)]
+    )
+    assert_same_rows(validate.check_archive(waiting).records.select("source_job_id"), [("1",), ("2",)])
+    assert [plan.count("ArrowEvalPython") for plan in plans if "page_json" in plan] == [1]
