@@ -178,7 +178,7 @@ def fields_beyond_64_bits(document: Column) -> Column:
         def names(text: str) -> list[bytes]:
             return [_utf8(name) for name, value in read(text).items() if _has_huge_integer(value)]
 
-        return pa.array([text and names(text) for text in documents.to_pylist()], pa.list_(pa.string()))
+        return map_rows(lambda text: text and names(text), pa.list_(pa.string()), documents)
 
     return find_huge_integers(F.when(document.rlike("[0-9]{19}"), document))
 

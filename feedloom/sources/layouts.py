@@ -11,6 +11,7 @@ import pyarrow as pa
 
 from feedloom.functions.column_types import JSON_TEXT, Shape, common_shape, fits_parquet, fits_schema
 from feedloom.functions.json_text import object_reader, spaced_json
+from feedloom.functions.slices import slices
 from feedloom.model import RESERVED_NAMES
 
 PARTITION_COLUMNS = ["load_id", "layout_id", "ingestion_date"]
@@ -110,6 +111,9 @@ class Layout:
 
     def columns(self, record_json: pa.Array) -> dict[str, pa.Array]:
         """The typed columns of some records that have this layout."""
-        texts = record_json.to_pylist()
-        records = list(map(object_reader(), texts))
-        return {field.column: field.encode(records, texts) for field in self.fields}
+        read, parts = object_reader(), []
+        for (part,) in slices(record_json):
+            texts = part.to_pylist()
+            records = list(map(read, texts))
+            parts.append([field.encode(records, texts) for field in self.fields])
+        return {field.column: pa.concat_arrays(arrays) for field, arrays in zip(self.fields, zip(*parts))}

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import json
 import tracemalloc
 from functools import wraps
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from feedloom.operators import fields
 from feedloom.plans import archive, ingestion, lake, streams
 from feedloom.session import prepare
 from feedloom.sources.lake import scratch_lake
+from feedloom.sources.layouts import Layout
 from feedloom.sources.record_files import as_job_records
 from feedloom.sources.views import source_view_values
 from tests.boards import answer, archived, handoff, jobs, loaded, manifest, page, run, source
@@ -251,3 +254,14 @@ def test_an_ingestion_parses_with_one_python_worker_a_task(make_lake, monkeypatc
     )
     assert_same_rows(validate.check_archive(waiting).records.select("source_job_id"), [("1",), ("2",)])
     assert [plan.count("ArrowEvalPython") for plan in plans if "page_json" in plan] == [1]
+
+
+def test_loaded_records_are_typed_a_slice_at_a_time():
+    records = jobs(*range(4000), title="x" * 1000)
+    layout = Layout(json.dumps([{"name": "id", "column_type": "bigint"}, {"name": "title", "column_type": "string"}]))
+    texts = pa.array(map(json.dumps, records))
+    tracemalloc.start()
+    columns, (_, peak) = layout.columns(texts), tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert pa.table(columns).to_pylist() == records
+    assert peak < texts.nbytes / 2
