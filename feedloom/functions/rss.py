@@ -148,6 +148,6 @@ def rss_elements(document: Column) -> Column:
 
     @F.arrow_udf("string")
     def flatten_rss(documents: pa.Array) -> pa.Array:
-        return pa.array([_elements(text) for text in documents.to_pylist()], pa.string())
+        return map_rows(_elements, pa.string(), documents)
 
     return F.from_json(flatten_rss(document), ELEMENTS_TYPE)

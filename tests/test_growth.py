@@ -265,3 +265,8 @@ def test_loaded_records_are_typed_a_slice_at_a_time():
     tracemalloc.stop()
     assert pa.table(columns).to_pylist() == records
     assert peak < texts.nbytes / 2
+
+
+def test_rss_items_are_flattened_a_slice_at_a_time(session, bulky_dir, small_heap):
+    guids = archive.parse_rss_items(session, bulky_dir).where("field_name = 'guid'")
+    assert_same_rows(guids.select("seq", "text_value"), [(seq, str(seq)) for seq in range(1, 49)])
