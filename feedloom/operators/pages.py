@@ -263,5 +263,6 @@ def rejection_reason() -> Column:
 
 def replay(archived: DataFrame) -> tuple[DataFrame, DataFrame]:
     """From one pass over archived responses: their `record_rows`, and the damaged ones with the reason."""
-    entries = checkpoint(with_entries(parse_archived(archived)).select(*ENTRY_COLUMNS, rejection_reason()))
+    parsed = parse_archived(archived, with_texts=True)
+    entries = checkpoint(with_entries(parsed).select(*ENTRY_COLUMNS, rejection_reason()))
     return entry_rows(entries), entries.dropna(subset="reason").select(*REQUEST, "reason")

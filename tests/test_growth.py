@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from feedloom.jobs import validate
 from feedloom.jobs.audit import audit
 from feedloom.jobs.publish import import_records
-from feedloom.operators import fields
+from feedloom.operators import fields, pages
 from feedloom.plans import archive, ingestion, lake, streams
 from feedloom.session import prepare
 from feedloom.sources.lake import scratch_lake
@@ -270,3 +270,10 @@ def test_loaded_records_are_typed_a_slice_at_a_time():
 def test_rss_items_are_flattened_a_slice_at_a_time(session, bulky_dir, small_heap):
     guids = archive.parse_rss_items(session, bulky_dir).where("field_name = 'guid'")
     assert_same_rows(guids.select("seq", "text_value"), [(seq, str(seq)) for seq in range(1, 49)])
+
+
+def test_an_archive_is_replayed_by_one_small_python_worker_a_task(session, bulky_dir, small_heap, monkeypatch):
+    plans = plans_given_to(monkeypatch, pages, "checkpoint")
+    guids = archive.replay_archive(session, bulky_dir).select("request_seq", F.get_json_object("record_json", "$.guid"))
+    assert_same_rows(guids, [(seq, str(seq)) for seq in range(1, 49)])
+    assert [plan.count("ArrowEvalPython") for plan in plans] == [1]
