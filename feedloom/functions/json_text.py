@@ -82,7 +82,7 @@ def _spelling(number: str) -> bytes:
 def _is_within_limits(text: str) -> bool:
     """Whether Spark's parser reads a JSON text to its end. Most have too few brackets and digits to be in doubt."""
     content = text.encode()
-    if len(content) - len(content.translate(None, b"[{0123456789")) <= PARSER_LIMIT:
+    if len(content) <= PARSER_LIMIT or len(content) - len(content.translate(None, b"[{0123456789")) <= PARSER_LIMIT:
         return True
     level = [json.loads(text, parse_float=_spelling, parse_int=_spelling)]
     for _ in range(PARSER_LIMIT):

@@ -86,7 +86,7 @@ def as_strings(value: Column) -> Column:
 
 def is_missing(value: Column) -> Column:
     """Whether a value is absent, null or the empty string. White space, 0, false and [] are present."""
-    return value.isNull() | F.is_variant_null(value) | as_string(value).eqNullSafe("")
+    return F.coalesce(value.try_cast("string"), F.lit("")) == ""
 
 
 def json_type(variant_type: Column) -> Column:

@@ -19,6 +19,7 @@ from feedloom.functions.json_values import as_number, field
 from feedloom.functions.times import utc_date
 from feedloom.model import ATTEMPT, RUN, RUN_ORDER
 from feedloom.operators import traffic, validation
+from feedloom.operators.pages import with_job_ids
 from feedloom.operators.skew import carry_state, with_request_place
 
 RUN_SETTINGS = ["kind", "run_after", "full_refresh", "max_pages", "lookback_hours", "overlap_seconds"]
@@ -60,7 +61,7 @@ def summarize_attempts(
     )
     settings = runs.select(*RUN, *RUN_SETTINGS, "shape", "id_field", "required_fields")
     attempts = dealt_by_request(fetch_log.join(settings, RUN))
-    parsed = traffic.parse_attempts(attempts, with_rss).withColumn("published", published)
+    parsed = with_job_ids(traffic.parse_attempts(attempts, with_rss)).withColumn("published", published)
     size = traffic.body_size().alias("bytes")
     return checkpoint(parsed.select(*ATTEMPT, *RUN_SETTINGS, "status", "error_name", size, page.alias("page")))
 

@@ -200,6 +200,11 @@ def page_job_id(fields: Column) -> Column:
     return job_id(fields, F.col("kind"), F.col("id_field"))
 
 
+def with_job_ids(pages: DataFrame) -> DataFrame:
+    """Add the `job_ids` of parsed pages, one for each record, unless they are there already."""
+    return pages if "job_ids" in pages.columns else pages.withColumn("job_ids", F.transform("records", page_job_id))
+
+
 def explode_records(pages: DataFrame) -> DataFrame:
     """One row per record, with its `record_index`, its `fields` and its `source_job_id`."""
     records = pages.select("*", F.posexplode("records").alias("record_index", "fields"))
@@ -228,14 +233,14 @@ def _loadable_records(has_texts: bool) -> Column:
     else:
         texts = record_texts(F.when(is_sound, F.col("page_json")), _records_path())
     return F.arrays_zip(
-        F.transform("records", page_job_id).alias("source_job_id"),
+        F.col("job_ids").alias("source_job_id"),
         F.slice(texts, F.col("has_notice").cast("int") + 1, F.col("record_count")).alias("text"),
     )
 
 
 def with_entries(pages: DataFrame) -> DataFrame:
     """Add the `entries` of parsed archive pages: each record's id, JSON and hash. Failing that is a format_error."""
-    split = with_computed(pages, "entries", _loadable_records("record_texts" in pages.columns))
+    split = with_computed(with_job_ids(pages), "entries", _loadable_records("record_texts" in pages.columns))
     return split.withColumn("parse_error", F.coalesce("parse_error", F.when(F.isnull("entries"), "format_error")))
 
 

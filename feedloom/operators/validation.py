@@ -13,7 +13,7 @@ from feedloom.execution import checkpoint
 from feedloom.functions.json_values import field, is_missing
 from feedloom.functions.records import exceeds_tolerance, reserved_names_in
 from feedloom.model import REQUEST, RUN
-from feedloom.operators.pages import explode_records, page_job_id, with_recovered_bytes
+from feedloom.operators.pages import explode_records, with_job_ids, with_recovered_bytes
 from feedloom.operators.skew import with_request_place
 
 
@@ -26,8 +26,8 @@ def _count_missing(name: Column) -> Column:
 
 
 def missing_counts() -> Column:
-    """For a parsed page, how many records lack a job id, and then how many lack each required field."""
-    without_id = F.array_size(F.filter("records", lambda fields: page_job_id(fields).isNull()))
+    """For a page `with_job_ids`, how many records lack a job id, and then how many lack each required field."""
+    without_id = F.array_size(F.filter("job_ids", F.isnull))
     return F.concat(F.array(without_id), F.transform(F.array_compact("required_fields"), _count_missing))
 
 
@@ -129,9 +129,9 @@ def page_summaries(pages: DataFrame, *kept: str) -> DataFrame:
     """All that `check_runs` needs of the rows of `parse_archived`, and their columns in `kept`."""
     labels = F.transform(F.array_compact("required_fields"), lambda name: F.format_string("required field '%s'", name))
     facts = [*REQUEST, "status", "body_bytes", "actual_sha256", "intact", "parse_error", "record_count"]
-    return pages.select(
+    return with_job_ids(pages).select(
         *dict.fromkeys([*facts, *kept]),
-        F.array_compact(F.transform("records", page_job_id)).alias("ids"),
+        F.array_compact("job_ids").alias("ids"),
         F.array_prepend(labels, F.format_string("identity field '%s'", "id_field")).alias("labels"),
         missing_counts().alias("missing"),
         has_reserved_names(),

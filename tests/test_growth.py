@@ -277,3 +277,15 @@ def test_an_archive_is_replayed_by_one_small_python_worker_a_task(session, bulky
     guids = archive.replay_archive(session, bulky_dir).select("request_seq", F.get_json_object("record_json", "$.guid"))
     assert_same_rows(guids, [(seq, str(seq)) for seq in range(1, 49)])
     assert [plan.count("ArrowEvalPython") for plan in plans] == [1]
+
+
+def test_a_backlog_reads_each_archived_job_id_once(session, tmp_path, monkeypatch):
+    session.conf.set("spark.sql.debug.maxToStringFields", "1000")
+    plans = plans_given_to(monkeypatch, validate, "with_known_size")
+    log = [answer("a", 0, page(jobs(1, 2)))]
+    folder = write_tables(tmp_path / "backlog", feed_sources=[source("a")], ingest_runs=[run(0, "a")], fetch_log=log)
+    assert_same_rows(ingestion.ingest_backlog_in_order(session, folder), [("a", "r0", "succeeded", None, 2, 1)])
+    # Only the reading of a job id names "#text".
+    tables = scratch_lake(session, folder)
+    once = plan_of(pages.explode_records(pages.sound_pages(tables.archived_responses, tables.feed_sources)))
+    assert [plan.count("#text") for plan in plans if "page_json" in plan] == [once.count("#text")] != [0]
