@@ -118,7 +118,7 @@ def rss_as_json(document: Column) -> Column:
 
     @F.arrow_udf("string")
     def convert_rss(documents: pa.Array) -> pa.Array:
-        return pa.array([_page(text) for text in documents.to_pylist()], pa.string())
+        return map_rows(_page, pa.string(), documents)
 
     return convert_rss(document)
 

@@ -289,3 +289,8 @@ def test_a_backlog_reads_each_archived_job_id_once(session, tmp_path, monkeypatc
     tables = scratch_lake(session, folder)
     once = plan_of(pages.explode_records(pages.sound_pages(tables.archived_responses, tables.feed_sources)))
     assert [plan.count("#text") for plan in plans if "page_json" in plan] == [once.count("#text")] != [0]
+
+
+def test_page_facts_are_read_a_slice_at_a_time(session, bulky_dir, small_heap):
+    facts = archive.page_metadata_warnings(session, bulky_dir)
+    assert_same_rows(facts.select("seq", "record_count"), [(seq, 1) for seq in range(1, 49)])
