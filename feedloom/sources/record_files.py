@@ -25,7 +25,7 @@ from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from feedloom.execution import broadcast_room, task_count, with_known_size
 from feedloom.functions.json_text import spaced_json
-from feedloom.model import METADATA_COLUMNS, RECORD, RUN
+from feedloom.model import METADATA_COLUMNS, POSTING, RECORD, RUN
 from feedloom.operators.fields import run_columns
 from feedloom.sources.layouts import ARROW_SCALARS, PARTITION_COLUMNS, Layout, StoredField
 from feedloom.sources.schemas import INPUT_TABLES
@@ -61,10 +61,11 @@ def _join_by_file(records: DataFrame, runs: DataFrame) -> DataFrame:
     """An inner join to a narrow table of runs, in which only that table is shuffled.
 
     The records are put aside as Parquet, at a fraction of the size of a shuffle, and each file is sent its own runs.
+    They come out with the versions of a posting side by side, as a shuffle compresses only what lies close together.
     """
     staged = with_known_size(records, compression="zstd", maxRecordsPerFile=RECORDS_PER_STAGED_FILE)
     schema = staged.join(runs, RUN, "left").schema
-    arrow_schema = to_arrow_schema(schema)
+    arrow_schema, by_posting = to_arrow_schema(schema), [(name, "ascending") for name in POSTING]
 
     def join_files(batches: Batches) -> Batches:
         for file, own_runs in (pair for batch in batches for pair in zip(batch["file"], batch["runs"])):
@@ -72,7 +73,7 @@ def _join_by_file(records: DataFrame, runs: DataFrame) -> DataFrame:
             stored = pq.ParquetFile(open_file(unquote(file.as_py())), coerce_int96_timestamp_unit="us")
             for rows in stored.iter_batches(2048, use_threads=False):
                 joined = pa.table(rows).join(lookup, RUN, join_type="inner", use_threads=False)
-                yield from joined.select(arrow_schema.names).cast(arrow_schema).to_batches()
+                yield from joined.sort_by(by_posting).select(arrow_schema.names).cast(arrow_schema).to_batches()
 
     held = staged.select(F.col("_metadata.file_path").alias("file"), *RUN).distinct().join(runs.hint("merge"), RUN)
     files = held.groupBy("file").agg(F.collect_list(F.struct(*runs.columns)).alias("runs"))
@@ -88,7 +89,9 @@ def _in_file_order(records: DataFrame, runs: DataFrame) -> DataFrame:
     else:
         placed = _join_by_file(records.select(*RECORD_COLUMNS), layouts)
     order = ["layout_id", "ingestion_date", *RECORD]
-    return placed.repartitionByRange(task_count(spark, size or 0, BYTES_PER_TASK), *order).sortWithinPartitions(*order)
+    # A week of a source's runs goes to one task, so what they repeat compresses, at up to seven files for one.
+    ranges = ["layout_id", F.trunc("ingestion_date", "week"), *RECORD]
+    return placed.repartitionByRange(task_count(spark, size or 0, BYTES_PER_TASK), *ranges).sortWithinPartitions(*order)
 
 
 def _stretches(batches: Batches) -> Iterator[tuple[str, pa.RecordBatch]]:

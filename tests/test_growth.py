@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import random
 import tracemalloc
 from functools import wraps
 
@@ -16,6 +17,7 @@ from feedloom.jobs.publish import import_records
 from feedloom.operators import fields, pages
 from feedloom.plans import archive, ingestion, lake, streams
 from feedloom.session import prepare
+from feedloom.sources import record_files
 from feedloom.sources.lake import scratch_lake
 from feedloom.sources.layouts import Layout
 from feedloom.sources.record_files import as_job_records
@@ -294,3 +296,19 @@ def test_a_backlog_reads_each_archived_job_id_once(session, tmp_path, monkeypatc
 def test_page_facts_are_read_a_slice_at_a_time(session, bulky_dir, small_heap):
     facts = archive.page_metadata_warnings(session, bulky_dir)
     assert_same_rows(facts.select("seq", "record_count"), [(seq, 1) for seq in range(1, 49)])
+
+
+def bytes_shuffled_with(column: str, collected) -> list[int]:
+    """What each exchange that has a column wrote, the last one first."""
+    exchanges = (node for node in operators(collected, "Exchange") if f"{column}#" in node.output().toString())
+    return [node.metrics().apply("shuffleBytesWritten").value() for node in exchanges]
+
+
+def test_postings_that_a_board_sends_daily_take_little_room_in_the_shuffle(session, tmp_path):
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    snapshot = [{"id": number, "title": random.Random(number).randbytes(500).hex()} for number in range(100)]
+    rows = [row for number in range(6) for row in loaded("a", number, snapshot)]
+    records = scratch_lake(session, write_tables(tmp_path / "daily", job_records=rows)).job_records
+    arranged = record_files._in_file_order(records, record_files.run_contents(records))
+    assert [row.record_json for row in arranged.collect()] == [row["record_json"] for row in rows]
+    assert 0 < sum(bytes_shuffled_with("record_json", arranged)) < 2 * len(json.dumps(snapshot))
