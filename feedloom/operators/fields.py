@@ -33,8 +33,11 @@ def profile(records: DataFrame, exact: bool = False) -> DataFrame:
     if exact:
         has_wide_number = F.array_join("type", ",").rlike(r"DOUBLE|DECIMAL\(\d\d")
         huge = fields_beyond_64_bits(F.when(has_wide_number, F.col("record_json")))
+    # As text, because a shuffle holds a list of short strings with more offsets and padding than content.
+    as_text = [F.to_json(F.map_keys("fields")).alias("name"), F.to_json("type").alias("type")]
+    as_lists = {column: F.from_json(column, "array<string>") for column in ("name", "type")}
     shapes = (
-        typed.select(*RUN, F.map_keys("fields").alias("name"), "type", huge.alias("huge"), place.alias("place"))
+        typed.select(*RUN, *as_text, huge.alias("huge"), place.alias("place"))
         .groupBy(*RUN, "name", "type", "huge")
         .agg(F.count("*").alias("records"), F.min("place").alias("place"))
     )
@@ -42,7 +45,7 @@ def profile(records: DataFrame, exact: bool = False) -> DataFrame:
     # One number, because Spark sorts all rows to find the least of a struct. An unknown place comes first.
     start = F.coalesce("place", F.lit(-(2**63))).cast("decimal(19,0)") * 2**32
     return (
-        by_run.withColumn("start", start)
+        by_run.withColumns({"start": start, **as_lists})
         .select("*", F.posexplode(F.arrays_zip("name", "type")).alias("position", "field"))
         .groupBy(*RUN, F.col("field.name").alias("field_name"), F.col("field.type").alias("field_type"))
         .agg(

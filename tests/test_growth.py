@@ -312,3 +312,13 @@ def test_postings_that_a_board_sends_daily_take_little_room_in_the_shuffle(sessi
     arranged = record_files._in_file_order(records, record_files.run_contents(records))
     assert [row.record_json for row in arranged.collect()] == [row["record_json"] for row in rows]
     assert 0 < sum(bytes_shuffled_with("record_json", arranged)) < 2 * len(json.dumps(snapshot))
+
+
+def test_the_shapes_of_stored_records_take_little_room_in_the_shuffle(session, tmp_path):
+    draw, names = random.Random(1), [f"field_{number}" for number in range(24)]
+    varied = [{"id": number, **{name: draw.choice([None, ["x"]]) for name in names}} for number in range(1000)]
+    records = scratch_lake(session, write_tables(tmp_path / "varied", job_records=loaded("a", 0, varied))).job_records
+    typed = fields.run_columns(records)
+    found = [(column.name, column.column_type) for row in typed.collect() for column in row.columns]
+    assert found == [("id", "bigint"), *((name, "array<string>") for name in names)]
+    assert 0 < sum(bytes_shuffled_with(", huge", typed)) < 200 * len(varied)
