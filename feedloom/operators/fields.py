@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedloom.execution import task_count, with_known_size
-from feedloom.functions.binding import with_computed
+from feedloom.functions.binding import lookup, with_computed
 from feedloom.functions.column_types import JSON_TEXT, common_type
 from feedloom.functions.json_text import field_text, fields_beyond_64_bits
 from feedloom.functions.json_values import as_string, json_type
@@ -18,6 +18,7 @@ from feedloom.operators.history import run_pairs
 from feedloom.operators.inventory import committed, with_fields
 
 RECORDS_PER_TASK = 150_000
+TYPE_BITS = {"boolean": 1, "bigint": 2, "double": 4, "string": 8, "array": 16, "struct": 32}
 
 
 def profile(records: DataFrame, exact: bool = False) -> DataFrame:
@@ -149,11 +150,11 @@ def drift(records: DataFrame, manifests: DataFrame, ingest_runs: DataFrame) -> D
 
 def view_columns(manifests: DataFrame, records: DataFrame, filled_counts: DataFrame) -> DataFrame:
     """The fields of every source: their outer type over all its runs, and how many runs and rows fill them."""
-    outer_types = F.sort_array(F.collect_set("outer_type"))
-    view_type = (
-        F.when(F.size(outer_types) == 1, outer_types[0])
-        .when(outer_types == F.lit(["bigint", "double"]), "double")
-        .otherwise("string")
+    # One bit a type, because Spark sorts the fields of all runs to collect sets.
+    seen = F.bit_or(lookup(TYPE_BITS, F.col("outer_type")))
+    view_type = F.coalesce(
+        *(F.when(seen == bit, name) for name, bit in TYPE_BITS.items()),
+        F.when(seen == TYPE_BITS["bigint"] + TYPE_BITS["double"], "double").otherwise("string"),
     )
     filled = filled_counts.groupBy("source", "field_name").agg(F.sum("filled").alias("filled"))
     return (

@@ -322,3 +322,17 @@ def test_the_shapes_of_stored_records_take_little_room_in_the_shuffle(session, t
     found = [(column.name, column.column_type) for row in typed.collect() for column in row.columns]
     assert found == [("id", "bigint"), *((name, "array<string>") for name in names)]
     assert 0 < sum(bytes_shuffled_with(", huge", typed)) < 200 * len(varied)
+
+
+def test_the_types_of_all_runs_are_united_without_sorting_their_fields(session):
+    types = ["boolean", "bigint", "double", "string", "array", "struct"]
+    pairs = {f"{one} {other}": (one, other) for one in types for other in types}
+    runs = [("a", [(name, pair[number]) for name, pair in pairs.items()]) for number in (0, 1)]
+    united = fields.view_columns(
+        session.createDataFrame(runs, "source string, columns array<struct<name:string,outer_type:string>>"),
+        session.createDataFrame([("a",)], "source string"),
+        session.createDataFrame([("a", name, 1) for name in pairs], "source string, field_name string, filled long"),
+    )
+    agreed = {f"{one} {one}": one for one in types} | {"bigint double": "double", "double bigint": "double"}
+    assert_same_rows(united.collect(), [("a", name, agreed.get(name, "string"), 2, 1, 1) for name in pairs])
+    assert not operators(united, "ObjectHashAggregate") + operators(united, "SortAggregate")
