@@ -189,10 +189,12 @@ def with_settings(responses: DataFrame, sources: DataFrame) -> DataFrame:
     return join_lookup(responses, sources.select(*PARSE_SETTINGS), ["source"], ["run_id", "seq"])
 
 
-def sound_pages(archived: DataFrame, sources: DataFrame, kinds: tuple[str, ...] = KINDS) -> DataFrame:
+def sound_pages(
+    archived: DataFrame, sources: DataFrame, kinds: tuple[str, ...] = KINDS, with_texts: bool = False
+) -> DataFrame:
     """The archived responses of some kinds that are intact and parse."""
     of_kinds = with_settings(archived, sources.where(F.col("kind").isin(*kinds)))
-    return parse_archived(of_kinds, "rss" in kinds).where(F.col("parse_error").isNull())
+    return parse_archived(of_kinds, "rss" in kinds, with_texts).where(F.col("parse_error").isNull())
 
 
 def page_job_id(fields: Column) -> Column:

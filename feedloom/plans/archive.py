@@ -21,9 +21,9 @@ def _configured_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.with_settings(tables.archived_responses, tables.feed_sources)
 
 
-def _sound_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def _sound_pages(spark: SparkSession, data_dir: str, with_texts: bool = False) -> DataFrame:
     tables = open_tables(spark, data_dir)
-    return pages.sound_pages(tables.archived_responses, tables.feed_sources)
+    return pages.sound_pages(tables.archived_responses, tables.feed_sources, with_texts=with_texts)
 
 
 def _typed_records(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
@@ -80,7 +80,7 @@ def rejected_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def canonical_record_hash(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct contents among each source's archived records, with their copies and runs."""
-    contents = pages.record_rows(_sound_pages(spark, data_dir)).groupBy("source", "record_sha256")
+    contents = pages.record_rows(_sound_pages(spark, data_dir, with_texts=True)).groupBy("source", "record_sha256")
     return contents.agg(F.count("*").alias("copies"), F.count_distinct("run_id").alias("runs"))
 
 

@@ -336,3 +336,9 @@ def test_the_types_of_all_runs_are_united_without_sorting_their_fields(session):
     agreed = {f"{one} {one}": one for one in types} | {"bigint double": "double", "double bigint": "double"}
     assert_same_rows(united.collect(), [("a", name, agreed.get(name, "string"), 2, 1, 1) for name in pairs])
     assert not operators(united, "ObjectHashAggregate") + operators(united, "SortAggregate")
+
+
+def test_records_are_hashed_by_one_small_python_worker_a_task(session, bulky_dir, small_heap):
+    contents = archive.canonical_record_hash(session, bulky_dir)
+    assert [(row.copies, row.runs) for row in contents.collect()] == [(1, 1)] * 48
+    assert len(operators(contents, "ArrowEvalPython")) == 1
