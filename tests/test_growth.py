@@ -287,10 +287,8 @@ def test_a_backlog_reads_each_archived_job_id_once(session, tmp_path, monkeypatc
     log = [answer("a", 0, page(jobs(1, 2)))]
     folder = write_tables(tmp_path / "backlog", feed_sources=[source("a")], ingest_runs=[run(0, "a")], fetch_log=log)
     assert_same_rows(ingestion.ingest_backlog_in_order(session, folder), [("a", "r0", "succeeded", None, 2, 1)])
-    # Only the reading of a job id names "#text".
-    tables = scratch_lake(session, folder)
-    once = plan_of(pages.explode_records(pages.sound_pages(tables.archived_responses, tables.feed_sources)))
-    assert [plan.count("#text") for plan in plans if "page_json" in plan] == [once.count("#text")] != [0]
+    # One reading of a job id names "#text" four times: for the type and the value of both guid and link.
+    assert [plan.count("#text") for plan in plans if "page_json" in plan] == [4]
 
 
 def test_page_facts_are_read_a_slice_at_a_time(session, bulky_dir, small_heap):
