@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedloom.jobs.publish import is_published
 from feedloom.model import RUN
 from feedloom.sources.lake import Lake
 from feedloom.sources.record_files import as_job_records, checksums
@@ -20,10 +21,22 @@ def audit(lake: Lake) -> DataFrame:
     loads = [name for name in lake.loads_of(own) if (files.folder / f"load_id={name}").exists()]
     key, stored = [*RUN, "load_id"], files.read(loads, ignoreCorruptFiles="true")
     # Rows are summed up where they are read, so that only one row per run meets the manifests.
-    sums = checksums(as_job_records(stored, "load_id"), key).join(own.select(*key).distinct(), key).drop("load_id")
-    given = lake.read("job_records").groupBy(*RUN).agg(F.count("*").alias("rows_found")).join(own, RUN, "left_anti")
-    found = sums.unionByName(given, allowMissingColumns=True)
-    intact = files.intact_counts(loads).groupBy(*key).agg(F.sum("intact").alias("intact"))
+    found = (
+        checksums(as_job_records(stored, "load_id"), key)
+        .unionByName(files.intact_counts(loads), allowMissingColumns=True)
+        .groupBy(*key)
+        .agg(
+            F.sum("rows_found").alias("rows_found"),
+            F.max("checksum").alias("checksum_found"),
+            F.sum("intact").alias("intact"),
+        )
+    )
+    if is_published(lake):
+        runs = own.join(found, key, "left")
+    else:
+        given = lake.read("job_records").groupBy(*RUN).agg(F.count("*").alias("rows_given")).join(own, RUN, "left_anti")
+        runs = lake.manifests.join(found, key, "left").join(given, RUN, "left")
+        runs = runs.withColumn("rows_found", F.coalesce("rows_found", "rows_given"))
 
     rows = F.zeroifnull("rows_found")
     changed = ~F.col("checksum").eqNullSafe(F.col("checksum_found")) | (F.zeroifnull("intact") != rows)
@@ -32,8 +45,4 @@ def audit(lake: Lake) -> DataFrame:
         .when(F.isnotnull("load_id") & changed, "content_differs")
         .otherwise("ok")
     )
-    return (
-        lake.manifests.join(found.withColumnRenamed("checksum", "checksum_found"), RUN, "left")
-        .join(intact, key, "left")
-        .select(*RUN, rows.alias("rows_found"), verdict.alias("verdict"))
-    )
+    return runs.select(*RUN, rows.alias("rows_found"), verdict.alias("verdict"))

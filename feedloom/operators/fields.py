@@ -21,12 +21,12 @@ RECORDS_PER_TASK = 150_000
 TYPE_BITS = {"boolean": 1, "bigint": 2, "double": 4, "string": 8, "array": 16, "struct": 32}
 
 
-def profile(records: DataFrame, exact: bool = False) -> DataFrame:
+def profile(records: DataFrame, exact: bool = False, record_count: int | None = None) -> DataFrame:
     """One row per run and top-level field: its value `types`, its counts and where it first occurs.
 
     The records of a run come in few shapes, so they are counted by shape before fields are spread
     over rows. Only shapes are shuffled, to more tasks as there are more records. `exact` also finds out
-    whether a field `has_huge` integers.
+    whether a field `has_huge` integers. A caller that knows the `record_count` saves the pass that counts them.
     """
     place = F.shiftleft(F.col("request_seq").cast("bigint"), 32) + F.col("record_index")
     typed = with_computed(with_fields(records), "type", F.transform(F.map_values("fields"), F.schema_of_variant))
@@ -42,7 +42,8 @@ def profile(records: DataFrame, exact: bool = False) -> DataFrame:
         .groupBy(*RUN, "name", "type", "huge")
         .agg(F.count("*").alias("records"), F.min("place").alias("place"))
     )
-    by_run = shapes.repartition(task_count(records.sparkSession, records.count(), RECORDS_PER_TASK), *RUN)
+    count = records.count() if record_count is None else record_count
+    by_run = shapes.repartition(task_count(records.sparkSession, count, RECORDS_PER_TASK), *RUN)
     # One number, because Spark sorts all rows to find the least of a struct. An unknown place comes first.
     start = F.coalesce("place", F.lit(-(2**63))).cast("decimal(19,0)") * 2**32
     return (
@@ -76,7 +77,7 @@ def discover(records: DataFrame, manifests: DataFrame) -> DataFrame:
     return fields.select(*RUN, "field_name", ordinal.alias("ordinal"), "present", "filled")
 
 
-def infer_types(records: DataFrame) -> DataFrame:
+def infer_types(records: DataFrame, record_count: int | None = None) -> DataFrame:
     """The `profile` with each field's type in its run.
 
     `column_type` is json_text unless every value fits one type unchanged, and `quoted_type` is the same with quoted
@@ -89,14 +90,15 @@ def infer_types(records: DataFrame) -> DataFrame:
         "quoted_type": F.when(fits, common["quoted"]).otherwise(JSON_TEXT),
         "outer_type": F.substring_index(common["plain"], "<", 1),
     }
-    return profile(records, exact=True).withColumn("common", common_type("types")).withColumns(types).drop("common")
+    fields = profile(records, exact=True, record_count=record_count)
+    return fields.withColumn("common", common_type("types")).withColumns(types).drop("common")
 
 
-def run_columns(records: DataFrame) -> DataFrame:
+def run_columns(records: DataFrame, record_count: int | None = None) -> DataFrame:
     """Per run that has any provider field, the `columns` that those become, in first-seen order."""
     column = F.struct(F.col("field_name").alias("name"), F.col("quoted_type").alias("column_type"), "outer_type")
     in_order = F.sort_array(F.collect_list(F.struct("first_seen", column.alias("column"))))["column"]
-    return infer_types(records).groupBy(*RUN).agg(in_order.alias("columns"))
+    return infer_types(records, record_count).groupBy(*RUN).agg(in_order.alias("columns"))
 
 
 def mixed_values(records: DataFrame, manifests: DataFrame) -> DataFrame:

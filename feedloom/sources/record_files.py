@@ -305,4 +305,6 @@ def checksums(records: DataFrame, run_key: Sequence[str] = RUN) -> DataFrame:
 
 def run_contents(records: DataFrame) -> DataFrame:
     """Per run of `job_records` rows, what writing and committing them needs: its `checksums` and `columns`."""
-    return checksums(records).join(run_columns(records).hint("merge"), RUN, "left")
+    sums = with_known_size(checksums(records))
+    record_count = sums.agg(F.sum("rows_found")).first()[0] or 0
+    return sums.join(run_columns(records, record_count).hint("merge"), RUN, "left")

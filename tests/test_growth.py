@@ -340,3 +340,19 @@ def test_records_are_hashed_by_one_small_python_worker_a_task(session, bulky_dir
     contents = archive.canonical_record_hash(session, bulky_dir)
     assert [(row.copies, row.runs) for row in contents.collect()] == [(1, 1)] * 48
     assert len(operators(contents, "ArrowEvalPython")) == 1
+
+
+def test_records_are_not_read_again_to_size_the_tasks_that_type_them(session, history_dir, monkeypatch):
+    rows_read, sized_for = session.sparkContext.accumulator(0), []
+    monkeypatch.setattr(fields, "task_count", lambda spark, amount, per_task: sized_for.append(amount) or 1)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    records = scratch_lake(session, history_dir).job_records
+    contents = record_files.run_contents(records.mapInArrow(counting, records.schema)).collect()
+    found = [(row.run_id, row.rows_found, len(row.columns)) for row in contents]
+    assert_same_rows(found, [("r0", 2, 3), ("r1", 3, 4), ("r2", 1, 3)])
+    assert (rows_read.value, sized_for) == (2 * 6, [6])
