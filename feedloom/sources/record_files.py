source_view_rows: write nested values' JSON where files are read

Symptom: Listing the values of all source views took far more CPU than reading them needs.
Evidence: On 0.06 GB the last stage took 93 task seconds: all 17,422,157 values passed a second Python worker that widens only some lists and structs, and every list was walked in Python.
Fix: Produce the final JSON in the worker that reads the file: Arrow joins the items of lists, and only fields whose view type is wider are converted.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3137 -> 2678 s, shuffle 3.09 -> 3.12 GB, spill 0.00 -> 0.00 GB, read 2.01 -> 2.03 GB, longest task 62 -> 59 s, peak JVM execution memory of a task 206 -> 206 MB; at 6 GB of input CPU 17906 -> 13452 s, shuffle 18.88 -> 19.07 GB, spill 0.00 -> 0.00 GB, read 11.29 -> 11.41 GB, longest task 145 -> 124 s, peak JVM execution memory of a task 856 -> 856 MB; with hot keys, at 1 GB of input CPU 3535 -> 2554 s, shuffle 3.34 -> 3.36 GB, spill 0.00 -> 0.00 GB, read 2.02 -> 2.03 GB, longest task 48 -> 51 s, peak JVM execution memory of a task 206 -> 206 MB.

@@ -9,7 +9,9 @@ writes all layouts. Files hold ranges of source and run, so Parquet's statistics
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterator, Sequence
+from functools import cache
 from itertools import chain, groupby, pairwise
 from operator import itemgetter
 from urllib.parse import unquote
@@ -24,10 +26,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from feedloom.execution import broadcast_room, task_count, with_known_size
+from feedloom.functions.column_types import common_shape, fits_schema
 from feedloom.functions.json_text import spaced_json
 from feedloom.model import METADATA_COLUMNS, POSTING, RECORD, RUN
 from feedloom.operators.fields import run_columns
-from feedloom.sources.layouts import ARROW_SCALARS, PARTITION_COLUMNS, Layout, StoredField
+from feedloom.sources.layouts import ARROW_SCALARS, PARTITION_COLUMNS, Layout, StoredField, conform
 from feedloom.sources.schemas import INPUT_TABLES
 from feedloom.sources.storage import Folder, empty_table, parsed_schema
 from feedloom.sources.task_files import Batches, in_tasks, new_file, open_file, write_file
@@ -39,11 +42,10 @@ LAYOUT_FILE = "_layout.json"
 BYTES_PER_TASK, METADATA_BYTES, RUN_BYTES = 128 << 20, 400, 128
 RECORDS_PER_STAGED_FILE = 100_000
 
-# One stored value, and its field's `united` type. Of a double, a list or a struct, `json_value` has the JSON.
+# One stored value, and its field's outer type in the view. Of a double, a list or a struct, `json_value` has the JSON.
 VALUES = (
-    "source string, run_id string, request_seq int, record_index int, field_name string, column_type string, "
-    "boolean_value boolean, bigint_value bigint, double_value double, string_value string, json_value string, "
-    "united string"
+    "source string, run_id string, request_seq int, record_index int, field_name string, view_type string, "
+    "boolean_value boolean, bigint_value bigint, double_value double, string_value string, json_value string"
 )
 
 
@@ -124,22 +126,52 @@ def _read_typed(path: str) -> tuple[Layout, Batches]:
     return layout, pq.ParquetFile(open_file(path)).iter_batches(2048, use_threads=False)
 
 
-def _values(field: StoredField, rows: pa.RecordBatch, united: pa.Array) -> pa.RecordBatch:
-    is_filled = rows[field.column].is_valid()
-    rows = rows.select([*(f"_{name}" for name in RECORD), field.column]).filter(is_filled)
+def _json_texts(values: pa.Array) -> pa.Array:
+    """Stored values as `spaced_json`. Arrow joins the items of lists, which are slow to turn into Python objects."""
+
+    def written(some: pa.Array) -> pa.Array:
+        return pa.array([spaced_json(value, with_nulls=False) for value in some.to_pylist()], pa.string())
+
+    if pa.types.is_list(values.type):
+        items = pc.binary_join(pa.ListArray.from_arrays(values.offsets, _json_texts(values.values)), ", ")
+        return pc.if_else(values.is_valid(), pc.binary_join_element_wise("[", items, "]", ""), "null")
+    if values.type in (pa.string(), pa.int64()):
+        distinct = values.dictionary_encode(null_encoding="encode")
+        return written(distinct.dictionary).take(distinct.indices)
+    return written(values)
+
+
+def _conformed_json(texts: pa.Array, column_type: str, united: pa.DictionaryArray) -> pa.Array:
+    """The JSON of lists or structs of one type, as views show it that have `united` them with wider ones."""
+    shapes = {name: common_shape([name]) for name in united.dictionary.to_pylist() if name != column_type}
+    shapes = {name: shape for name, shape in shapes.items() if not isinstance(shape, str) and fits_schema(shape)}
+    if not shapes:
+        return texts
+
+    @cache
+    def widen_json(text: str, name: str) -> str:
+        return spaced_json(conform(json.loads(text), shapes[name]), with_nulls=False) if name in shapes else text
+
+    return pa.array(map(widen_json, texts.to_pylist(), united.dictionary_decode().to_pylist()), pa.string())
+
+
+def _values(field: StoredField, rows: pa.RecordBatch, united: pa.DictionaryArray) -> pa.RecordBatch:
+    rows = rows.select([*(f"_{name}" for name in RECORD), field.column])
+    if rows[field.column].null_count:
+        is_filled = rows[field.column].is_valid()
+        rows, united = rows.filter(is_filled), united.filter(is_filled)
     values, count = rows[field.column], rows.num_rows
     kinds = {**ARROW_SCALARS, "string": pa.string(), "json": pa.string()}
     slots = {f"{name}_value": pa.nulls(count, kind) for name, kind in kinds.items()}
-    if field.as_json:
-        slots["json_value"] = values
-    elif field.shape not in ("boolean", "bigint", "string"):
-        texts = [spaced_json(value, with_nulls=False) for value in values.to_pylist()]
-        slots["json_value"] = pa.array(texts, pa.string())
+    if field.shape not in ("boolean", "bigint", "string"):
+        texts = values if field.as_json else _json_texts(values)
+        slots["json_value"] = _conformed_json(texts, field.column_type, united)
     if isinstance(field.shape, str):
         slots[f"{field.shape}_value"] = values
-    described = {"field_name": pa.repeat(field.name, count), "column_type": pa.repeat(field.column_type, count)}
+    view_types = pa.array([name.partition("<")[0] for name in united.dictionary.to_pylist()], pa.string())
+    described = {"field_name": pa.repeat(field.name, count), "view_type": view_types.take(united.indices)}
     place = {name: rows[f"_{name}"] for name in RECORD}
-    return pa.record_batch(place | described | slots | {"united": united.filter(is_filled)})
+    return pa.record_batch(place | described | slots)
 
 
 def _file_values(batches: Batches) -> Batches:
@@ -150,6 +182,7 @@ def _file_values(batches: Batches) -> Batches:
         runs = {(one["source"], run_id) for one in sources for run_id in one["run_ids"]}
         types = [dict(one["united_types"] or ()) for one in sources]
         united = [pa.array([own.get(field.name, field.column_type) for own in types]) for field in layout.fields]
+        united = [each.dictionary_encode() for each in united]
         for rows in content:
             kept = rows.filter([run in runs for run in zip(rows["_source"].to_pylist(), rows["_run_id"].to_pylist())])
             owners = pc.index_in(kept["_source"], names)

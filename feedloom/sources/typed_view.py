@@ -19,7 +19,6 @@ from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructField
 
 from feedloom.functions.column_types import Shape, common_shape, common_type, fits_parquet, fits_schema, type_name
-from feedloom.functions.json_text import spaced_json
 from feedloom.model import RECORD, RESERVED_NAMES
 from feedloom.sources.layouts import PARTITION_COLUMNS, Layout, StoredField, arrow_type, column_names, conform
 from feedloom.sources.record_files import RecordFiles, layout_id, layout_text
@@ -123,22 +122,6 @@ def typed_records(files: RecordFiles, manifests: DataFrame) -> DataFrame:
     return committed.toDF(*RESERVED_NAMES, *column_names(list(shapes), RESERVED_NAMES))
 
 
-def _conformed_json(text: Column, view_type: Column) -> Column:
-    @F.arrow_udf("string")
-    def widen_json(texts: pa.Array, types: pa.Array) -> pa.Array:
-        shapes = {name: common_shape([name]) for name in types.drop_null().unique().to_pylist()}
-        shapes = {name: shape for name, shape in shapes.items() if fits_schema(shape)}
-        return pa.array(
-            [
-                spaced_json(conform(json.loads(one), shapes[name]), with_nulls=False) if name in shapes else one
-                for one, name in zip(texts.to_pylist(), types.to_pylist())
-            ],
-            pa.string(),
-        )
-
-    return widen_json(text, view_type)
-
-
 def shown_values(files: RecordFiles, load_ids: list[str], manifests: DataFrame) -> DataFrame:
     """Committed provider values as the view of each one's source shows them, for any number of sources at once."""
     columns = manifests.select("source", F.inline("columns")).groupBy("source", F.col("name").alias("field_name"))
@@ -146,11 +129,8 @@ def shown_values(files: RecordFiles, load_ids: list[str], manifests: DataFrame)
     widened = types.withColumn("united", common_type("types")["quoted"]).where(F.col("types") != F.array("united"))
     united_types = F.map_from_entries(F.collect_list(F.struct("field_name", "united"))).alias("united_types")
     values = files.values(load_ids, manifests, widened.groupBy("source").agg(united_types))
-    view_type = F.substring_index("united", "<", 1)
-    is_nested = ~view_type.isin(*SCALARS)
-    differs = is_nested & (F.col("united") != F.col("column_type"))
+    view_type = F.col("view_type")
     as_text = [F.col(f"{name}_value").cast("string") for name in ("string", "json", "bigint", "boolean")]
-    united_json = _conformed_json(F.when(differs, F.col("json_value")), F.when(differs, F.col("united")))
     return values.where(~F.col("field_name").isin(RESERVED_NAMES)).select(
         *RECORD,
         "field_name",
@@ -159,5 +139,5 @@ def shown_values(files: RecordFiles, load_ids: list[str], manifests: DataFrame)
         F.when(view_type == "bigint", F.col("bigint_value")).alias("bigint_value"),
         F.when(view_type == "double", F.coalesce("double_value", "bigint_value")).alias("double_value"),
         F.when(view_type == "string", F.coalesce(*as_text)).alias("string_value"),
-        F.when(is_nested, F.coalesce(united_json, "json_value")).alias("json_value"),
+        F.when(~view_type.isin(*SCALARS), F.col("json_value")).alias("json_value"),
     )

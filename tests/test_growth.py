@@ -356,3 +356,9 @@ def test_records_are_not_read_again_to_size_the_tasks_that_type_them(session, hi
     found = [(row.run_id, row.rows_found, len(row.columns)) for row in contents]
     assert_same_rows(found, [("r0", 2, 3), ("r1", 3, 4), ("r2", 1, 3)])
     assert (rows_read.value, sized_for) == (2 * 6, [6])
+
+
+def test_view_values_pass_through_one_python_worker(session, history_dir):
+    values = lake.source_view_rows(session, history_dir)
+    assert len(values.collect()) == 18
+    assert not any("json_value" in node.output().toString() for node in operators(values, "ArrowEvalPython"))

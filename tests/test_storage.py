@@ -22,7 +22,7 @@ from feedloom.sources.layouts import column_names
 from feedloom.sources.record_files import as_job_records
 from feedloom.sources.storage import Note, scratch_folder
 from feedloom.sources.tables import Tables
-from feedloom.sources.views import register_views, run_sql, source_view
+from feedloom.sources.views import register_views, run_sql, source_view, source_view_values
 from tests.boards import day, jobs, loaded, manifest, run, source
 from tests.naive.lake import view_values
 from tests.naive.operations import merged_patches
@@ -156,6 +156,41 @@ def test_views_of_faulty_boards_show_every_value_in_its_united_type(spark, odd_d
         assert_same_rows(found, [row for row in expected if row[0] == name])
 
 
+def test_nested_values_are_widened_for_their_own_source_with_nulls_blanks_and_repeats(make_lake):
+    sent = jobs(1, grid=[[1, None], None, []], tags=['"é"\n', "", None], places=[{"n": 1, "m": None}, None], none=[])
+    first = [*sent, *sent, *jobs(2, grid=None, tags=[])]
+    (blank,) = loaded("a", 2, jobs(3))
+    lake = make_lake(
+        manifests=[manifest("a", 0), manifest("a", 1), manifest("a", 2), manifest("a", 3), manifest("b", 0)],
+        job_records=[
+            *loaded("a", 0, first),
+            *loaded("b", 0, first),
+            *loaded("a", 1, jobs(1, grid=[[0.5]], places=[{"n": "x"}], none=True)),
+            blank | {"record_json": None},
+            blank | {"source": None},
+        ],
+    )
+    import_records(lake)
+    tags = ("tags", "array", None, '["\\"é\\"\\n", "", null]')
+    twice = [
+        ("a", "grid", "array", None, "[[1.0, null], null, []]"),
+        ("b", "grid", "array", None, "[[1, null], null, []]"),
+        ("a", "places", "array", None, '[{"n": "1"}, null]'),
+        ("b", "places", "array", None, '[{"n": 1}, null]'),
+        ("a", "none", "string", "[]", None),
+        ("b", "none", "array", None, "[]"),
+        *((name, *tags) for name in "ab"),
+    ]
+    once = [
+        ("a", "grid", "array", None, "[[0.5]]"),
+        ("a", "places", "array", None, '[{"n": "x"}]'),
+        ("a", "none", "string", "true", None),
+        *((name, "tags", "array", None, "[]") for name in "ab"),
+    ]
+    values = source_view_values(lake).where("field_name NOT IN ('id', 'title')")
+    assert_same_rows(values.select("source", "field_name", "view_type", "string_value", "json_value"), twice * 2 + once)
+
+
 def test_only_names_that_spark_would_confuse_are_changed():
     assert column_names(["a", "A", "A__2", "", "own"], ["OWN"]) == ["a", "A__3", "A__2", "__2", "own__2"]
 
