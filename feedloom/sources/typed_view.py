@@ -8,12 +8,13 @@ from __future__ import annotations
 
 import json
 from collections import defaultdict
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructField
@@ -89,13 +90,25 @@ def _read_scan(files: RecordFiles, scan: Scan, shapes: dict[str, Shape], labels:
     return in_tasks(stored).withColumns(conversions)
 
 
-def typed_records(files: RecordFiles, manifests: DataFrame) -> DataFrame:
+def _with_records(manifests: DataFrame) -> DataFrame:
+    return manifests.dropna(subset=["load_id", "checksum"])
+
+
+def layout_uses(manifests: DataFrame, *keys: str) -> list[Row]:
+    """Per value of `keys`, each layout of some manifests: its id, its text, its loads and the order of its fields."""
+    stored = _with_records(manifests).select(*keys, "load_id", "columns").distinct()
+    layouts = stored.groupBy(*keys, layout_id(), layout_text())
+    return layouts.agg(F.collect_set("load_id"), F.min("columns.name")).collect()
+
+
+def typed_records(files: RecordFiles, manifests: DataFrame, uses: Sequence[tuple] | None = None) -> DataFrame:
     """The rows that some manifests committed: the metadata, and then every field they list, in first-seen order.
 
     Only the distinct layouts of those runs reach the caller. They are what the table's schema is made from.
+    A caller that already has the manifests' `layout_uses` saves the scan that finds them.
     """
-    stored = manifests.dropna(subset=["load_id", "checksum"])
-    uses = stored.groupBy(layout_id(), layout_text()).agg(F.collect_set("load_id"), F.min("columns.name")).collect()
+    stored = _with_records(manifests)
+    uses = layout_uses(manifests) if uses is None else uses
     layouts, types, places = [], defaultdict(set), {}
     for name, text, load_ids, order in sorted(uses):
         layouts.append((Layout(text), [f"load_id={load_id}/layout_id={name}" for load_id in load_ids]))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from feedloom.execution import side_by_side
 from feedloom.model import KINDS, RESERVED_NAMES
 from feedloom.sources.lake import Lake
-from feedloom.sources.typed_view import shown_values, typed_records
+from feedloom.sources.typed_view import layout_uses, shown_values, typed_records
 
 VIEW_PREFIX = "bronze_"
 
@@ -49,10 +49,12 @@ def register_views(lake: Lake, sources: Iterable[str] = ()) -> dict[str, DataFra
     Call again to see newer commits; that also renews the views of sources that were registered before.
     """
     manifests = lake.manifests
+    uses = layout_uses(manifests.join(lake.feed_sources.select("source", "kind"), "source"), "kind")
 
     def kind_view(kind: str) -> DataFrame:
         of_kind = lake.feed_sources.where(F.col("kind") == kind)
-        return typed_records(lake.record_files, manifests.join(of_kind, "source", "left_semi"))
+        own_uses = [use[1:] for use in uses if use.kind == kind]
+        return typed_records(lake.record_files, manifests.join(of_kind, "source", "left_semi"), own_uses)
 
     openers = {"all": lambda: lake.records_of(manifests).select(*RESERVED_NAMES)}
     openers |= {kind: partial(kind_view, kind) for kind in KINDS}

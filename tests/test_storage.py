@@ -221,6 +221,29 @@ def test_views_show_committed_runs_as_of_their_registration(spark, drifting):
     assert_same_rows(register_views(drifting)["bronze_array"].select("pay"), [("7",), ("uncommitted",)])
 
 
+def test_the_layouts_of_all_kinds_are_found_in_one_scan_despite_repeats_and_nulls(spark, make_lake, monkeypatch):
+    lake = make_lake(
+        feed_sources=[source("a"), source("a"), source("b"), source("b", "array"), source("c") | {"source": None}],
+        manifests=[manifest("a", 0), manifest("a", 1), manifest("b", 0), manifest("c", 0)],
+        job_records=loaded("a", 0, jobs(1, 1, pay=5)) + loaded("b", 0, jobs(2)) + loaded("c", 0, jobs(3, other=1)),
+    )
+    import_records(lake)
+    frame, plans = type(spark.range(0)), []
+    collect = frame.collect
+
+    def noting(rows):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return collect(rows)
+
+    monkeypatch.setattr(frame, "collect", noting)
+    views = register_views(lake)
+    assert sum("AS layout#" in plan and "kind#" in plan for plan in plans) == 1
+    assert views["bronze_counted"].columns[10:] == ["id", "title", "pay"]
+    assert views["bronze_array"].columns[10:] == ["id", "title"]
+    assert_same_rows(views["bronze_counted"].select("id", "pay"), [(1, 5), (1, 5), (2, None)])
+    assert [views[f"bronze_{name}"].count() for name in ("all", "array", "rss")] == [4, 1, 0]
+
+
 def test_clearing_leaves_exactly_the_committed_rows_and_then_nothing_to_do(drifting, folder):
     table = upkeep.records_by_date_table(folder, drifting.job_records)
     assert_same_rows(upkeep.clear_uncommitted(table, drifting.manifests), [("b", "r1", 1, 1, 1)])
